@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.frames import greatest_per, union_all
-from paystrata.operators.timeline import Timeline, following, max_before, previous
+from paystrata.operators.timeline import Timeline, following
 
 
 @dataclass(frozen=True)
@@ -74,8 +74,7 @@ def merge_history(stored: DataFrame | None, changes: DataFrame, spec: ChangeSpec
     merged = (
         Timeline.of(union_all([incoming, known]), spec.keys, ["valid_from"])
         .merge_ties(new=F.max("new"), old=F.max("old"), old_valid_to=F.max("old_valid_to"))
-        .add(valid_to=following(F.col("valid_from")))
-        .rows()
+        .with_looks(valid_to=following(F.col("valid_from")))
     )
     action = (
         F.when(F.col("old").isNull(), "inserted")
@@ -98,31 +97,6 @@ def rows_to_store(merged: DataFrame) -> DataFrame:
     return merged.where(F.col("action") != "stale").drop("old_valid_to", "action")
 
 
-def collapse_runs(timeline: Timeline, tracked: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """Reduce each maximal run of neighbours that agree in ``tracked`` to one row.
-
-    Besides the keys, a row has ``length`` and three structs: ``first``, the position of the run's first
-    row; ``last``, the position and the tracked and ``carried`` columns of its last row; and ``next``,
-    the position at which the key's next run starts, or null.
-    """
-    state, position = F.struct(*tracked), F.struct(*timeline.order)
-    own_start = F.when(~state.eqNullSafe(F.col("_state_before")), position)
-
-    def reduce_runs(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*timeline.keys, F.coalesce(own_start, "_start_before").alias("first")).agg(
-            F.count("*").alias("length"),
-            F.max(F.struct(*timeline.order, *tracked, *carried)).alias("last"),
-            F.max_by("_next", position).alias("next"),
-        )
-
-    return (
-        timeline.add(_state_before=previous(state), _next=following(position))
-        .add(_start_before=max_before(own_start))
-        .transform(reduce_runs)
-        .rows()
-    )
-
-
 def tracked_history(changes: DataFrame, spec: ChangeSpec, tracked: Sequence[str]) -> DataFrame:
     """A type 2 history in which only a change of a ``tracked`` column opens a version.
 
@@ -130,7 +104,7 @@ def tracked_history(changes: DataFrame, spec: ChangeSpec, tracked: Sequence[str]
     last delivery that confirmed the version, and ``deliveries`` their number.
     """
     carried = [name for name in spec.values if name not in tracked]
-    return collapse_runs(version_timeline(changes, spec), tracked, carried).select(
+    return version_timeline(changes, spec).runs(tracked, carried).select(
         *spec.keys,
         *[f"last.{name}" for name in spec.values],
         F.col("first")[spec.sequence].alias("valid_from"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.hot_keys import find_hot_keys, hot_key_rows
+from paystrata.operators.hot_keys import HotKeys, find_hot_keys, hot_key_rows
 from paystrata.operators.joins import lookup
 from paystrata.storage.files import materialize
 
@@ -29,6 +29,13 @@ def _choose_labels(edges: DataFrame, level: int) -> DataFrame:
     return edges.groupBy("node").agg(label.alias("label"))
 
 
+def _contract(edges: DataFrame, labels: DataFrame, hubs: HotKeys | None) -> DataFrame:
+    """The edges that remain between different labels."""
+    one_end = lookup(edges.where(F.col("node") < F.col("neighbour")), labels, "node", hubs)
+    turned = one_end.toDF("neighbour", "node", "neighbour_label")
+    return _both_ways(lookup(turned, labels, "node", hubs).select("label", "neighbour_label"))
+
+
 def connected_components(pairs: DataFrame, scratch: str) -> DataFrame:
     """Give every ``node`` with an edge a ``component``: one of the nodes that it is connected to.
 
@@ -40,18 +47,13 @@ def connected_components(pairs: DataFrame, scratch: str) -> DataFrame:
     levels = []
     while (size := edges.count()) > 0:
         labels = materialize(_choose_labels(edges, len(levels)), scratch)
-        levels.append(labels)
-        hubs = find_hot_keys(edges, ["node"]) if size > hot_key_rows(pairs.sparkSession) else None
-        one_way = edges.where(F.col("node") < F.col("neighbour"))
-        for _ in ("node", "neighbour"):
-            relabelled = lookup(one_way, labels, "node", hubs)
-            one_way = relabelled.select(F.col("neighbour").alias("node"), F.col("label").alias("neighbour"))
-        edges = materialize(_both_ways(one_way), scratch)
+        is_large = size > hot_key_rows(pairs.sparkSession)
+        levels.append((labels, find_hot_keys(labels, ["label"]) if is_large else None))
+        hubs = find_hot_keys(edges, ["node"]) if is_large else None
+        edges = materialize(_contract(edges, labels, hubs), scratch)
 
     components = edges.select("node", F.col("node").alias("component"))
-    for labels in reversed(levels):
-        later = components.withColumnRenamed("node", "label")
-        components = labels.join(later, "label", "left").select(
-            "node", F.coalesce("component", "label").alias("component")
-        )
+    for labels, popular in reversed(levels):
+        followed = lookup(labels, components.withColumnRenamed("node", "label"), "label", popular, "left")
+        components = followed.select("node", F.coalesce("component", "label").alias("component"))
     return components

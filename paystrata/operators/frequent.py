@@ -18,8 +18,9 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """
     present = rows.select(column).dropna()
     bucket = F.pmod(F.xxhash64(column), F.lit(math.ceil(COUNTERS_PER_FREQUENT_VALUE / share)))
-    counters = dict(present.groupBy(bucket).count().collect())
-    total = sum(counters.values())
+    with_total = present.groupBy(bucket.alias("bucket")).count().rollup("bucket").agg(F.sum("count").alias("count"))
+    counters = dict(with_total.orderBy(F.desc("count")).take(math.ceil(1 / share) + 1))
+    total = counters.pop(None, 0)
     least = math.ceil(Fraction(str(share)) * total)
     return (
         present.where(bucket.isin([number for number, count in counters.items() if count >= least]))

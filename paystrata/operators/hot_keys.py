@@ -22,15 +22,20 @@ MAX_CUTS = 50_000
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """Hot keys, known by their hash, and the number of tasks that each should be spread over.
+class Cuts:
+    """A sorted array of ``(key, order)`` tuples that divide the rows of hot keys into slices."""
 
-    ``cuts`` is a sorted array of ``(key, order)`` tuples that divide their rows into slices.
-    """
+    positions: Column
+    count: int
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Hot keys, known by their hash, and the number of tasks that each should be spread over."""
 
     keys: Sequence[str]
     tasks: dict[int, int]
-    cuts: Column | None
+    cuts: Cuts | None
 
     @property
     def key_hash(self) -> Column:
@@ -65,11 +70,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
         cuts = None
         if order:
             fraction = min(1.0, CUTS_PER_SLOT / threshold, MAX_CUTS / total)
-            cuts = _sorted_literal(sample.where(key_hash.isin(list(hot))).sample(fraction, seed=1))
+            cuts = _pinned(sample.where(key_hash.isin(list(hot))).sample(fraction, seed=1))
     return HotKeys(keys, {key: int(count / threshold) + 1 for key, count in hot.items()}, cuts)
 
 
-def _sorted_literal(cuts: DataFrame) -> Column:
+def _pinned(cuts: DataFrame) -> Cuts:
     """Pin the cuts in the plan, so that a task that is run again slices its rows the same way."""
-    text = cuts.agg(F.to_json(F.collect_set(F.struct(*cuts.columns)), FULL_PRECISION)).first()[0]
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(cuts.schema), FULL_PRECISION))
+    positions = F.collect_set(F.struct(*cuts.columns))
+    text, count = cuts.agg(F.to_json(positions, FULL_PRECISION), F.size(positions)).first()
+    return Cuts(F.sort_array(F.from_json(F.lit(text), ArrayType(cuts.schema), FULL_PRECISION)), count)

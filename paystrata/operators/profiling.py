@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.text import named
+from paystrata.operators.frames import union_all
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -20,6 +21,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         for name, data_type in rows.dtypes
     ]
     counts = rows.select(F.inline(F.array(*cells))).groupBy("column_name", "number", "text").count()
+    # A count of no nulls gives every column its row even if the table is empty.
+    no_nulls = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    counts = union_all([counts, no_nulls.withColumn("count", F.lit(0))])
     filled = F.col("number").isNotNull() | F.col("text").isNotNull()
 
     def as_text(value: Column) -> Column:

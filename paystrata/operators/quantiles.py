@@ -20,8 +20,7 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str, **aggregates:
     return (
         Timeline.of(rows, keys, [value])
         .merge_ties(rows=F.count("*"), _places=F.count(value), **aggregates)
-        .add(_places_before=sum_before(places), _all_places=sum_overall(places))
-        .rows()
+        .with_looks(_places_before=sum_before(places), _all_places=sum_overall(places))
     )
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paystrata.operators.hot_keys import MAX_CUTS, find_hot_keys
+from paystrata.operators.hot_keys import Cuts, find_hot_keys
 
 BEFORE, INSIDE, AFTER = -1, 0, 1
 
@@ -66,6 +66,30 @@ def sum_overall(value: Column) -> Look:
     )
 
 
+def _join_pieces(pieces: DataFrame, partition: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Unite neighbouring pieces of runs that agree in ``tracked``, and number the results as ``_run``.
+
+    A piece that knows its ``next`` position has met a different state there and cannot grow any more.
+    """
+    in_order = Window.partitionBy(*partition).orderBy("first")
+    state = F.struct(*[F.col("last")[name].alias(name) for name in tracked])
+    open_state_before = F.lag(F.when(F.col("next").isNull(), state)).over(in_order)
+    marked = pieces.withColumns(
+        {"_starts": ~state.eqNullSafe(open_state_before), "next": F.coalesce("next", F.lead("first").over(in_order))}
+    )
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        marked.withColumn("_run", F.count_if("_starts").over(so_far))
+        .groupBy(*partition, "_run")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max("next").alias("next"),
+            F.sum("length").alias("length"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by ``keys`` and ordered by ``order``, held as an ordinary and a hot part."""
@@ -74,7 +98,7 @@ class Timeline:
     order: Sequence[str]
     ordinary: DataFrame
     hot: DataFrame | None = None
-    cuts: Column | None = None
+    cuts: Cuts | None = None
 
     @classmethod
     def of(
@@ -91,33 +115,56 @@ class Timeline:
         return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
 
     def merge_ties(self, **aggregates: Column) -> "Timeline":
-        """Reduce the rows of each key and position to one, as :meth:`add` expects."""
+        """Reduce the rows of each key and position to one, as :meth:`with_looks` and :meth:`runs` expect."""
         columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         return self.transform(lambda rows: rows.groupBy(*self.keys, *self.order).agg(*columns))
 
-    def add(self, **looks: Look) -> "Timeline":
-        """Add one column per look."""
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        columns = {name: look.over(look.value, window) for name, look in looks.items()}
-        hot = None if self.hot is None else self._add_in_slices(looks)
-        return replace(self, ordinary=self.ordinary.withColumns(columns), hot=hot)
-
     def rows(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
-    def _slice_number(self) -> Column:
-        """The number of cuts at or before a row, by binary search."""
-        position = F.struct(*self.keys, *self.order)
-        steps = F.lit([1 << bit for bit in range(MAX_CUTS.bit_length(), -1, -1)])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    def _add_in_slices(self, looks: dict[str, Look]) -> DataFrame:
-        values = {name: look.value for name, look in looks.items()}
-        rows = self.hot.withColumns({**values, "_slice": self._slice_number(), "_edge": F.lit(INSIDE)})
+    def with_looks(self, **looks: Look) -> DataFrame:
+        """All rows, with one more column per look."""
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        ordinary = self.ordinary.withColumns({name: look.over(look.value, window) for name, look in looks.items()})
+        return ordinary if self.hot is None else ordinary.unionByName(self._looks_in_slices(looks))
+
+    def runs(self, tracked: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+        """One row per maximal run of neighbours that agree in ``tracked``.
+
+        Besides the keys, a row has ``length`` and three structs: ``first``, the position of the run's first
+        row; ``last``, the position and the tracked and ``carried`` columns of its last row; and ``next``,
+        the position at which the key's next run starts, or null.
+
+        A hot key's runs are found per slice. Only those at the edges of a slice then meet in one task.
+        """
+        position = F.struct(*self.order)
+        piece = [
+            position.alias("first"),
+            F.struct(*self.order, *tracked, *carried).alias("last"),
+            F.when(F.lit(False), position).alias("next"),
+            F.lit(1).alias("length"),
+        ]
+        runs = _join_pieces(self.ordinary.select(*self.keys, *piece), self.keys, tracked)
+        if self.hot is not None:
+            partition = [*self.keys, "_slice"]
+            pieces = _join_pieces(self._sliced().select(*partition, *piece), partition, tracked)
+            is_inner = (F.col("_run") > 1) & F.col("next").isNotNull()
+            edges_together = pieces.withColumn("_slice", F.when(is_inner, F.col("_slice")))
+            runs = runs.unionByName(_join_pieces(edges_together, partition, tracked).drop("_slice"))
+        return runs.drop("_run")
+
+    def _sliced(self) -> DataFrame:
+        """The hot rows with their ``_slice``: the number of cuts at or before them, by binary search."""
+        position, passed = F.struct(*self.keys, *self.order), F.col("_slice")
+        rows = self.hot.withColumn("_slice", F.lit(0))
+        for bit in reversed(range(self.cuts.count.bit_length())):
+            further = passed + (1 << bit)
+            is_beyond = F.get(self.cuts.positions, further - 1) <= position
+            rows = rows.withColumn("_slice", F.when(is_beyond, further).otherwise(passed))
+        return rows
+
+    def _looks_in_slices(self, looks: dict[str, Look]) -> DataFrame:
+        rows = self._sliced().withColumns({name: look.value for name, look in looks.items()} | {"_edge": F.lit(INSIDE)})
         summaries = rows.groupBy(*self.keys, "_slice").agg(
             *[look.summarize(F.col(name), F.struct(*self.order)).alias(name) for name, look in looks.items()]
         )

@@ -106,6 +106,30 @@ def source_extract_to_landing(spark: SparkSession, data_dir: str, lake: Lake | s
     return run.rows()
 
 
+def extract_coverage(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    """Tell for each source database how many rows wait for the next extract, and how many no extract will see.
+
+    A row is ``unreachable`` if its database has no job that can run, or if it has no update time while
+    all of the database's jobs have a mark. It is ``pending`` if at least one job would copy it next.
+    """
+    runnable = _next_run(spark, data_dir, lake).jobs.where(F.col("error").isNull())
+    databases = runnable.groupBy("source_db_name").agg(
+        F.count("*").alias("jobs"), F.min(F.struct("old_mark"))["old_mark"].alias("oldest_mark")
+    )
+    updated, mark, has_job = F.col("updated_at"), F.col("oldest_mark"), F.col("jobs").isNotNull()
+    is_pending = has_job & (mark.isNull() | (updated > mark))
+    is_unreachable = ~has_job | (updated.isNull() & mark.isNotNull())
+    databases = files.materialize(databases, open_lake(spark, lake).scratch)
+    rows = read_table(spark, data_dir, "source_customers").join(databases, "source_db_name", "left")
+    return rows.groupBy("source_db_name").agg(
+        F.zeroifnull(F.max("jobs")).alias("jobs"),
+        F.count("*").alias("source_rows"),
+        F.count_if(is_pending).alias("pending_rows"),
+        F.count_if(is_unreachable).alias("unreachable_rows"),
+        F.min(F.when(is_pending, updated)).alias("pending_since"),
+    )
+
+
 def logged_extract_run(
     spark: SparkSession,
     data_dir: str,

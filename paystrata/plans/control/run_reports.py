@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import elapsed, local_time, parse_log_time
-from paystrata.operators.changes import collapse_runs
 from paystrata.operators.frames import evaluate_once, greatest_per
 from paystrata.operators.quantiles import exact_percentile, rank_values
 from paystrata.operators.timeline import Timeline
@@ -94,7 +93,7 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     flow = ["env", "flow_name"]
     end_events = timed_events(read_table(spark, data_dir, "run_events").where(F.col("kind").isin(END_KINDS)))
     ends = greatest_per(end_events, ["load_id"], ["time", "kind", *flow])
-    streaks = collapse_runs(Timeline.of(ends, flow, ["time", "load_id"], probe=end_events), ["kind"])
+    streaks = Timeline.of(ends, flow, ["time", "load_id"], probe=end_events).runs(["kind"])
     return streaks.where(F.col("last.kind") == "failed").select(
         *flow,
         F.col("first.load_id").alias("first_load_id"),

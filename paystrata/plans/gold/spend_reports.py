@@ -31,8 +31,7 @@ def gold_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         "current_spend": F.zeroifnull(F.sum(F.when(is_current, F.col("spend")))),
     }
     return (
-        timeline.add(valid_to=following(F.col("load_time")))
-        .rows()
+        timeline.with_looks(valid_to=following(F.col("load_time")))
         .groupBy("customer_id")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .join(silver.customers(), "customer_id")
@@ -59,7 +58,7 @@ def spend_by_city_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
         ["load_time", FACT.key],
         probe=union_all([silver.fact_changes, silver.dim_changes]),
     )
-    placed = timeline.add(then=max_before(F.col("state")), now=max_overall(F.col("state"))).rows()
+    placed = timeline.with_looks(then=max_before(F.col("state")), now=max_overall(F.col("state")))
     matched = placed.where(F.col("state").isNull() & F.col("then").isNotNull())
     return matched.groupBy(F.col("then.city").alias("city"), "category").agg(
         F.count("*").alias("transactions"),

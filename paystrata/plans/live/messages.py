@@ -25,7 +25,7 @@ def stream_redelivery_dedup(spark: SparkSession, data_dir: str, lake: Lake | str
     key_digest = F.coalesce(F.sha2(F.col("msg_key"), 256), F.lit("no key")).cast("binary")
     messages = stream_topic(spark, data_dir).where(F.col("msg_value").isNotNull())
     deliveries = messages.select(
-        # A later batch finds its stored messages by this digest and does not have to read their bytes.
+        # Messages of any length are grouped and looked up by this digest of their key and value.
         F.unhex(F.sha2(F.concat(key_digest, "msg_value"), 256)).alias("digest"),
         F.struct("msg_time", "msg_partition", "msg_offset", "msg_key", "msg_value").alias("first"),
         F.lit(1).alias("deliveries"),

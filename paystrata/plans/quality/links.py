@@ -23,8 +23,7 @@ def linked_customer_groups(spark: SparkSession, data_dir: str, lake: Lake | str
     holders = (
         Timeline.of(Silver.from_bronze(spark, data_dir).fact_changes, [FACT.key], ["customer_id"])
         .merge_ties(holder=F.lit(1))
-        .add(hub=max_overall(F.col("customer_id")), holders=sum_overall(F.col("holder")))
-        .rows()
+        .with_looks(hub=max_overall(F.col("customer_id")), holders=sum_overall(F.col("holder")))
     )
     links = materialize(holders.where(F.col("holders") > 1).groupBy("customer_id", "hub").count(), scratch)
     shared = links.groupBy("customer_id").agg(F.sum("count").alias("shared_transactions"))

@@ -1,29 +1,35 @@
-"""How well ``load_time`` orders the changes of a key."""
+"""How regularly loads arrive, and how well ``load_time`` orders the changes of a key."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.feeds import FEEDS, Feed
 from paystrata.functions.text import names_where
-from paystrata.functions.times import elapsed
+from paystrata.functions.times import elapsed, floor_div
 from paystrata.operators.frames import union_all
-from paystrata.operators.timeline import Timeline, max_before
+from paystrata.operators.timeline import Timeline, max_before, previous
 from paystrata.plans.silver.views import keyed_changes
 from paystrata.sources.tables import read_table
+from paystrata.storage.files import materialize
+from paystrata.storage.lake import Lake, open_lake
 
 LATE_AFTER = "INTERVAL 1 HOUR"
+MINUTES_BETWEEN_LOADS = {"fact": 15, "dim": 360}
 
 
 def _tie_conflicts(bronze: DataFrame, feed: Feed) -> DataFrame:
+    content = [name for name in feed.bronze_columns if name != feed.key]
+
     def conflicts(changes: DataFrame) -> DataFrame:
         # Wrapped in a struct, a null takes part in min and max like any other value.
-        differing = names_where({name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in feed.values})
-        variants = changes.groupBy(feed.key, "load_time", *feed.values).count()
+        differing = names_where({name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in content})
+        variants = changes.groupBy(feed.key, "load_time", *content).count()
         return variants.groupBy(feed.key, "load_time").agg(
             F.sum("count").alias("tied_rows"), F.count("*").alias("variants"), differing.alias("differing_columns")
         )
 
-    ties = Timeline.of(keyed_changes(bronze, feed), [feed.key], ["load_time"]).transform(conflicts).rows()
+    changes = keyed_changes(bronze, feed).toDF(*feed.bronze_columns, "load_time")
+    ties = Timeline.of(changes, [feed.key], ["load_time"]).transform(conflicts).rows()
     return ties.where(F.col("variants") > 1).select(
         F.lit(feed.bronze_input).alias("table_name"),
         F.col(feed.key).cast("string").alias("key_value"),
@@ -45,8 +51,7 @@ def _late_arrivals(bronze: DataFrame, feed: Feed) -> DataFrame:
     arrivals = (
         Timeline.of(bronze, [feed.key], ["committed_at", "load_time"])
         .merge_ties(rows=F.count("*"))
-        .add(newest_before=max_before(loaded))
-        .rows()
+        .with_looks(newest_before=max_before(loaded))
     )
     is_late = committed - loaded > F.expr(LATE_AFTER)
     is_overtaken = F.col(feed.key).isNotNull() & (F.col("newest_before") > loaded)
@@ -62,3 +67,19 @@ def _late_arrivals(bronze: DataFrame, feed: Feed) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the bronze rows that became visible over an hour late, or after a newer row of their key."""
     return union_all(_late_arrivals(read_table(spark, data_dir, feed.bronze_input), feed) for feed in FEEDS)
+
+
+def _load_gaps(bronze: DataFrame, feed: Feed, scratch: str) -> DataFrame:
+    loads = materialize(bronze.select(F.lit(feed.bronze_input).alias("table_name"), "load_time").distinct(), scratch)
+    steps = Timeline.of(loads, ["table_name"], ["load_time"]).with_looks(last_load=previous(F.col("load_time")))
+    usual = 60 * MINUTES_BETWEEN_LOADS[feed.name]
+    missed = floor_div(elapsed(F.col("last_load"), F.col("load_time"), "second") + usual // 2, usual) - 1
+    return steps.where(missed > 0).select(
+        "table_name", "last_load", F.col("load_time").alias("next_load"), missed.alias("missed_loads")
+    )
+
+
+def bronze_load_gaps(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    """Find the periods in which scheduled loads brought no rows, a sign of a stalled consumer or extract."""
+    scratch = open_lake(spark, lake).scratch
+    return union_all(_load_gaps(read_table(spark, data_dir, feed.bronze_input), feed, scratch) for feed in FEEDS)

@@ -46,8 +46,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = (
         Timeline.of(silver.fact_changes, [FACT.key], ["load_time"])
         .merge_ties(winner=F.max(F.struct(*FACT.values)), rows=F.count("*"), spend=F.sum("spend"))
-        .add(valid_to=following(F.col("load_time")))
-        .rows()
+        .with_looks(valid_to=following(F.col("load_time")))
     )
     per_customer = versions.groupBy("winner.customer_id", load_date, F.col("valid_to").isNull().alias("current")).agg(
         F.count("*").alias("kept_rows"),

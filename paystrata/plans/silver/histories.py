@@ -58,7 +58,7 @@ def dim_scd2_history(
 def dim_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every change of a customer attribute with its old and new value, which the dimension forgets."""
     states = version_timeline(Silver.from_bronze(spark, data_dir).dim_changes, change_spec(DIM))
-    steps = states.add(before=previous(F.struct(*DIM.values))).rows().where(F.col("before").isNotNull())
+    steps = states.with_looks(before=previous(F.struct(*DIM.values))).where(F.col("before").isNotNull())
     attributes = [
         F.struct(
             F.lit(name).alias("attribute"),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from paystrata.feeds import DIM, FACT, Feed
 from paystrata.functions.times import moment
 from paystrata.operators.changes import ChangeSpec, merge_history, merge_newest, rows_to_store
+from paystrata.operators.frames import cached
+from paystrata.plans.bronze.rescued import replay_table, rescued_spend_repair
 from paystrata.plans.silver.views import change_spec, keyed_changes
 from paystrata.sources.tables import read_table
 from paystrata.storage.files import materialize
@@ -20,38 +22,57 @@ INCREMENT_START = datetime(2024, 3, 1)
 Merge = Callable[[DataFrame | None, DataFrame, ChangeSpec], DataFrame]
 
 
-def _merge_since(
-    bronze: DataFrame, feed: Feed, since: datetime, table: Table, merge: Merge, lake: Lake
+def _merge_increment(
+    base: DataFrame, increment: DataFrame, feed: Feed, table: Table, merge: Merge, lake: Lake
 ) -> DataFrame:
-    """Merge the rows committed from ``since`` on; a table that is missing is first built from the rest."""
-    spec = change_spec(feed)
-    is_recent = F.col("committed_at") >= moment(since)
+    """Merge the bronze rows of ``increment`` into ``table``, which is built from ``base`` if it is missing."""
+    spec, changes = change_spec(feed), keyed_changes(increment, feed)
     if table.version() == 0:
-        table.upsert(rows_to_store(merge(None, keyed_changes(bronze.where(~is_recent), feed), spec)))
-    increment = keyed_changes(bronze.where(is_recent), feed)
-    outcome = materialize(merge(table.matching(increment.select(feed.key)), increment, spec), lake.scratch)
+        table.upsert(rows_to_store(merge(None, keyed_changes(base, feed), spec)))
+    with cached(table.matching(changes.select(feed.key))) as stored:
+        outcome = materialize(merge(stored, changes, spec), lake.scratch)
     table.upsert(rows_to_store(outcome))
     return outcome
 
 
+def _split(bronze: DataFrame, since: datetime) -> tuple[DataFrame, DataFrame]:
+    is_recent = F.col("committed_at") >= moment(since)
+    return bronze.where(~is_recent), bronze.where(is_recent)
+
+
+def _merge_into_history(base: DataFrame, increment: DataFrame, lake: Lake) -> DataFrame:
+    history = Table(base.sparkSession, f"{lake.silver}/{FACT.table('silver')}", [FACT.key, "valid_from"])
+    return _merge_increment(base, increment, FACT, history, merge_history, lake).drop("is_current")
+
+
 def scd1_increment_merge(
     spark: SparkSession, data_dir: str, lake: Lake | str | None = None, since: datetime = INCREMENT_START
 ) -> DataFrame:
-    """Merge recent customer changes into the dimension and return it with each customer's ``action``.
+    """Merge the customer changes committed from ``since`` on into the dimension, and tell what each did.
 
-    ``stale`` customers had changes that lost against the stored row; ``untouched`` ones had none.
+    The whole dimension is returned with an ``action``. Customers who are ``stale`` had changes that lost
+    against the stored row; ``untouched`` ones had none.
     """
     lake = open_lake(spark, lake)
     table = Table(spark, f"{lake.silver}/{DIM.table('silver')}", [DIM.key])
-    outcome = _merge_since(read_table(spark, data_dir, DIM.bronze_input), DIM, since, table, merge_newest, lake)
-    return table.read().join(outcome.select(DIM.key, "action"), DIM.key, "left").fillna({"action": "untouched"})
+    base, increment = _split(read_table(spark, data_dir, DIM.bronze_input), since)
+    actions = _merge_increment(base, increment, DIM, table, merge_newest, lake).select(DIM.key, "action")
+    return table.read().join(actions, DIM.key, "left").fillna({"action": "untouched"})
 
 
 def scd2_increment_merge(
     spark: SparkSession, data_dir: str, lake: Lake | str | None = None, since: datetime = INCREMENT_START
 ) -> DataFrame:
-    """Merge recent transaction changes into the history and return the versions that this changed."""
+    """Merge the transactions committed from ``since`` on into the history and return the changed versions."""
+    base, increment = _split(read_table(spark, data_dir, FACT.bronze_input), since)
+    return _merge_into_history(base, increment, open_lake(spark, lake))
+
+
+def replay_repaired_transactions(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    """Merge the transactions with a repaired amount into the history and return the changed versions.
+
+    They keep their original load time, so each takes the place that it would have had all along.
+    """
     lake = open_lake(spark, lake)
-    table = Table(spark, f"{lake.silver}/{FACT.table('silver')}", [FACT.key, "valid_from"])
-    bronze = read_table(spark, data_dir, FACT.bronze_input)
-    return _merge_since(bronze, FACT, since, table, merge_history, lake).drop("is_current")
+    rescued_spend_repair(spark, data_dir, lake)
+    return _merge_into_history(read_table(spark, data_dir, FACT.bronze_input), replay_table(spark, lake).read(), lake)

@@ -14,7 +14,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     offset, time = F.col("msg_offset"), F.col("msg_time")
     messages = read_table(spark, data_dir, "topic_messages").select(*partition, offset, time)
     in_order = Timeline.of(messages, partition, ["msg_offset"])
-    compared = in_order.add(offset_before=previous(offset), latest_before=max_before(time)).rows()
+    compared = in_order.with_looks(offset_before=previous(offset), latest_before=max_before(time))
     latest_before = F.col("latest_before")
     return compared.groupBy(*partition).agg(
         F.count("*").alias("messages"),

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from paystrata.feeds import FACT
 from paystrata.functions.text import first_reason, parse_as
-from paystrata.functions.times import moment
+from paystrata.functions.times import floor_div, moment
+from paystrata.operators.timeline import Timeline, sum_before
 from paystrata.sources.landing import CSV_OPTIONS
-from paystrata.sources.topic import captured_messages, parse_messages, stream_topic
+from paystrata.sources.topic import Topic, captured_messages, parse_messages, stream_topic
 from paystrata.storage.lake import Lake, open_lake
 from paystrata.storage.table import Table
-from paystrata.streaming.sinks import FileSink
+from paystrata.streaming.sinks import BatchSink, FileSink
 
 POSITION = ["msg_partition", "msg_offset", "msg_time"]
 FIRST_START = datetime(2024, 4, 18)
@@ -59,16 +60,41 @@ def topic_start_from_latest(
     """Consume only what followed the consumer's first start, skipping the backlog.
 
     The start positions are saved once. Later runs ignore ``started_at`` and go on from the checkpoint,
-    and they read a partition that was added in the meantime from its beginning.
+    and they read a partition that was added in the meantime from its beginning. With a broker the first
+    start is now, and Spark itself saves the positions in the checkpoint.
     """
     lake = open_lake(spark, lake)
-    positions = Table(spark, f"{lake.metadata}/topic_start_positions")
-    if positions.version() == 0:
-        positions.replace(start_positions(captured_messages(spark, data_dir), started_at))
-    received = (
-        stream_topic(spark, data_dir)
-        .join(positions.read(), "msg_partition", "left")
-        .where(F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset")))
-        .select(*POSITION, F.octet_length("msg_value").alias("value_bytes"))
-    )
+    messages = stream_topic(spark, data_dir)
+    if not Topic.configured(spark).servers:
+        positions = Table(spark, f"{lake.metadata}/topic_start_positions")
+        if positions.version() == 0:
+            positions.replace(start_positions(captured_messages(spark, data_dir), started_at))
+        is_due = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
+        messages = messages.join(positions.read(), "msg_partition", "left").where(is_due)
+    received = messages.select(*POSITION, F.octet_length("msg_value").alias("value_bytes"))
     return FileSink(received, f"{lake.log}/received_messages").run()
+
+
+def cut_into_batches(messages: DataFrame, limit: int) -> DataFrame:
+    """Pack each partition's messages, in offset order, into rows whose ``payload`` holds at most ``limit``."""
+    numbered = Timeline.of(messages, ["msg_partition"], ["msg_offset"]).with_looks(place=sum_before(F.lit(1)))
+    batches = numbered.groupBy("msg_partition", floor_div(F.zeroifnull("place"), limit).alias("batch")).agg(
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count("*").alias("messages"),
+        F.sort_array(F.collect_list(F.struct("msg_offset", "msg_time", "msg_key", "msg_value"))).alias("payload"),
+    )
+    return batches.drop("batch")
+
+
+def broker_rate_limited_consume(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    """Take the topic in batches of at most ten messages, store each batch once, and list the batches.
+
+    A broker is subscribed to with the configured login and hands out no more per micro-batch than
+    ``spark.paystrata.topic.maxMessagesPerBatch``. The captured topic can only be read file by file, so
+    there the limit is kept by cutting each micro-batch up, which bounds the batches but not their pace.
+    """
+    limit = Topic.configured(spark).max_messages_per_batch
+    path = f"{open_lake(spark, lake).landing}/message_batches"
+    batches = BatchSink(stream_topic(spark, data_dir), path, lambda messages: cut_into_batches(messages, limit))
+    return batches.run().drop("payload")

@@ -2,35 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from paystrata.feeds import FACT
 from paystrata.plans.silver.views import without_rescued
 from paystrata.sources.tables import stream_table
 from paystrata.sources.topic import Topic, encode_messages
 from paystrata.storage.lake import Lake, open_lake
-from paystrata.streaming.sinks import FileSink, Sink
-
-
-class BrokerSink(Sink):
-    """A broker topic. A task that is run again sends its messages again; silver absorbs the repeats."""
-
-    def __init__(self, messages: DataFrame, path: str, topic: Topic):
-        super().__init__(messages, path)
-        self.topic = topic
-
-    def _writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.format("kafka").options(**self.topic.connection_options())
-
-    def read(self) -> DataFrame:
-        records = self.spark.read.load(format="kafka", subscribe=self.topic.name, **self.topic.connection_options())
-        return records.select(self.rows.columns)
+from paystrata.streaming.sinks import BrokerSink, FileSink, Sink
 
 
 def publisher(transactions: DataFrame, topic: Topic, lake: Lake) -> Sink:
     """The sink that publishes a stream of transactions: the broker, or without one a table of messages."""
     messages, path = encode_messages(transactions, topic.name), f"{lake.landing}/published/{topic.name}"
-    return BrokerSink(messages, path, topic) if topic.servers else FileSink(messages, path)
+    if topic.servers:
+        return BrokerSink(messages, path, topic.name, topic.connection_options())
+    return FileSink(messages, path)
 
 
 def publish_transactions(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:

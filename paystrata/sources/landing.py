@@ -9,11 +9,13 @@ from paystrata.functions.times import FULL_PRECISION, as_utc
 from paystrata.operators.frames import evaluate_once, union_all
 from paystrata.settings import setting, shuffle_partitions
 from paystrata.sources.tables import file_stream_reader, read_table, stream_table
+from paystrata.storage.files import qualified
 
 # The dialect of the files that the warehouse lands itself. Any text reads back as it was written.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -29,10 +31,10 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 
 def folder_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The files below a landing folder; each landed when it was last modified."""
+    """The files below a landing folder, named by their path in it. Each landed when it was last modified."""
     reader = file_stream_reader(spark) if streaming else spark.read
     return reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("file_name"),
         as_utc(F.col("modificationTime")).alias("landed_at"),
         F.col("content").cast("string"),
     )

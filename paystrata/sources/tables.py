@@ -38,9 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that honours the configured limit on the input of one micro-batch."""
-    limits = {option: setting(spark, name) for name, option in BATCH_LIMITS.items()}
-    return spark.readStream.options(**{option: limit for option, limit in limits.items() if limit})
+    """A stream reader that honours the configured limit on the input of one micro-batch.
+
+    It takes files of any age. By default Spark would skip a late one dated a week before the newest.
+    """
+    limits = {option: limit for name, option in BATCH_LIMITS.items() if (limit := setting(spark, name))}
+    return spark.readStream.options(maxFileAge="36500d", **limits)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Catalog names for folders, so that the control tables can be queried in SQL."""
 
+import threading
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+_REPLACING = threading.Lock()
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -25,8 +29,11 @@ def create_or_replace_table(
     would delete its files.
     """
     name = f"{_identifier(namespace)}.{_identifier(table)}"
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    with _REPLACING:
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=location, source="parquet", schema=schema, recursiveFileLookup="true")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) LOCATION {_literal(location)}"
+        )

@@ -21,6 +21,12 @@ def _matches(spark: SparkSession, folder: str, pattern: str):
     return filesystem.globStatus(location) or []
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as Spark reports it."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)

@@ -73,6 +73,21 @@ class FileSink(Sink):
         return reader.load(self.path, self.file_format, self.rows.schema, **self.options)
 
 
+class BrokerSink(Sink):
+    """A topic on a Kafka broker. Delivery is at least once: a task that is run again sends its rows again."""
+
+    def __init__(self, messages: DataFrame, path: str, topic: str, connection: dict[str, str]):
+        super().__init__(messages, path)
+        self.topic = topic
+        self.connection = connection
+
+    def _writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.format("kafka").options(topic=self.topic, **self.connection)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.load(format="kafka", subscribe=self.topic, **self.connection).select(self.rows.columns)
+
+
 class BatchSink(Sink):
     """An append-only table of ``transform(batch)``, for steps that a stream cannot express.
 
