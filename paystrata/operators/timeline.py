@@ -84,7 +84,7 @@ def _join_pieces(pieces: DataFrame, partition: Sequence[str], tracked: Sequence[
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
-            F.max("next").alias("next"),
+            F.max_by("next", "first").alias("next"),
             F.sum("length").alias("length"),
         )
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.plans.definitions import definition
 from paystrata.settings import PREFIX
 from paystrata.sources.tables import SCHEMAS
+from paystrata.storage.lake import Lake
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -43,6 +44,14 @@ def deliver(folder: Path, table: str, rows: Iterable[dict] | pa.Table) -> str:
     return str(folder)
 
 
+def forget_last_commits(lake: Lake) -> None:
+    """Leave every stream as if it had died between storing its last batch and noting that in its checkpoint."""
+    for commits in Path(lake.gold).parent.rglob("*_checkpoint/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
