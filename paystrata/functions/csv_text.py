@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-QUOTED = r'"(?:[^"]++|"")*+"'
-FIELD_AND_COMMA = rf"({QUOTED}|[^,]*+),"
+QUOTED_OR_BARE_FIELD = r'"((?:[^"]++|"")*+)",|([^,]*+),'
+BARE_PART_OR_DOUBLED_QUOTE = r'\n([^\n]*+)(?:\n\z|(\n))|(")"'
 
 
 def lines_of(content: Column) -> Column:
@@ -12,16 +12,13 @@ def lines_of(content: Column) -> Column:
     return F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"\A{QUOTED}\z"), inner).otherwise(field)
-
-
 def fields_of(line: Column) -> Column:
     """All fields of a line, however many.
 
     Double quotes around a field protect its commas, and a doubled quote inside them stands for one.
     Any other quote is ordinary text. Lines without quotes, nearly all of them, need no pattern matching.
     """
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(raw_fields, _unquoted)).otherwise(F.split(line, ","))
+    # A line holds no LF, so LF can end each field's quoted part and its bare part; one of the two is empty.
+    parts = F.regexp_replace(F.concat(line, F.lit(",")), QUOTED_OR_BARE_FIELD, "$1\n$2\n")
+    field_per_line = F.regexp_replace(parts, BARE_PART_OR_DOUBLED_QUOTE, "$1$2$3")
+    return F.when(line.contains('"'), F.split(field_per_line, "\n")).otherwise(F.split(line, ","))

@@ -1,45 +1,56 @@
 """Strict reading and plain writing of JSON objects."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = "_end_of_text"
+TEXT_MAP = "map<string, string>"
 
+PLAIN_VALUE = r'(?:"([^"\\\x00-\x1f]*+)"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?)|null)'
 STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 MEMBER_WITH_FRACTION = r":\s*(-?[0-9]+[.eE]|-0)"
 
 
-def parse_marked(text: Column, object_type: str) -> Column:
-    """Parse ``text`` as the first element of an array whose second element is an end mark.
+def plain_values(text: Column, names: Sequence[str]) -> Column:
+    """Reduce an object in its plainest form to its values, joined by quotes; other text stays as it is.
 
-    ``from_json`` stops after the first value and ignores what follows it. It reaches the mark only if
-    the text is exactly one value, which :func:`sole_object` then checks.
+    That form has exactly the members ``names``, in order, and no escapes or nesting. Matching it takes a
+    fraction of the time of parsing.
     """
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"'), _mark(text), F.lit('"}]'))
-    return F.when(F.is_valid_utf8(text), F.from_json(marked, f"array<{object_type}>", STRICT))
+    members = ", ?".join(rf'"\Q{name}\E": ?{PLAIN_VALUE}' for name in names)
+    values = '"'.join(f"${2 * place + 1}${2 * place + 2}" for place in range(len(names)))
+    return F.regexp_replace(text, rf"\A\{{{members}\}}\z", values)
+
 
+def members_of(text: Column) -> Column:
+    """The top-level members as a map of texts; null unless ``text`` is exactly one UTF-8 JSON object.
 
-def sole_object(text: Column, parsed: Column) -> Column:
-    """The object in the result of :func:`parse_marked`; null unless ``text`` is one UTF-8 JSON object."""
-    return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)[END_MARK] == _mark(text)), F.get(parsed, 0))
+    ``from_json`` stops after the first value and ignores what follows it. So the text is parsed as the
+    first element of an array that ends with a mark, which is second only if the text is a single value.
+    """
+    mark = F.xxhash64(text).cast("string")
+    marked = F.concat(F.lit("["), text, F.lit(',{"mark":"'), mark, F.lit('"}]'))
 
+    def sole_object(elements: Column) -> Column:
+        return F.when((F.size(elements) == 2) & (F.get(elements, 1)["mark"] == mark), F.get(elements, 0))
 
-def _mark(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+    parsed = F.from_json(marked, f"array<{TEXT_MAP}>", STRICT)
+    return F.when(F.is_valid_utf8(text), F.transform(F.array(parsed), sole_object)[0])
 
 
-def parse_numbers_as_written(text: Column, object_type: str) -> Column:
-    """Parse again, with numbers quoted, the few objects whose numbers Spark would respell; else null.
+def numbers_as_written(text: Column) -> Column:
+    """Parse, with numbers quoted, the few objects whose numbers Spark would respell; else null.
 
     Read into a string, ``310.00`` comes out as ``310.0`` and ``20000000.5`` as ``2.00000005E7``.
     """
     quoted = F.regexp_replace(text, STRING_OR_NUMBER, '"$1$2"')
-    return F.when(text.rlike(MEMBER_WITH_FRACTION), F.from_json(quoted, object_type, STRICT))
+    return F.when(text.rlike(MEMBER_WITH_FRACTION), F.from_json(quoted, TEXT_MAP, STRICT))
 
 
 def prefer_written(member: Column, written: Column) -> Column:
-    """A member's text, taking a number's spelling from :func:`parse_numbers_as_written`."""
+    """A member's text, taking a number's spelling from :func:`numbers_as_written`."""
     return F.when(written.isNotNull() & ~member.rlike(r"\A[\[{]"), written).otherwise(member)
 
 

@@ -1,59 +1,70 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.hot_keys import HotKeys, find_hot_keys, hot_key_rows
-from paystrata.operators.joins import lookup
+from paystrata.operators.lookups import Lookup
 from paystrata.storage.files import materialize
 
+# How much of its partition a task holds at a time; an Arrow batch has 10,000 edges by default.
+BATCHES_PER_CHUNK = 100
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    """The different edges between different nodes, once from each end."""
-    one, other = pairs.columns
-    edges = pairs.select(F.stack(F.lit(2), one, other, other, one).alias("node", "neighbour"))
-    return edges.where(F.col("node") != F.col("neighbour")).distinct()
 
+def _as_stars(pairs: DataFrame, level: int) -> DataFrame:
+    """Replace edges by others that connect the same nodes: each ``node`` to a ``root`` with its ``rank``.
 
-def _choose_labels(edges: DataFrame, level: int) -> DataFrame:
-    """Label each node with the one among itself and its neighbours that a fresh hash ranks first."""
-    own, neighbours = [
-        F.struct(F.xxhash64(F.lit(level), name).alias("rank"), F.col(name).alias("label"))
-        for name in ("node", "neighbour")
-    ]
-    label = F.least(own, F.min(neighbours))["label"]
-    if level % 2 == 0:
-        # A leaf joins its only neighbour, which collapses a star of any size at once. Two leaves that
-        # are each other's neighbour would just swap labels, so every other level goes by rank alone.
-        label = F.when(F.count("*") == 1, F.min(neighbours)["label"]).otherwise(label)
-    return edges.groupBy("node").agg(label.alias("label"))
+    A node's root is the one ranked first, by a fresh hash, among those that it reaches within a chunk of
+    the edges. The chunks depend on the order of the rows, so the result must be stored before it is used.
+    """
 
+    # A local function, so that workers need not import this package.
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            edges = pa.Table.from_batches(chunk)
+            ends = pa.concat_arrays(edges["one"].chunks + edges["other"].chunks).dictionary_encode()
+            ranks = np.empty(len(ends.dictionary), np.int64)
+            ranks[ends.indices] = np.concatenate([edges["one_rank"], edges["other_rank"]])
+            by_rank = np.argsort(ranks)
+            one, other = np.argsort(by_rank)[ends.indices].reshape(2, -1)
+            root = np.arange(len(ranks))
+            while (root[one] != root[other]).any():
+                np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes = ends.dictionary.take(by_rank)
+            yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]})
 
-def _contract(edges: DataFrame, labels: DataFrame, hubs: HotKeys | None) -> DataFrame:
-    """The edges that remain between different labels."""
-    one_end = lookup(edges.where(F.col("node") < F.col("neighbour")), labels, "node", hubs)
-    turned = one_end.toDF("neighbour", "node", "neighbour_label")
-    return _both_ways(lookup(turned, labels, "node", hubs).select("label", "neighbour_label"))
+    ordered = pairs.select(F.least(*pairs.columns).alias("one"), F.greatest(*pairs.columns).alias("other"))
+    edges = ordered.where(F.col("one") != F.col("other")).distinct()
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(level), end) for end in edges.columns})
+    node_type = edges.dtypes[0][1]
+    return ranked.mapInArrow(stars, f"node {node_type}, root {node_type}, rank bigint")
 
 
 def connected_components(pairs: DataFrame, scratch: str) -> DataFrame:
     """Give every ``node`` with an edge a ``component``: one of the nodes that it is connected to.
 
-    Each level merges the nodes that chose the same label. That shrinks the graph by a constant factor
-    whatever its shape, so a chain of n nodes takes about log n levels, and all levels together cost a
-    small multiple of the first. Levels are stored under ``scratch``.
+    At each level every node takes the first-ranked of its roots as its label, and nodes with one label are
+    merged. That shrinks the graph by a constant factor whatever its shape, so a chain of n nodes takes at
+    most about log n levels, which together cost a small multiple of the first. They are stored under
+    ``scratch``.
     """
-    edges = materialize(_both_ways(pairs), scratch)
+    stars = materialize(_as_stars(pairs, 0), scratch)
     levels = []
-    while (size := edges.count()) > 0:
-        labels = materialize(_choose_labels(edges, len(levels)), scratch)
-        is_large = size > hot_key_rows(pairs.sparkSession)
-        levels.append((labels, find_hot_keys(labels, ["label"]) if is_large else None))
-        hubs = find_hot_keys(edges, ["node"]) if is_large else None
-        edges = materialize(_contract(edges, labels, hubs), scratch)
-
-    components = edges.select("node", F.col("node").alias("component"))
-    for labels, popular in reversed(levels):
-        followed = lookup(labels, components.withColumnRenamed("node", "label"), "label", popular, "left")
+    while not stars.isEmpty():
+        first_root = F.min(F.struct("rank", "root"))["root"]
+        labels = Lookup(stars.groupBy("node").agg(first_root.alias("label")), "node", scratch)
+        levels.append(labels.table)
+        turned = labels.attach_to(stars).select(F.col("root").alias("node"), F.col("label").alias("other_label"))
+        stars = materialize(_as_stars(labels.attach_to(turned).drop("node"), len(levels)), scratch)
+
+    components = (levels.pop() if levels else stars.drop("rank")).toDF("node", "component")
+    for labelled in reversed(levels):
+        followed = Lookup(components.toDF("label", "component"), "label", scratch).attach_to(labelled, "left")
         components = followed.select("node", F.coalesce("component", "label").alias("component"))
     return components

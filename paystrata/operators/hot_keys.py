@@ -7,7 +7,7 @@ whichever keys it reports.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -15,6 +15,8 @@ from paystrata.functions.times import FULL_PRECISION
 from paystrata.operators.frames import cached
 from paystrata.settings import setting, shuffle_partitions
 
+# A key with fewer rows is never worth splitting.
+HOT_KEY_ROWS = 50_000
 HITS_OF_A_HOT_KEY = 32
 SLOTS_PER_PARTITION = 4
 CUTS_PER_SLOT = 4
@@ -46,27 +48,23 @@ class HotKeys:
         return self.key_hash.isin(list(self.tasks))
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows below which a key is never worth splitting."""
-    return int(setting(spark, "hotKeyRows", "50000"))
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
     """Return the keys that would fill a slot, a quarter of a shuffle partition, or None if none would.
 
     There cannot be more such keys than slots, so the result does not grow with the data.
     """
-    least_rows = hot_key_rows(rows.sparkSession)
+    least_rows = int(setting(rows.sparkSession, "hotKeyRows", str(HOT_KEY_ROWS)))
     rate = min(1.0, HITS_OF_A_HOT_KEY / least_rows)
     slots = SLOTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     with cached(rows.select(*keys, *order).sample(rate, seed=0)) as sample:
-        hits = sample.groupBy(key_hash).count()
-        total, most = hits.agg(F.sum("count").alias("total"), F.max("count").alias("most")).fillna(0).first()
+        # The roll-up adds the size of the sample as the count of a null hash.
+        hits = dict(sample.rollup(key_hash).count().orderBy(F.desc("count")).take(slots + 1))
+        total = hits.pop(None, 0)
         threshold = max(least_rows * rate, total / slots)
-        if most < threshold:
+        hot = {key: count for key, count in hits.items() if count >= threshold}
+        if not hot:
             return None
-        hot = dict(hits.where(F.col("count") >= threshold).collect())
         cuts = None
         if order:
             fraction = min(1.0, CUTS_PER_SLOT / threshold, MAX_CUTS / total)

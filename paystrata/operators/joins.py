@@ -1,13 +1,10 @@
-"""Equi-joins for null keys, hot keys and very unequal sides."""
+"""Equi-joins for null keys and for very unequal sides."""
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.hot_keys import HotKeys
-
 SIEVE_WORDS = 1 << 22
 
 
@@ -24,30 +21,6 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return join_null_safe(rows, per_group, keys)
 
 
-def lookup(
-    rows: DataFrame, dimension: DataFrame, key: str, hot: HotKeys | None, how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a dimension that has one row per key, spreading the ``hot`` keys over many tasks.
-
-    Rows of a hot key are salted by their content and the key's dimension row is repeated once per salt.
-    The dimension itself is left to Spark, which broadcasts it only while it is measured to be small.
-    """
-    if hot is None:
-        return rows.join(dimension, key, how)
-    salts = rows.sparkSession.createDataFrame(
-        pa.table({"_key_hash": list(hot.tasks), "_salts": list(hot.tasks.values())})
-    )
-
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        matched = frame.join(F.broadcast(salts), hot.key_hash == F.col("_key_hash"), "left")
-        return matched.select(*frame.columns, salt.alias("_salt"))
-
-    count = F.coalesce("_salts", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), count))
-    repeated = salted(dimension, F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
-
-
 def probably_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Keep all rows that agree with a row of ``wanted``, and few others, without shuffling ``rows``.
 

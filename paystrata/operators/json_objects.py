@@ -5,46 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.json_text import (
-    END_MARK,
-    parse_marked,
-    parse_numbers_as_written,
-    prefer_written,
-    sole_object,
-)
+from paystrata.functions.json_text import members_of, numbers_as_written, plain_values, prefer_written
 from paystrata.functions.text import empty_to_null
 from paystrata.operators.frames import evaluate_once
 
 
-def _parse(rows: DataFrame, text: Column, object_type: str) -> DataFrame:
-    both = F.struct(
-        parse_marked(text, object_type).alias("marked"),
-        parse_numbers_as_written(text, object_type).alias("written"),
-    )
-    return evaluate_once(rows, "_parsed", both).select(
-        *rows.columns,
-        sole_object(text, F.col("_parsed.marked")).alias("_object"),
-        F.col("_parsed.written").alias("_written"),
-    )
+def _parsed(text: Column) -> Column:
+    return F.struct(members_of(text).alias("members"), numbers_as_written(text).alias("written"))
 
 
 def with_members(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
-    """Add ``is_object`` and the text of the named top-level members; null if absent, null or empty."""
-    object_type = "struct<" + ", ".join(f"`{name}`: string" for name in (*names, END_MARK)) + ">"
-    members = [
-        empty_to_null(prefer_written(F.col("_object")[name], F.col("_written")[name])).alias(name)
-        for name in names
-    ]
-    is_object = F.col("_object").isNotNull().alias("is_object")
-    return _parse(rows, text, object_type).select(*rows.columns, is_object, *members)
+    """Add ``is_object`` and the text of the named top-level members; null if absent, null or empty.
+
+    Objects that hold just these members in this order, as most do, get by without the JSON parser.
+    """
+
+    def picked(parsed: Column) -> Column:
+        values = [prefer_written(parsed["members"][name], parsed["written"][name]) for name in names]
+        return F.when(parsed["members"].isNotNull(), F.array(*values))
+
+    plain, values = F.col("_plain"), F.col("_values")
+    matched = rows.withColumn("_plain", F.when(F.is_valid_utf8(text), plain_values(text, names)))
+    either_way = F.when(plain != text, F.split(plain, '"')).otherwise(F.transform(F.array(_parsed(text)), picked)[0])
+    return evaluate_once(matched, "_values", either_way).select(
+        *rows.columns,
+        values.isNotNull().alias("is_object"),
+        *[empty_to_null(values[place]).alias(name) for place, name in enumerate(names)],
+    )
 
 
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     """One row per top-level member: its ``name`` and ``text``, and all ``members`` of its object as a map."""
-    parsed = _parse(rows, text, "map<string, string>")
-    return parsed.select("*", F.explode("_object").alias("name", "text")).select(
+    parsed = evaluate_once(rows, "_parsed", _parsed(text))
+    return parsed.select("*", F.explode("_parsed.members").alias("name", "text")).select(
         *rows.columns,
         "name",
-        prefer_written(F.col("text"), F.col("_written")[F.col("name")]).alias("text"),
-        F.col("_object").alias("members"),
+        prefer_written(F.col("text"), F.col("_parsed.written")[F.col("name")]).alias("text"),
+        "_parsed.members",
     )

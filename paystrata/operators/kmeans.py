@@ -12,13 +12,18 @@ MAX_PASSES = 100
 SETTLED_SHARE = 0.002
 
 
-def _squared_distances(point: Column, centres: np.ndarray) -> Column:
-    offsets = [[point[axis] - float(place) for axis, place in enumerate(centre)] for centre in centres]
-    return F.array(*[sum(offset * offset for offset in to_centre) for to_centre in offsets])
+def _squared_distances(centres: np.ndarray) -> Column:
+    """From the ``point`` column to each centre. As SQL text, the many terms reach Spark in a single call."""
 
+    def squared_offset(axis: int, place: float) -> str:
+        return f"power(point[{axis}] - ({place!r}D), 2)"
 
-def _nearest(point: Column, centres: np.ndarray) -> Column:
-    distances = _squared_distances(point, centres)
+    sums = [" + ".join(squared_offset(*term) for term in enumerate(centre)) for centre in centres.tolist()]
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = _squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -29,11 +34,10 @@ class Clustering:
     anchors: np.ndarray
     centres: np.ndarray
 
-    def cluster(self, point: Column) -> Column:
-        return _nearest(point, self.anchors)
-
-    def distance(self, point: Column, cluster: Column) -> Column:
-        return F.sqrt(F.get(_squared_distances(point, self.centres), cluster))
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the ``cluster`` of each row's ``point`` and its ``distance`` to that cluster's centre."""
+        distance = F.sqrt(F.get(_squared_distances(self.centres), F.col("cluster")))
+        return rows.withColumn("cluster", _nearest(self.anchors)).withColumn("distance", distance)
 
 
 def _seed_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -84,8 +88,8 @@ def fit_kmeans(points: DataFrame, k: int) -> Clustering:
     sums = F.array(*[F.sum(point[axis].cast("decimal(16, 15)") * weight) for axis in range(sample.shape[1])])
     anchors = None
     for _ in range(MAX_PASSES):
-        cluster = _nearest(point, centres)
-        has_moved = F.lit(True) if anchors is None else cluster != _nearest(point, anchors)
+        cluster = _nearest(centres)
+        has_moved = F.lit(True) if anchors is None else cluster != _nearest(anchors)
         totals = [F.sum(weight).alias("weight"), F.sum(weight * has_moved.cast("int")).alias("moved")]
         clusters = sorted(points.groupBy(cluster.alias("cluster")).agg(sums.alias("sums"), *totals).collect())
         moved_share = sum(row.moved for row in clusters) / sum(row.weight for row in clusters)

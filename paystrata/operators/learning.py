@@ -1,11 +1,12 @@
 """Spark ML models on categorical columns, which tolerate nulls and values unseen in training."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ PRIOR_ROWS = 1.0
 MAX_ITERATIONS = 30
 
 
+def _constant_array(values: list, element_type: str) -> Column:
+    """An array literal that reaches Spark in one call, where ``lit`` would make several per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 @dataclass(frozen=True)
 class Levels:
     """The ``MAX_LEVELS`` commonest values of each text column. Nulls and all other values share level 0."""
@@ -34,7 +40,7 @@ class Levels:
         return cls({column: [row.value for row in found if row.column == column] for column in columns})
 
     def names(self, column: str) -> Column:
-        return F.lit(self.values[column]).cast("array<string>")
+        return _constant_array(self.values[column], "string")
 
     def level(self, column: str) -> Column:
         return F.zeroifnull(F.array_position(self.names(column), F.col(column)))
@@ -50,6 +56,19 @@ class Levels:
         encoded = OneHotEncoder(inputCols=levels, outputCols=vectors, dropLast=False).fit(indexed).transform(indexed)
         return VectorAssembler(inputCols=vectors, outputCol="features").transform(encoded).drop(*levels, *vectors)
 
+    def score(self, rows: DataFrame, columns: Sequence[str], weights: np.ndarray, intercepts: np.ndarray) -> DataFrame:
+        """Add ``scores``: for each row of ``weights``, its product with the one-hot vector plus its intercept.
+
+        Looking the weights up in generated code is several times faster than building a vector per row.
+        """
+        scores = [F.lit(intercept) for intercept in intercepts.tolist()]
+        ends = np.cumsum([len(self.values[column]) + 1 for column in columns])
+        for column, block in zip(columns, np.split(weights, ends[:-1], axis=1), strict=True):
+            table = _constant_array(block.tolist(), "array<double>")
+            scores = [score + table[place][F.col(f"_level_{column}")] for place, score in enumerate(scores)]
+        indexed = rows.withColumns({f"_level_{column}": self.level(column) for column in columns})
+        return indexed.select(*rows.columns, F.array(*scores).alias("scores"))
+
 
 def _cells(training: DataFrame, columns: Sequence[str], scratch: str, *aggregates: Column) -> tuple[DataFrame, int]:
     """Reduce the training rows to one weighted row per combination of values, and count them."""
@@ -72,8 +91,9 @@ def predict_amount(
     regression = LinearRegression(
         weightCol="weight", regParam=PRIOR_ROWS / count, standardization=False, solver="normal"
     )
-    scored = regression.fit(levels.encode(cells, features)).transform(levels.encode(rows, features))
-    return scored.select(*rows.columns, F.exp("prediction").alias("prediction"))
+    model = regression.fit(levels.encode(cells, features))
+    scored = levels.score(rows, features, np.array([model.coefficients.toArray()]), np.array([model.intercept]))
+    return scored.select(*rows.columns, F.exp(F.col("scores")[0]).alias("prediction"))
 
 
 def predict_class(
@@ -97,10 +117,16 @@ def predict_class(
         standardization=False,
         maxIter=MAX_ITERATIONS,
     )
-    scored = regression.fit(levels.encode(labelled, features)).transform(levels.encode(rows, features))
-    chances = F.col("chances")
-    return scored.withColumn("chances", F.slice(vector_to_array(F.col("probability")), 1, classes)).select(
-        *rows.columns,
-        F.get(levels.names(target), F.array_position(chances, F.array_max(chances)).cast("int") - 1).alias("prediction"),
-        F.array_max(chances).alias("confidence"),
+    model = regression.fit(levels.encode(labelled, features))
+    # A class that is the only one in training gets an infinite intercept.
+    intercepts = np.nan_to_num(model.interceptVector.toArray())
+    scores, best = F.col("scores"), F.col("best")
+    return (
+        levels.score(rows, features, model.coefficientMatrix.toArray(), intercepts)
+        .withColumn("best", F.array_max(F.slice(scores, 1, classes)))
+        .select(
+            *rows.columns,
+            F.get(levels.names(target), F.array_position(scores, best).cast("int") - 1).alias("prediction"),
+            (1 / sum(F.exp(scores[place] - best) for place in range(len(intercepts)))).alias("confidence"),
+        )
     )

@@ -17,55 +17,70 @@ def _member(name: Column, text: Column) -> Column:
     return F.struct(name.alias("name"), text.alias("text"))
 
 
-def rescue(records: DataFrame, types: Mapping[str, str], unknown: Column | None = None) -> DataFrame:
-    """Convert text columns to ``types`` and add ``_rescued_data``.
-
-    Text that does not fit its type becomes null and is kept in ``_rescued_data``, together with the
-    ``unknown`` array of ``(name, text)``: a JSON object sorted by name, ending with the record's
-    ``file_name`` as ``_file_path``. It is null for a clean record.
-    """
+def _convert(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert text columns to ``types``, listing what did not fit as ``_unfit``, which is null if all did."""
     converted = [name for name, data_type in types.items() if data_type != "string"]
     texts = {name: f"_text_{place}" for place, name in enumerate(converted)}
     typed = records.withColumns(
         {texts[name]: named(name) for name in converted}
         | {name: parse_as(named(name), types[name]) for name in converted}
     )
-    members = F.array().cast("array<struct<name: string, text: string>>") if unknown is None else unknown
-    any_member = F.size(members) > 0
+    members, any_unfit = F.array().cast("array<struct<name: string, text: string>>"), F.lit(False)
     for name, text in texts.items():
         unfit = named(name).isNull() & F.col(text).isNotNull()
         members = F.concat(members, F.array_repeat(_member(F.lit(name), F.col(text)), unfit.cast("int")))
-        any_member |= unfit
-    listed = F.concat(F.sort_array(members), F.array(_member(F.lit(FILE_PATH), F.col("file_name"))))
-    return typed.withColumn(RESCUED, F.when(any_member, object_text(listed))).drop(*texts.values())
+        any_unfit |= unfit
+    return typed.withColumn("_unfit", F.when(any_unfit, members)).drop(*texts.values())
+
+
+def _rescued_data(*member_lists: Column) -> Column:
+    members = F.concat(*[F.coalesce(listed, F.array()) for listed in member_lists])
+    with_file = F.concat(F.sort_array(members), F.array(_member(F.lit(FILE_PATH), F.col("file_name"))))
+    return F.when(F.coalesce(*member_lists).isNotNull() & (F.size(members) > 0), object_text(with_file))
+
+
+def rescue(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert text columns to ``types`` and add ``_rescued_data``.
+
+    Text that does not fit its type becomes null and is kept in ``_rescued_data``: a JSON object sorted by
+    name, ending with the record's ``file_name`` as ``_file_path``. It is null for a clean record.
+    """
+    return _convert(records, types).withColumn(RESCUED, _rescued_data(F.col("_unfit"))).drop("_unfit")
+
+
+def _unbound_fields(record: Column) -> Column:
+    """The non-empty ``fields`` of a record that lie at none of its ``places``, with their ``names``."""
+
+    def unbound(text: Column, place: Column) -> Column:
+        name = F.coalesce(F.get(record["names"], place), F.concat(F.lit("_c"), place.cast("string")))
+        return F.when((text != "") & ~F.array_contains(record["places"], place), _member(name, text))
+
+    return F.array_compact(F.transform(record["fields"], unbound))
 
 
 def bind_by_header(blocks: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Turn blocks of CSV lines into typed records, finding each column by its name in the file's header.
 
     Spark's CSV reader binds by position and silently swaps the values of reordered columns. Here a
-    missing column is null, and the non-empty fields of unknown columns are rescued: under their header
-    name, or as ``_c<position>`` if they lie beyond the header.
+    missing column is null. What does not fit is kept as by :func:`rescue`, and so are the non-empty fields
+    of unknown columns: under their header name, or as ``_c<position>`` if they lie beyond the header.
     """
-    names, places, fields = F.col("_names"), F.col("_places"), F.col("_fields")
-    headed = blocks.withColumn("_names", fields_of(F.col("header"))).withColumn(
-        "_places", F.array(*[(F.array_position(names, name) - 1).cast("int") for name in types])
+    names, places, fields = F.col("names"), F.col("places"), F.col("fields")
+    headed = blocks.withColumn("names", fields_of(F.col("header"))).withColumn(
+        "places", F.array(*[(F.array_position(names, name) - 1).cast("int") for name in types])
     )
     split = (
-        headed.withColumn("_all_bound", F.size(F.array_remove(places, -1)) == F.size(names))
-        .withColumn("_line", F.explode("lines"))
-        .withColumn("_fields", fields_of(F.col("_line")))
+        headed.withColumn("all_bound", F.size(F.array_remove(places, -1)) == F.size(names))
+        .withColumn("line", F.explode("lines"))
+        .withColumn("fields", fields_of(F.col("line")))
     )
-
-    def unbound(text: Column, place: Column) -> Column:
-        name = F.coalesce(F.get(names, place), F.concat(F.lit("_c"), place.cast("string")))
-        return F.when((text != "") & ~F.array_contains(places, place), _member(name, text))
-
-    regular = F.col("_all_bound") & (F.size(fields) <= F.size(names))
+    # Only the last step runs outside generated code, and a regular record does not take its header there.
+    is_regular = F.col("all_bound") & (F.size(fields) <= F.size(names))
     records = split.select(
         "file_name",
         "landed_at",
         *[empty_to_null(F.get(fields, places[index])).alias(name) for index, name in enumerate(types)],
-        F.when(regular, F.array()).otherwise(F.array_compact(F.transform(fields, unbound))).alias("_unknown"),
+        F.when(~is_regular, F.struct(names, places, fields)).alias("_irregular"),
     )
-    return rescue(records, types, F.col("_unknown")).drop("_unknown")
+    rescued = _rescued_data(F.col("_unfit"), _unbound_fields(F.col("_irregular")))
+    return _convert(records, types).withColumn(RESCUED, rescued).drop("_unfit", "_irregular")

@@ -97,6 +97,7 @@ def distinct_customers_by_city_category(
 
 def enriched_transactions(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """Refresh the wide table of current transactions with the attributes of their customers."""
-    silver = Silver.from_bronze(spark, data_dir)
-    wide = silver.with_customers(silver.transactions()).select(FACT.key, *FACT.values, "load_time", *DIM.values)
-    return Table(spark, f"{open_lake(spark, lake).gold}/enriched_transactions").replace(wide)
+    lake = open_lake(spark, lake)
+    wide = Silver.from_bronze(spark, data_dir).transactions_with_customers(lake.scratch)
+    table = Table(spark, f"{lake.gold}/enriched_transactions")
+    return table.replace(wide.select(FACT.key, *FACT.values, "load_time", *DIM.values))

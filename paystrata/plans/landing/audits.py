@@ -7,8 +7,7 @@ from paystrata.feeds import FEEDS
 from paystrata.functions.csv_text import fields_of
 from paystrata.functions.text import first_reason
 from paystrata.functions.times import elapsed
-from paystrata.operators.hot_keys import find_hot_keys
-from paystrata.operators.joins import lookup
+from paystrata.operators.lookups import Lookup
 from paystrata.sources.landing import files_of_all_feeds, line_blocks, split_files
 from paystrata.storage.files import materialize
 from paystrata.storage.lake import Lake, open_lake
@@ -63,17 +62,20 @@ def landing_duplicate_files(spark: SparkSession, data_dir: str, lake: Lake | str
     fingerprint = F.concat("feed", F.sha2(F.col("content"), 256))
     hashed = split_files(files_of_all_feeds(spark, data_dir).withColumn("fingerprint", fingerprint))
     sized = hashed.select("feed", "file_name", "landed_at", "fingerprint", F.size("lines").alias("records"))
-    files = materialize(sized.where(F.col("records") > 0), open_lake(spark, lake).scratch)
+    scratch = open_lake(spark, lake).scratch
+    files = materialize(sized.where(F.col("records") > 0), scratch)
+    delivery = F.struct(F.col("landed_at").alias("first_landed_at"), F.col("file_name").alias("original_file"))
     originals = (
         files.groupBy("fingerprint")
-        .agg(F.min(F.struct("landed_at", "file_name")).alias("original"), F.count("*").alias("deliveries"))
+        .agg(F.min(delivery).alias("original"), F.count("*").alias("deliveries"))
         .where(F.col("deliveries") > 1)
+        .select("fingerprint", "original.*")
     )
-    deliveries = lookup(files, originals, "fingerprint", find_hot_keys(files, ["fingerprint"]))
-    return deliveries.where(F.col("file_name") != F.col("original.file_name")).select(
+    deliveries = Lookup(originals, "fingerprint", scratch).attach_to(files)
+    return deliveries.where(F.col("file_name") != F.col("original_file")).select(
         "feed",
         "file_name",
-        F.col("original.file_name").alias("original_file"),
+        "original_file",
         F.col("records").cast("bigint"),
-        elapsed(F.col("original.landed_at"), F.col("landed_at"), "second").alias("delay_seconds"),
+        elapsed(F.col("first_landed_at"), F.col("landed_at"), "second").alias("delay_seconds"),
     )

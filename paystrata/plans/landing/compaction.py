@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paystrata.feeds import FACT
 from paystrata.operators.frames import union_all
-from paystrata.sources.landing import landing_files, line_blocks, split_files
+from paystrata.sources.landing import cut_into_blocks, landing_files, split_files
 from paystrata.storage import files
 from paystrata.storage.lake import Lake, open_lake
 
@@ -29,13 +29,10 @@ def _write_run(new_files: DataFrame, folder: str, target_bytes: int) -> None:
     groups = files.store(sources.groupBy(*GROUP, "header").agg(*sizes), f"{folder}/groups")
 
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    headers = groups.select(*GROUP, every_part.alias("part"), F.col("header").alias("line"))
-    records = (
-        _grouped(line_blocks(new_files))
-        .join(groups.select(*GROUP, "parts"), GROUP)
-        .select(*GROUP, "file_name", "parts", F.posexplode("lines").alias("place", "line"))
-        .select(*GROUP, F.pmod(F.xxhash64("file_name", "place", "line"), "parts").alias("part"), "line")
-    )
+    headers = groups.select(*GROUP, every_part.alias("part"), F.col("header").alias("text"))
+    blocks = _grouped(cut_into_blocks(new_files)).join(groups.select(*GROUP, "parts"), GROUP)
+    some_part = F.pmod(F.xxhash64("file_name", "block"), "parts")
+    records = blocks.select(*GROUP, some_part.alias("part"), F.array_join("lines", "\n").alias("text"))
     (
         union_all([headers.withColumn("is_record", F.lit(False)), records.withColumn("is_record", F.lit(True))])
         .repartition(*GROUP, "part")

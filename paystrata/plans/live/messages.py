@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import EPOCH, elapsed, floor_div, moment
-from paystrata.operators.hot_keys import find_hot_keys
-from paystrata.operators.joins import lookup
+from paystrata.operators.lookups import Lookup
 from paystrata.plans.silver.views import Silver
 from paystrata.sources.topic import customer_messages, stream_topic
-from paystrata.storage.files import materialize
 from paystrata.storage.lake import Lake, open_lake
 from paystrata.streaming.merges import accumulate
 from paystrata.streaming.sinks import BatchSink, UpsertSink
@@ -62,16 +60,16 @@ def stream_enrich_transactions(
     attributes = ["age_group", "city", "occupation", "gender"]
     known = F.lit(True).alias("known_customer")
     customers = Silver.from_bronze(spark, data_dir).customers().select("customer_id", known, *attributes)
-    customers = materialize(customers, lake.scratch)
+    dimension = Lookup(customers, "customer_id", lake.scratch)
 
     def enrich(batch: DataFrame) -> DataFrame:
-        joined = lookup(batch, customers, "customer_id", find_hot_keys(batch, ["customer_id"]), "left")
+        joined = dimension.attach_to(batch, "left")
         return joined.select(*batch.columns, "known_customer", *attributes).fillna({"known_customer": False})
 
     messages = customer_messages(stream_topic(spark, data_dir)).select(
         "msg_partition", "msg_offset", "customer_id", "category", "spend"
     )
-    return BatchSink(messages, f"{lake.silver}/enriched_messages", enrich, cache_batch=True).run()
+    return BatchSink(messages, f"{lake.silver}/enriched_messages", enrich, cache_batch=not dimension.is_broadcast).run()
 
 
 def _sessions(slots: DataFrame, gap_minutes: int) -> DataFrame:

@@ -24,8 +24,7 @@ def _band(amount: str) -> Column:
 
 
 def _featured_transactions(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
-    silver = Silver.from_bronze(spark, data_dir)
-    wide = silver.with_customers(silver.transactions(), "left")
+    wide = Silver.from_bronze(spark, data_dir).transactions_with_customers(scratch, "left").drop("customer_id")
     return materialize(wide, scratch).withColumns({"income_band": _band("avg_income"), "spend_band": _band("spend")})
 
 

@@ -29,7 +29,4 @@ def customer_segments(
     )
     profiles = materialize(profiles, scratch)
     clustering = fit_kmeans(materialize(profiles.groupBy("point").agg(F.count("*").alias("weight")), scratch), segments)
-    point = F.col("point")
-    return profiles.withColumn("segment", clustering.cluster(point)).select(
-        "customer_id", "transactions", "segment", clustering.distance(point, F.col("segment")).alias("distance")
-    )
+    return clustering.assign(profiles).drop("point").withColumnRenamed("cluster", "segment")

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from paystrata.feeds import FACT
 from paystrata.operators.components import connected_components
-from paystrata.operators.hot_keys import find_hot_keys
-from paystrata.operators.joins import lookup
-from paystrata.operators.timeline import Timeline, max_overall, sum_overall
+from paystrata.operators.lookups import Lookup
 from paystrata.plans.silver.views import Silver
 from paystrata.storage.files import materialize
 from paystrata.storage.lake import Lake, open_lake
@@ -20,17 +18,18 @@ def linked_customer_groups(spark: SparkSession, data_dir: str, lake: Lake | str
     gives as many links as it has customers.
     """
     scratch = open_lake(spark, lake).scratch
-    holders = (
-        Timeline.of(Silver.from_bronze(spark, data_dir).fact_changes, [FACT.key], ["customer_id"])
-        .merge_ties(holder=F.lit(1))
-        .with_looks(hub=max_overall(F.col("customer_id")), holders=sum_overall(F.col("holder")))
-    )
-    links = materialize(holders.where(F.col("holders") > 1).groupBy("customer_id", "hub").count(), scratch)
+    holders = Silver.from_bronze(spark, data_dir).fact_changes.select(FACT.key, "customer_id")
+    per_id = holders.groupBy(FACT.key).agg(F.min("customer_id").alias("hub"), F.max("customer_id").alias("last"))
+    hubs = Lookup(per_id.where(F.col("hub") != F.col("last")).drop("last"), FACT.key, scratch)
+    # Repeats go before a join by shuffle, as no salt can spread identical rows.
+    sharing = hubs.attach_to(holders if hubs.is_broadcast else holders.distinct(), probe=holders).distinct()
+    links = materialize(sharing.groupBy("customer_id", "hub").count(), scratch)
+
     shared = links.groupBy("customer_id").agg(F.sum("count").alias("shared_transactions"))
     components = connected_components(links.select("customer_id", "hub"), scratch)
     members = materialize(shared.join(components.withColumnRenamed("node", "customer_id"), "customer_id"), scratch)
     groups = members.groupBy("component").agg(
         F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    grouped = lookup(members, groups, "component", find_hot_keys(members, ["component"]))
+    grouped = Lookup(groups, "component", scratch).attach_to(members)
     return grouped.select("customer_id", "group_id", "group_size", "shared_transactions")

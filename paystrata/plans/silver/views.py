@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from paystrata.feeds import DIM, FACT, Feed
 from paystrata.operators.changes import ChangeSpec, newest_rows, versions
 from paystrata.operators.expectations import Rules, expect_or_drop
-from paystrata.operators.hot_keys import find_hot_keys
-from paystrata.operators.joins import lookup
+from paystrata.operators.lookups import Lookup
 from paystrata.operators.rescue import RESCUED
 from paystrata.sources.tables import read_table
 
@@ -67,7 +66,7 @@ class Silver:
         """The newest row of every customer."""
         return newest_rows(self.dim_changes, change_spec(DIM))
 
-    def with_customers(self, transactions: DataFrame, how: str = "inner") -> DataFrame:
-        """Attach the customer's attributes to each transaction, spreading busy customers over many tasks."""
-        busy = find_hot_keys(self.fact_changes, ["customer_id"])
-        return lookup(transactions, self.customers().drop("load_time"), "customer_id", busy, how)
+    def transactions_with_customers(self, scratch: str, how: str = "inner") -> DataFrame:
+        """The current version of every transaction with the attributes of its customer."""
+        customers = Lookup(self.customers().drop("load_time"), DIM.key, scratch)
+        return customers.attach_to(self.transactions(), how, probe=self.fact_changes)

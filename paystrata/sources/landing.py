@@ -7,7 +7,7 @@ from paystrata.feeds import FEEDS, Feed
 from paystrata.functions.csv_text import lines_of
 from paystrata.functions.times import FULL_PRECISION, as_utc
 from paystrata.operators.frames import evaluate_once, union_all
-from paystrata.settings import setting, shuffle_partitions
+from paystrata.settings import setting
 from paystrata.sources.tables import file_stream_reader, read_table, stream_table
 from paystrata.storage.files import qualified
 
@@ -24,7 +24,6 @@ CSV_OPTIONS = {
     **FULL_PRECISION,
 }
 
-LARGE_FILE_BYTES = 1 << 20
 LINES_PER_BLOCK = 2_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -63,14 +62,17 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
+def cut_into_blocks(files: DataFrame) -> DataFrame:
+    """Like :func:`split_files`, but a long file comes as many rows, each a numbered ``block`` of lines."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
+    split = split_files(files)
+    return split.select(*split.columns[:-1], F.posexplode(blocks).alias("block", "lines"))
+
+
 def line_blocks(files: DataFrame) -> DataFrame:
-    """Like :func:`split_files`, but a large file comes as many blocks of lines, spread over the cluster.
+    """The blocks of all files, dealt out evenly over the cluster for parsing.
 
-    Small files are parsed where they are read; only the lines of large ones are shuffled.
+    A file is read by one task however large it is, and parsing a line costs many times as much as moving it.
     """
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(LINES_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
-    large = split_files(files.where(is_large)).withColumn("lines", F.explode(blocks))
-    spread = large.repartition(shuffle_partitions(files.sparkSession))
-    return split_files(files.where(~is_large)).unionByName(spread)
+    return cut_into_blocks(files).repartition("file_name", "block")

@@ -4,11 +4,14 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paystrata.operators.frames import greatest_per, union_all
 from paystrata.operators.joins import join_null_safe, probably_matching
 from paystrata.storage import files
 
+MAX_LAYERS = 8
 SIEVE_ABOVE_BYTES = 64 << 20
 
 
@@ -17,8 +20,8 @@ class Table:
 
     Data is written first and the commit file last, so a reader, or a writer that restarts, sees the
     table as it was before a change or after it. An upsert writes only the changed rows as a new layer,
-    whose keys hide those of older layers. Layers of similar size are folded together, which keeps their
-    number, and the times a row is rewritten, logarithmic in the size of the table.
+    whose keys hide those of older layers. Beyond ``MAX_LAYERS``, the newest layers are folded together, and
+    an older one joins in only once they have reached half its size, so a row is seldom rewritten.
 
     A table has one writer at a time. It never deletes; see :meth:`superseded_folders`.
     """
@@ -43,25 +46,25 @@ class Table:
         commit = self._last_commit()
         if not commit["layers"]:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self._overlay([self._scan(layer, commit["schema"]) for layer in commit["layers"]])
+        return self._overlay(commit["layers"], commit["schema"])
 
     def matching(self, wanted: DataFrame) -> DataFrame | None:
         """Return the stored rows that agree with a row of ``wanted``, or None before the first commit.
 
-        ``wanted`` holds all or some of the key columns. Large layers are sieved while they are scanned,
+        ``wanted`` holds all or some of the key columns. A large table is sieved while it is scanned,
         so what gets shuffled follows the size of ``wanted`` and not that of the table.
         """
         commit = self._last_commit()
         if not commit["layers"]:
             return None
-        wanted = wanted.distinct()
-        found = []
-        for layer in commit["layers"]:
-            rows = self._scan(layer, commit["schema"])
-            if layer["bytes"] > SIEVE_ABOVE_BYTES:
-                rows = probably_matching(rows, wanted)
-            found.append(join_null_safe(rows, wanted, wanted.columns, "left_semi"))
-        return self._overlay(found)
+        rows = self._scan(commit["layers"], commit["schema"])
+        if sum(layer["bytes"] for layer in commit["layers"]) > SIEVE_ABOVE_BYTES:
+            rows = probably_matching(rows, wanted)
+        found = join_null_safe(rows, wanted.distinct(), wanted.columns, "left_semi")
+        columns = rows.drop("_layer").columns
+        if len(commit["layers"]) > 1:
+            found = greatest_per(found, self.keys, ["_layer", *[name for name in columns if name not in self.keys]])
+        return found.select(columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content and return it as stored."""
@@ -73,12 +76,11 @@ class Table:
         last = self._last_commit()
         schema = rows.schema.jsonValue()
         layers = [*last["layers"], self._write(rows)]
-        start = len(layers) - 1
-        while start > 0 and 2 * sum(layer["bytes"] for layer in layers[start:]) > layers[start - 1]["bytes"]:
-            start -= 1
-        if start < len(layers) - 1:
-            folded = self._overlay([self._scan(layer, schema) for layer in layers[start:]])
-            layers[start:] = [self._write(folded.hint("rebalance"))]
+        if len(layers) > MAX_LAYERS:
+            start = len(layers) - 2
+            while start > 0 and 2 * sum(layer["bytes"] for layer in layers[start:]) > layers[start - 1]["bytes"]:
+                start -= 1
+            layers[start:] = [self._write(self._overlay(layers[start:], schema).hint("rebalance"))]
         self._commit(layers, schema, last["batch_id"] if batch_id is None else batch_id)
 
     def folders(self) -> list[str]:
@@ -111,13 +113,18 @@ class Table:
         rows.write.parquet(self._folder(name))
         return {"name": name, "bytes": files.size_in_bytes(self.spark, self._folder(name))}
 
-    def _scan(self, layer: dict, schema: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(self._folder(layer["name"]))
-
-    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
-        *older, rows = layers
-        newer_keys = rows.select(self.keys)
-        for layer in reversed(older):
-            rows = rows.unionByName(join_null_safe(layer, newer_keys, self.keys, "left_anti"))
-            newer_keys = newer_keys.unionByName(layer.select(self.keys))
-        return rows
+    def _scan(self, layers: list[dict], schema: dict) -> DataFrame:
+        """All rows of ``layers``, hidden ones included, with the place of their ``_layer`` in the list."""
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        return union_all(
+            reader.parquet(self._folder(layer["name"])).withColumn("_layer", F.lit(place))
+            for place, layer in enumerate(layers)
+        )
+
+    def _overlay(self, layers: list[dict], schema: dict) -> DataFrame:
+        rows = self._scan(layers, schema)
+        if len(layers) > 1:
+            newer = rows.where(F.col("_layer") > 0).groupBy(F.struct(*self.keys).alias("_key"))
+            is_hidden = (F.struct(*self.keys) == F.col("_key")) & (F.col("_layer") < F.col("_newest"))
+            rows = rows.join(newer.agg(F.max("_layer").alias("_newest")), is_hidden, "left_anti")
+        return rows.drop("_layer")
