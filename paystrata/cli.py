@@ -2,35 +2,85 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paystrata.jobs import all_jobs
+from paystrata.plans.control.flow_runs import FlowRun
+from paystrata.plans.control.parameters import parameters_of
+from paystrata.plans.topic.publishing import send_random_transactions
+from paystrata.sources.tables import read_table
+from paystrata.storage.lake import open_lake
 
+SHARED_PARAMETERS = ("spark", "data_dir", "lake")
 
-def _parser() -> argparse.ArgumentParser:
+
+def _parsing(default: object) -> dict:
+    """How to read an option, judging by its default."""
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction}
+    if isinstance(default, tuple):
+        return {"nargs": "+"}
+    return {"type": datetime.fromisoformat if isinstance(default, datetime) else type(default)}
+
+
+def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    parameters = inspect.signature(job).parameters
+    command.add_argument("--data", dest="data_dir", required="data_dir" in parameters, help="folder of input tables")
+    command.add_argument("--lake", help="folder for stored tables and checkpoints; reuse it to resume")
+    command.add_argument("--output", help="new folder for the result as Parquet, instead of a preview")
+    command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    command.add_argument("--announce", type=int, metavar="JOB_ID", help="log the run and notify this job's contact")
+    command.add_argument("--announce-env", default="prod", metavar="ENV", help="whose log takes the run")
+    for name, parameter in parameters.items():
+        if name not in SHARED_PARAMETERS:
+            default = parameter.default
+            command.add_argument(
+                f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **_parsing(default)
+            )
+
+
+def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="paystrata", description="Run one job of the payments warehouse.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        summary = description.splitlines()[0].replace("``", "").replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(job=job, lake=None)
-        command.add_argument("--data", required=True, help="folder of the input tables")
-        if "lake" in inspect.signature(job).parameters:
-            command.add_argument("--lake", help="folder for stored tables and checkpoints; reuse it to resume")
-        command.add_argument("--output", help="new folder for the result as Parquet, instead of a preview")
-        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    return parser
+    for job in (*all_jobs().values(), send_random_transactions):
+        description = inspect.getdoc(job).replace("``", "")
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(job.__name__, help=summary, description=description)
+        command.set_defaults(job=job)
+        _add_options(command, job)
+    arguments = parser.parse_args(argv)
+    if arguments.announce is not None and not (arguments.data_dir and arguments.lake):
+        parser.error("--announce needs --data for the job's parameters and --lake for the log")
+    if not all("=" in pair for pair in arguments.conf):
+        parser.error("--conf takes KEY=VALUE")
+    return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
-    settings = dict(pair.split("=", 1) for pair in arguments.conf)
-    spark = SparkSession.builder.appName(arguments.job.__name__).config(map=settings).getOrCreate()
-    result = arguments.job(spark, arguments.data, **({"lake": arguments.lake} if arguments.lake else {}))
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _, *names = inspect.signature(arguments.job).parameters
+    result = arguments.job(spark, **{name: getattr(arguments, name) for name in names})
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show()
+
+
+def _run_announced(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    parameters = parameters_of(read_table(spark, arguments.data_dir, "job_parameters"), arguments.announce)
+    job = spark.range(1).select(F.lit(parameters.job_id).alias("job_id"))
+    job = job.withColumn("recipient", F.lit(parameters.email_id).cast("string"))
+    flow = FlowRun(open_lake(spark, arguments.lake), arguments.announce_env, arguments.job.__name__)
+    with flow.running(job):
+        _run(spark, arguments)
+    flow.announce(job, "completed")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = _parse(argv)
+    settings = dict(pair.split("=", 1) for pair in arguments.conf)
+    spark = SparkSession.builder.appName(arguments.job.__name__).config(map=settings).getOrCreate()
+    (_run if arguments.announce is None else _run_announced)(spark, arguments)

@@ -1,5 +1,7 @@
 """Strict number parsing and escaping of free text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower the letters A to Z only, so that no other character can turn into one of them."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def parse_as(text: Column, data_type: str) -> Column:
     """Convert text to ``data_type``, or to null if it does not fit.
 

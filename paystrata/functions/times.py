@@ -4,13 +4,13 @@
 and shift those that fall in a daylight-saving gap. The expressions here do not depend on the session.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # India Standard Time, in which operators read notices and daily reports.
-LOCAL_OFFSET = "INTERVAL '5:30' HOUR TO MINUTE"
+LOCAL_OFFSET = timedelta(hours=5, minutes=30)
 
 LOG_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?Z?\z"
 
@@ -37,7 +37,7 @@ def utc_now() -> Column:
 
 
 def local_time(time: Column) -> Column:
-    return time + F.expr(LOCAL_OFFSET)
+    return time + F.lit(LOCAL_OFFSET)
 
 
 def to_second_text(time: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paystrata.feeds import FEEDS, Feed
 from paystrata.functions.csv_text import fields_of
-from paystrata.functions.text import named
+from paystrata.functions.text import ascii_lower, named
 from paystrata.functions.times import utc_now
 from paystrata.operators.frames import union_all
 from paystrata.operators.rescue import RESCUED, bind_by_header
@@ -41,8 +41,8 @@ class WideningIngest(BatchSink):
         candidates = (
             split_files(files)
             .select("landed_at", F.explode(fields_of(F.col("header"))).alias("name"))
-            .where(F.col("name").rlike(COLUMN_NAME) & ~F.lower("name").isin(taken))
-            .groupBy(F.lower("name"))
+            .where(F.col("name").rlike(COLUMN_NAME) & ~ascii_lower(F.col("name")).isin(taken))
+            .groupBy(ascii_lower(F.col("name")))
             .agg(F.min(F.struct("landed_at", "name")).alias("first"))
         )
         adopted = candidates.orderBy("first").select("first.name").take(MAX_ADDED_COLUMNS - len(added))

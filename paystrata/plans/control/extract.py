@@ -5,18 +5,15 @@ changed rows; it lands the snapshot, one folder per job; and only then it stores
 is numbered after the stored marks, so until they move a restart finds the same snapshot and folders.
 """
 
-import uuid
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.feeds import DIM
 from paystrata.functions.text import first_reason, safe_name
-from paystrata.functions.times import local_time, to_second_text, utc_now
-from paystrata.plans.control.notices import post_notices, subject
+from paystrata.plans.control.flow_runs import FlowRun
+from paystrata.plans.control.notices import subject
 from paystrata.plans.control.parameters import resolve_jobs
-from paystrata.plans.control.run_log import append_run_log
 from paystrata.sources.customers import CustomerSource, configured_source
 from paystrata.sources.landing import CSV_OPTIONS
 from paystrata.sources.tables import read_table
@@ -47,7 +44,9 @@ class ExtractRun:
                 "the job names no database": F.col("source_db_name").isNull(),
             }
         )
-        self.jobs = resolve_jobs(parameters).join(self.old_marks, "job_id", "left").withColumn("error", refusal)
+        jobs = resolve_jobs(parameters).join(self.old_marks, "job_id", "left").withColumn("error", refusal)
+        # Stored, so that Spark knows the true size of the job list when it plans a join with it.
+        self.jobs = files.materialize(jobs, lake.scratch)
 
     def execute(self, source: CustomerSource) -> None:
         files.write_once(self.spark, self.folder, lambda draft: self._take_snapshot(source, draft))
@@ -63,8 +62,7 @@ class ExtractRun:
         return self.spark.read.parquet(f"{self.folder}/report")
 
     def _take_snapshot(self, source: CustomerSource, folder: str) -> None:
-        # Stored first, so that Spark knows the true size of the job list when it plans the join.
-        jobs = files.materialize(self.jobs, self.lake.scratch)
+        jobs = self.jobs
         rows, errors = source.changed_rows(jobs.where(F.col("error").isNull()), self.lake.scratch)
         copied = files.store(rows, f"{folder}/rows").groupBy("job_id").agg(
             F.count("*").alias("rows_copied"), F.max("updated_at").alias("new_mark")
@@ -119,7 +117,6 @@ def extract_coverage(spark: SparkSession, data_dir: str, lake: Lake | str | None
     updated, mark, has_job = F.col("updated_at"), F.col("oldest_mark"), F.col("jobs").isNotNull()
     is_pending = has_job & (mark.isNull() | (updated > mark))
     is_unreachable = ~has_job | (updated.isNull() & mark.isNotNull())
-    databases = files.materialize(databases, open_lake(spark, lake).scratch)
     rows = read_table(spark, data_dir, "source_customers").join(databases, "source_db_name", "left")
     return rows.groupBy("source_db_name").agg(
         F.zeroifnull(F.max("jobs")).alias("jobs"),
@@ -140,28 +137,11 @@ def logged_extract_run(
 ) -> DataFrame:
     """Run all extract jobs under one load id, logging and announcing each job's start and outcome."""
     run = _next_run(spark, data_dir, lake)
-    start_time = spark.range(1).select(to_second_text(local_time(utc_now()))).first()[0]
-    context = {
-        "env": F.lit(env),
-        "flow_name": F.lit(flow_name),
-        "trigger_type": F.lit(trigger_type),
-        "load_id": F.lit(str(uuid.uuid4())),
-        "start_time": F.lit(start_time),
-        "log_timestamp": utc_now().cast("string"),
-        "source_file_name": F.lit(None),
-    }
-
-    def announce(jobs: DataFrame, kind: Column, status: Column, error: Column) -> DataFrame:
-        events = jobs.withColumns(context | {"kind": kind, "status": status, "error_message": error})
-        message = F.concat_ws(": ", F.format_string("job %d %s", "job_id", "kind"), "error_message")
-        append_run_log(events.withColumn("log_message", message), run.lake)
-        post_notices(events, run.lake)
-        return events
-
-    announce(run.jobs, F.lit("started"), F.lit("In Progress"), F.lit(None))
-    run.execute(configured_source(spark, data_dir))
-    kind = F.when(F.col("error").isNull(), "completed").otherwise("failed")
-    ended = announce(run.report(), kind, F.initcap(kind), F.col("error"))
+    flow = FlowRun(run.lake, env, flow_name, trigger_type)
+    with flow.running(run.jobs):
+        run.execute(configured_source(spark, data_dir))
+    error = F.col("error")
+    ended = flow.announce(run.report(), F.when(error.isNull(), "completed").otherwise("failed"), error)
     return ended.select(
         "job_id", "status", "rows_copied", "old_mark", "new_mark", "recipient", subject().alias("subject")
     )

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from paystrata.functions.text import html_escaped
 from paystrata.functions.times import local_time, parse_log_time, to_second_text
 from paystrata.plans.control.parameters import resolve_jobs
-from paystrata.sources.tables import read_table
+from paystrata.sources.tables import read_table, stream_table
 from paystrata.storage.files import write_once
 from paystrata.storage.lake import Lake, open_lake
+from paystrata.streaming.sinks import BatchSink
 
 # For each kind of event: the label in the subject, the status in the body, and its colour.
 WORDING = {
@@ -24,7 +25,8 @@ END_KINDS = ["completed", "failed"]
 PAGE = "<!DOCTYPE html>\n<html><body>\n<p>Status of %s</p>\n<table>\n%s\n</table>\n</body></html>"
 
 
-def _wording(part: str) -> Column:
+def wording(part: str) -> Column:
+    """The ``label``, ``status`` or ``color`` that goes with an event's kind."""
     return F.coalesce(*[F.when(F.col("kind") == kind, words[part]) for kind, words in WORDING.items()])
 
 
@@ -53,7 +55,7 @@ def _body() -> Column:
 
 def subject() -> Column:
     """The subject line of an event's notice. Mail filters rely on its leading space."""
-    return F.format_string(" [%s]%s:[%s]", "env", "flow_name", _wording("label"))
+    return F.format_string(" [%s]%s:[%s]", "env", "flow_name", wording("label"))
 
 
 def render_notices(events: DataFrame) -> DataFrame:
@@ -61,27 +63,34 @@ def render_notices(events: DataFrame) -> DataFrame:
     ended_at = local_time(parse_log_time(F.col("log_timestamp")))
     parts = {
         "subject": subject(),
-        "status_text": _wording("status"),
-        "status_color": _wording("color"),
+        "status_text": wording("status"),
+        "status_color": wording("color"),
         "job_end": F.when(F.col("kind").isin(END_KINDS), to_second_text(ended_at)),
     }
     worded = events.where(F.col("kind").isin(list(WORDING))).withColumns(parts)
     return worded.select("load_id", "kind", "recipient", *parts, _body().alias("email_body"))
 
 
-def post_notices(events: DataFrame, lake: Lake) -> DataFrame:
-    """Add the notices of ``events`` to the outbox and return them as stored."""
-    notices, folder = render_notices(events), f"{lake.log}/outbox/posted-{uuid.uuid4().hex}"
-    write_once(events.sparkSession, folder, notices.write.parquet)
-    return events.sparkSession.read.schema(notices.schema).parquet(folder)
+def _outbox(lake: Lake) -> str:
+    return f"{lake.log}/outbox"
+
+
+def post_notices(events: DataFrame, lake: Lake) -> None:
+    """Add the notices of ``events`` to the outbox."""
+    folder = f"{_outbox(lake)}/posted-{uuid.uuid4().hex}"
+    write_once(events.sparkSession, folder, render_notices(events).write.parquet)
 
 
 def read_outbox(spark: SparkSession, lake: Lake) -> DataFrame:
-    return spark.read.parquet(f"{lake.log}/outbox", recursiveFileLookup=True)
+    return spark.read.parquet(_outbox(lake), recursiveFileLookup=True)
 
 
 def run_notifications(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
-    """Put a notice for every start, end and copy error into the outbox, addressed by the job's parameters."""
+    """Put a notice for every new start, end and copy error into the outbox, and return the outbox.
+
+    A notice is addressed by its job's parameters. The events are read as a stream, so that nobody is told
+    of one twice.
+    """
     recipients = resolve_jobs(read_table(spark, data_dir, "job_parameters")).select("job_id", "recipient")
-    events = read_table(spark, data_dir, "run_events").join(recipients, "job_id", "left")
-    return post_notices(events, open_lake(spark, lake))
+    events = stream_table(spark, data_dir, "run_events").join(recipients, "job_id", "left")
+    return BatchSink(events, _outbox(open_lake(spark, lake)), render_notices).run()

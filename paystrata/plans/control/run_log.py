@@ -38,8 +38,8 @@ def append_run_log(events: DataFrame, lake: Lake) -> None:
         parse_log_time(F.col("log_timestamp")).alias("log_time"),
     )
     levels = {"log": safe_name(F.col("env")), "append": F.lit(f"append-{uuid.uuid4().hex}")}
-    files.write_folders_once(records.withColumns(levels), _root(lake), list(levels), "parquet")
-    for env in files.matching_names(spark, _root(lake), "[a-z]*"):
+    for folder in files.write_folders_once(records.withColumns(levels), _root(lake), list(levels), "parquet"):
+        env = folder.partition("/")[0]
         create_namespace(spark, f"{env}_log", lake.log)
         create_or_replace_table(spark, f"{env}_log", "run_log", records.schema, f"{_root(lake)}/{env}")
 

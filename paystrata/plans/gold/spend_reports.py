@@ -1,11 +1,10 @@
 """Reports on spend by product and customer attributes."""
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystrata.feeds import DIM, FACT, MONTHS
+from paystrata.functions.text import ascii_lower
 from paystrata.operators.changes import version_timeline, versions
 from paystrata.operators.frames import union_all
 from paystrata.operators.joins import with_group_totals
@@ -99,7 +98,7 @@ def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each category's spend through the twelve months: change, running total and share of the month."""
     per_name = Silver.from_bronze(spark, data_dir).transactions().groupBy("category", "transaction_month")
-    name = F.translate(F.trim("transaction_month"), string.ascii_uppercase, string.ascii_lowercase)
+    name = ascii_lower(F.trim("transaction_month"))
     number = F.array_position(F.lit([month.lower() for month in MONTHS]), name)
     dated = per_name.agg(*summed("spend")).withColumn("number", number).where(F.col("number") > 0)
     twelve = [F.sum(F.when(F.col("number") == month, F.col("spend"))) for month in range(1, len(MONTHS) + 1)]

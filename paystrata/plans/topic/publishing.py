@@ -1,28 +1,48 @@
 """Sending transactions to the topic."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.feeds import FACT
 from paystrata.plans.silver.views import without_rescued
+from paystrata.sources.generator import stream_transactions
 from paystrata.sources.tables import stream_table
 from paystrata.sources.topic import Topic, encode_messages
 from paystrata.storage.lake import Lake, open_lake
 from paystrata.streaming.sinks import BrokerSink, FileSink, Sink
 
 
-def publisher(transactions: DataFrame, topic: Topic, lake: Lake) -> Sink:
-    """The sink that publishes a stream of transactions: the broker, or without one a table of messages."""
-    messages, path = encode_messages(transactions, topic.name), f"{lake.landing}/published/{topic.name}"
+def publisher(transactions: DataFrame, topic: Topic, lake: Lake, sender: str) -> Sink:
+    """The sink that publishes a stream of transactions: the broker, or without one a table of messages.
+
+    Each ``sender`` has a checkpoint of its own.
+    """
+    messages, path = encode_messages(transactions, topic.name), f"{lake.landing}/published/{topic.name}/{sender}"
     if topic.servers:
         return BrokerSink(messages, path, topic.name, topic.connection_options())
     return FileSink(messages, path)
 
 
+def send_random_transactions(
+    spark: SparkSession, lake: Lake | str | None = None, seconds: int = 60, rows_per_second: int = 10, seed: int = 0
+) -> DataFrame:
+    """Publish random transactions for some seconds, to try out the consumers, and return the messages."""
+    transactions = stream_transactions(spark, rows_per_second, seed)
+    sink = publisher(transactions, Topic.configured(spark), open_lake(spark, lake), f"random-{uuid.uuid4().hex}")
+    query = sink.start(every="1 second")
+    try:
+        query.awaitTermination(seconds)
+    finally:
+        query.stop()
+    return sink.read()
+
+
 def publish_transactions(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """Publish every new, clean bronze transaction as a keyed JSON message and show the messages as text."""
     transactions = without_rescued(stream_table(spark, data_dir, FACT.bronze_input))
-    published = publisher(transactions, Topic.configured(spark), open_lake(spark, lake)).run()
+    published = publisher(transactions, Topic.configured(spark), open_lake(spark, lake), "bronze").run()
     return published.select(
         "topic", F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg_value")
     )

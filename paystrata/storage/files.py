@@ -99,8 +99,8 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
 
 def write_folders_once(
     rows: DataFrame, root: str, levels: list[str], file_format: str, options: dict | None = None
-) -> None:
-    """Write every row to the folder ``root/<level>/<level>/...``, in one pass for all folders.
+) -> list[str]:
+    """Write every row to the folder ``root/<level>/<level>/...``, in one pass, and name those folders.
 
     The ``levels`` are columns whose values are safe as folder names; they are left out of the files.
     Each folder appears whole, and one that an earlier attempt has published is left as it is.
@@ -108,10 +108,12 @@ def write_folders_once(
     spark = rows.sparkSession
     draft = f"{root}/_drafts/{uuid.uuid4().hex}"
     rows.write.save(draft, file_format, partitionBy=levels, **(options or {}))
-    for written in matching_names(spark, draft, "/".join(f"{name}=*" for name in levels)):
-        folder = "/".join([root, *(part.partition("=")[2] for part in written.split("/"))])
-        if not exists(spark, folder):
-            publish(spark, f"{draft}/{written}", folder)
+    partitions = matching_names(spark, draft, "/".join(f"{name}=*" for name in levels))
+    folders = ["/".join(part.partition("=")[2] for part in partition.split("/")) for partition in partitions]
+    for partition, folder in zip(partitions, folders, strict=True):
+        if not exists(spark, f"{root}/{folder}"):
+            publish(spark, f"{draft}/{partition}", f"{root}/{folder}")
+    return folders
 
 
 def store(rows: DataFrame, folder: str) -> DataFrame:

@@ -23,17 +23,21 @@ class Table:
     whose keys hide those of older layers. Beyond ``MAX_LAYERS``, the newest layers are folded together, and
     an older one joins in only once they have reached half its size, so a row is seldom rewritten.
 
-    A table has one writer at a time. It never deletes; see :meth:`superseded_folders`.
+    A table has one writer at a time; a writer that finds itself overtaken fails. It never deletes; see
+    :meth:`superseded_folders`.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str] | None = None):
         self.spark = spark
         self.path = path
         self.keys = keys or []
+        self._version = files.count_matching(spark, f"{path}/commits", "*.json")
 
     def version(self) -> int:
         """Number of commits so far; 0 for a table that does not exist yet."""
-        return files.count_matching(self.spark, f"{self.path}/commits", "*.json")
+        while files.exists(self.spark, self._commit_file(self._version + 1)):
+            self._version += 1
+        return self._version
 
     def has_applied(self, batch_id: int) -> bool:
         """Tell whether a stream that resumes with ``batch_id`` is repeating a committed batch."""
@@ -68,12 +72,12 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content and return it as stored."""
-        self._commit([self._write(rows)], rows.schema.jsonValue(), None)
+        self._commit(self.version() + 1, [self._write(rows)], rows.schema.jsonValue(), None)
         return self.read()
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert ``rows``, one per key, replacing stored rows of the same key."""
-        last = self._last_commit()
+        version, last = self.version(), self._last_commit()
         schema = rows.schema.jsonValue()
         layers = [*last["layers"], self._write(rows)]
         if len(layers) > MAX_LAYERS:
@@ -81,7 +85,7 @@ class Table:
             while start > 0 and 2 * sum(layer["bytes"] for layer in layers[start:]) > layers[start - 1]["bytes"]:
                 start -= 1
             layers[start:] = [self._write(self._overlay(layers[start:], schema).hint("rebalance"))]
-        self._commit(layers, schema, last["batch_id"] if batch_id is None else batch_id)
+        self._commit(version + 1, layers, schema, last["batch_id"] if batch_id is None else batch_id)
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, oldest first."""
@@ -104,9 +108,9 @@ class Table:
             return {"layers": [], "schema": None, "batch_id": None}
         return json.loads(files.read_text(self.spark, self._commit_file(version)))
 
-    def _commit(self, layers: list[dict], schema: dict, batch_id: int | None) -> None:
+    def _commit(self, version: int, layers: list[dict], schema: dict, batch_id: int | None) -> None:
         commit = {"layers": layers, "schema": schema, "batch_id": batch_id}
-        files.write_text(self.spark, self._commit_file(self.version() + 1), json.dumps(commit))
+        files.write_text(self.spark, self._commit_file(version), json.dumps(commit))
 
     def _write(self, rows: DataFrame) -> dict:
         name = uuid.uuid4().hex
