@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from paystrata.storage.lake import Lake
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import deliver_odd_tables
+from tests.support import AS_IF_LARGE, session_conf
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +26,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(params=["small", "as_if_large"])
+def either_size(request, spark):
+    """Run a test once with the usual settings and once with the plans that huge, skewed tables would get."""
+    with session_conf(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def odd_inputs(tmp_path_factory):
+    return deliver_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def lake(tmp_path):
     return Lake.under(str(tmp_path / "lake"))

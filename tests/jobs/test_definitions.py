@@ -5,18 +5,12 @@ import pytest
 from paystrata.jobs import all_jobs
 from paystrata.plans.definitions import has_definition
 from paystrata.sources.tables import SCHEMAS
-from tests.odd_tables import deliver_odd_tables
-from tests.support import assert_same, data_dir, defined, deliver, settings
+from tests.support import AS_IF_LARGE, assert_same, data_dir, defined, deliver
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
 
 
-@pytest.fixture(scope="module")
-def odd_inputs(tmp_path_factory):
-    return deliver_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.fixture(scope="module")
 def empty_inputs(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
@@ -25,24 +19,33 @@ def empty_inputs(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def spark_as_if_large(spark):
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, str(value))
+    return session
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_usual_tables(spark, name):
+def test_usual_tables(spark, side_by_side, name):
     folder = data_dir("sf0.01")
-    assert_same(JOBS[name](spark, folder), defined(name, folder))
+    result = side_by_side(lambda job: JOBS[job](spark, folder).toArrow(), name)
+    assert_same(result, defined(name, folder))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_odd_tables_with_hot_keys_split(spark, odd_inputs, name):
-    with settings(spark, {"hotKeyRows": 8}):
-        assert_same(JOBS[name](spark, odd_inputs), defined(name, odd_inputs))
+def test_odd_tables_as_if_large(spark_as_if_large, side_by_side, odd_inputs, name):
+    result = side_by_side(lambda job: JOBS[job](spark_as_if_large, odd_inputs).toArrow(), name)
+    assert_same(result, defined(name, odd_inputs))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_inputs, name):
-    result = JOBS[name](spark, empty_inputs)
+def test_empty_tables(spark, side_by_side, empty_inputs, name):
+    result = side_by_side(lambda job: JOBS[job](spark, empty_inputs).toArrow(), name)
     if has_definition(name):
         assert_same(result, defined(name, empty_inputs))
     elif name == "bronze_schema_evolution":
-        assert {row.table_rows for row in result.collect()} == {0}
+        assert set(result["table_rows"].to_pylist()) == {0}
     else:
-        assert result.collect() == []
+        assert len(result) == 0

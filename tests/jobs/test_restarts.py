@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from paystrata.jobs import all_jobs
+from paystrata.storage.lake import Lake
 from tests.odd_tables import odd_tables
 from tests.support import assert_same, defined, deliver, forget_last_commits
 
+JOBS = all_jobs()
 BRONZE = ("fact_bronze", "dim_bronze")
 LANDING = ("fact_landing", "dim_landing")
 TOPIC = ("topic_messages",)
@@ -52,10 +54,13 @@ def deliver_share(inputs: Path, streamed: tuple[str, ...], delivery: int) -> str
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_deliveries_with_a_replayed_batch(spark, inputs, lake, name):
-    job = all_jobs()[name]
-    for delivery in range(DELIVERIES):
-        if delivery == DELIVERIES - 1:
-            forget_last_commits(lake)
-        result = job(spark, deliver_share(inputs, STREAMED_TABLES[name], delivery), lake)
-    assert_same(result, defined(name, str(inputs)))
+def test_shuffled_deliveries_with_a_replayed_batch(spark, side_by_side, tmp_path, name):
+    def run_in_shares(job: str):
+        inputs, lake = tmp_path / job / "inputs", Lake.under(str(tmp_path / job / "lake"))
+        for delivery in range(DELIVERIES):
+            if delivery == DELIVERIES - 1:
+                forget_last_commits(lake)
+            result = JOBS[job](spark, deliver_share(inputs, STREAMED_TABLES[job], delivery), lake)
+        return result.toArrow(), defined(job, str(inputs))
+
+    assert_same(*side_by_side(run_in_shares, name))

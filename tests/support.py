@@ -1,16 +1,18 @@
 """Helpers for building input tables and comparing results."""
 
+import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paystrata.plans.definitions import definition
 from paystrata.settings import PREFIX
@@ -22,17 +24,39 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
+    "array<double>": pa.list_(pa.float64()),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Settings under which tiny tables are treated like huge ones: hot keys are split and nothing is broadcast.
+AS_IF_LARGE = {f"{PREFIX}hotKeyRows": 8, f"{PREFIX}broadcastBytes": -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def _schema(columns: str) -> pa.Schema:
+    pairs = [column.split() for column in columns.split(",")]
+    return pa.schema([(name, ARROW_TYPES[data_type]) for name, data_type in pairs])
+
+
 def arrow_schema(table: str) -> pa.Schema:
-    columns = [column.split() for column in SCHEMAS[table].split(",")]
-    return pa.schema([(name, ARROW_TYPES[data_type]) for name, data_type in columns])
+    return _schema(SCHEMAS[table])
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of ``rows``, whose ``columns`` are given like ``"key int, text string"``."""
+    schema = _schema(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema), columns)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """The result of a column function for each of ``values``."""
+    rows = frame(spark, f"value {kind}", [[value] for value in values])
+    return rows.select(function(F.col("value"))).toArrow()[0].to_pylist()
 
 
 def deliver(folder: Path, table: str, rows: Iterable[dict] | pa.Table) -> str:
@@ -40,7 +64,8 @@ def deliver(folder: Path, table: str, rows: Iterable[dict] | pa.Table) -> str:
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(list(rows), arrow_schema(table))
-    pq.write_table(content, target / f"part-{len(list(target.iterdir()))}.parquet")
+    pq.write_table(content, target / "_draft")
+    (target / "_draft").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
     return str(folder)
 
 
@@ -66,18 +91,31 @@ def defined(name: str, folder: str) -> pa.Table:
     return run_sql(definition(name), folder)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def records(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
+    return list(zip(*[column.to_pylist() for column in _as_table(rows).columns], strict=True))
 
 
 def bag(rows: DataFrame | pa.Table) -> Counter:
     return Counter(tuples(rows))
 
 
-def assert_same(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Compare names, types and rows, in any order of rows. Doubles may differ by rounding."""
-    result = actual.toArrow()
+    result = _as_table(actual)
     assert [(f.name, f.type) for f in result.schema] == [(f.name, f.type) for f in expected.schema]
     exact = [field.name for field in result.schema if field.type != pa.float64()]
     got, wanted = bag(result.select(exact)), bag(expected.select(exact))
