@@ -13,7 +13,7 @@ from paystrata.storage.lake import Lake, open_lake
 
 def top_customers_by_city(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Rank the biggest spenders of every city and give their share of the city's spend."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver(spark, data_dir)
     spenders = spend_per_customer(silver.transactions()).join(silver.customers(), "customer_id")
     spenders = spenders.fillna({"total_spend": 0})
     # Spark applies the rank limit before the shuffle, so a large city sends only ``top`` rows per task.
@@ -32,7 +32,7 @@ def top_customers_by_city(spark: SparkSession, data_dir: str, top: int = 10) ->
 
 def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every customer's activity, spend and favourite category, also those who bought nothing."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver(spark, data_dir)
     per_category = silver.transactions().groupBy("customer_id", "category").agg(
         F.count("*").alias("bought"),
         F.count("spend").alias("amounts"),
@@ -58,7 +58,7 @@ def spend_to_income_by_segment(
     spark: SparkSession, data_dir: str, lake: Lake | str | None = None
 ) -> DataFrame:
     """Relate what customers spend to what they earn, by occupation and marital status."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver(spark, data_dir)
     segment = ["occupation", "marital_status"]
     earners = silver.customers().where(F.col("avg_income") > 0)
     ratios = earners.join(spend_per_customer(silver.transactions()), "customer_id", "left").select(

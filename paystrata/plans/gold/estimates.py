@@ -27,7 +27,7 @@ def customer_sketch() -> Column:
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of spend per category and payment type, to 0.01% in rank."""
-    priced = Silver.from_bronze(spark, data_dir).transactions().where(F.col("spend").isNotNull())
+    priced = Silver(spark, data_dir).transactions().where(F.col("spend").isNotNull())
     quantiles = F.percentile_approx("spend", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return priced.groupBy("category", "payment_type").agg(
         F.count("*").alias("transactions"),

@@ -20,7 +20,7 @@ def summed(*names: str) -> list[Column]:
 
 def gold_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by occupation and gender how much of gold's total spend comes from superseded versions."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver(spark, data_dir)
     timeline = version_timeline(silver.fact_changes, change_spec(FACT))
     is_current = F.col("valid_to").isNull()
     measures = {
@@ -46,7 +46,7 @@ def spend_by_city_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Transactions and customer states share one timeline per customer, on which each transaction looks
     back to the latest state. Unlike a range join, this never pairs every state with every transaction.
     """
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver(spark, data_dir)
     states = versions(silver.dim_changes, change_spec(DIM)).select(
         "customer_id", "load_time", F.struct("load_time", "city").alias("state")
     )
@@ -73,7 +73,7 @@ def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     and one age group, so customer counts add up across those two; only category and payment type have
     to be rolled up per customer, and no step repeats the transactions sixteen times.
     """
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver(spark, data_dir)
     products = ["category", "payment_type"]
     product_sets = [["customer_id", *kept] for kept in (products, ["category"], ["payment_type"], [])]
     per_customer = (
@@ -97,7 +97,7 @@ def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each category's spend through the twelve months: change, running total and share of the month."""
-    per_name = Silver.from_bronze(spark, data_dir).transactions().groupBy("category", "transaction_month")
+    per_name = Silver(spark, data_dir).transactions().groupBy("category", "transaction_month")
     name = ascii_lower(F.trim("transaction_month"))
     number = F.array_position(F.lit([month.lower() for month in MONTHS]), name)
     dated = per_name.agg(*summed("spend")).withColumn("number", number).where(F.col("number") > 0)
@@ -119,7 +119,7 @@ def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_mix_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which share of each age group's transactions and spend goes through each payment type."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver(spark, data_dir)
     mix = (
         spend_per_customer(silver.transactions(), "payment_type")
         .join(silver.customers(), "customer_id")

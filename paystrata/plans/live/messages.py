@@ -59,7 +59,7 @@ def stream_enrich_transactions(
     lake = open_lake(spark, lake)
     attributes = ["age_group", "city", "occupation", "gender"]
     known = F.lit(True).alias("known_customer")
-    customers = Silver.from_bronze(spark, data_dir).customers().select("customer_id", known, *attributes)
+    customers = Silver(spark, data_dir).customers().select("customer_id", known, *attributes)
     dimension = Lookup(customers, "customer_id", lake.scratch)
 
     def enrich(batch: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def stream_approx_customers_by_city_category(
 ) -> DataFrame:
     """Keep an estimate of the different customers per city and category in a fixed-size sketch per group."""
     lake = open_lake(spark, lake)
-    cities = materialize(Silver.from_bronze(spark, data_dir).customers().select(DIM.key, "city"), lake.scratch)
+    cities = materialize(Silver(spark, data_dir).customers().select(DIM.key, "city"), lake.scratch)
 
     def sketch(batch: DataFrame) -> DataFrame:
         matched = batch.groupBy(DIM.key, "category").count().join(cities, DIM.key)

@@ -24,7 +24,7 @@ def _band(amount: str) -> Column:
 
 
 def _featured_transactions(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
-    wide = Silver.from_bronze(spark, data_dir).transactions_with_customers(scratch, "left").drop("customer_id")
+    wide = Silver(spark, data_dir).transactions_with_customers(scratch, "left").drop("customer_id")
     return materialize(wide, scratch).withColumns({"income_band": _band("avg_income"), "spend_band": _band("spend")})
 
 
@@ -39,7 +39,7 @@ def income_imputation(spark: SparkSession, data_dir: str, lake: Lake | str | Non
         .when(F.right("customer_id", F.lit(1)).isin("0", "5"), "test")
         .otherwise("train")
     )
-    customers = materialize(Silver.from_bronze(spark, data_dir).customers().withColumn("data_split", split), scratch)
+    customers = materialize(Silver(spark, data_dir).customers().withColumn("data_split", split), scratch)
     training = customers.where(F.col("data_split") == "train")
     predicted = F.greatest(F.round("prediction", 2), F.lit(1.0))
     return predict_amount(training, customers, ATTRIBUTES, "avg_income", scratch).select(

@@ -18,7 +18,7 @@ def linked_customer_groups(spark: SparkSession, data_dir: str, lake: Lake | str
     gives as many links as it has customers.
     """
     scratch = open_lake(spark, lake).scratch
-    holders = Silver.from_bronze(spark, data_dir).fact_changes.select(FACT.key, "customer_id")
+    holders = Silver(spark, data_dir).fact_changes.select(FACT.key, "customer_id")
     per_id = holders.groupBy(FACT.key).agg(F.min("customer_id").alias("hub"), F.max("customer_id").alias("last"))
     hubs = Lookup(per_id.where(F.col("hub") != F.col("last")).drop("last"), FACT.key, scratch)
     # Repeats go before a join by shuffle, as no salt can spread identical rows.

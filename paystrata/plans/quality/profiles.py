@@ -24,6 +24,6 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_bounds_by_category(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """Derive each category's plausible spend range by removing three-sigma outliers until none is left."""
-    transactions = Silver.from_bronze(spark, data_dir).transactions()
+    transactions = Silver(spark, data_dir).transactions()
     bounds = clip_outliers(transactions, "category", "spend", open_lake(spark, lake).scratch)
     return bounds.withColumnsRenamed({name: f"{name}_spend" for name in ("low", "high", "mean", "stddev")})

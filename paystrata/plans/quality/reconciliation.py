@@ -18,7 +18,7 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     dim_rows = read_table(spark, data_dir, DIM.bronze_input)
     in_bronze = dim_rows.groupBy("customer_id").agg(F.bool_or(F.col(RESCUED).isNull()).alias("has_clean_row"))
     source_ids = read_table(spark, data_dir, "source_customers").select("customer_id").distinct()
-    spend = Silver.from_bronze(spark, data_dir).versions().groupBy("customer_id").agg(
+    spend = Silver(spark, data_dir).versions().groupBy("customer_id").agg(
         F.count("*").alias("versions"),
         F.count_distinct(FACT.key).alias("transactions"),
         F.sum("spend").alias("lost_spend"),
@@ -38,7 +38,7 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bronze transaction row and its spend one fate on the way to gold, day by day."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver(spark, data_dir)
     load_date = F.col("load_time").cast("date").alias("load_date")
     barred = read_table(spark, data_dir, FACT.bronze_input).select(
         load_date, barred_because().alias("fate"), F.lit(1).alias("rows"), "spend"
@@ -75,7 +75,7 @@ def source_dimension_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the source databases with the dimension to find missed inserts, updates and deletes."""
     source_rows = read_table(spark, data_dir, "source_customers").where(F.col(DIM.key).isNotNull())
     source = greatest_per(source_rows, [DIM.key], ["updated_at", "row_id", *DIM.values])
-    silver = Silver.from_bronze(spark, data_dir).customers()
+    silver = Silver(spark, data_dir).customers()
     both = source.select(DIM.key, F.struct("updated_at", *DIM.values).alias("source")).join(
         silver.select(DIM.key, F.struct("load_time", *DIM.values).alias("silver")), DIM.key, "full"
     )

@@ -29,7 +29,7 @@ def fact_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AU
             F.min(F.when(~by_then, F.col("load_time"))).alias("superseded_at"),
         )
 
-    timeline = version_timeline(Silver.from_bronze(spark, data_dir).fact_changes, change_spec(FACT))
+    timeline = version_timeline(Silver(spark, data_dir).fact_changes, change_spec(FACT))
     existing = timeline.transform(version_then).rows().where(F.col("version_number") > 0)
     return existing.select(
         FACT.key,
@@ -50,14 +50,14 @@ def dim_scd2_history(
 
     Attributes that are not ``tracked`` are overwritten within their version.
     """
-    history = tracked_history(Silver.from_bronze(spark, data_dir).dim_changes, change_spec(DIM), tracked)
+    history = tracked_history(Silver(spark, data_dir).dim_changes, change_spec(DIM), tracked)
     rows = history.drop("last_seen", "deliveries").withColumn("is_current", F.col("valid_to").isNull())
     return Table(spark, f"{open_lake(spark, lake).silver}/{DIM.table('history')}").replace(rows)
 
 
 def dim_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every change of a customer attribute with its old and new value, which the dimension forgets."""
-    states = version_timeline(Silver.from_bronze(spark, data_dir).dim_changes, change_spec(DIM))
+    states = version_timeline(Silver(spark, data_dir).dim_changes, change_spec(DIM))
     steps = states.with_looks(before=previous(F.struct(*DIM.values))).where(F.col("before").isNotNull())
     attributes = [
         F.struct(

@@ -1,6 +1,7 @@
 """Which bronze rows reach silver, and the silver tables as batch views of bronze."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +46,18 @@ def keyed_changes(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 @dataclass(frozen=True)
 class Silver:
-    """What the silver tables hold once they have caught up with the two change feeds."""
+    """What the silver tables hold once they have caught up with the bronze tables in ``data_dir``."""
 
-    fact_changes: DataFrame
-    dim_changes: DataFrame
+    spark: SparkSession
+    data_dir: str
 
-    @classmethod
-    def from_bronze(cls, spark: SparkSession, data_dir: str) -> "Silver":
-        return cls(*[keyed_changes(read_table(spark, data_dir, feed.bronze_input), feed) for feed in (FACT, DIM)])
+    @cached_property
+    def fact_changes(self) -> DataFrame:
+        return keyed_changes(read_table(self.spark, self.data_dir, FACT.bronze_input), FACT)
+
+    @cached_property
+    def dim_changes(self) -> DataFrame:
+        return keyed_changes(read_table(self.spark, self.data_dir, DIM.bronze_input), DIM)
 
     def versions(self) -> DataFrame:
         """Every version of every transaction, superseded ones included."""

@@ -30,9 +30,14 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, keys: list[str] | None = None):
         self.spark = spark
         self.path = path
-        self.keys = keys or []
+        self._keys = keys
         self._version = files.count_matching(spark, f"{path}/commits", "*.json")
 
+    @property
+    def keys(self) -> list[str]:
+        """The key columns: as given, else as recorded by the writer."""
+        return self._keys or self._last_commit()["keys"]
+
     def version(self) -> int:
         """Number of commits so far; 0 for a table that does not exist yet."""
         while files.exists(self.spark, self._commit_file(self._version + 1)):
@@ -105,11 +110,11 @@ class Table:
     def _last_commit(self) -> dict:
         version = self.version()
         if version == 0:
-            return {"layers": [], "schema": None, "batch_id": None}
+            return {"layers": [], "schema": None, "keys": [], "batch_id": None}
         return json.loads(files.read_text(self.spark, self._commit_file(version)))
 
     def _commit(self, version: int, layers: list[dict], schema: dict, batch_id: int | None) -> None:
-        commit = {"layers": layers, "schema": schema, "batch_id": batch_id}
+        commit = {"layers": layers, "schema": schema, "keys": self.keys, "batch_id": batch_id}
         files.write_text(self.spark, self._commit_file(version), json.dumps(commit))
 
     def _write(self, rows: DataFrame) -> dict:

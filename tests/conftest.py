@@ -3,7 +3,7 @@ from pyspark.sql import SparkSession
 
 from paystrata.storage.lake import Lake
 from tests.odd_tables import deliver_odd_tables
-from tests.support import AS_IF_LARGE, session_conf
+from tests.support import AS_IF_LARGE, data_dir, session_conf
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +38,11 @@ def odd_inputs(tmp_path_factory):
     return deliver_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(params=["usual", "odd"])
+def any_inputs(request, odd_inputs):
+    return odd_inputs if request.param == "odd" else data_dir("sf0.01")
+
+
 @pytest.fixture
 def lake(tmp_path):
     return Lake.under(str(tmp_path / "lake"))

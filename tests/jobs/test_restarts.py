@@ -1,14 +1,11 @@
 """A streaming job gives the same result however its input is ordered, cut into batches and interrupted."""
 
-import random
-from pathlib import Path
-
 import pytest
 
 from paystrata.jobs import all_jobs
 from paystrata.storage.lake import Lake
-from tests.odd_tables import odd_tables
-from tests.support import assert_same, defined, deliver, forget_last_commits
+from tests.odd_tables import deliver_share
+from tests.support import assert_same, defined, forget_last_commits
 
 JOBS = all_jobs()
 BRONZE = ("fact_bronze", "dim_bronze")
@@ -42,17 +39,6 @@ STREAMED_TABLES = {
 DELIVERIES = 3
 
 
-def deliver_share(inputs: Path, streamed: tuple[str, ...], delivery: int) -> str:
-    """Deliver a random share of the ``streamed`` tables, and with the first share all other tables."""
-    for name, table in odd_tables(seed=1).items():
-        if name in streamed:
-            places = random.Random(name).sample(range(len(table)), len(table))
-            deliver(inputs, name, table.take(places[delivery::DELIVERIES]))
-        elif delivery == 0:
-            deliver(inputs, name, table)
-    return str(inputs)
-
-
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_shuffled_deliveries_with_a_replayed_batch(spark, side_by_side, tmp_path, name):
     def run_in_shares(job: str):
@@ -60,7 +46,7 @@ def test_shuffled_deliveries_with_a_replayed_batch(spark, side_by_side, tmp_path
         for delivery in range(DELIVERIES):
             if delivery == DELIVERIES - 1:
                 forget_last_commits(lake)
-            result = JOBS[job](spark, deliver_share(inputs, STREAMED_TABLES[job], delivery), lake)
+            result = JOBS[job](spark, deliver_share(inputs, STREAMED_TABLES[job], delivery, DELIVERIES), lake)
         return result.toArrow(), defined(job, str(inputs))
 
     assert_same(*side_by_side(run_in_shares, name))

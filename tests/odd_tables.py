@@ -5,6 +5,7 @@ Values come from tiny domains, so keys repeat and tie all the time, and one key
 
 import json
 import random
+from collections.abc import Collection
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -202,3 +203,14 @@ def deliver_odd_tables(folder: Path, seed: int = 0) -> str:
     for name, table in odd_tables(seed).items():
         deliver(folder, name, table)
     return str(folder)
+
+
+def deliver_share(folder: Path, streamed: Collection[str], share: int, shares: int) -> str:
+    """Deliver one of some random shares of the ``streamed`` tables, and with the first share all other tables."""
+    for name, table in odd_tables(seed=1).items():
+        if name in streamed:
+            places = random.Random(name).sample(range(len(table)), len(table))
+            deliver(folder, name, table.take(places[share::shares]))
+        elif share == 0:
+            deliver(folder, name, table)
+    return str(folder)

@@ -69,6 +69,11 @@ def deliver(folder: Path, table: str, rows: Iterable[dict] | pa.Table) -> str:
     return str(folder)
 
 
+def stop(*_arguments, **_options) -> None:
+    """Stands in for a step during which the job dies."""
+    raise InterruptedError("stopped for the test")
+
+
 def forget_last_commits(lake: Lake) -> None:
     """Leave every stream as if it had died between storing its last batch and noting that in its checkpoint."""
     for commits in Path(lake.gold).parent.rglob("*_checkpoint/commits"):
