@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 TEXT_MAP = "map<string, string>"
 
-PLAIN_VALUE = r'(?:"([^"\\\x00-\x1f]*+)"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?)|null)'
+PLAIN_VALUE = r'(?:"([^"\\\x00-\x1f]*)"|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?)|null)'
 STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 MEMBER_WITH_FRACTION = r":\s*(-?[0-9]+[.eE]|-0)"
 

@@ -97,14 +97,15 @@ def rows_to_store(merged: DataFrame) -> DataFrame:
     return merged.where(F.col("action") != "stale").drop("old_valid_to", "action")
 
 
-def tracked_history(changes: DataFrame, spec: ChangeSpec, tracked: Sequence[str]) -> DataFrame:
+def tracked_history(deliveries: Timeline, spec: ChangeSpec, tracked: Sequence[str]) -> DataFrame:
     """A type 2 history in which only a change of a ``tracked`` column opens a version.
 
-    Other columns show their latest value within the version. ``last_seen`` is the sequence value of the
-    last delivery that confirmed the version, and ``deliveries`` their number.
+    The timeline has one row per key and sequence value. Other columns show their latest value within the
+    version. ``last_seen`` is the sequence value of the last delivery that confirmed the version, and
+    ``deliveries`` their number.
     """
     carried = [name for name in spec.values if name not in tracked]
-    return version_timeline(changes, spec).runs(tracked, carried).select(
+    return deliveries.runs(tracked, carried).select(
         *spec.keys,
         *[f"last.{name}" for name in spec.values],
         F.col("first")[spec.sequence].alias("valid_from"),

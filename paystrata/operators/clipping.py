@@ -88,4 +88,6 @@ def clip_outliers(rows: DataFrame, key: str, value: str, scratch: str, sigmas: i
             break
         remaining = join_null_safe(histogram, unfinished, ["key"]).where(number.between(F.col("low"), F.col("high")))
     removed = (F.col("total") - F.col("kept")).alias("removed")
-    return union_all(finished).select(F.col("key").alias(key), "rounds", "kept", removed, "low", "high", "mean", "stddev")
+    return union_all(finished).select(
+        F.col("key").alias(key), "rounds", "kept", removed, "low", "high", "mean", "stddev"
+    )

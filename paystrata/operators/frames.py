@@ -20,7 +20,7 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column in such a way that later filters read it instead of computing it again."""
+    """Add a costly column in such a way that later steps read it instead of computing it again."""
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 

@@ -33,20 +33,11 @@ class Cuts:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hot keys, known by their hash, and the number of tasks that each should be spread over."""
+    """A condition that is true for the rows of hot keys and false for all others, and where to cut those rows."""
 
-    keys: Sequence[str]
-    tasks: dict[int, int]
+    is_hot: Column
     cuts: Cuts | None
 
-    @property
-    def key_hash(self) -> Column:
-        return F.xxhash64(*self.keys)
-
-    @property
-    def is_hot(self) -> Column:
-        return self.key_hash.isin(list(self.tasks))
-
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
     """Return the keys that would fill a slot, a quarter of a shuffle partition, or None if none would.
@@ -62,14 +53,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
         hits = dict(sample.rollup(key_hash).count().orderBy(F.desc("count")).take(slots + 1))
         total = hits.pop(None, 0)
         threshold = max(least_rows * rate, total / slots)
-        hot = {key: count for key, count in hits.items() if count >= threshold}
+        hot = [key for key, count in hits.items() if count >= threshold]
         if not hot:
             return None
-        cuts = None
+        is_hot, cuts = key_hash.isin(hot), None
         if order:
             fraction = min(1.0, CUTS_PER_SLOT / threshold, MAX_CUTS / total)
-            cuts = _pinned(sample.where(key_hash.isin(list(hot))).sample(fraction, seed=1))
-    return HotKeys(keys, {key: int(count / threshold) + 1 for key, count in hot.items()}, cuts)
+            cuts = _pinned(sample.where(is_hot).sample(fraction, seed=1))
+    return HotKeys(is_hot, cuts)
 
 
 def _pinned(cuts: DataFrame) -> Cuts:

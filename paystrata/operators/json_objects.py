@@ -34,6 +34,13 @@ def with_members(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFra
     )
 
 
+def with_member_names(rows: DataFrame, text: Column, usual: list[str]) -> DataFrame:
+    """Add the different ``member_names`` of each object; those with just the ``usual`` ones are not parsed."""
+    is_plain = F.is_valid_utf8(text) & (plain_values(text, usual) != text)
+    names = F.when(is_plain, F.lit(usual)).otherwise(F.array_distinct(F.map_keys(members_of(text))))
+    return evaluate_once(rows, "member_names", names)
+
+
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     """One row per top-level member: its ``name`` and ``text``, and all ``members`` of its object as a map."""
     parsed = evaluate_once(rows, "_parsed", _parsed(text))

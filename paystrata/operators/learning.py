@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystrata.operators.frames import evaluate_once
 from paystrata.storage.files import materialize
 
 MAX_LEVELS = 200
@@ -59,15 +60,18 @@ class Levels:
     def score(self, rows: DataFrame, columns: Sequence[str], weights: np.ndarray, intercepts: np.ndarray) -> DataFrame:
         """Add ``scores``: for each row of ``weights``, its product with the one-hot vector plus its intercept.
 
-        Looking the weights up in generated code is several times faster than building a vector per row.
+        Looking up each level's weights is several times faster than building a vector per row.
         """
-        scores = [F.lit(intercept) for intercept in intercepts.tolist()]
         ends = np.cumsum([len(self.values[column]) + 1 for column in columns])
-        for column, block in zip(columns, np.split(weights, ends[:-1], axis=1), strict=True):
-            table = _constant_array(block.tolist(), "array<double>")
-            scores = [score + table[place][F.col(f"_level_{column}")] for place, score in enumerate(scores)]
-        indexed = rows.withColumns({f"_level_{column}": self.level(column) for column in columns})
-        return indexed.select(*rows.columns, F.array(*scores).alias("scores"))
+        looked_up = [
+            _constant_array(block.tolist(), "array<double>")[self.level(column)]
+            for column, block in zip(columns, np.split(weights.T, ends[:-1]), strict=True)
+        ]
+        scores = F.transform(
+            _constant_array(intercepts.tolist(), "double"),
+            lambda intercept, place: sum((F.col("_weights")[index][place] for index in range(len(columns))), intercept),
+        )
+        return evaluate_once(rows, "_weights", F.array(*looked_up)).select(*rows.columns, scores.alias("scores"))
 
 
 def _cells(training: DataFrame, columns: Sequence[str], scratch: str, *aggregates: Column) -> tuple[DataFrame, int]:
@@ -127,6 +131,6 @@ def predict_class(
         .select(
             *rows.columns,
             F.get(levels.names(target), F.array_position(scores, best).cast("int") - 1).alias("prediction"),
-            (1 / sum(F.exp(scores[place] - best) for place in range(len(intercepts)))).alias("confidence"),
+            (1 / F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - best))).alias("confidence"),
         )
     )

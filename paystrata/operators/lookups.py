@@ -1,10 +1,9 @@
 """Joining many rows to a table with one row per key, whatever that table's size and however hot a key."""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.hot_keys import HotKeys, find_hot_keys
+from paystrata.operators.hot_keys import find_hot_keys
 from paystrata.settings import setting, shuffle_partitions
 from paystrata.storage.files import materialize
 
@@ -19,28 +18,12 @@ def _size_in_memory(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_size)).first()[0] or 0
 
 
-def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a hot key a ``_salt`` by its content, and repeat the key's table row once per salt."""
-    salts = rows.sparkSession.createDataFrame(
-        pa.table({"_key_hash": list(hot.tasks), "_salts": list(hot.tasks.values())})
-    )
-
-    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        matched = frame.join(F.broadcast(salts), hot.key_hash == F.col("_key_hash"), "left")
-        return matched.select(*frame.columns, salt.alias("_salt"))
-
-    count = F.coalesce("_salts", F.lit(1))
-    return (
-        with_salt(rows, F.pmod(F.xxhash64(*rows.columns), count)),
-        with_salt(table, F.explode(F.sequence(F.lit(0), count - 1))),
-    )
-
-
 class Lookup:
     """A flat table with one row per ``key``, stored under ``scratch`` and measured.
 
-    Up to ``spark.paystrata.broadcastBytes`` it is broadcast. A larger one is joined by shuffle with the hot
-    keys salted: by hashing while a partition's share stays within that limit, and by sorting beyond it.
+    Up to ``spark.paystrata.broadcastBytes`` it is broadcast. A larger one is joined by shuffle: by hashing
+    while a partition's share stays within that limit, and by sorting beyond it. Rows of hot keys bypass
+    the shuffle and get their table rows by broadcast, which is bounded because the number of hot keys is.
     """
 
     def __init__(self, table: DataFrame, key: str, scratch: str):
@@ -52,11 +35,12 @@ class Lookup:
         self._shuffle_join = "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"
 
     def attach_to(self, rows: DataFrame, how: str = "inner", probe: DataFrame | None = None) -> DataFrame:
-        """Add the table's columns to ``rows``. Hot keys are sought in a cheaper ``probe`` if one is given."""
+        """Join ``rows`` to the table. Hot keys are sought in a cheaper ``probe`` if one is given."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.key, how)
         hot = find_hot_keys(rows if probe is None else probe, [self.key])
+        shuffled = self.table.hint(self._shuffle_join)
         if hot is None:
-            return rows.join(self.table.hint(self._shuffle_join), self.key, how)
-        spread, repeated = _salted(rows, self.table, hot)
-        return spread.join(repeated.hint(self._shuffle_join), [self.key, "_salt"], how).drop("_salt")
+            return rows.join(shuffled, self.key, how)
+        in_place = rows.where(hot.is_hot).join(F.broadcast(self.table.where(hot.is_hot)), self.key, how)
+        return rows.where(~hot.is_hot).join(shuffled, self.key, how).unionByName(in_place)

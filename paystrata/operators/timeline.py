@@ -67,26 +67,30 @@ def sum_overall(value: Column) -> Look:
 
 
 def _join_pieces(pieces: DataFrame, partition: Sequence[str], tracked: Sequence[str]) -> DataFrame:
-    """Unite neighbouring pieces of runs that agree in ``tracked``, and number the results as ``_run``.
+    """Unite neighbouring pieces of runs that agree in ``tracked``; ``_leads`` marks a partition's first result.
 
     A piece that knows its ``next`` position has met a different state there and cannot grow any more.
+    Only the last piece of each run is kept, and it learns from the run before it where it began.
     """
     in_order = Window.partitionBy(*partition).orderBy("first")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = F.struct(*[F.col("last")[name].alias(name) for name in tracked])
-    open_state_before = F.lag(F.when(F.col("next").isNull(), state)).over(in_order)
     marked = pieces.withColumns(
-        {"_starts": ~state.eqNullSafe(open_state_before), "next": F.coalesce("next", F.lead("first").over(in_order))}
+        {
+            "_ends": F.col("next").isNotNull() | ~state.eqNullSafe(F.lead(state).over(in_order)),
+            "_after": F.lead("first").over(in_order),
+            "_start": F.first("first").over(so_far),
+            "_covered": F.sum("length").over(so_far),
+        }
     )
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        marked.withColumn("_run", F.count_if("_starts").over(so_far))
-        .groupBy(*partition, "_run")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max_by("next", "first").alias("next"),
-            F.sum("length").alias("length"),
-        )
+    covered_before = F.lag("_covered", default=0).over(in_order)
+    return marked.where("_ends").select(
+        *partition,
+        (covered_before == 0).alias("_leads"),
+        (F.col("_covered") - covered_before).alias("length"),
+        F.coalesce(F.lag("_after").over(in_order), "_start").alias("first"),
+        "last",
+        F.coalesce("next", "_after").alias("next"),
     )
 
 
@@ -148,10 +152,10 @@ class Timeline:
         if self.hot is not None:
             partition = [*self.keys, "_slice"]
             pieces = _join_pieces(self._sliced().select(*partition, *piece), partition, tracked)
-            is_inner = (F.col("_run") > 1) & F.col("next").isNotNull()
+            is_inner = ~F.col("_leads") & F.col("next").isNotNull()
             edges_together = pieces.withColumn("_slice", F.when(is_inner, F.col("_slice")))
             runs = runs.unionByName(_join_pieces(edges_together, partition, tracked).drop("_slice"))
-        return runs.drop("_run")
+        return runs.drop("_leads")
 
     def _sliced(self) -> DataFrame:
         """The hot rows with their ``_slice``: the number of cuts at or before them, by binary search."""

@@ -11,6 +11,7 @@ from paystrata.operators.frames import union_all
 from paystrata.operators.json_objects import explode_members
 from paystrata.operators.rescue import FILE_PATH, RESCUED
 from paystrata.sources.tables import read_table, stream_table
+from paystrata.storage.files import materialize
 from paystrata.storage.lake import Lake, open_lake
 from paystrata.storage.table import Table
 from paystrata.streaming.sinks import FileSink
@@ -80,16 +81,14 @@ def rescued_spend_repair(spark: SparkSession, data_dir: str, lake: Lake | str |
     other_faults = F.array_except(F.map_keys("members"), F.lit(["spend", FILE_PATH]))
     is_text = F.schema_of_variant(F.try_variant_get(F.try_parse_json(RESCUED), "$.spend", "variant")) == "STRING"
     bare = F.regexp_replace(F.regexp_replace("text", DECORATION, ""), ZERO_CENTS, "")
-    candidates = (
+    judged = (
         explode_members(rescued, F.col(RESCUED))
         .where((F.col("name") == "spend") & (F.size(other_faults) == 0) & is_text)
         .withColumns({"raw_spend": F.col("text"), "spend": parse_as(bare, "int")})
-        .withColumn("repaired", F.col("spend").isNotNull())
+        .select(FACT.key, "customer_id", "month", "category", "payment_type", "load_time", "raw_spend", "spend")
     )
+    lake = open_lake(spark, lake)
+    candidates = materialize(judged, lake.scratch).withColumn("repaired", F.col("spend").isNotNull())
     clean = F.lit(None).cast("string").alias(RESCUED)
-    replay_table(spark, open_lake(spark, lake)).replace(
-        candidates.where("repaired").select(*FACT.bronze_columns, clean, "load_time")
-    )
-    return candidates.select(
-        FACT.key, "customer_id", "month", "category", "payment_type", "load_time", "raw_spend", "spend", "repaired"
-    )
+    replay_table(spark, lake).replace(candidates.where("repaired").select(*FACT.bronze_columns, clean, "load_time"))
+    return candidates

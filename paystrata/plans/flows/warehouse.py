@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.feeds import DIM, FACT, FEEDS
-from paystrata.operators.frames import cached, union_all
+from paystrata.operators.frames import union_all
 from paystrata.plans.bronze.ingest import ingest_files, ingest_own_files
 from paystrata.plans.bronze.rescued import rescued_log
 from paystrata.plans.control.extract import customer_fields
@@ -28,7 +28,7 @@ from paystrata.plans.topic.consumers import land_messages
 from paystrata.sources.landing import CSV_OPTIONS, landing_files
 from paystrata.sources.tables import read_table
 from paystrata.sources.topic import stream_topic
-from paystrata.storage.files import write_once
+from paystrata.storage.files import materialize, write_once
 from paystrata.storage.lake import Lake, open_lake
 from paystrata.streaming.sinks import FileSink, catch_up
 
@@ -66,8 +66,8 @@ def run_graph(
     catch_up(history, customers, *keyless_transactions(fact_staging.stream(), lake))
 
     facts = history.read().where("is_current") if variant.current_versions_only else history.read()
-    with cached(matched_spend(facts, customers.read(), *variant.gold)) as matched:
-        return {table: table.refresh(matched, lake) for table in variant.gold}
+    matched = materialize(matched_spend(facts, customers.read(), *variant.gold), lake.scratch)
+    return {table: table.refresh(matched, lake) for table in variant.gold}
 
 
 def _side_by_side(gold: dict[GoldTable, DataFrame]) -> DataFrame:

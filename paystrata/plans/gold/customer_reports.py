@@ -11,11 +11,14 @@ from paystrata.storage.files import materialize
 from paystrata.storage.lake import Lake, open_lake
 
 
-def top_customers_by_city(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_customers_by_city(
+    spark: SparkSession, data_dir: str, lake: Lake | str | None = None, top: int = 10
+) -> DataFrame:
     """Rank the biggest spenders of every city and give their share of the city's spend."""
     silver = Silver(spark, data_dir)
-    spenders = spend_per_customer(silver.transactions()).join(silver.customers(), "customer_id")
-    spenders = spenders.fillna({"total_spend": 0})
+    matched = spend_per_customer(silver.transactions()).join(silver.customers(), "customer_id")
+    totals = matched.select("city", "customer_id", "transactions", "total_spend").fillna({"total_spend": 0})
+    spenders = materialize(totals, open_lake(spark, lake).scratch)
     # Spark applies the rank limit before the shuffle, so a large city sends only ``top`` rows per task.
     by_spend = Window.partitionBy("city").orderBy(F.desc("total_spend"), "customer_id")
     leaders = spenders.withColumn("spend_rank", F.row_number().over(by_spend)).where(F.col("spend_rank") <= top)

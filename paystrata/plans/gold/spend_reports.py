@@ -1,6 +1,6 @@
 """Reports on spend by product and customer attributes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystrata.feeds import DIM, FACT, MONTHS
@@ -9,15 +9,10 @@ from paystrata.operators.changes import version_timeline, versions
 from paystrata.operators.frames import union_all
 from paystrata.operators.joins import with_group_totals
 from paystrata.operators.timeline import Timeline, following, max_before, max_overall
-from paystrata.plans.gold.tables import spend_per_customer
+from paystrata.plans.gold.tables import spend_per_customer, summed
 from paystrata.plans.silver.views import Silver, change_spec
 
 
-def summed(*names: str) -> list[Column]:
-    """Sum each column under its own name."""
-    return [F.sum(name).alias(name) for name in names]
-
-
 def gold_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by occupation and gender how much of gold's total spend comes from superseded versions."""
     silver = Silver(spark, data_dir)

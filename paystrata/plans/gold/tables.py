@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.feeds import DIM, FACT
@@ -11,6 +11,11 @@ from paystrata.storage.lake import Lake, open_lake
 from paystrata.storage.table import Table
 
 
+def summed(*names: str) -> list[Column]:
+    """Sum each column under its own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def spend_per_customer(facts: DataFrame, *by: str) -> DataFrame:
     """Count and sum facts per customer and the columns in ``by``.
 
@@ -26,7 +31,7 @@ def spend_per_customer(facts: DataFrame, *by: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class GoldTable:
-    """One measure by some columns. ``formula`` aggregates rows of :func:`spend_per_customer`."""
+    """One measure by some columns. ``formula`` aggregates rows of :func:`matched_spend`."""
 
     name: str
     groups: tuple[str, ...]
@@ -52,14 +57,17 @@ VERSION_COUNT = GoldTable(
     "customer_distribution_by_city_category", ("city", "category"), "customer_count", "sum(transactions)"
 )
 DISTINCT_CUSTOMERS = GoldTable(
-    "distinct_customers_by_city_category", ("city", "category"), "customer_count", "count(*)"
+    "distinct_customers_by_city_category", ("city", "category"), "customer_count", "sum(customers)"
 )
 
 
 def matched_spend(facts: DataFrame, customers: DataFrame, *tables: GoldTable) -> DataFrame:
-    """The input that ``tables`` share: spend per known customer, as finely as any of them needs it."""
-    by = sorted({name for table in tables for name in table.groups if name in FACT.values})
-    return spend_per_customer(facts, *by).join(customers, "customer_id")
+    """The subtotals that ``tables`` share: the facts of known customers by all the tables' groups at once."""
+    groups = sorted({name for table in tables for name in table.groups})
+    per_customer = spend_per_customer(facts, *[name for name in groups if name in FACT.values])
+    return per_customer.join(customers, "customer_id").groupBy(*groups).agg(
+        F.count("*").alias("customers"), *summed("transactions", "amounts", "total_spend")
+    )
 
 
 def _refresh(spark: SparkSession, data_dir: str, lake: Lake | str | None, table: GoldTable) -> DataFrame:

@@ -21,9 +21,7 @@ def linked_customer_groups(spark: SparkSession, data_dir: str, lake: Lake | str
     holders = Silver(spark, data_dir).fact_changes.select(FACT.key, "customer_id")
     per_id = holders.groupBy(FACT.key).agg(F.min("customer_id").alias("hub"), F.max("customer_id").alias("last"))
     hubs = Lookup(per_id.where(F.col("hub") != F.col("last")).drop("last"), FACT.key, scratch)
-    # Repeats go before a join by shuffle, as no salt can spread identical rows.
-    sharing = hubs.attach_to(holders if hubs.is_broadcast else holders.distinct(), probe=holders).distinct()
-    links = materialize(sharing.groupBy("customer_id", "hub").count(), scratch)
+    links = materialize(hubs.attach_to(holders).distinct().groupBy("customer_id", "hub").count(), scratch)
 
     shared = links.groupBy("customer_id").agg(F.sum("count").alias("shared_transactions"))
     components = connected_components(links.select("customer_id", "hub"), scratch)

@@ -7,6 +7,7 @@ from paystrata.feeds import FEEDS, Feed
 from paystrata.functions.text import names_where
 from paystrata.functions.times import elapsed, floor_div
 from paystrata.operators.frames import union_all
+from paystrata.operators.lookups import Lookup
 from paystrata.operators.timeline import Timeline, max_before, previous
 from paystrata.plans.silver.views import keyed_changes
 from paystrata.sources.tables import read_table
@@ -17,19 +18,18 @@ LATE_AFTER = "INTERVAL 1 HOUR"
 MINUTES_BETWEEN_LOADS = {"fact": 15, "dim": 360}
 
 
-def _tie_conflicts(bronze: DataFrame, feed: Feed) -> DataFrame:
+def _tie_conflicts(bronze: DataFrame, feed: Feed, scratch: str) -> DataFrame:
+    tie = [feed.key, "load_time"]
     content = [name for name in feed.bronze_columns if name != feed.key]
-
-    def conflicts(changes: DataFrame) -> DataFrame:
-        # Wrapped in a struct, a null takes part in min and max like any other value.
-        differing = names_where({name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in content})
-        variants = changes.groupBy(feed.key, "load_time", *content).count()
-        return variants.groupBy(feed.key, "load_time").agg(
-            F.sum("count").alias("tied_rows"), F.count("*").alias("variants"), differing.alias("differing_columns")
-        )
-
-    changes = keyed_changes(bronze, feed).toDF(*feed.bronze_columns, "load_time")
-    ties = Timeline.of(changes, [feed.key], ["load_time"]).transform(conflicts).rows()
+    changes = keyed_changes(bronze, feed).toDF(*feed.bronze_columns, "load_time").withColumn("tie", F.xxhash64(*tie))
+    # Few rows tie. Counting hashes finds them without moving any content; a collision only lets a row too many by.
+    repeated = changes.groupBy("tie").count().where(F.col("count") > 1).select("tie")
+    variants = Lookup(repeated, "tie", scratch).attach_to(changes).groupBy(*tie, *content).count()
+    # Wrapped in a struct, a null takes part in min and max like any other value.
+    differing = names_where({name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in content})
+    ties = variants.groupBy(*tie).agg(
+        F.sum("count").alias("tied_rows"), F.count("*").alias("variants"), differing.alias("differing_columns")
+    )
     return ties.where(F.col("variants") > 1).select(
         F.lit(feed.bronze_input).alias("table_name"),
         F.col(feed.key).cast("string").alias("key_value"),
@@ -40,9 +40,10 @@ def _tie_conflicts(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def sequence_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_tie_conflicts(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """List the keys that got differing rows in one load, where only the tie rule picks a winner."""
-    return union_all(_tie_conflicts(read_table(spark, data_dir, feed.bronze_input), feed) for feed in FEEDS)
+    scratch = open_lake(spark, lake).scratch
+    return union_all(_tie_conflicts(read_table(spark, data_dir, feed.bronze_input), feed, scratch) for feed in FEEDS)
 
 
 def _late_arrivals(bronze: DataFrame, feed: Feed) -> DataFrame:

@@ -6,33 +6,33 @@ from pyspark.sql import functions as F
 from paystrata.feeds import DIM, FACT
 from paystrata.functions.text import first_reason, names_where
 from paystrata.operators.frames import greatest_per, union_all
-from paystrata.operators.rescue import RESCUED
+from paystrata.operators.lookups import Lookup
 from paystrata.operators.timeline import Timeline, following
 from paystrata.plans.quality.rules import barred_because
 from paystrata.plans.silver.views import Silver
 from paystrata.sources.tables import read_table
+from paystrata.storage.lake import Lake, open_lake
 
 
-def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_transactions(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """List the customers whose spend gold loses because the dimension lacks them, and why it does."""
-    dim_rows = read_table(spark, data_dir, DIM.bronze_input)
-    in_bronze = dim_rows.groupBy("customer_id").agg(F.bool_or(F.col(RESCUED).isNull()).alias("has_clean_row"))
-    source_ids = read_table(spark, data_dir, "source_customers").select("customer_id").distinct()
-    spend = Silver(spark, data_dir).versions().groupBy("customer_id").agg(
+    silver = Silver(spark, data_dir)
+    known = Lookup(silver.dim_changes.select(DIM.key).distinct(), DIM.key, open_lake(spark, lake).scratch)
+    lost = known.attach_to(silver.versions(), "left_anti", probe=silver.fact_changes).groupBy(DIM.key).agg(
         F.count("*").alias("versions"),
         F.count_distinct(FACT.key).alias("transactions"),
         F.sum("spend").alias("lost_spend"),
         F.min("load_time").alias("first_load"),
         F.max("load_time").alias("last_load"),
     )
-    cause = first_reason(
-        {"only_rescued": ~F.col("has_clean_row"), "not_loaded": F.col("in_source"), "unknown": F.lit(True)}
-    )
+
+    def ids_in(table: str, cause: str) -> DataFrame:
+        return read_table(spark, data_dir, table).select(DIM.key).distinct().withColumn(cause, F.lit(cause))
+
     return (
-        spend.join(in_bronze, "customer_id", "left")
-        .where(~F.col("has_clean_row").eqNullSafe(True))
-        .join(source_ids.withColumn("in_source", F.lit(True)), "customer_id", "left")
-        .select("customer_id", cause.alias("cause"), *spend.columns[1:])
+        lost.join(ids_in(DIM.bronze_input, "only_rescued"), DIM.key, "left")
+        .join(ids_in("source_customers", "not_loaded"), DIM.key, "left")
+        .select(DIM.key, F.coalesce("only_rescued", "not_loaded", F.lit("unknown")).alias("cause"), *lost.columns[1:])
     )
 
 

@@ -40,6 +40,26 @@ def fact_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AU
     )
 
 
+def daily_transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each day's versions into new transactions, unchanged redeliveries and corrections.
+
+    ``reassigned`` counts the corrections that name another customer. Over all days, ``new_spend`` and the
+    net ``corrected_spend`` add up to the spend of the current versions.
+    """
+    values, before = F.struct(*FACT.values), F.col("before")
+    timeline = version_timeline(Silver(spark, data_dir).fact_changes, change_spec(FACT))
+    days = timeline.with_looks(before=previous(values)).groupBy(F.col("load_time").cast("date").alias("load_date"))
+    change = F.zeroifnull("spend").cast("bigint") - F.zeroifnull("before.spend")
+    return days.agg(
+        F.count_if(before.isNull()).alias("new_transactions"),
+        F.count_if(before == values).alias("redeliveries"),
+        F.count_if(before != values).alias("corrections"),
+        F.count_if(before["customer_id"] != F.col("customer_id")).alias("reassigned"),
+        F.sum(F.when(before.isNull(), change).otherwise(0)).alias("new_spend"),
+        F.sum(F.when(before.isNotNull(), change).otherwise(0)).alias("corrected_spend"),
+    )
+
+
 def dim_scd2_history(
     spark: SparkSession,
     data_dir: str,
@@ -50,7 +70,8 @@ def dim_scd2_history(
 
     Attributes that are not ``tracked`` are overwritten within their version.
     """
-    history = tracked_history(Silver(spark, data_dir).dim_changes, change_spec(DIM), tracked)
+    spec = change_spec(DIM)
+    history = tracked_history(version_timeline(Silver(spark, data_dir).dim_changes, spec), spec, tracked)
     rows = history.drop("last_seen", "deliveries").withColumn("is_current", F.col("valid_to").isNull())
     return Table(spark, f"{open_lake(spark, lake).silver}/{DIM.table('history')}").replace(rows)
 

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.feeds import DIM, FACT
-from paystrata.operators.changes import ChangeSpec, tracked_history
+from paystrata.operators.changes import tracked_history
 from paystrata.operators.expectations import expect_or_drop, fails_any
+from paystrata.operators.timeline import Timeline
 from paystrata.plans.silver.staging import count_rules
-from paystrata.plans.silver.views import change_spec, key_rule, staged
+from paystrata.plans.silver.views import change_spec, key_rule, keyed_changes, staged
 from paystrata.sources.tables import stream_table
 from paystrata.storage.lake import Lake, open_lake
-from paystrata.streaming.merges import apply_changes
+from paystrata.streaming.merges import apply_changes, keep_versions
 from paystrata.streaming.sinks import FileSink, MergeSink, Sink, catch_up
 
 
@@ -57,6 +58,7 @@ def fact_scd2_changes_only(
 
     The stored history keeps every delivery, because a late change can split a run of equal ones in two.
     """
-    staging = staged(stream_table(spark, data_dir, FACT.bronze_input), FACT)
-    deliveries = transaction_history(staging, open_lake(spark, lake)).run()
-    return tracked_history(deliveries, ChangeSpec([FACT.key], "valid_from", FACT.values), tracked)
+    spec = change_spec(FACT)
+    changes = keyed_changes(stream_table(spark, data_dir, FACT.bronze_input), FACT)
+    deliveries = keep_versions(changes, f"{open_lake(spark, lake).silver}/{FACT.table('deliveries')}", spec).run()
+    return tracked_history(Timeline.of(deliveries, spec.keys, [spec.sequence]), spec, tracked)

@@ -1,11 +1,14 @@
-"""Is the captured topic complete, and how far out of time order is it?"""
+"""Is the captured topic complete and in time order, and do its messages hold what the consumer expects?"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.feeds import FACT
 from paystrata.functions.times import elapsed
+from paystrata.operators.json_objects import with_member_names
 from paystrata.operators.timeline import Timeline, max_before, previous
 from paystrata.sources.tables import read_table
+from paystrata.sources.topic import captured_messages
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +28,15 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(time < latest_before).alias("late_messages"),
         F.greatest(F.max(elapsed(time, latest_before, "millisecond")), F.lit(0)).alias("max_lateness_ms"),
     )
+
+
+def topic_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the JSON members that senders use, since when and how often. The consumer drops unexpected ones."""
+    messages = with_member_names(captured_messages(spark, data_dir), F.col("msg_value").cast("string"), FACT.header)
+    members = messages.select("msg_time", F.explode("member_names").alias("member"))
+    return members.groupBy("member").agg(
+        F.col("member").isin(FACT.header).alias("expected"),
+        F.count("*").alias("messages"),
+        F.min("msg_time").alias("first_seen"),
+        F.max("msg_time").alias("last_seen"),
+    )

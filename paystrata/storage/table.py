@@ -12,7 +12,7 @@ from paystrata.operators.joins import join_null_safe, probably_matching
 from paystrata.storage import files
 
 MAX_LAYERS = 8
-SIEVE_ABOVE_BYTES = 64 << 20
+SIEVE_ABOVE_BYTES = 256 << 20
 
 
 class Table:

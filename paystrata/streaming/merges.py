@@ -4,10 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
-from paystrata.operators.changes import ChangeSpec, merge_history, merge_newest, rows_to_store
+from paystrata.operators.changes import ChangeSpec, merge_history, merge_newest, rows_to_store, versions
 from paystrata.streaming.sinks import MergeSink
 
 
+def _together(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    return batch if stored is None else batch.unionByName(stored)
+
+
 def apply_changes(changes: DataFrame, path: str, spec: ChangeSpec, scd_type: int) -> MergeSink:
     """Keep the newest row (``scd_type`` 1) or every version (2) of each key in the table at ``path``.
 
@@ -22,6 +26,12 @@ def apply_changes(changes: DataFrame, path: str, spec: ChangeSpec, scd_type: int
     )
 
 
+def keep_versions(changes: DataFrame, path: str, spec: ChangeSpec) -> MergeSink:
+    """Keep one row per key and sequence value. Without validity intervals, no change touches its neighbours."""
+    keys = [*spec.keys, spec.sequence]
+    return MergeSink(changes, path, keys, lambda stored, batch: versions(_together(stored, batch), spec))
+
+
 def accumulate(
     rows: DataFrame,
     path: str,
@@ -36,7 +46,6 @@ def accumulate(
     """
 
     def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        both = batch if stored is None else batch.unionByName(stored)
-        return both.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        return _together(stored, batch).groupBy(*keys).agg(*[total.alias(name) for name, total in aggregates.items()])
 
     return MergeSink(rows, path, keys, merge, prepare=prepare)

@@ -57,7 +57,8 @@ def test_every_message_is_in_one_batch_of_at_most_ten(spark, either_size, inputs
     taken, sizes = [], defaultdict(list)
     for batch in batches:
         offsets = [held["msg_offset"] for held in batch["payload"]]
-        assert (batch["first_offset"], batch["last_offset"], batch["messages"]) == (offsets[0], offsets[-1], len(offsets))
+        assert (batch["first_offset"], batch["last_offset"]) == (offsets[0], offsets[-1])
+        assert batch["messages"] == len(offsets)
         sizes[batch["msg_partition"]].append(len(offsets))
         taken += [(batch["msg_partition"], held["msg_offset"], held["msg_value"]) for held in batch["payload"]]
     sent = "SELECT msg_partition, msg_offset, msg_value FROM topic_messages WHERE topic = 'transactions' ORDER BY ALL"

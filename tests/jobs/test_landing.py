@@ -15,7 +15,8 @@ from tests.support import bag, defined, deliver, forget_last_commits, records, s
 
 
 def land(inputs: Path, day: int, **contents: str) -> str:
-    files = [{"file_name": name, "landed_at": datetime(2024, 4, day), "content": text} for name, text in contents.items()]
+    landed_at = datetime(2024, 4, day)
+    files = [{"file_name": name, "landed_at": landed_at, "content": text} for name, text in contents.items()]
     deliver(inputs, "dim_landing", [])
     return deliver(inputs, "fact_landing", files)
 

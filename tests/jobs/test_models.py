@@ -38,7 +38,8 @@ def test_held_out_incomes_do_not_reach_the_model(spark, tmp_path):
             ("CUS1", "Artisan", 100), ("CUS2", "Educator", 900), ("CUS5 ", None, 300), ("", "Artisan", 120),
             ("CUS5", "Artisan", held_out_income), ("CUS10", "Artisan", 0), ("CUS11", "unseen", None),
         ]
-        rows = [{"customer_id": who, "occupation": job, "avg_income": pay, "load_time": MARCH} for who, job, pay in people]
+        columns = ["load_time", "customer_id", "occupation", "avg_income"]
+        rows = [dict(zip(columns, (MARCH, *person), strict=True)) for person in people]
         result = records(income_imputation(spark, deliver(tmp_path / str(held_out_income), "dim_bronze", rows)))
         return {row["customer_id"]: (row["data_split"], row["predicted_income"]) for row in result}
 

@@ -54,7 +54,8 @@ def test_a_variant_without_the_log_and_with_current_versions_only(spark, odd_inp
 
 
 def test_stops_at_one_layer_after_another_change_nothing(spark, odd_inputs, lake, monkeypatch):
-    for owner, step in [(warehouse, "ingest_own_files"), (warehouse, "stage"), (Table, "_commit"), (GoldTable, "refresh")]:
+    steps = [(warehouse, "ingest_own_files"), (warehouse, "stage"), (Table, "_commit"), (GoldTable, "refresh")]
+    for owner, step in steps:
         with monkeypatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException)):
             patch.setattr(owner, step, stop)
             topic_to_gold(spark, odd_inputs, lake)

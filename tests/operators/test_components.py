@@ -29,7 +29,8 @@ def test_chains_stars_and_random_edges(spark, lake, one_task):
     labels = dict(found)
     assert len(labels) == len(found)
     assert all(labels[label] == label for label in labels.values())
-    assert {frozenset(node for node in labels if labels[node] == label) for label in labels.values()} == brute_force(edges)
+    groups = {frozenset(node for node in labels if labels[node] == label) for label in labels.values()}
+    assert groups == brute_force(edges)
 
 
 def test_no_edges(spark, lake):

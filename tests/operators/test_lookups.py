@@ -32,9 +32,9 @@ def test_the_measured_size_picks_the_join_and_not_the_result(spark, lake, rows,
         assert bag(inner) == Counter(row for row in bag(left) if row[0] in NAMES)
 
 
-def test_hot_keys_and_nulls_are_spread_over_the_tasks(spark, lake, rows):
+def test_hot_keys_are_spread_over_the_tasks_even_if_null_or_all_alike(spark, lake, rows):
     with session_conf(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        joined = names(spark, lake).attach_to(rows, "left")
+        joined = names(spark, lake).attach_to(rows.repartition(8, "id").drop("id"), "left")
         per_key_and_task = bag(joined.select("key", F.spark_partition_id()))
     assert max(per_key_and_task.values()) < 400
 
