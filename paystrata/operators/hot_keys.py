@@ -23,12 +23,27 @@ CUTS_PER_SLOT = 4
 MAX_CUTS = 50_000
 
 
-@dataclass(frozen=True)
 class Cuts:
-    """A sorted array of ``(key, order)`` tuples that divide the rows of hot keys into slices."""
+    """Positions that divide rows into slices, given as a few rows of the columns by which they are sorted.
+
+    The positions become constants of the plan, so a task that is run again slices its rows the same way.
+    """
 
-    positions: Column
-    count: int
+    def __init__(self, positions: DataFrame):
+        self._schema = positions.schema
+        in_order = F.sort_array(F.collect_set(F.struct(*positions.columns)))
+        self._texts = positions.agg(F.transform(in_order, lambda cut: F.to_json(cut, FULL_PRECISION))).first()[0]
+
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts at or before each row, found bit by bit in a binary search."""
+        position, passed = F.struct(*self._schema.names), F.col(name)
+        rows = rows.withColumn(name, F.lit(0))
+        for bit in reversed(range(len(self._texts).bit_length())):
+            # A step holds only the cuts that it can reach, so that each is in the plan once.
+            reachable = ",".join(self._texts[(1 << bit) - 1 :: 2 << bit])
+            cuts = F.from_json(F.lit(f"[{reachable}]"), ArrayType(self._schema), FULL_PRECISION)
+            rows = rows.withColumn(name, 2 * passed + F.when(F.get(cuts, passed) <= position, 1).otherwise(0))
+        return rows
 
 
 @dataclass(frozen=True)
@@ -59,12 +74,5 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
         is_hot, cuts = key_hash.isin(hot), None
         if order:
             fraction = min(1.0, CUTS_PER_SLOT / threshold, MAX_CUTS / total)
-            cuts = _pinned(sample.where(is_hot).sample(fraction, seed=1))
+            cuts = Cuts(sample.where(is_hot).sample(fraction, seed=1))
     return HotKeys(is_hot, cuts)
-
-
-def _pinned(cuts: DataFrame) -> Cuts:
-    """Pin the cuts in the plan, so that a task that is run again slices its rows the same way."""
-    positions = F.collect_set(F.struct(*cuts.columns))
-    text, count = cuts.agg(F.to_json(positions, FULL_PRECISION), F.size(positions)).first()
-    return Cuts(F.sort_array(F.from_json(F.lit(text), ArrayType(cuts.schema), FULL_PRECISION)), count)

@@ -44,8 +44,9 @@ def previous(value: Column) -> Look:
     return Look(value, lambda x, window: F.lag(x).over(window), F.max_by)
 
 
-def following(value: Column) -> Look:
-    return Look(value, lambda x, window: F.lead(x).over(window), F.min_by, edge=AFTER)
+def following(rising: Column) -> Look:
+    """The next row's value of a column that rises along the timeline, as the one that orders it does."""
+    return Look(rising, lambda x, window: F.lead(x).over(window), lambda x, _: F.min(x), edge=AFTER)
 
 
 def max_before(value: Column) -> Look:
@@ -158,14 +159,7 @@ class Timeline:
         return runs.drop("_leads")
 
     def _sliced(self) -> DataFrame:
-        """The hot rows with their ``_slice``: the number of cuts at or before them, by binary search."""
-        position, passed = F.struct(*self.keys, *self.order), F.col("_slice")
-        rows = self.hot.withColumn("_slice", F.lit(0))
-        for bit in reversed(range(self.cuts.count.bit_length())):
-            further = passed + (1 << bit)
-            is_beyond = F.get(self.cuts.positions, further - 1) <= position
-            rows = rows.withColumn("_slice", F.when(is_beyond, further).otherwise(passed))
-        return rows
+        return self.cuts.with_slice(self.hot, "_slice")
 
     def _looks_in_slices(self, looks: dict[str, Look]) -> DataFrame:
         rows = self._sliced().withColumns({name: look.value for name, look in looks.items()} | {"_edge": F.lit(INSIDE)})

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from paystrata.feeds import DIM, FACT, MONTHS
 from paystrata.functions.text import ascii_lower
-from paystrata.operators.changes import version_timeline, versions
+from paystrata.operators.changes import versions
 from paystrata.operators.frames import union_all
 from paystrata.operators.joins import with_group_totals
-from paystrata.operators.timeline import Timeline, following, max_before, max_overall
+from paystrata.operators.timeline import Timeline, max_before, max_overall
 from paystrata.plans.gold.tables import spend_per_customer, summed
 from paystrata.plans.silver.views import Silver, change_spec
 
@@ -16,7 +16,6 @@ from paystrata.plans.silver.views import Silver, change_spec
 def gold_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by occupation and gender how much of gold's total spend comes from superseded versions."""
     silver = Silver(spark, data_dir)
-    timeline = version_timeline(silver.fact_changes, change_spec(FACT))
     is_current = F.col("valid_to").isNull()
     measures = {
         "all_versions": F.count("*"),
@@ -25,7 +24,7 @@ def gold_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         "current_spend": F.zeroifnull(F.sum(F.when(is_current, F.col("spend")))),
     }
     return (
-        timeline.with_looks(valid_to=following(F.col("load_time")))
+        silver.history()
         .groupBy("customer_id")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .join(silver.customers(), "customer_id")

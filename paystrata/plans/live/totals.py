@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from paystrata.feeds import DIM, FACT, FEEDS, Feed
 from paystrata.operators.changes import newest_against_stored
-from paystrata.operators.frames import cached, empty_frame, union_all
+from paystrata.operators.frames import empty_frame, union_all
 from paystrata.plans.gold.estimates import customer_sketch
 from paystrata.plans.silver.views import Silver, change_spec, keyed_changes, staged
 from paystrata.sources.tables import stream_table
@@ -39,8 +39,9 @@ class CityCategoryTotals(Sink):
     that is replayed skips the tables it had reached and finds the inputs of the others unchanged.
     """
 
-    def __init__(self, changes: DataFrame, path: str):
+    def __init__(self, changes: DataFrame, path: str, scratch: str):
         super().__init__(changes, path)
+        self.scratch = scratch
         self.totals = Table(self.spark, f"{path}/totals", ["city", "category"])
         self.subtotals = Table(self.spark, f"{path}/subtotals", ["customer_id", "category"])
         self.customers = Table(self.spark, f"{path}/customers", [DIM.key])
@@ -55,29 +56,27 @@ class CityCategoryTotals(Sink):
         return self.totals.read().where(F.col("transactions") > 0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(self._winners(batch, FACT, self.transactions)) as transactions,
-            cached(self._winners(batch, DIM, self.customers)) as customers,
-            cached(self._subtotal_changes(transactions)) as subtotal_changes,
-        ):
-            if not self.totals.has_applied(batch_id):
-                self._add(self.totals, self._total_changes(subtotal_changes, customers), batch_id)
-            if not self.subtotals.has_applied(batch_id):
-                self._add(self.subtotals, subtotal_changes, batch_id)
-            for table, winners in ((self.customers, customers), (self.transactions, transactions)):
-                if not table.has_applied(batch_id):
-                    table.upsert(winners.select(*table.keys, "new.*"), batch_id)
-
-    @staticmethod
-    def _winners(batch: DataFrame, feed: Feed, table: Table) -> DataFrame:
+        transactions = self._winners(batch, FACT, self.transactions)
+        customers = self._winners(batch, DIM, self.customers)
+        subtotal_changes = self._subtotal_changes(transactions)
+        if not self.totals.has_applied(batch_id):
+            self._add(self.totals, self._total_changes(subtotal_changes, customers), batch_id)
+        if not self.subtotals.has_applied(batch_id):
+            self._add(self.subtotals, subtotal_changes, batch_id)
+        for table, winners in ((self.customers, customers), (self.transactions, transactions)):
+            if not table.has_applied(batch_id):
+                table.upsert(winners.select(*table.keys, "new.*"), batch_id)
+
+    def _winners(self, batch: DataFrame, feed: Feed, table: Table) -> DataFrame:
         """The keys whose current row the batch replaces, with the ``old`` and the ``new`` row."""
         changes = batch.where(F.col("feed") == feed.name)
         weighed = newest_against_stored(table.matching(changes.select(feed.key)), changes, change_spec(feed))
-        return weighed.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+        return materialize(weighed.where(F.col("old").isNull() | (F.col("new") > F.col("old"))), self.scratch)
 
     def _subtotal_changes(self, transactions: DataFrame) -> DataFrame:
         amounts = {"transactions": F.col("sign"), "total_spend": F.col("sign").cast("bigint") * F.zeroifnull("spend")}
-        return _sum_by(_signed(transactions, FACT.key).withColumns(amounts), self.subtotals.keys)
+        signed = _signed(transactions, FACT.key).withColumns(amounts)
+        return materialize(_sum_by(signed, self.subtotals.keys), self.scratch)
 
     def _total_changes(self, subtotal_changes: DataFrame, customers: DataFrame) -> DataFrame:
         """Book the new spend on the customers' old cities, then move whole subtotals with their customer."""
@@ -90,7 +89,7 @@ class CityCategoryTotals(Sink):
             bookings.append(stored_subtotals.join(moves, DIM.key))
             bookings.append(subtotal_changes.join(stored_customers.withColumn("sign", F.lit(1)), DIM.key))
         signed = union_all(bookings).withColumns({name: F.col("sign") * F.col(name) for name in AMOUNTS})
-        return _sum_by(signed, self.totals.keys)
+        return materialize(_sum_by(signed, self.totals.keys), self.scratch)
 
     @staticmethod
     def _add(table: Table, changes: DataFrame, batch_id: int) -> None:
@@ -104,7 +103,8 @@ def stream_gold_incremental(spark: SparkSession, data_dir: str, lake: Lake | str
         keyed_changes(stream_table(spark, data_dir, feed.bronze_input), feed).withColumn("feed", F.lit(feed.name))
         for feed in FEEDS
     )
-    return CityCategoryTotals(changes, f"{open_lake(spark, lake).gold}/live_spend_by_city_category").run()
+    lake = open_lake(spark, lake)
+    return CityCategoryTotals(changes, f"{lake.gold}/live_spend_by_city_category", lake.scratch).run()
 
 
 def stream_approx_customers_by_city_category(

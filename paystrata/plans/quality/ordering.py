@@ -8,7 +8,7 @@ from paystrata.functions.text import names_where
 from paystrata.functions.times import elapsed, floor_div
 from paystrata.operators.frames import union_all
 from paystrata.operators.lookups import Lookup
-from paystrata.operators.timeline import Timeline, max_before, previous
+from paystrata.operators.timeline import Timeline, max_before
 from paystrata.plans.silver.views import keyed_changes
 from paystrata.sources.tables import read_table
 from paystrata.storage.files import materialize
@@ -72,7 +72,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_gaps(bronze: DataFrame, feed: Feed, scratch: str) -> DataFrame:
     loads = materialize(bronze.select(F.lit(feed.bronze_input).alias("table_name"), "load_time").distinct(), scratch)
-    steps = Timeline.of(loads, ["table_name"], ["load_time"]).with_looks(last_load=previous(F.col("load_time")))
+    steps = Timeline.of(loads, ["table_name"], ["load_time"]).with_looks(last_load=max_before(F.col("load_time")))
     usual = 60 * MINUTES_BETWEEN_LOADS[feed.name]
     missed = floor_div(elapsed(F.col("last_load"), F.col("load_time"), "second") + usual // 2, usual) - 1
     return steps.where(missed > 0).select(

@@ -11,7 +11,7 @@ from paystrata.functions.times import moment
 from paystrata.operators.changes import ChangeSpec, merge_history, merge_newest, rows_to_store
 from paystrata.operators.frames import cached
 from paystrata.plans.bronze.rescued import replay_table, rescued_spend_repair
-from paystrata.plans.silver.views import change_spec, keyed_changes
+from paystrata.plans.silver.views import change_spec, keyed_changes, silver_path
 from paystrata.sources.tables import read_table
 from paystrata.storage.files import materialize
 from paystrata.storage.lake import Lake, open_lake
@@ -41,7 +41,7 @@ def _split(bronze: DataFrame, since: datetime) -> tuple[DataFrame, DataFrame]:
 
 
 def _merge_into_history(base: DataFrame, increment: DataFrame, lake: Lake) -> DataFrame:
-    history = Table(base.sparkSession, f"{lake.silver}/{FACT.table('silver')}", [FACT.key, "valid_from"])
+    history = Table(base.sparkSession, silver_path(lake.silver, FACT), [FACT.key, "valid_from"])
     return _merge_increment(base, increment, FACT, history, merge_history, lake).drop("is_current")
 
 
@@ -54,7 +54,7 @@ def scd1_increment_merge(
     against the stored row; ``untouched`` ones had none.
     """
     lake = open_lake(spark, lake)
-    table = Table(spark, f"{lake.silver}/{DIM.table('silver')}", [DIM.key])
+    table = Table(spark, silver_path(lake.silver, DIM), [DIM.key])
     base, increment = _split(read_table(spark, data_dir, DIM.bronze_input), since)
     actions = _merge_increment(base, increment, DIM, table, merge_newest, lake).select(DIM.key, "action")
     return table.read().join(actions, DIM.key, "left").fillna({"action": "untouched"})

@@ -9,7 +9,7 @@ from paystrata.operators.changes import tracked_history
 from paystrata.operators.expectations import expect_or_drop, fails_any
 from paystrata.operators.timeline import Timeline
 from paystrata.plans.silver.staging import count_rules
-from paystrata.plans.silver.views import change_spec, key_rule, keyed_changes, staged
+from paystrata.plans.silver.views import change_spec, key_rule, keyed_changes, silver_path, staged
 from paystrata.sources.tables import stream_table
 from paystrata.storage.lake import Lake, open_lake
 from paystrata.streaming.merges import apply_changes, keep_versions
@@ -19,7 +19,7 @@ from paystrata.streaming.sinks import FileSink, MergeSink, Sink, catch_up
 def transaction_history(staging: DataFrame, lake: Lake) -> MergeSink:
     """The sink that keeps every version of the staged transactions."""
     keyed = expect_or_drop(staging, key_rule(FACT))
-    return apply_changes(keyed, f"{lake.silver}/{FACT.table('silver')}", change_spec(FACT), scd_type=2)
+    return apply_changes(keyed, silver_path(lake.silver, FACT), change_spec(FACT), scd_type=2)
 
 
 def keyless_transactions(staging: DataFrame, lake: Lake) -> list[Sink]:
@@ -33,7 +33,7 @@ def keyless_transactions(staging: DataFrame, lake: Lake) -> list[Sink]:
 
 def customer_dimension(staging: DataFrame, lake: Lake) -> MergeSink:
     """The sink that keeps the newest staged row of every customer."""
-    return apply_changes(staging, f"{lake.silver}/{DIM.table('silver')}", change_spec(DIM), scd_type=1)
+    return apply_changes(staging, silver_path(lake.silver, DIM), change_spec(DIM), scd_type=1)
 
 
 def fact_silver_scd2(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Which bronze rows reach silver, and the silver tables as batch views of bronze."""
+"""Which bronze rows reach silver, and the silver tables as reports see them."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.feeds import DIM, FACT, Feed
-from paystrata.operators.changes import ChangeSpec, newest_rows, versions
+from paystrata.operators.changes import ChangeSpec, newest_rows, version_timeline, versions
 from paystrata.operators.expectations import Rules, expect_or_drop
 from paystrata.operators.lookups import Lookup
 from paystrata.operators.rescue import RESCUED
+from paystrata.operators.timeline import following
+from paystrata.settings import setting
 from paystrata.sources.tables import read_table
+from paystrata.storage.table import Table
 
 CUSTOMER_RULE = {"customer_id_exists": "customer_id IS NOT NULL"}
 
@@ -24,6 +27,10 @@ def change_spec(feed: Feed) -> ChangeSpec:
     return ChangeSpec([feed.key], "load_time", feed.values)
 
 
+def silver_path(folder: str, feed: Feed) -> str:
+    return f"{folder}/{feed.table('silver')}"
+
+
 def without_rescued(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.col(RESCUED).isNull())
 
@@ -46,7 +53,11 @@ def keyed_changes(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 @dataclass(frozen=True)
 class Silver:
-    """What the silver tables hold once they have caught up with the bronze tables in ``data_dir``."""
+    """The silver tables: those stored in the folder ``spark.paystrata.silver``, if that is set.
+
+    Otherwise they are derived from the bronze tables in ``data_dir``, which costs each report a shuffle of
+    the transactions. The changes always come from bronze.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -59,19 +70,34 @@ class Silver:
     def dim_changes(self) -> DataFrame:
         return keyed_changes(read_table(self.spark, self.data_dir, DIM.bronze_input), DIM)
 
+    @cached_property
+    def _folder(self) -> str | None:
+        return setting(self.spark, "silver")
+
+    def _stored(self, feed: Feed) -> DataFrame:
+        return Table(self.spark, silver_path(self._folder, feed)).read()
+
+    def history(self) -> DataFrame:
+        """Every version of every transaction, valid from its ``load_time`` until ``valid_to``."""
+        if self._folder:
+            return self._stored(FACT).withColumnRenamed("valid_from", "load_time").drop("is_current")
+        return version_timeline(self.fact_changes, change_spec(FACT)).with_looks(valid_to=following(F.col("load_time")))
+
     def versions(self) -> DataFrame:
-        """Every version of every transaction, superseded ones included."""
-        return versions(self.fact_changes, change_spec(FACT))
+        """Like :meth:`history` without ``valid_to``, which is cheaper to derive."""
+        return self.history().drop("valid_to") if self._folder else versions(self.fact_changes, change_spec(FACT))
 
     def transactions(self) -> DataFrame:
         """The current version of every transaction."""
+        if self._folder:
+            return self.history().where(F.col("valid_to").isNull()).drop("valid_to")
         return newest_rows(self.fact_changes, change_spec(FACT))
 
     def customers(self) -> DataFrame:
         """The newest row of every customer."""
-        return newest_rows(self.dim_changes, change_spec(DIM))
+        return self._stored(DIM) if self._folder else newest_rows(self.dim_changes, change_spec(DIM))
 
     def transactions_with_customers(self, scratch: str, how: str = "inner") -> DataFrame:
         """The current version of every transaction with the attributes of its customer."""
         customers = Lookup(self.customers().drop("load_time"), DIM.key, scratch)
-        return customers.attach_to(self.transactions(), how, probe=self.fact_changes)
+        return customers.attach_to(self.transactions(), how, probe=None if self._folder else self.fact_changes)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paystrata.feeds import FACT
 from paystrata.functions.times import elapsed
 from paystrata.operators.json_objects import with_member_names
-from paystrata.operators.timeline import Timeline, max_before, previous
+from paystrata.operators.timeline import Timeline, max_before
 from paystrata.sources.tables import read_table
 from paystrata.sources.topic import captured_messages
 
@@ -17,7 +17,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     offset, time = F.col("msg_offset"), F.col("msg_time")
     messages = read_table(spark, data_dir, "topic_messages").select(*partition, offset, time)
     in_order = Timeline.of(messages, partition, ["msg_offset"])
-    compared = in_order.with_looks(offset_before=previous(offset), latest_before=max_before(time))
+    compared = in_order.with_looks(offset_before=max_before(offset), latest_before=max_before(time))
     latest_before = F.col("latest_before")
     return compared.groupBy(*partition).agg(
         F.count("*").alias("messages"),

@@ -2,12 +2,14 @@
 
 import json
 import uuid
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paystrata.operators.frames import greatest_per, union_all
+from paystrata.operators.frames import greatest_per
 from paystrata.operators.joins import join_null_safe, probably_matching
 from paystrata.storage import files
 
@@ -15,6 +17,25 @@ MAX_LAYERS = 8
 SIEVE_ABOVE_BYTES = 256 << 20
 
 
+class _Layer(NamedTuple):
+    version: int
+    folder: str
+    size: int
+
+
+@dataclass(frozen=True)
+class _Commit:
+    version: int = 0
+    layers: list[_Layer] = field(default_factory=list)
+    schema: dict | None = None
+    keys: list[str] = field(default_factory=list)
+    batch_id: int | None = None
+
+
+def _size(layers: list[_Layer]) -> int:
+    return sum(layer.size for layer in layers)
+
+
 class Table:
     """Immutable Parquet folders ("layers") and numbered commit files that say which of them count.
 
@@ -24,38 +45,36 @@ class Table:
     an older one joins in only once they have reached half its size, so a row is seldom rewritten.
 
     A table has one writer at a time; a writer that finds itself overtaken fails. It never deletes; see
-    :meth:`superseded_folders`.
+    :meth:`superseded_folders`. Only the first writer has to name the ``keys``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str] | None = None):
         self.spark = spark
         self.path = path
         self._keys = keys
-        self._version = files.count_matching(spark, f"{path}/commits", "*.json")
+        versions = files.count_matching(spark, f"{path}/commits", "*.json")
+        self._last_seen = self._load(versions) if versions else _Commit()
 
     @property
     def keys(self) -> list[str]:
-        """The key columns: as given, else as recorded by the writer."""
-        return self._keys or self._last_commit()["keys"]
+        return self._keys or self._newest().keys
 
     def version(self) -> int:
         """Number of commits so far; 0 for a table that does not exist yet."""
-        while files.exists(self.spark, self._commit_file(self._version + 1)):
-            self._version += 1
-        return self._version
+        return self._newest().version
 
     def has_applied(self, batch_id: int) -> bool:
         """Tell whether a stream that resumes with ``batch_id`` is repeating a committed batch."""
-        last = self._last_commit()["batch_id"]
+        last = self._newest().batch_id
         if last is not None and batch_id < last:
             raise ValueError(f"{self.path} is at batch {last}, ahead of its stream's checkpoint ({batch_id})")
         return batch_id == last
 
     def read(self) -> DataFrame:
-        commit = self._last_commit()
-        if not commit["layers"]:
+        commit = self._newest()
+        if not commit.layers:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self._overlay(commit["layers"], commit["schema"])
+        return self._overlay(commit.layers, commit.schema)
 
     def matching(self, wanted: DataFrame) -> DataFrame | None:
         """Return the stored rows that agree with a row of ``wanted``, or None before the first commit.
@@ -63,77 +82,75 @@ class Table:
         ``wanted`` holds all or some of the key columns. A large table is sieved while it is scanned,
         so what gets shuffled follows the size of ``wanted`` and not that of the table.
         """
-        commit = self._last_commit()
-        if not commit["layers"]:
+        commit = self._newest()
+        if not commit.layers:
             return None
-        rows = self._scan(commit["layers"], commit["schema"])
-        if sum(layer["bytes"] for layer in commit["layers"]) > SIEVE_ABOVE_BYTES:
+        rows = self._scan(commit.layers, commit.schema)
+        if _size(commit.layers) > SIEVE_ABOVE_BYTES:
             rows = probably_matching(rows, wanted)
         found = join_null_safe(rows, wanted.distinct(), wanted.columns, "left_semi")
         columns = rows.drop("_layer").columns
-        if len(commit["layers"]) > 1:
-            found = greatest_per(found, self.keys, ["_layer", *[name for name in columns if name not in self.keys]])
+        if len(commit.layers) > 1:
+            found = greatest_per(found, commit.keys, ["_layer", *[name for name in columns if name not in commit.keys]])
         return found.select(columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content and return it as stored."""
-        self._commit(self.version() + 1, [self._write(rows)], rows.schema.jsonValue(), None)
+        version = self.version() + 1
+        self._commit(_Commit(version, [self._write(rows, version)], rows.schema.jsonValue(), self.keys))
         return self.read()
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert ``rows``, one per key, replacing stored rows of the same key."""
-        version, last = self.version(), self._last_commit()
-        schema = rows.schema.jsonValue()
-        layers = [*last["layers"], self._write(rows)]
+        last = self._newest()
+        version, schema = last.version + 1, rows.schema.jsonValue()
+        layers = [*last.layers, self._write(rows, version)]
         if len(layers) > MAX_LAYERS:
             start = len(layers) - 2
-            while start > 0 and 2 * sum(layer["bytes"] for layer in layers[start:]) > layers[start - 1]["bytes"]:
+            while start > 0 and 2 * _size(layers[start:]) > layers[start - 1].size:
                 start -= 1
-            layers[start:] = [self._write(self._overlay(layers[start:], schema).hint("rebalance"))]
-        self._commit(version + 1, layers, schema, last["batch_id"] if batch_id is None else batch_id)
+            layers[start:] = [self._write(self._overlay(layers[start:], schema).hint("rebalance"), version)]
+        self._commit(_Commit(version, layers, schema, self.keys, last.batch_id if batch_id is None else batch_id))
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, oldest first."""
-        return [self._folder(layer["name"]) for layer in self._last_commit()["layers"]]
+        return [f"{self.path}/{layer.folder}" for layer in self._newest().layers]
 
     def superseded_folders(self) -> list[str]:
         """Folders that a retention policy may remove while no writer and no older reader is running."""
-        found = files.matching_names(self.spark, f"{self.path}/layers", "*")
-        return sorted({self._folder(name) for name in found} - set(self.folders()))
-
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/layers/{name}"
+        found = files.matching_names(self.spark, self.path, "_layer=*/*")
+        return sorted({f"{self.path}/{folder}" for folder in found} - set(self.folders()))
 
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 
-    def _last_commit(self) -> dict:
-        version = self.version()
-        if version == 0:
-            return {"layers": [], "schema": None, "keys": [], "batch_id": None}
-        return json.loads(files.read_text(self.spark, self._commit_file(version)))
-
-    def _commit(self, version: int, layers: list[dict], schema: dict, batch_id: int | None) -> None:
-        commit = {"layers": layers, "schema": schema, "keys": self.keys, "batch_id": batch_id}
-        files.write_text(self.spark, self._commit_file(version), json.dumps(commit))
-
-    def _write(self, rows: DataFrame) -> dict:
-        name = uuid.uuid4().hex
-        rows.write.parquet(self._folder(name))
-        return {"name": name, "bytes": files.size_in_bytes(self.spark, self._folder(name))}
-
-    def _scan(self, layers: list[dict], schema: dict) -> DataFrame:
-        """All rows of ``layers``, hidden ones included, with the place of their ``_layer`` in the list."""
-        reader = self.spark.read.schema(StructType.fromJson(schema))
-        return union_all(
-            reader.parquet(self._folder(layer["name"])).withColumn("_layer", F.lit(place))
-            for place, layer in enumerate(layers)
-        )
-
-    def _overlay(self, layers: list[dict], schema: dict) -> DataFrame:
+    def _load(self, version: int) -> _Commit:
+        stored = json.loads(files.read_text(self.spark, self._commit_file(version)))
+        return _Commit(**stored | {"layers": [_Layer(*layer) for layer in stored["layers"]]})
+
+    def _newest(self) -> _Commit:
+        while files.exists(self.spark, self._commit_file(self._last_seen.version + 1)):
+            self._last_seen = self._load(self._last_seen.version + 1)
+        return self._last_seen
+
+    def _commit(self, commit: _Commit) -> None:
+        files.write_text(self.spark, self._commit_file(commit.version), json.dumps(asdict(commit)))
+        self._last_seen = commit
+
+    def _write(self, rows: DataFrame, version: int) -> _Layer:
+        folder = f"_layer={version}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return _Layer(version, folder, files.size_in_bytes(self.spark, f"{self.path}/{folder}"))
+
+    def _scan(self, layers: list[_Layer], schema: dict) -> DataFrame:
+        """All rows of ``layers``, hidden ones included, with the version of their ``_layer``."""
+        reader = self.spark.read.schema(StructType.fromJson(schema).add("_layer", "integer"))
+        return reader.option("basePath", self.path).parquet(*[f"{self.path}/{layer.folder}" for layer in layers])
+
+    def _overlay(self, layers: list[_Layer], schema: dict) -> DataFrame:
         rows = self._scan(layers, schema)
         if len(layers) > 1:
-            newer = rows.where(F.col("_layer") > 0).groupBy(F.struct(*self.keys).alias("_key"))
-            is_hidden = (F.struct(*self.keys) == F.col("_key")) & (F.col("_layer") < F.col("_newest"))
-            rows = rows.join(newer.agg(F.max("_layer").alias("_newest")), is_hidden, "left_anti")
+            key, layer = F.struct(*self.keys), F.col("_layer")
+            newer = rows.where(layer > layers[0].version).groupBy(key.alias("_key")).agg(F.max(layer).alias("_newest"))
+            rows = rows.join(newer, (key == F.col("_key")) & (layer < F.col("_newest")), "left_anti")
         return rows.drop("_layer")

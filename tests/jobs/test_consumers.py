@@ -1,7 +1,10 @@
+import json
 from collections import defaultdict
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
+from paystrata.feeds import FACT
 from paystrata.plans.topic.consumers import (
     broker_rate_limited_consume,
     topic_dead_letters,
@@ -32,6 +35,14 @@ def test_messages_land_as_csv_with_a_header_beside_their_checkpoint(spark, input
     assert Path(lake.landing, "topic_checkpoint").is_dir()
 
 
+def test_any_text_survives_the_way_through_csv(spark, inputs, lake):
+    characters = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "\x00", "﻿", "😀"]
+    texts = ["".join(text) for length in (1, 2, 3) for text in product(characters, repeat=length)] + ["x" * 2_000_000]
+    bodies = [json.dumps(dict.fromkeys(FACT.header, text)).encode() for text in texts]
+    folder = deliver(inputs, "topic_messages", [message(0, offset, 15, body) for offset, body in enumerate(bodies)])
+    assert bag(topic_to_landing(spark, folder, lake)) == {(text,) * len(FACT.header): 1 for text in texts}
+
+
 def test_a_dead_letter_keeps_its_bytes(spark, inputs, lake):
     # The corrupt bytes are made up for the test.
     letter = message(0, 0, 15, b"\xff{\x00") | {"msg_key": b"\xfe"}

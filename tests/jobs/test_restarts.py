@@ -1,11 +1,13 @@
 """A streaming job gives the same result however its input is ordered, cut into batches and interrupted."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from paystrata.jobs import all_jobs
 from paystrata.storage.lake import Lake
+from paystrata.storage.table import Table
 from tests.odd_tables import deliver_share
-from tests.support import assert_same, defined, forget_last_commits
+from tests.support import assert_same, defined, forget_last_commits, stop
 
 JOBS = all_jobs()
 BRONZE = ("fact_bronze", "dim_bronze")
@@ -50,3 +52,14 @@ def test_shuffled_deliveries_with_a_replayed_batch(spark, side_by_side, tmp_path
         return result.toArrow(), defined(job, str(inputs))
 
     assert_same(*side_by_side(run_in_shares, name))
+
+
+def test_live_totals_survive_a_stop_between_any_two_of_their_tables(spark, inputs, lake, monkeypatch):
+    job, commit = JOBS["stream_gold_incremental"], Table._commit
+    job(spark, deliver_share(inputs, BRONZE, 0, 2), lake)
+    folder = deliver_share(inputs, BRONZE, 1, 2)
+    for _ in range(3):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(Table, "_commit", lambda table, change: stop(commit(table, change)))
+            job(spark, folder, lake)
+    assert_same(job(spark, folder, lake), defined("stream_gold_incremental", folder))

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from paystrata.plans.flows import warehouse
 from paystrata.plans.flows.warehouse import Variant, landing_to_gold, landing_to_gold_strict, topic_to_gold
-from paystrata.plans.gold.tables import TOTAL_SPEND, GoldTable, total_spend_by_occupation_gender
+from paystrata.plans.gold.spend_reports import gold_current_versions
+from paystrata.plans.gold.tables import TOTAL_SPEND, GoldTable, enriched_transactions, total_spend_by_occupation_gender
 from paystrata.plans.silver.increments import scd1_increment_merge, scd2_increment_merge
 from paystrata.plans.silver.staging import fact_silver_staging
+from paystrata.plans.silver.tables import dim_silver_scd1, fact_silver_scd2
 from paystrata.storage.table import Table
-from tests.support import assert_same, bag, defined, run_sql, stop, tuples
+from tests.odd_tables import deliver_share
+from tests.support import assert_same, bag, defined, run_sql, settings, stop, tuples
 
 
 def rule_totals(spark, lake, table: str) -> tuple[int, int]:
@@ -70,6 +73,16 @@ def test_a_switch_lets_rescued_rows_into_staging(spark, odd_inputs, lake):
     assert rule_totals(spark, lake, "fact_transactions_staging") == (named, rows - named)
 
 
+def test_reports_can_read_the_stored_silver_tables_instead_of_bronze(spark, inputs, lake):
+    for share in range(2):
+        folder = deliver_share(inputs, ["fact_bronze", "dim_bronze"], share, 2)
+        fact_silver_scd2(spark, folder, lake)
+        dim_silver_scd1(spark, folder, lake)
+    with settings(spark, {"silver": lake.silver}):
+        for report in (total_spend_by_occupation_gender, gold_current_versions, enriched_transactions):
+            assert_same(report(spark, "unused"), defined(report.__name__, folder))
+
+
 def test_a_gold_table_is_written_in_the_order_of_its_groups(spark, odd_inputs, lake):
     total_spend_by_occupation_gender(spark, odd_inputs, lake)
     [folder] = TOTAL_SPEND.stored_in(spark, lake).folders()

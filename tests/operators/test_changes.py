@@ -3,7 +3,14 @@ from collections import Counter
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from paystrata.operators.changes import ChangeSpec, merge_history, merge_newest, rows_to_store, tracked_history
+from paystrata.operators.changes import (
+    ChangeSpec,
+    merge_history,
+    merge_newest,
+    rows_to_store,
+    tracked_history,
+    version_timeline,
+)
 from tests.support import bag, frame, tuples
 
 COLUMNS = "shop string, item int, step int, label string, price int"
@@ -65,5 +72,5 @@ def test_a_merge_names_what_it_did_to_each_version(spark, either_size):
 def test_only_tracked_columns_open_a_version(spark):
     states = [("A", 1), ("A", None), (None, 3), (None, 4), ("A", 5)]
     changes = frame(spark, COLUMNS, [("a", 1, step, *state) for step, state in enumerate(states)])
-    history = tracked_history(changes, SPEC, ["label"]).drop(*SPEC.keys).orderBy("valid_from")
+    history = tracked_history(version_timeline(changes, SPEC), SPEC, ["label"]).drop(*SPEC.keys).orderBy("valid_from")
     assert tuples(history) == [("A", None, 0, 2, 1, 2), (None, 4, 2, 4, 3, 2), ("A", 5, 4, None, 4, 1)]

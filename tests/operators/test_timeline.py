@@ -1,12 +1,14 @@
 import random
+from bisect import bisect_right
 from collections import Counter
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from paystrata.operators.timeline import Timeline, following, max_before, previous, sum_before, sum_overall
-from tests.support import AS_IF_LARGE, bag, frame, physical_plan, session_conf
+from paystrata.operators.hot_keys import Cuts
+from paystrata.operators.timeline import Timeline, following, max_before, max_overall, previous, sum_before, sum_overall
+from tests.support import AS_IF_LARGE, bag, frame, physical_plan, session_conf, tuples
 
 COLUMNS = "key string, place int, value int"
 
@@ -32,17 +34,20 @@ def over_present(function, values):
 
 
 def test_looks_agree_with_a_plain_loop(spark, either_size, histories):
-    looks = [previous, following, max_before, sum_before, sum_overall]
-    result = timeline_of(spark, histories).with_looks(**{look.__name__: look(F.col("value")) for look in looks})
+    looks = {
+        look.__name__: look(F.col("value")) for look in (previous, max_before, sum_before, max_overall, sum_overall)
+    }
+    result = timeline_of(spark, histories).with_looks(next_place=following(F.col("place")), **looks)
     assert bag(result) == Counter(
         (
             key,
             place,
             value,
+            place + 1 if place + 1 < len(values) else None,
             [None, *values][place],
-            [*values, None][place + 1],
             over_present(max, values[:place]),
             over_present(sum, values[:place]),
+            over_present(max, values),
             over_present(sum, values),
         )
         for key, values in histories.items()
@@ -70,6 +75,14 @@ def test_a_key_with_all_rows_is_spread_over_the_tasks(spark):
     assert max(per_task.values()) < 4000 / 3
 
 
+def test_a_row_finds_its_slice_among_many_cuts(spark):
+    cuts = random.Random(0).choices(range(5000), k=1500)
+    rows = frame(spark, "place int", [[place] for place in range(-1, 5001)])
+    sliced = Cuts(frame(spark, "place int", [[cut] for cut in cuts])).with_slice(rows, "slice")
+    different = sorted(set(cuts))
+    assert all(number == bisect_right(different, place) for place, number in tuples(sliced))
+
+
 def test_without_hot_keys_there_is_one_shuffle(spark, histories):
     merged = timeline_of(spark, histories).merge_ties(value=F.max("value"))
     assert physical_plan(merged.with_looks(before=previous(F.col("value")))).count("hashpartitioning") == 1
