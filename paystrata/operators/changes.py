@@ -40,6 +40,15 @@ def version_timeline(changes: DataFrame, spec: ChangeSpec) -> Timeline:
     return Timeline.of(changes, spec.keys, [spec.sequence]).transform(lambda rows: versions(rows, spec))
 
 
+def full_history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Every version, from its sequence value as ``valid_from`` until the next as ``valid_to``, if there is one."""
+    rows = changes.select(*spec.keys, *spec.values, F.col(spec.sequence).alias("valid_from"))
+    timeline = Timeline.of(rows, spec.keys, ["valid_from"]).break_ties(spec.values)
+    linked = timeline.with_looks(valid_to=following(F.col("valid_from")), _followed=following(F.lit(True)))
+    wins_its_tie = F.col("_followed").isNull() | ~F.col("valid_to").eqNullSafe(F.col("valid_from"))
+    return linked.where(wins_its_tie).select(*rows.columns, "valid_to", F.isnull("valid_to").alias("is_current"))
+
+
 def newest_against_stored(stored: DataFrame | None, changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     """Per key, its newest change as ``new`` and its stored row as ``old``: structs that compare by age."""
     row = F.struct(spec.sequence, *spec.values)
@@ -66,10 +75,11 @@ def merge_history(stored: DataFrame | None, changes: DataFrame, spec: ChangeSpec
     ``action`` is ``inserted`` for a new version, ``replaced`` if a change won a tie against the stored
     values, and ``closed`` if only ``valid_to`` moved, from ``old_valid_to``.
     """
+    if stored is None:
+        no_time = F.lit(None).cast(changes.schema[spec.sequence].dataType)
+        return full_history(changes, spec).withColumns({"old_valid_to": no_time, "action": F.lit("inserted")})
     values = F.struct(*spec.values)
     incoming = changes.select(*spec.keys, F.col(spec.sequence).alias("valid_from"), values.alias("new"))
-    if stored is None:
-        stored = changes.limit(0).withColumns(dict.fromkeys(["valid_from", "valid_to"], F.col(spec.sequence)))
     known = stored.select(*spec.keys, "valid_from", values.alias("old"), F.col("valid_to").alias("old_valid_to"))
     merged = (
         Timeline.of(union_all([incoming, known]), spec.keys, ["valid_from"])

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from paystrata.operators.frames import greatest_per
 from paystrata.operators.hot_keys import Cuts, find_hot_keys
 
 BEFORE, INSIDE, AFTER = -1, 0, 1
@@ -104,6 +105,7 @@ class Timeline:
     ordinary: DataFrame
     hot: DataFrame | None = None
     cuts: Cuts | None = None
+    tie_order: Sequence[str] = ()
 
     @classmethod
     def of(
@@ -124,12 +126,20 @@ class Timeline:
         columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         return self.transform(lambda rows: rows.groupBy(*self.keys, *self.order).agg(*columns))
 
+    def break_ties(self, ranking: Sequence[str]) -> "Timeline":
+        """Have :meth:`with_looks` see the greatest row of each position last, which is cheaper than merging.
+
+        The other rows of a tie may or may not remain: hot keys lose them, since no slice can split a tie.
+        """
+        hot = None if self.hot is None else greatest_per(self.hot, [*self.keys, *self.order], ranking)
+        return replace(self, hot=hot, tie_order=ranking)
+
     def rows(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
     def with_looks(self, **looks: Look) -> DataFrame:
         """All rows, with one more column per look."""
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        window = Window.partitionBy(*self.keys).orderBy(*self.order, *self.tie_order)
         ordinary = self.ordinary.withColumns({name: look.over(look.value, window) for name, look in looks.items()})
         return ordinary if self.hot is None else ordinary.unionByName(self._looks_in_slices(looks))
 

@@ -14,10 +14,15 @@ from paystrata.sources.tables import read_table
 from paystrata.storage.lake import Lake, open_lake
 
 
+def _known_customers(silver: Silver, lake: Lake) -> Lookup:
+    ids = silver.dim_changes.select(DIM.key, F.lit(True).alias("known")).distinct()
+    return Lookup(ids, DIM.key, lake.scratch)
+
+
 def orphan_transactions(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """List the customers whose spend gold loses because the dimension lacks them, and why it does."""
     silver = Silver(spark, data_dir)
-    known = Lookup(silver.dim_changes.select(DIM.key).distinct(), DIM.key, open_lake(spark, lake).scratch)
+    known = _known_customers(silver, open_lake(spark, lake))
     lost = known.attach_to(silver.versions(), "left_anti", probe=silver.fact_changes).groupBy(DIM.key).agg(
         F.count("*").alias("versions"),
         F.count_distinct(FACT.key).alias("transactions"),
@@ -36,37 +41,30 @@ def orphan_transactions(spark: SparkSession, data_dir: str, lake: Lake | str | N
     )
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """Give every bronze transaction row and its spend one fate on the way to gold, day by day."""
     silver = Silver(spark, data_dir)
-    load_date = F.col("load_time").cast("date").alias("load_date")
     barred = read_table(spark, data_dir, FACT.bronze_input).select(
-        load_date, barred_because().alias("fate"), F.lit(1).alias("rows"), "spend"
+        "load_time", barred_because().alias("fate"), F.lit(1).alias("rows"), "spend"
     )
     versions = (
         Timeline.of(silver.fact_changes, [FACT.key], ["load_time"])
-        .merge_ties(winner=F.max(F.struct(*FACT.values)), rows=F.count("*"), spend=F.sum("spend"))
+        .merge_ties(winner=F.max(F.struct(*FACT.values)), tied_rows=F.count("*"), tied_spend=F.sum("spend"))
         .with_looks(valid_to=following(F.col("load_time")))
+        .select("winner.customer_id", "winner.spend", "load_time", "valid_to", "tied_rows", "tied_spend")
     )
-    per_customer = versions.groupBy("winner.customer_id", load_date, F.col("valid_to").isNull().alias("current")).agg(
-        F.count("*").alias("kept_rows"),
-        F.sum("winner.spend").alias("kept_spend"),
-        F.sum(F.col("rows") - 1).alias("tied_rows"),
-        F.sum(F.col("spend") - F.zeroifnull("winner.spend")).alias("tied_spend"),
-    )
-    known = silver.dim_changes.select("customer_id").distinct().withColumn("known", F.lit(True))
-    fate = first_reason(
-        {"unmatched": F.col("known").isNull(), "gold_current": F.col("current"), "gold_superseded": F.lit(True)}
-    )
-    kept_and_tied = F.stack(
-        F.lit(2), fate, "kept_rows", "kept_spend", F.lit("tie_dropped"), "tied_rows", "tied_spend"
-    )
-    offered = per_customer.join(known, "customer_id", "left").select(
-        "load_date", kept_and_tied.alias("fate", "rows", "spend")
+    matched = _known_customers(silver, open_lake(spark, lake)).attach_to(versions, "left", probe=silver.fact_changes)
+    fate = (
+        F.when(F.col("known").isNull(), "unmatched")
+        .when(F.col("valid_to").isNull(), "gold_current")
+        .otherwise("gold_superseded")
     )
+    winner = [fate, F.lit(1).cast("bigint"), F.col("spend").cast("bigint")]
+    losers = [F.lit("tie_dropped"), F.col("tied_rows") - 1, F.col("tied_spend") - F.zeroifnull("spend")]
+    offered = matched.select("load_time", F.stack(F.lit(2), *winner, *losers).alias("fate", "rows", "spend"))
     return (
         union_all([barred.where(F.col("fate").isNotNull()), offered.where(F.col("rows") > 0)])
-        .groupBy("load_date", "fate")
+        .groupBy(F.col("load_time").cast("date").alias("load_date"), "fate")
         .agg(F.sum("rows").alias("bronze_rows"), F.zeroifnull(F.sum("spend")).alias("total_spend"))
     )
 

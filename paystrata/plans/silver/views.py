@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.feeds import DIM, FACT, Feed
-from paystrata.operators.changes import ChangeSpec, newest_rows, version_timeline, versions
+from paystrata.operators.changes import ChangeSpec, full_history, newest_rows, versions
 from paystrata.operators.expectations import Rules, expect_or_drop
 from paystrata.operators.lookups import Lookup
 from paystrata.operators.rescue import RESCUED
-from paystrata.operators.timeline import following
 from paystrata.settings import setting
 from paystrata.sources.tables import read_table
 from paystrata.storage.table import Table
@@ -79,9 +78,8 @@ class Silver:
 
     def history(self) -> DataFrame:
         """Every version of every transaction, valid from its ``load_time`` until ``valid_to``."""
-        if self._folder:
-            return self._stored(FACT).withColumnRenamed("valid_from", "load_time").drop("is_current")
-        return version_timeline(self.fact_changes, change_spec(FACT)).with_looks(valid_to=following(F.col("load_time")))
+        history = self._stored(FACT) if self._folder else full_history(self.fact_changes, change_spec(FACT))
+        return history.withColumnRenamed("valid_from", "load_time").drop("is_current")
 
     def versions(self) -> DataFrame:
         """Like :meth:`history` without ``valid_to``, which is cheaper to derive."""

@@ -57,6 +57,14 @@ def test_a_merge_returns_exactly_what_a_rebuild_would_change(spark, earlier, lat
         assert bag(changed) == Counter(rebuild(earlier + later) - rebuild(earlier))
 
 
+def test_a_first_load_equals_a_merge_into_an_empty_table_also_without_sequence_values(spark, either_size):
+    rows = [("a", item, step, "x", price) for item, step in [(1, None), (1, 2), (2, None)] for price in range(5)]
+    changes = frame(spark, COLUMNS, rows)
+    loaded = merge_history(None, changes, SPEC)
+    assert bag(loaded) == bag(merge_history(rows_to_store(loaded).limit(0), changes, SPEC))
+    assert bag(loaded.select("price")) == {(4,): 3}
+
+
 def test_a_merge_names_what_it_did_to_each_version(spark, either_size):
     earlier = [("a", 1, 1, "x", 5), ("a", 1, 3, "x", 5), ("a", 1, 4, "x", 5)]
     later = [("a", 1, 2, "late", 1), ("a", 1, 3, "x", 6), ("a", 1, 4, "x", None)] * 5

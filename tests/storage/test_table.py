@@ -56,6 +56,17 @@ def test_a_reader_keeps_its_version_while_another_handle_replaces_it(spark, tabl
     assert (tuples(before), tuples(table.read())) == ([("a", 1, 1)], [("b", 2, 2)])
 
 
+def test_a_writer_that_is_overtaken_fails(spark, table, monkeypatch):
+    def write_while_another_commits(rows, version):
+        Table(spark, table.path, table.keys).upsert(frame(spark, COLUMNS, [("a", 1, 1)]))
+        return Table._write(table, rows, version)
+
+    monkeypatch.setattr(table, "_write", write_while_another_commits)
+    with pytest.raises(FileExistsError):
+        table.upsert(frame(spark, COLUMNS, [("b", 2, 2)]))
+    assert tuples(table.read()) == [("a", 1, 1)]
+
+
 def test_a_stream_that_lost_its_checkpoint_is_refused(spark, table):
     table.upsert(frame(spark, COLUMNS, []), batch_id=5)
     with pytest.raises(ValueError, match="ahead of its stream"):
