@@ -18,7 +18,7 @@ from paystrata.settings import setting, shuffle_partitions
 # A key with fewer rows is never worth splitting.
 HOT_KEY_ROWS = 50_000
 HITS_OF_A_HOT_KEY = 32
-SLOTS_PER_PARTITION = 4
+SLOTS_PER_CORE = 4
 CUTS_PER_SLOT = 4
 MAX_CUTS = 50_000
 
@@ -55,13 +55,15 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
-    """Return the keys that would fill a slot, a quarter of a shuffle partition, or None if none would.
+    """Return the keys that would fill a slot, or None if none would.
 
-    There cannot be more such keys than slots, so the result does not grow with the data.
+    A slot is a shuffle partition, or a quarter of a core's share of the rows if that is less. There cannot
+    be more such keys than slots, so the result does not grow with the data.
     """
-    least_rows = int(setting(rows.sparkSession, "hotKeyRows", str(HOT_KEY_ROWS)))
+    spark = rows.sparkSession
+    least_rows = int(setting(spark, "hotKeyRows", str(HOT_KEY_ROWS)))
     rate = min(1.0, HITS_OF_A_HOT_KEY / least_rows)
-    slots = SLOTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    slots = max(shuffle_partitions(spark), SLOTS_PER_CORE * spark.sparkContext.defaultParallelism)
     key_hash = F.xxhash64(*keys)
     with cached(rows.select(*keys, *order).sample(rate, seed=0)) as sample:
         # The roll-up adds the size of the sample as the count of a null hash.

@@ -14,7 +14,7 @@ from paystrata.functions.text import first_reason, safe_name
 from paystrata.plans.control.flow_runs import FlowRun
 from paystrata.plans.control.notices import subject
 from paystrata.plans.control.parameters import resolve_jobs
-from paystrata.sources.customers import CustomerSource, configured_source
+from paystrata.sources.customers import EXTRACTED, CustomerSource, configured_source
 from paystrata.sources.landing import CSV_OPTIONS
 from paystrata.sources.tables import read_table
 from paystrata.storage import files
@@ -50,12 +50,13 @@ class ExtractRun:
 
     def execute(self, source: CustomerSource) -> None:
         files.write_once(self.spark, self.folder, lambda draft: self._take_snapshot(source, draft))
-        self._land()
-        self._store_marks()
+        report = self.report()
+        self._land(report)
+        self._store_marks(report)
 
     def rows(self) -> DataFrame:
         """The copied rows, each with its ``job_id``."""
-        return self.spark.read.parquet(f"{self.folder}/rows")
+        return self.spark.read.schema(EXTRACTED).parquet(f"{self.folder}/rows")
 
     def report(self) -> DataFrame:
         """One row per job: its parameters, ``rows_copied``, both marks, and its ``error`` if it failed."""
@@ -74,19 +75,19 @@ class ExtractRun:
         outcome = {"rows_copied": F.zeroifnull("rows_copied"), "new_mark": F.coalesce("new_mark", "old_mark")}
         jobs.join(copied, "job_id", "left").withColumns(outcome).write.parquet(f"{folder}/report")
 
-    def _land(self) -> None:
+    def _land(self, report: DataFrame) -> None:
         levels = {
             "source": safe_name(F.col("source_name")),
             "database": safe_name(F.col("source_db_name")),
             "delivery": F.format_string(f"job-%d-run-{self.number}", "job_id"),
         }
-        targets = self.report().select("job_id", *[level.alias(name) for name, level in levels.items()])
+        targets = report.select("job_id", *[level.alias(name) for name, level in levels.items()])
         records = self.rows().join(targets, "job_id").select(*customer_fields(), *levels)
         files.write_folders_once(records, self.lake.landing, list(levels), "csv", CSV_OPTIONS)
 
-    def _store_marks(self) -> None:
-        marks = self.old_marks.join(self.report().select("job_id", "new_mark"), "job_id", "full")
-        self.marks.replace(marks.select("job_id", F.greatest("old_mark", "new_mark").alias("high_water")).dropna())
+    def _store_marks(self, report: DataFrame) -> None:
+        marks = self.old_marks.union(report.select("job_id", "new_mark")).toDF("job_id", "mark").dropna()
+        self.marks.replace(marks.groupBy("job_id").agg(F.max("mark").alias("high_water")))
 
 
 def _next_run(spark: SparkSession, data_dir: str, lake: Lake | str | None) -> ExtractRun:

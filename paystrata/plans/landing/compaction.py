@@ -1,10 +1,10 @@
 """Merging a consumer's many tiny landing files into few large ones."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.feeds import FACT
-from paystrata.operators.frames import union_all
+from paystrata.operators.frames import empty_frame, union_all
 from paystrata.sources.landing import cut_into_blocks, landing_files, split_files
 from paystrata.storage import files
 from paystrata.storage.lake import Lake, open_lake
@@ -39,7 +39,7 @@ def _write_run(new_files: DataFrame, folder: str, target_bytes: int) -> None:
         .sortWithinPartitions(*GROUP, "part", "is_record")
         .drop("is_record")
         .write.partitionBy(*GROUP, "part")
-        .text(f"{folder}/files")
+        .text(f"{folder}/content=files")
     )
 
 
@@ -47,25 +47,28 @@ def compact(landed: DataFrame, folder: str, target_bytes: int = TARGET_FILE_BYTE
     """Compact the files that no earlier run has, carrying their record lines over unchanged.
 
     A group is spread over as many files as its size calls for, each starting with the header. Files
-    and source list are published together as ``folder/run-<n>``, so a stop cannot add a record twice.
+    and source list are published together as ``folder/run=<n>``, so a stop cannot add a record twice.
     """
     spark = landed.sparkSession
-    runs = files.count_matching(spark, folder, "run-*")
+    runs = files.count_matching(spark, folder, "run=*")
     if runs > 0:
-        landed = landed.join(spark.read.parquet(f"{folder}/run-*/sources"), "file_name", "left_anti")
-    files.write_once(spark, f"{folder}/run-{runs + 1}", lambda draft: _write_run(landed, draft, target_bytes))
+        landed = landed.join(spark.read.parquet(f"{folder}/run=*/sources"), "file_name", "left_anti")
+    files.write_once(spark, f"{folder}/run={runs + 1}", lambda draft: _write_run(landed, draft, target_bytes))
+
+
+def compacted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of the compacted files, headers included, with its group."""
+    schema, written = "line string, landed_date date, layout string", "run=*/content=files"
+    if files.count_matching(spark, folder, f"{written}/landed_date=*") == 0:
+        return empty_frame(spark, schema)
+    reader = spark.read.schema(schema).options(basePath=folder, lineSep="\n")
+    return reader.text(f"{folder}/{written}").select("line", *GROUP)
 
 
 def describe_compacted(spark: SparkSession, folder: str) -> DataFrame:
     """Read the compacted files back and count each group's records and their characters."""
-    path = F.col("_metadata.file_path")
-    lines = spark.read.text(f"{folder}/run-*/files", lineSep="\n", recursiveFileLookup=True).select(
-        _folder_value(path, "landed_date").cast("date").alias("landed_date"),
-        _folder_value(path, "layout").alias("layout"),
-        F.col("value").alias("line"),
-        F.lit(1).alias("count"),
-    )
-    groups = spark.read.parquet(f"{folder}/run-*/groups")
+    lines = compacted_lines(spark, folder).withColumn("count", F.lit(1))
+    groups = spark.read.parquet(f"{folder}/run=*/groups")
     # Each file's first line is no record. Spark reads it without its byte order mark, if it has one.
     first_lines = groups.select(
         *GROUP, F.regexp_replace("header", "^\ufeff", "").alias("line"), (-F.col("parts")).alias("count")
@@ -80,10 +83,6 @@ def describe_compacted(spark: SparkSession, folder: str) -> DataFrame:
     return sources.join(content, GROUP).drop("layout")
 
 
-def _folder_value(path: Column, name: str) -> Column:
-    return F.substring_index(F.substring_index(path, f"/{name}=", -1), "/", 1)
-
-
 def landing_compaction(
     spark: SparkSession, data_dir: str, lake: Lake | str | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:

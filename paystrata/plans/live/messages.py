@@ -4,7 +4,7 @@ None of them sets a watermark. Messages arrive days late and must still count, s
 state that is small, or that lies in a table from which a batch fetches only its own keys.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import EPOCH, elapsed, floor_div, moment
@@ -85,7 +85,7 @@ def _sessions(slots: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def _session_totals() -> dict:
+def _session_totals() -> dict[str, Column]:
     return {
         "first_time": F.min("first_time"),
         "last_time": F.max("last_time"),

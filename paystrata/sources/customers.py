@@ -17,6 +17,7 @@ from paystrata.settings import setting
 from paystrata.sources.tables import SCHEMAS, read_table
 from paystrata.storage.files import materialize
 
+EXTRACTED = f"job_id bigint, {SCHEMAS['source_customers']}"
 ADDRESS_PART = re.compile(r"[A-Za-z0-9_.-]+")
 
 
@@ -74,7 +75,7 @@ class JdbcSource:
 
     def changed_rows(self, jobs: DataFrame, scratch: str) -> tuple[DataFrame, dict[int, str]]:
         spark = jobs.sparkSession
-        schema = StructType.fromDDL(f"job_id bigint, {SCHEMAS['source_customers']}")
+        schema = StructType.fromDDL(EXTRACTED)
         copies, errors = [empty_frame(spark, schema)], {}
         for job in jobs.toLocalIterator():
             try:

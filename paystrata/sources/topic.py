@@ -13,6 +13,8 @@ from paystrata.settings import setting
 from paystrata.sources.tables import read_table, stream_table
 
 PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
+# A busier partition of the topic is read by several tasks.
+MESSAGES_PER_TASK = 1_000_000
 
 
 def _quoted(text: str) -> str:
@@ -58,6 +60,7 @@ class Topic:
         return self.connection_options() | {
             "subscribe": self.name,
             "maxOffsetsPerTrigger": str(self.max_messages_per_batch),
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
             "startingOffsets": self.starting_offsets,
         }
 

@@ -91,5 +91,5 @@ def test_compacted_files_are_near_the_target_size_and_start_with_the_header(spar
     texts = [path.read_text() for path in Path(lake.landing).rglob("*.txt")]
     assert all(5_000 < len(text) < 15_000 and text.startswith("a,b\n") for text in texts)
     assert Counter(line for text in texts for line in text.splitlines()[1:]) == Counter(sum(lines.values(), []))
-    replaced = spark.read.parquet(f"{lake.landing}/compacted/run-*/sources").select("file_name")
+    replaced = spark.read.parquet(f"{lake.landing}/compacted/run=*/sources").select("file_name")
     assert bag(replaced) == Counter((name,) for name in lines)

@@ -20,6 +20,7 @@ def test_broker_and_login_come_from_the_session(spark):
         "kafka.sasl.mechanism": "PLAIN",
         "subscribe": "transactions",
         "maxOffsetsPerTrigger": "10",
+        "maxRecordsPerPartition": "1000000",
         "startingOffsets": "latest",
     }
     assert "real" not in repr(topic)
