@@ -5,6 +5,8 @@ from itertools import product
 from pathlib import Path
 
 from paystrata.feeds import FACT
+from paystrata.plans.bronze.ingest import fact_bronze_ingest
+from paystrata.plans.landing.compaction import landing_compaction
 from paystrata.plans.topic.consumers import (
     broker_rate_limited_consume,
     topic_dead_letters,
@@ -15,7 +17,7 @@ from paystrata.plans.topic.publishing import send_random_transactions
 from paystrata.sources.generator import generate_transactions
 from paystrata.sources.topic import encode_messages
 from tests.odd_tables import deliver_share
-from tests.support import bag, deliver, forget_last_commits, records, run_sql, tuples
+from tests.support import bag, deliver, forget_last_commits, records, run_sql, settings, tuples
 
 
 def message(partition: int, offset: int, day: int, value: bytes | None = None) -> dict:
@@ -35,8 +37,21 @@ def test_messages_land_as_csv_with_a_header_beside_their_checkpoint(spark, input
     assert Path(lake.landing, "topic_checkpoint").is_dir()
 
 
+def test_the_landed_messages_can_be_ingested_and_compacted_from_their_folder(spark, inputs, lake):
+    with settings(spark, {"landing.fact": f"{lake.landing}/topic"}):
+        for offset, value in enumerate([b'{"spend": 5}', b'{"spend": "five"}']):
+            topic_to_landing(spark, deliver(inputs, "topic_messages", [message(0, offset, 15, value)]), lake)
+            bronze = fact_bronze_ingest(spark, "unused", lake)
+        compacted = landing_compaction(spark, "unused", lake)
+    assert bag(bronze.selectExpr("spend", "get_json_object(_rescued_data, '$.spend')")) == {
+        (5, None): 1,
+        (None, "five"): 1,
+    }
+    assert tuples(compacted.groupBy().sum("source_files", "records")) == [(2, 2)]
+
+
 def test_any_text_survives_the_way_through_csv(spark, inputs, lake):
-    characters = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "\x00", "﻿", "😀"]
+    characters = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "\x00", "\ufeff", "😀"]
     texts = ["".join(text) for length in (1, 2, 3) for text in product(characters, repeat=length)] + ["x" * 2_000_000]
     bodies = [json.dumps(dict.fromkeys(FACT.header, text)).encode() for text in texts]
     folder = deliver(inputs, "topic_messages", [message(0, offset, 15, body) for offset, body in enumerate(bodies)])

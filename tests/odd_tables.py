@@ -82,7 +82,7 @@ def _csv_line(fields: list) -> str:
 def _landing(random_: random.Random, feed: Feed) -> list[dict]:
     usual = feed.header
     headers = [usual] * 4 + [usual[::-1], usual[:-1], [*usual, "Zone", "a.b"], [*usual, usual[1]],
-                             [usual[0], usual[1].upper(), *usual[2:]], ["﻿" + usual[0], *usual[1:]]]
+                             [usual[0], usual[1].upper(), *usual[2:]], ["\ufeff" + usual[0], *usual[1:]]]
     contents = ["", "\n\r\n", ",".join(usual), ",".join([*usual, "unused"]) + "\n"]
     for header in headers * 2:
         lines = [_csv_line(header)]
