@@ -4,7 +4,7 @@
 and shift those that fall in a daylight-saving gap. The expressions here do not depend on the session.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,8 +22,9 @@ MICROSECONDS = {"millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000}
 
 
 def moment(time: datetime) -> Column:
-    """A literal for a naive ``datetime`` that means UTC."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    """A literal for a ``datetime``; one without a zone means UTC."""
+    in_utc = time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
 
 
 def as_utc(instant: Column) -> Column:

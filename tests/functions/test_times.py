@@ -33,3 +33,8 @@ def test_local_time_ignores_the_session_zone(spark):
 
 def test_an_instant_becomes_its_utc_time(spark):
     assert evaluate(spark, lambda second: as_utc(F.timestamp_seconds(second)), [1_710_037_800], "bigint") == [SKIPPED]
+
+
+def test_a_moment_with_a_zone_is_converted_to_utc(spark):
+    zoned = datetime.fromisoformat("2024-03-10T08:00:00+05:30")
+    assert evaluate(spark, lambda _: moment(zoned), [None]) == [SKIPPED]

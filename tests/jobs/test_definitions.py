@@ -1,10 +1,11 @@
-"""Every job against the plain SQL statement of its result: on usual tables, on odd ones and on empty ones."""
+"""Every job against the plain SQL statement of its result: on usual, odd, nearly all-null and empty tables."""
 
 import pytest
 
 from paystrata.jobs import all_jobs
-from paystrata.plans.definitions import has_definition
+from paystrata.plans.definitions import definition, has_definition
 from paystrata.sources.tables import SCHEMAS
+from tests.odd_tables import CHOICES, odd_tables
 from tests.support import AS_IF_LARGE, assert_same, data_dir, defined, deliver
 
 JOBS = all_jobs()
@@ -19,6 +20,15 @@ def empty_inputs(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def bare_inputs(tmp_path_factory):
+    """The odd tables with nothing but nulls in the columns that describe a customer or a transaction."""
+    folder = tmp_path_factory.mktemp("bare")
+    for name, table in odd_tables().items():
+        deliver(folder, name, table.drop_columns(list(CHOICES.keys() & set(table.column_names))).to_pylist())
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def spark_as_if_large(spark):
     session = spark.newSession()
@@ -40,6 +50,12 @@ def test_odd_tables_as_if_large(spark_as_if_large, side_by_side, odd_inputs, nam
     assert_same(result, defined(name, odd_inputs))
 
 
+@pytest.mark.parametrize("name", [name for name in DEFINED if "_bronze" in definition(name)])
+def test_tables_without_attributes(spark, side_by_side, bare_inputs, name):
+    result = side_by_side(lambda job: JOBS[job](spark, bare_inputs).toArrow(), name)
+    assert_same(result, defined(name, bare_inputs))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(spark, side_by_side, empty_inputs, name):
     result = side_by_side(lambda job: JOBS[job](spark, empty_inputs).toArrow(), name)
