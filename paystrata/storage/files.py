@@ -1,11 +1,13 @@
 """File operations through Hadoop's client, so that they work wherever Spark can write.
 
-Nothing here deletes or overwrites: new content is written under a hidden name and then renamed.
+Nothing here overwrites: new content is written under a hidden name and then renamed. The only folders that
+are ever removed are those that :func:`temporary_folder` has made.
 """
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -125,3 +127,15 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
 def materialize(rows: DataFrame, scratch: str) -> DataFrame:
     """Cut the lineage of ``rows`` with a table under ``scratch`` that outlives any executor."""
     return store(rows, f"{scratch}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, scratch: str) -> Iterator[str]:
+    """Make a new folder under ``scratch`` for the tables that only a block needs, and remove it afterwards."""
+    folder = f"{scratch}/temporary-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)
