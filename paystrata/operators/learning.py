@@ -1,83 +1,54 @@
-"""Spark ML models on categorical columns, which tolerate nulls and values unseen in training."""
+"""Spark ML models on categorical columns, which tolerate nulls and values unseen in training.
+
+Every value that occurs in training gets a coefficient, so a model grows with the number of values, not of rows.
+"""
 
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.frames import evaluate_once
 from paystrata.storage.files import materialize
 
-MAX_LEVELS = 200
 # Every coefficient is pulled towards 0 as strongly as by this many rows, which matters for rare values only.
 PRIOR_ROWS = 1.0
-MAX_ITERATIONS = 30
-
-
-def _constant_array(values: list, element_type: str) -> Column:
-    """An array literal that reaches Spark in one call, where ``lit`` would make several per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
-
-
-@dataclass(frozen=True)
-class Levels:
-    """The ``MAX_LEVELS`` commonest values of each text column. Nulls and all other values share level 0."""
-
-    values: dict[str, list[str]]
-
-    @classmethod
-    def of(cls, cells: DataFrame, columns: Sequence[str]) -> "Levels":
-        stacked = cells.unpivot("weight", list(columns), "column", "value").dropna()
-        by_frequency = Window.partitionBy("column").orderBy(F.desc("weight"), "value")
-        ranked = stacked.groupBy("column", "value").agg(F.sum("weight").alias("weight"))
-        common = ranked.withColumn("rank", F.row_number().over(by_frequency)).where(F.col("rank") <= MAX_LEVELS)
-        found = sorted(common.select("rank", "column", "value").collect())
-        return cls({column: [row.value for row in found if row.column == column] for column in columns})
-
-    def names(self, column: str) -> Column:
-        return _constant_array(self.values[column], "string")
-
-    def level(self, column: str) -> Column:
-        return F.zeroifnull(F.array_position(self.names(column), F.col(column)))
-
-    def encode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add the one-hot ``features`` vector of ``columns``."""
-        levels, vectors = [[f"_{kind}_{column}" for column in columns] for kind in ("level", "vector")]
-        # Told the number of levels, the encoder does not have to scan the rows for it.
-        sizes = [{"ml_attr": {"type": "nominal", "num_vals": len(self.values[column]) + 1}} for column in columns]
-        indexed = rows.select(
-            "*", *[self.level(column).alias(name, metadata=size) for column, name, size in zip(columns, levels, sizes)]
-        )
-        encoded = OneHotEncoder(inputCols=levels, outputCols=vectors, dropLast=False).fit(indexed).transform(indexed)
-        return VectorAssembler(inputCols=vectors, outputCol="features").transform(encoded).drop(*levels, *vectors)
-
-    def score(self, rows: DataFrame, columns: Sequence[str], weights: np.ndarray, intercepts: np.ndarray) -> DataFrame:
-        """Add ``scores``: for each row of ``weights``, its product with the one-hot vector plus its intercept.
-
-        Looking up each level's weights is several times faster than building a vector per row.
-        """
-        ends = np.cumsum([len(self.values[column]) + 1 for column in columns])
-        looked_up = [
-            _constant_array(block.tolist(), "array<double>")[self.level(column)]
-            for column, block in zip(columns, np.split(weights.T, ends[:-1]), strict=True)
-        ]
-        scores = F.transform(
-            _constant_array(intercepts.tolist(), "double"),
-            lambda intercept, place: sum((F.col("_weights")[index][place] for index in range(len(columns))), intercept),
-        )
-        return evaluate_once(rows, "_weights", F.array(*looked_up)).select(*rows.columns, scores.alias("scores"))
+# Training runs until its loss settles. If that takes this long, the job fails.
+GIVE_UP_AFTER = 5_000
+
+
+def require_settled(iterations: int) -> None:
+    if iterations >= GIVE_UP_AFTER:
+        raise RuntimeError(f"training has not settled after {iterations} iterations")
+
+
+def _one_hot(cells: DataFrame, columns: Sequence[str]) -> PipelineModel:
+    """Fit the steps that add a ``_features`` vector. Null and unseen values of a column share one place in it."""
+    names, levels, vectors = [[f"_{kind}_{column}" for column in columns] for kind in ("name", "level", "vector")]
+    # The encoder refuses a level whose name is empty.
+    prefixed = ", ".join(f"concat('=', `{column}`) AS `{name}`" for column, name in zip(columns, names, strict=True))
+    steps = [
+        SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__"),
+        StringIndexer(inputCols=names, outputCols=levels, handleInvalid="keep"),
+        OneHotEncoder(inputCols=levels, outputCols=vectors, dropLast=False),
+        VectorAssembler(inputCols=vectors, outputCol="_features"),
+    ]
+    return Pipeline(stages=steps).fit(cells)
 
 
 def _cells(training: DataFrame, columns: Sequence[str], scratch: str, *aggregates: Column) -> tuple[DataFrame, int]:
     """Reduce the training rows to one weighted row per combination of values, and count them."""
-    cells = materialize(training.groupBy(*columns).agg(F.count("*").alias("weight"), *aggregates), scratch)
-    return cells, cells.agg(F.sum("weight")).first()[0] or 0
+    cells = materialize(training.groupBy(*columns).agg(F.count("*").alias("_weight"), *aggregates), scratch)
+    return cells, cells.agg(F.sum("_weight")).first()[0] or 0
+
+
+def _ridge_options(count: int) -> dict:
+    columns = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "_weight", "predictionCol": "_predicted"}
+    return columns | {"regParam": PRIOR_ROWS / count, "standardization": False, "maxIter": GIVE_UP_AFTER}
 
 
 def predict_amount(
@@ -86,18 +57,15 @@ def predict_amount(
     """Add to ``rows`` a ``prediction`` of a positive amount: a base amount times one factor per feature.
 
     This is ridge regression on the logarithm. It aims at the median, which a few huge amounts do not move.
-    Without training rows the prediction is null.
+    Spark solves a narrow model directly and a wide one by L-BFGS. Without training rows the prediction is null.
     """
-    cells, count = _cells(training, features, scratch, F.avg(F.log(target)).alias("label"))
+    cells, count = _cells(training, features, scratch, F.avg(F.log(target)).alias("_label"))
     if count == 0:
         return rows.withColumn("prediction", F.lit(None).cast("double"))
-    levels = Levels.of(cells, features)
-    regression = LinearRegression(
-        weightCol="weight", regParam=PRIOR_ROWS / count, standardization=False, solver="normal"
-    )
-    model = regression.fit(levels.encode(cells, features))
-    scored = levels.score(rows, features, np.array([model.coefficients.toArray()]), np.array([model.intercept]))
-    return scored.select(*rows.columns, F.exp(F.col("scores")[0]).alias("prediction"))
+    one_hot = _one_hot(cells, features)
+    model = LinearRegression(tol=1e-12, **_ridge_options(count)).fit(one_hot.transform(cells))
+    require_settled(model.summary.totalIterations)
+    return model.transform(one_hot.transform(rows)).select(*rows.columns, F.exp("_predicted").alias("prediction"))
 
 
 def predict_class(
@@ -110,27 +78,10 @@ def predict_class(
     cells, count = _cells(training, [*features, target], scratch)
     if count == 0:
         return rows.withColumns({"prediction": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-    levels = Levels.of(cells, [*features, target])
-    classes = len(levels.values[target])
-    # Targets too rare for a level of their own form the last class, which is learned but never predicted.
-    labelled = cells.withColumn("label", F.pmod(levels.level(target) - 1, F.lit(classes + 1)))
-    regression = LogisticRegression(
-        family="multinomial",
-        weightCol="weight",
-        regParam=PRIOR_ROWS / count,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-    )
-    model = regression.fit(levels.encode(labelled, features))
-    # A class that is the only one in training gets an infinite intercept.
-    intercepts = np.nan_to_num(model.interceptVector.toArray())
-    scores, best = F.col("scores"), F.col("best")
-    return (
-        levels.score(rows, features, model.coefficientMatrix.toArray(), intercepts)
-        .withColumn("best", F.array_max(F.slice(scores, 1, classes)))
-        .select(
-            *rows.columns,
-            F.get(levels.names(target), F.array_position(scores, best).cast("int") - 1).alias("prediction"),
-            (1 / F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - best))).alias("confidence"),
-        )
-    )
+    one_hot, classes = _one_hot(cells, features), StringIndexer(inputCol=target, outputCol="_label").fit(cells)
+    regression = LogisticRegression(family="multinomial", tol=1e-4, **_ridge_options(count))
+    model = regression.fit(classes.transform(one_hot.transform(cells)))
+    require_settled(model.summary.totalIterations)
+    names = IndexToString(inputCol="_predicted", outputCol="prediction", labels=classes.labelsArray[0])
+    scored = names.transform(model.transform(one_hot.transform(rows)))
+    return scored.select(*rows.columns, "prediction", F.array_max(vector_to_array("probability")).alias("confidence"))

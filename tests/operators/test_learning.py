@@ -1,6 +1,7 @@
 import pytest
 
-from paystrata.operators.learning import MAX_LEVELS, predict_amount, predict_class
+from paystrata.operators import learning
+from paystrata.operators.learning import predict_amount, predict_class
 from tests.support import frame, tuples
 
 FEATURES = ["size", "colour"]
@@ -31,7 +32,7 @@ def test_confidence_is_the_share_of_the_likeliest_class(spark, lake):
     ]
 
 
-@pytest.mark.parametrize("classes", [1, MAX_LEVELS + 20])
+@pytest.mark.parametrize("classes", [1, 220])
 def test_the_prediction_is_a_training_value_however_many_there_are(spark, lake, classes):
     seen = [("small", None, "usual")] * 5 + [("small", None, f"rare{number}") for number in range(1, classes)]
     training = frame(spark, "size string, colour string, paid string", seen)
@@ -41,6 +42,27 @@ def test_the_prediction_is_a_training_value_however_many_there_are(spark, lake,
     assert (prediction, confidence) == ("usual", pytest.approx(5 / len(seen), abs=0.01))
 
 
+def test_every_one_of_thousands_of_values_is_learned(spark, lake):
+    seen = [(f"size{n}", None, 10 + n % 97 * 50, f"type{n % 4}") for n in range(5_000)]
+    training = frame(spark, "size string, colour string, price int, paid string", seen * 30)
+    rows = training.distinct()
+    prices = tuples(predict_amount(training, rows, FEATURES, "price", lake.scratch).select("price", "prediction"))
+    assert all(prediction == pytest.approx(price, rel=0.2) for price, prediction in prices)
+    assert predict_class(training, rows, FEATURES, "paid", lake.scratch).where("paid <> prediction").isEmpty()
+
+
+def test_each_of_hundreds_of_classes_can_be_predicted(spark, lake):
+    rows = frame(spark, "size string, colour string, paid string", [(f"s{n}", "", f"p{n}") for n in range(300)] * 9)
+    assert predict_class(rows, rows, FEATURES, "paid", lake.scratch).where("paid <> prediction").isEmpty()
+
+
+def test_training_that_does_not_settle_fails(spark, lake, monkeypatch):
+    monkeypatch.setattr(learning, "GIVE_UP_AFTER", 1)
+    rows = frame(spark, "size string, colour string, paid string", [("a", "", "x"), ("b", "", "y"), ("b", "", "z")] * 9)
+    with pytest.raises(RuntimeError, match="not settled"):
+        predict_class(rows, rows, FEATURES, "paid", lake.scratch)
+
+
 @pytest.mark.parametrize(("predict", "kind"), [(predict_amount, "int"), (predict_class, "string")])
 def test_without_training_rows_nothing_is_predicted(spark, lake, predict, kind):
     training = frame(spark, f"size string, colour string, target {kind}", [])
