@@ -1,6 +1,7 @@
 """Small conveniences on whole DataFrames."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
@@ -32,6 +33,12 @@ def greatest_per(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -
     return rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("greatest")).select(*keys, "greatest.*")
 
 
+def side_by_side(action: Callable, items: Iterable, at_once: int = 8) -> list:
+    """Run an action for a few items at once, so that their small Spark jobs do not wait for one another."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(action, items))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of a block. A lost executor's share is computed again."""

@@ -1,100 +1,53 @@
-"""k-means whose result depends on the points alone, not on their partitioning, so reruns agree."""
+"""Spark ML's k-means, set up so that its result depends on the points alone and reruns agree."""
 
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED_POINTS = 1_000
-RESTARTS = 20
-MAX_PASSES = 100
-SETTLED_SHARE = 0.002
+from paystrata.operators.frames import cached, side_by_side
+from paystrata.operators.learning import GIVE_UP_AFTER, require_settled
 
+POINTS_PER_TASK = 100_000
 
-def _squared_distances(centres: np.ndarray) -> Column:
-    """From the ``point`` column to each centre. As SQL text, the many terms reach Spark in a single call."""
 
-    def squared_offset(axis: int, place: float) -> str:
-        return f"power(point[{axis}] - ({place!r}D), 2)"
-
-    sums = [" + ".join(squared_offset(*term) for term in enumerate(centre)) for centre in centres.tolist()]
-    return F.expr(f"array({', '.join(sums)})")
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("point"))
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """A point belongs to its nearest anchor; a centre is the mean of the points that belong to an anchor."""
+    """A point belongs to its nearest centre, and a centre is the mean of the points that belong to it."""
 
-    anchors: np.ndarray
-    centres: np.ndarray
+    model: KMeansModel
+
+    @property
+    def centres(self) -> list[list[float]]:
+        return [centre.tolist() for centre in self.model.clusterCenters()]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``cluster`` of each row's ``point`` and its ``distance`` to that cluster's centre."""
-        distance = F.sqrt(F.get(_squared_distances(self.centres), F.col("cluster")))
-        return rows.withColumn("cluster", _nearest(self.anchors)).withColumn("distance", distance)
-
-
-def _seed_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of fixed size, with weights that make it stand for all points."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("point"), 11) + 1) / 2**53
-    ranked = points.withColumn("priority", F.col("weight") / uniform).orderBy(F.desc("priority"), "point")
-    sample = ranked.take(SEED_POINTS + 1)
-    threshold = sample.pop().priority if len(sample) > SEED_POINTS else 0.0
-    return np.array([row.point for row in sample]), np.array([max(row.weight, threshold) for row in sample])
+        squares = F.zip_with("point", F.lit(self.centres)[F.col("cluster")], lambda own, centre: (own - centre) ** 2)
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+        return self.model.transform(_with_features(rows)).select(*rows.columns, "cluster", distance.alias("distance"))
 
 
-def _try_start(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Pick centres by k-means++, let them settle on the sample, and return their cost with them."""
+def fit_kmeans(points: DataFrame, k: int, starts: int = 8) -> Clustering | None:
+    """Cluster different ``point`` arrays that each count ``weight`` times, or return None if there are none.
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    centres = sample[[random.choice(len(sample), p=weights / weights.sum())]]
-    while len(centres) < min(k, len(sample)):
-        pull = weights * distances(centres).min(axis=1)
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=pull / pull.sum())]])
-    members = distances(centres).argmin(axis=1)
-    for _ in range(MAX_PASSES):
-        means = np.array([np.average(sample[members == c], 0, weights[members == c]) for c in range(len(centres))])
-        members = distances(means).argmin(axis=1)
-        if len(set(members)) < len(centres) or np.array_equal(means, centres):
-            break
-        centres = means
-    return float(weights @ distances(centres).min(axis=1)), centres
-
-
-def fit_kmeans(points: DataFrame, k: int) -> Clustering:
-    """Cluster different ``point`` arrays, with coordinates from -1 to 1, that each count ``weight`` times.
-
-    Many starts are tried on a small sample, since a single one often ends in a poor local optimum. The
-    best is refined on all points, one aggregation per pass, until hardly any point changes its cluster.
-    Sums are taken in decimals, which add up to the same in any order.
+    A single start often ends in a poor local optimum. So several seeded starts run on all points until no centre
+    moves, and the tightest wins. The points are dealt out and sorted by value, which fixes what a seed draws.
     """
-    sample, weights = _seed_sample(points)
-    if len(sample) == 0:
-        return Clustering(np.zeros((1, 1)), np.zeros((1, 1)))
-    random = np.random.default_rng(0)
-    _, centres = min((_try_start(sample, weights, k, random) for _ in range(RESTARTS)), key=lambda tried: tried[0])
-
-    point, weight = F.col("point"), F.col("weight")
-    sums = F.array(*[F.sum(point[axis].cast("decimal(16, 15)") * weight) for axis in range(sample.shape[1])])
-    anchors = None
-    for _ in range(MAX_PASSES):
-        cluster = _nearest(centres)
-        has_moved = F.lit(True) if anchors is None else cluster != _nearest(anchors)
-        totals = [F.sum(weight).alias("weight"), F.sum(weight * has_moved.cast("int")).alias("moved")]
-        clusters = sorted(points.groupBy(cluster.alias("cluster")).agg(sums.alias("sums"), *totals).collect())
-        moved_share = sum(row.moved for row in clusters) / sum(row.weight for row in clusters)
-        if anchors is not None and (len(clusters) < len(centres) or moved_share <= SETTLED_SHARE):
-            break
-        anchors = centres[[row.cluster for row in clusters]]
-        centres = np.array([[float(total / row.weight) for total in row.sums] for row in clusters])
-    return Clustering(anchors, centres)
+    count = points.count()
+    if count == 0:
+        return None
+    dealt = points.repartition(1 + count // POINTS_PER_TASK, "point").sortWithinPartitions("point")
+    options = {"k": k, "weightCol": "weight", "predictionCol": "cluster", "tol": 1e-12, "maxIter": GIVE_UP_AFTER}
+    with cached(_with_features(dealt)) as training:
+        models = side_by_side(lambda seed: KMeans(seed=seed, **options).fit(training), range(starts))
+    # Starts that end in the same optimum differ in the last digits of their cost; the first of them wins.
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost + 1e-6:.8g}"))
+    require_settled(best.summary.numIter)
+    return Clustering(best)

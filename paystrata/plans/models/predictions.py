@@ -23,8 +23,8 @@ def _band(amount: str) -> Column:
     return F.floor(F.log2(amount) * BANDS_PER_DOUBLING).cast("string")
 
 
-def _featured_transactions(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
-    wide = Silver(spark, data_dir).transactions_with_customers(scratch, "left").drop("customer_id")
+def _featured_transactions(silver: Silver, scratch: str) -> DataFrame:
+    wide = silver.transactions_with_customers(scratch, "left").drop("customer_id")
     return materialize(wide, scratch).withColumns({"income_band": _band("avg_income"), "spend_band": _band("spend")})
 
 
@@ -39,7 +39,7 @@ def income_imputation(spark: SparkSession, data_dir: str, lake: Lake | str | Non
         .when(F.right("customer_id", F.lit(1)).isin("0", "5"), "test")
         .otherwise("train")
     )
-    customers = materialize(Silver(spark, data_dir).customers().withColumn("data_split", split), scratch)
+    customers = materialize(Silver(spark, data_dir, lake).customers().withColumn("data_split", split), scratch)
     training = customers.where(F.col("data_split") == "train")
     predicted = F.greatest(F.round("prediction", 2), F.lit(1.0))
     return predict_amount(training, customers, ATTRIBUTES, "avg_income", scratch).select(
@@ -53,7 +53,7 @@ def spend_prediction(
     """Learn the usual amount from older transactions and put it beside the amount of each newer one."""
     scratch = open_lake(spark, lake).scratch
     low, high = SPEND_RANGE
-    plausible = _featured_transactions(spark, data_dir, scratch).where(F.col("spend").between(low, high))
+    plausible = _featured_transactions(Silver(spark, data_dir, lake), scratch).where(F.col("spend").between(low, high))
     trains = F.col("load_time") < moment(training_end)
     features = ["payment_type", *TRANSACTION_FEATURES]
     scored = predict_amount(plausible.where(trains), plausible.where(~trains), features, "spend", scratch)
@@ -66,7 +66,7 @@ def payment_type_prediction(
 ) -> DataFrame:
     """Learn the payment type from older transactions and predict it for newer ones and those without one."""
     scratch = open_lake(spark, lake).scratch
-    transactions = _featured_transactions(spark, data_dir, scratch)
+    transactions = _featured_transactions(Silver(spark, data_dir, lake), scratch)
     trains = F.col("payment_type").isNotNull() & (F.col("load_time") < moment(training_end))
     features = ["spend_band", *TRANSACTION_FEATURES]
     scored = predict_class(transactions.where(trains), transactions.where(~trains), features, "payment_type", scratch)

@@ -17,7 +17,7 @@ def customer_segments(
     ``distance`` is how far a customer's shares lie from the mean shares of their segment.
     """
     scratch = open_lake(spark, lake).scratch
-    categorised = Silver(spark, data_dir).transactions().where(F.col("category").isNotNull())
+    categorised = Silver(spark, data_dir, lake).transactions().where(F.col("category").isNotNull())
     counts = materialize(categorised.groupBy("customer_id", "category").count(), scratch)
     by_size = counts.groupBy("category").agg(F.sum("count").alias("size")).orderBy(F.desc("size"), "category")
     main = [row.category for row in by_size.take(categories)]
@@ -29,4 +29,6 @@ def customer_segments(
     )
     profiles = materialize(profiles, scratch)
     clustering = fit_kmeans(materialize(profiles.groupBy("point").agg(F.count("*").alias("weight")), scratch), segments)
+    if clustering is None:
+        return profiles.drop("point").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
     return clustering.assign(profiles).drop("point").withColumnRenamed("cluster", "segment")

@@ -13,6 +13,7 @@ from paystrata.operators.lookups import Lookup
 from paystrata.operators.rescue import RESCUED
 from paystrata.settings import setting
 from paystrata.sources.tables import read_table
+from paystrata.storage.lake import Lake, open_lake
 from paystrata.storage.table import Table
 
 CUSTOMER_RULE = {"customer_id_exists": "customer_id IS NOT NULL"}
@@ -30,6 +31,11 @@ def silver_path(folder: str, feed: Feed) -> str:
     return f"{folder}/{feed.table('silver')}"
 
 
+def silver_table(spark: SparkSession, folder: str, feed: Feed) -> Table:
+    """The transaction history or the customer dimension in a lake's silver folder."""
+    return Table(spark, silver_path(folder, feed), [FACT.key, "valid_from"] if feed is FACT else [DIM.key], [feed.key])
+
+
 def without_rescued(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.col(RESCUED).isNull())
 
@@ -52,14 +58,15 @@ def keyed_changes(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 @dataclass(frozen=True)
 class Silver:
-    """The silver tables: those stored in the folder ``spark.paystrata.silver``, if that is set.
+    """The silver tables: those in the folder ``spark.paystrata.silver`` if that is set, else those of the ``lake``.
 
-    Otherwise they are derived from the bronze tables in ``data_dir``, which costs each report a shuffle of
-    the transactions. The changes always come from bronze.
+    One that the lake does not hold is derived from the bronze tables in ``data_dir``, which costs each report a
+    shuffle of the transactions. The changes always come from bronze.
     """
 
     spark: SparkSession
     data_dir: str
+    lake: Lake | str | None = None
 
     @cached_property
     def fact_changes(self) -> DataFrame:
@@ -69,33 +76,37 @@ class Silver:
     def dim_changes(self) -> DataFrame:
         return keyed_changes(read_table(self.spark, self.data_dir, DIM.bronze_input), DIM)
 
-    @cached_property
-    def _folder(self) -> str | None:
-        return setting(self.spark, "silver")
+    def _stored(self, feed: Feed) -> DataFrame | None:
+        if folder := setting(self.spark, "silver"):
+            return silver_table(self.spark, folder, feed).read()
+        table = silver_table(self.spark, open_lake(self.spark, self.lake).silver, feed) if self.lake else None
+        return table.read() if table and table.version() else None
 
-    def _stored(self, feed: Feed) -> DataFrame:
-        return Table(self.spark, silver_path(self._folder, feed)).read()
+    @cached_property
+    def _has_history(self) -> bool:
+        return self._stored(FACT) is not None
 
     def history(self) -> DataFrame:
         """Every version of every transaction, valid from its ``load_time`` until ``valid_to``."""
-        history = self._stored(FACT) if self._folder else full_history(self.fact_changes, change_spec(FACT))
+        history = self._stored(FACT) if self._has_history else full_history(self.fact_changes, change_spec(FACT))
         return history.withColumnRenamed("valid_from", "load_time").drop("is_current")
 
     def versions(self) -> DataFrame:
         """Like :meth:`history` without ``valid_to``, which is cheaper to derive."""
-        return self.history().drop("valid_to") if self._folder else versions(self.fact_changes, change_spec(FACT))
+        return self.history().drop("valid_to") if self._has_history else versions(self.fact_changes, change_spec(FACT))
 
     def transactions(self) -> DataFrame:
         """The current version of every transaction."""
-        if self._folder:
+        if self._has_history:
             return self.history().where(F.col("valid_to").isNull()).drop("valid_to")
         return newest_rows(self.fact_changes, change_spec(FACT))
 
     def customers(self) -> DataFrame:
         """The newest row of every customer."""
-        return self._stored(DIM) if self._folder else newest_rows(self.dim_changes, change_spec(DIM))
+        stored = self._stored(DIM)
+        return newest_rows(self.dim_changes, change_spec(DIM)) if stored is None else stored
 
     def transactions_with_customers(self, scratch: str, how: str = "inner") -> DataFrame:
         """The current version of every transaction with the attributes of its customer."""
         customers = Lookup(self.customers().drop("load_time"), DIM.key, scratch)
-        return customers.attach_to(self.transactions(), how, probe=None if self._folder else self.fact_changes)
+        return customers.attach_to(self.transactions(), how, probe=None if self._has_history else self.fact_changes)

@@ -22,7 +22,8 @@ def test_separate_clouds_are_found_whatever_the_partitioning(spark):
 
 
 def test_a_point_counts_as_often_as_its_weight(spark):
-    assert fit_kmeans(frame(spark, COLUMNS, [([0.0], 3), ([1.0], 1)]), 1).centres.tolist() == [[0.25]]
+    points = frame(spark, COLUMNS, [([0.0], 3), ([1.0], 1), ([9.0], 1)])
+    assert sorted(fit_kmeans(points, 2).centres) == [[0.25], [9.0]]
 
 
 def test_fewer_points_than_clusters(spark):
