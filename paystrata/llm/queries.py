@@ -129,7 +129,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = open_lake(spark)
     path = f"{lake.bronze}/pages"
     archive_pages(corpus_table(spark, data_dir, "pages"), path, lake.scratch)
-    return list_captures(read_archive(spark, path), lake.scratch)
+    return list_captures(read_archive(spark, path), lake.scratch).drop("url")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
