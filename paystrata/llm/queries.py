@@ -62,11 +62,10 @@ def corpus_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, scratch, cycled_weights([5, 2, 1]), budget_share=1.5, max_epochs=2, quality=quality)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tell which piece of which document lies where in which sequence, with a checksum in place of its ids."""
+def corpus_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most one sequence, each with its ``ids`` and their checksum."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces, new_scratch(docs.sparkSession), SEQUENCE_TOKENS)
+    return token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
@@ -142,7 +141,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list the place of every piece."""
-    return packing_manifest(corpus_table(spark, data_dir, "documents"))
+    pieces = corpus_pieces(corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), new_scratch(spark), SEQUENCE_TOKENS)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
