@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from paystrata.llm.jaccard import drop_near_duplicates
 from paystrata.llm.line_dedup import remove_repeated_lines
 from paystrata.llm.mixing import take_mix
+from paystrata.llm.packing import pack_pieces
 from paystrata.llm.quality_classifier import quality_score
 from paystrata.llm.queries import (
     QUALITY_THRESHOLD,
+    SEQUENCE_TOKENS,
     corpus_mix,
+    corpus_pieces,
     corpus_quality_model,
     corpus_table,
     new_scratch,
-    packing_manifest,
 )
 from paystrata.storage.files import store
 
@@ -49,8 +51,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, and return the place of each piece."""
-    return packing_manifest(docs)
+    """Pack every row, repeats included, and return each piece's ids and place, ready for ``join_sequences``."""
+    return pack_pieces(corpus_pieces(docs), new_scratch(spark), SEQUENCE_TOKENS)
 
 
 STAGES = [
