@@ -73,14 +73,17 @@ def merge_history(stored: DataFrame | None, changes: DataFrame, spec: ChangeSpec
     """Fit changes into the stored type 2 versions of their keys and return the versions that differ.
 
     ``action`` is ``inserted`` for a new version, ``replaced`` if a change won a tie against the stored
-    values, and ``closed`` if only ``valid_to`` moved, from ``old_valid_to``.
+    values, and ``closed`` if only ``valid_to`` moved, from ``old_valid_to``. Every change must have a sequence
+    value. Versions that ended before the earliest change cannot differ, so the scan skips them.
     """
     if stored is None:
         no_time = F.lit(None).cast(changes.schema[spec.sequence].dataType)
         return full_history(changes, spec).withColumns({"old_valid_to": no_time, "action": F.lit("inserted")})
     values = F.struct(*spec.values)
     incoming = changes.select(*spec.keys, F.col(spec.sequence).alias("valid_from"), values.alias("new"))
-    known = stored.select(*spec.keys, "valid_from", values.alias("old"), F.col("valid_to").alias("old_valid_to"))
+    earliest = changes.agg(F.min(spec.sequence)).scalar()
+    in_reach = stored.where(F.col("valid_to").isNull() | (F.col("valid_to") >= earliest))
+    known = in_reach.select(*spec.keys, "valid_from", values.alias("old"), F.col("valid_to").alias("old_valid_to"))
     merged = (
         Timeline.of(union_all([incoming, known]), spec.keys, ["valid_from"])
         .merge_ties(new=F.max("new"), old=F.max("old"), old_valid_to=F.max("old_valid_to"))

@@ -1,12 +1,10 @@
-"""Equi-joins for null keys and for very unequal sides."""
+"""Equi-joins in which null is a key like any other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SIEVE_WORDS = 1 << 22
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null as it does in ``groupBy``."""
@@ -19,20 +17,3 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     """Add aggregates over each row's group without gathering the group in one task, as a window would."""
     per_group = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
     return join_null_safe(rows, per_group, keys)
-
-
-def probably_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep all rows that agree with a row of ``wanted``, and few others, without shuffling ``rows``.
-
-    This is a blocked Bloom filter: every wanted key sets three bits in one of ``SIEVE_WORDS`` 64-bit
-    words, so the broadcast has at most that many rows however many keys are wanted.
-    """
-    key_hash = F.xxhash64(*wanted.columns)
-    word = key_hash.bitwiseAND(SIEVE_WORDS - 1)
-    bits = F.lit(0).cast("bigint")
-    for offset in (40, 48, 56):
-        place = F.shiftright(key_hash, offset).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")

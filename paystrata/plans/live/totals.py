@@ -10,7 +10,7 @@ from paystrata.operators.frames import empty_frame, union_all
 from paystrata.plans.gold.estimates import customer_sketch
 from paystrata.plans.silver.views import Silver, change_spec, keyed_changes, staged
 from paystrata.sources.tables import stream_table
-from paystrata.storage.files import materialize
+from paystrata.storage.files import materialize, temporary_folder
 from paystrata.storage.lake import Lake, open_lake
 from paystrata.storage.table import Table
 from paystrata.streaming.merges import accumulate
@@ -43,7 +43,7 @@ class CityCategoryTotals(Sink):
         super().__init__(changes, path)
         self.scratch = scratch
         self.totals = Table(self.spark, f"{path}/totals", ["city", "category"])
-        self.subtotals = Table(self.spark, f"{path}/subtotals", ["customer_id", "category"])
+        self.subtotals = Table(self.spark, f"{path}/subtotals", [DIM.key, "category"], [DIM.key])
         self.customers = Table(self.spark, f"{path}/customers", [DIM.key])
         self.transactions = Table(self.spark, f"{path}/transactions", [FACT.key])
 
@@ -56,11 +56,15 @@ class CityCategoryTotals(Sink):
         return self.totals.read().where(F.col("transactions") > 0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        transactions = self._winners(batch, FACT, self.transactions)
-        customers = self._winners(batch, DIM, self.customers)
-        subtotal_changes = self._subtotal_changes(transactions)
+        with temporary_folder(self.spark, self.scratch) as work:
+            self._apply(batch, batch_id, work)
+
+    def _apply(self, batch: DataFrame, batch_id: int, work: str) -> None:
+        transactions = materialize(self._winners(batch, FACT, self.transactions), work)
+        customers = materialize(self._winners(batch, DIM, self.customers), work)
+        subtotal_changes = materialize(self._subtotal_changes(transactions), work)
         if not self.totals.has_applied(batch_id):
-            self._add(self.totals, self._total_changes(subtotal_changes, customers), batch_id)
+            self._add(self.totals, materialize(self._total_changes(subtotal_changes, customers), work), batch_id)
         if not self.subtotals.has_applied(batch_id):
             self._add(self.subtotals, subtotal_changes, batch_id)
         for table, winners in ((self.customers, customers), (self.transactions, transactions)):
@@ -71,12 +75,12 @@ class CityCategoryTotals(Sink):
         """The keys whose current row the batch replaces, with the ``old`` and the ``new`` row."""
         changes = batch.where(F.col("feed") == feed.name)
         weighed = newest_against_stored(table.matching(changes.select(feed.key)), changes, change_spec(feed))
-        return materialize(weighed.where(F.col("old").isNull() | (F.col("new") > F.col("old"))), self.scratch)
+        return weighed.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
 
     def _subtotal_changes(self, transactions: DataFrame) -> DataFrame:
         amounts = {"transactions": F.col("sign"), "total_spend": F.col("sign").cast("bigint") * F.zeroifnull("spend")}
         signed = _signed(transactions, FACT.key).withColumns(amounts)
-        return materialize(_sum_by(signed, self.subtotals.keys), self.scratch)
+        return _sum_by(signed, self.subtotals.keys)
 
     def _total_changes(self, subtotal_changes: DataFrame, customers: DataFrame) -> DataFrame:
         """Book the new spend on the customers' old cities, then move whole subtotals with their customer."""
@@ -89,7 +93,7 @@ class CityCategoryTotals(Sink):
             bookings.append(stored_subtotals.join(moves, DIM.key))
             bookings.append(subtotal_changes.join(stored_customers.withColumn("sign", F.lit(1)), DIM.key))
         signed = union_all(bookings).withColumns({name: F.col("sign") * F.col(name) for name in AMOUNTS})
-        return materialize(_sum_by(signed, self.totals.keys), self.scratch)
+        return _sum_by(signed, self.totals.keys)
 
     @staticmethod
     def _add(table: Table, changes: DataFrame, batch_id: int) -> None:

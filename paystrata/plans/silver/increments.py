@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from paystrata.feeds import DIM, FACT, Feed
 from paystrata.functions.times import moment
 from paystrata.operators.changes import ChangeSpec, merge_history, merge_newest, rows_to_store
-from paystrata.operators.frames import cached
 from paystrata.plans.bronze.rescued import replay_table, rescued_spend_repair
-from paystrata.plans.silver.views import change_spec, keyed_changes, silver_path
+from paystrata.plans.silver.views import change_spec, keyed_changes, silver_table
 from paystrata.sources.tables import read_table
 from paystrata.storage.files import materialize
 from paystrata.storage.lake import Lake, open_lake
@@ -29,8 +28,7 @@ def _merge_increment(
     spec, changes = change_spec(feed), keyed_changes(increment, feed)
     if table.version() == 0:
         table.upsert(rows_to_store(merge(None, keyed_changes(base, feed), spec)))
-    with cached(table.matching(changes.select(feed.key))) as stored:
-        outcome = materialize(merge(stored, changes, spec), lake.scratch)
+    outcome = materialize(merge(table.matching(changes.select(feed.key)), changes, spec), lake.scratch)
     table.upsert(rows_to_store(outcome))
     return outcome
 
@@ -41,7 +39,7 @@ def _split(bronze: DataFrame, since: datetime) -> tuple[DataFrame, DataFrame]:
 
 
 def _merge_into_history(base: DataFrame, increment: DataFrame, lake: Lake) -> DataFrame:
-    history = Table(base.sparkSession, silver_path(lake.silver, FACT), [FACT.key, "valid_from"])
+    history = silver_table(base.sparkSession, lake.silver, FACT)
     return _merge_increment(base, increment, FACT, history, merge_history, lake).drop("is_current")
 
 
@@ -54,7 +52,7 @@ def scd1_increment_merge(
     against the stored row; ``untouched`` ones had none.
     """
     lake = open_lake(spark, lake)
-    table = Table(spark, silver_path(lake.silver, DIM), [DIM.key])
+    table = silver_table(spark, lake.silver, DIM)
     base, increment = _split(read_table(spark, data_dir, DIM.bronze_input), since)
     actions = _merge_increment(base, increment, DIM, table, merge_newest, lake).select(DIM.key, "action")
     return table.read().join(actions, DIM.key, "left").fillna({"action": "untouched"})

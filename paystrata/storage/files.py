@@ -1,9 +1,10 @@
 """File operations through Hadoop's client, so that they work wherever Spark can write.
 
 Nothing here overwrites: new content is written under a hidden name and then renamed. The only folders that
-are ever removed are those that :func:`temporary_folder` has made.
+are ever removed are those that the same run has made through :class:`OwnFolders`.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -17,9 +18,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    filesystem, location = _locate(spark, f"{literal_folder}/{pattern}")
+    filesystem, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return filesystem.globStatus(location) or []
 
 
@@ -39,6 +44,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     filesystem, location = _locate(spark, path)
     return filesystem.getContentSummary(location).getLength()
@@ -91,6 +101,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     publish(spark, draft, path)
 
 
+def pin(spark: SparkSession, path: str, propose: Callable[[], object]):
+    """Return the JSON value that is stored at ``path``. The first call stores what it proposes."""
+    if not exists(spark, path):
+        write_text(spark, path, json.dumps(propose()))
+    return json.loads(read_text(spark, path))
+
+
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a draft folder and publish it as ``folder``, unless an earlier attempt did."""
     if not exists(spark, folder):
@@ -129,13 +146,37 @@ def materialize(rows: DataFrame, scratch: str) -> DataFrame:
     return store(rows, f"{scratch}/{uuid.uuid4().hex}")
 
 
+class OwnFolders:
+    """Hands out new folders below ``parent``, and can remove those and nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.spark = spark
+        self.parent = parent
+        self._names = set()
+
+    def make(self) -> str:
+        """The path of a folder that nobody else knows of; it comes into being when it is written to."""
+        name = uuid.uuid4().hex
+        self._names.add(name)
+        return f"{self.parent}/{name}"
+
+    def holds(self, path: str) -> bool:
+        name, *below = path.removeprefix(f"{self.parent}/").split("/")
+        return path.startswith(f"{self.parent}/") and name in self._names and ".." not in below
+
+    def remove(self, path: str) -> None:
+        if not self.holds(path):
+            raise PermissionError(f"{path} was not made here")
+        filesystem, location = _locate(self.spark, path)
+        filesystem.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, scratch: str) -> Iterator[str]:
-    """Make a new folder under ``scratch`` for the tables that only a block needs, and remove it afterwards."""
-    folder = f"{scratch}/temporary-{uuid.uuid4().hex}"
-    filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
+    """Give a block a new folder under ``scratch`` for the tables that only it needs, and remove it afterwards."""
+    own = OwnFolders(spark, scratch)
+    folder = own.make()
     try:
         yield folder
     finally:
-        filesystem.delete(location, True)
+        own.remove(folder)

@@ -1,63 +1,62 @@
 """A Parquet table that can be replaced or upserted in one visible step."""
 
 import json
-import uuid
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+import math
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paystrata.operators.frames import greatest_per
-from paystrata.operators.joins import join_null_safe, probably_matching
+from paystrata.operators.frames import cached, empty_frame
+from paystrata.operators.joins import join_null_safe
+from paystrata.settings import setting
 from paystrata.storage import files
 
-MAX_LAYERS = 8
-SIEVE_ABOVE_BYTES = 256 << 20
-
-
-class _Layer(NamedTuple):
-    version: int
-    folder: str
-    size: int
+# A table up to this size is one bucket. Just beyond it, it has so many.
+SMALL_TABLE_BYTES = 16 << 20
+FIRST_BUCKETS = 64
 
 
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
-    layers: list[_Layer] = field(default_factory=list)
+    buckets: list[str | None] = field(default_factory=lambda: [None])
+    size: int = 0
     schema: dict | None = None
     keys: list[str] = field(default_factory=list)
+    bucket_by: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
-
-def _size(layers: list[_Layer]) -> int:
-    return sum(layer.size for layer in layers)
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(len(self.buckets)))
 
 
 class Table:
-    """Immutable Parquet folders ("layers") and numbered commit files that say which of them count.
+    """Parquet folders, one per hash bucket of the keys, and numbered commit files that say which of them count.
 
-    Data is written first and the commit file last, so a reader, or a writer that restarts, sees the
-    table as it was before a change or after it. An upsert writes only the changed rows as a new layer,
-    whose keys hide those of older layers. Beyond ``MAX_LAYERS``, the newest layers are folded together, and
-    an older one joins in only once they have reached half its size, so a row is seldom rewritten.
+    Data is written first and the commit file last, so a reader, or a writer that restarts, sees the table as it
+    was before a change or after it. A lookup or an upsert touches only the buckets of its keys. Their number and
+    their size both grow with the square root of the table's size.
 
-    A table has one writer at a time; a writer that finds itself overtaken fails. It never deletes; see
-    :meth:`superseded_folders`. Only the first writer has to name the ``keys``.
+    A table has one writer at a time; a writer that finds itself overtaken fails. Only the first writer has to name
+    the ``keys``, and ``bucket_by`` if lookups will give only some of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: list[str] | None = None, bucket_by: list[str] | None = None
+    ):
         self.spark = spark
         self.path = path
-        self._keys = keys
+        self._own_folders = files.OwnFolders(spark, f"{path}/data")
         versions = files.count_matching(spark, f"{path}/commits", "*.json")
-        self._last_seen = self._load(versions) if versions else _Commit()
+        unwritten = _Commit(keys=keys or [], bucket_by=bucket_by or keys or [])
+        self._last_seen = self._load(versions) if versions else unwritten
 
     @property
     def keys(self) -> list[str]:
-        return self._keys or self._newest().keys
+        return self._newest().keys
 
     def version(self) -> int:
         """Number of commits so far; 0 for a table that does not exist yet."""
@@ -72,85 +71,106 @@ class Table:
 
     def read(self) -> DataFrame:
         commit = self._newest()
-        if not commit.layers:
+        if not commit.version:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self._overlay(commit.layers, commit.schema)
+        return self._scan(commit, range(len(commit.buckets)))
 
     def matching(self, wanted: DataFrame) -> DataFrame | None:
         """Return the stored rows that agree with a row of ``wanted``, or None before the first commit.
 
-        ``wanted`` holds all or some of the key columns. A large table is sieved while it is scanned,
-        so what gets shuffled follows the size of ``wanted`` and not that of the table.
+        ``wanted`` holds key columns, at least those that the table is bucketed by.
         """
         commit = self._newest()
-        if not commit.layers:
+        if not commit.version:
             return None
-        rows = self._scan(commit.layers, commit.schema)
-        if _size(commit.layers) > SIEVE_ABOVE_BYTES:
-            rows = probably_matching(rows, wanted)
-        found = join_null_safe(rows, wanted.distinct(), wanted.columns, "left_semi")
-        columns = rows.drop("_layer").columns
-        if len(commit.layers) > 1:
-            found = greatest_per(found, commit.keys, ["_layer", *[name for name in columns if name not in commit.keys]])
-        return found.select(columns)
+        stored = self._scan(commit, self._buckets_of(wanted, commit))
+        return join_null_safe(stored, wanted.distinct(), wanted.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content and return it as stored."""
-        version = self.version() + 1
-        self._commit(_Commit(version, [self._write(rows, version)], rows.schema.jsonValue(), self.keys))
+        self._commit(self._spread(self._write(rows, replace(self._newest(), buckets=[None], size=0), [])))
         return self.read()
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert ``rows``, one per key, replacing stored rows of the same key."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, instead_of: DataFrame | None = None) -> None:
+        """Insert ``rows``, one per key, in place of the stored rows with their keys.
+
+        If ``instead_of`` is given, all stored rows that match it go. Each of ``rows`` must then match it too.
+        """
         last = self._newest()
-        version, schema = last.version + 1, rows.schema.jsonValue()
-        layers = [*last.layers, self._write(rows, version)]
-        if len(layers) > MAX_LAYERS:
-            start = len(layers) - 2
-            while start > 0 and 2 * _size(layers[start:]) > layers[start - 1].size:
-                start -= 1
-            layers[start:] = [self._write(self._overlay(layers[start:], schema).hint("rebalance"), version)]
-        self._commit(_Commit(version, layers, schema, self.keys, last.batch_id if batch_id is None else batch_id))
+        if last.version:
+            with cached(rows):
+                gone = rows.select(last.keys) if instead_of is None else instead_of
+                touched = self._buckets_of(gone, last)
+                kept = join_null_safe(self._scan(last, touched), gone, gone.columns, "left_anti")
+                written = self._write(kept.unionByName(rows), last, touched)
+        else:
+            written = self._write(rows, last, [])
+        self._commit(replace(self._spread(written), batch_id=last.batch_id if batch_id is None else batch_id))
 
     def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, oldest first."""
-        return [f"{self.path}/{layer.folder}" for layer in self._newest().layers]
+        """The Parquet folders that make up the table now."""
+        return [f"{self.path}/{folder}" for folder in self._newest().buckets if folder]
 
     def superseded_folders(self) -> list[str]:
         """Folders that a retention policy may remove while no writer and no older reader is running."""
-        found = files.matching_names(self.spark, self.path, "_layer=*/*")
+        found = files.matching_names(self.spark, self.path, "data/*/_bucket=*")
         return sorted({f"{self.path}/{folder}" for folder in found} - set(self.folders()))
 
+    def remove_own_superseded(self) -> None:
+        """Remove those superseded folders that this very object has written. Readers of them will fail."""
+        for folder in filter(self._own_folders.holds, self.superseded_folders()):
+            self._own_folders.remove(folder)
+
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 
     def _load(self, version: int) -> _Commit:
-        stored = json.loads(files.read_text(self.spark, self._commit_file(version)))
-        return _Commit(**stored | {"layers": [_Layer(*layer) for layer in stored["layers"]]})
+        return _Commit(**json.loads(files.read_text(self.spark, self._commit_file(version))))
 
     def _newest(self) -> _Commit:
         while files.exists(self.spark, self._commit_file(self._last_seen.version + 1)):
             self._last_seen = self._load(self._last_seen.version + 1)
         return self._last_seen
 
-    def _commit(self, commit: _Commit) -> None:
+    def _commit(self, changed: _Commit) -> None:
+        commit = replace(changed, version=changed.version + 1)
         files.write_text(self.spark, self._commit_file(commit.version), json.dumps(asdict(commit)))
         self._last_seen = commit
 
-    def _write(self, rows: DataFrame, version: int) -> _Layer:
-        folder = f"_layer={version}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return _Layer(version, folder, files.size_in_bytes(self.spark, f"{self.path}/{folder}"))
-
-    def _scan(self, layers: list[_Layer], schema: dict) -> DataFrame:
-        """All rows of ``layers``, hidden ones included, with the version of their ``_layer``."""
-        reader = self.spark.read.schema(StructType.fromJson(schema).add("_layer", "integer"))
-        return reader.option("basePath", self.path).parquet(*[f"{self.path}/{layer.folder}" for layer in layers])
-
-    def _overlay(self, layers: list[_Layer], schema: dict) -> DataFrame:
-        rows = self._scan(layers, schema)
-        if len(layers) > 1:
-            key, layer = F.struct(*self.keys), F.col("_layer")
-            newer = rows.where(layer > layers[0].version).groupBy(key.alias("_key")).agg(F.max(layer).alias("_newest"))
-            rows = rows.join(newer, (key == F.col("_key")) & (layer < F.col("_newest")), "left_anti")
-        return rows.drop("_layer")
+    def _buckets_of(self, keys: DataFrame, commit: _Commit) -> list[int]:
+        if len(commit.buckets) == 1:
+            return [0]
+        schema = StructType.fromJson(commit.schema)
+        as_stored = keys.select(*[F.col(name).cast(schema[name].dataType) for name in commit.bucket_by])
+        return [bucket for (bucket,) in as_stored.select(commit.bucket()).distinct().collect()]
+
+    def _paths(self, commit: _Commit, buckets: Iterable[int]) -> list[str]:
+        return [f"{self.path}/{commit.buckets[bucket]}" for bucket in buckets if commit.buckets[bucket]]
+
+    def _scan(self, commit: _Commit, buckets: Iterable[int]) -> DataFrame:
+        schema, paths = StructType.fromJson(commit.schema), self._paths(commit, buckets)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+
+    def _write(self, rows: DataFrame, commit: _Commit, replaced: list[int]) -> _Commit:
+        """Write ``rows`` to new folders, and return ``commit`` with those in place of its ``replaced`` buckets."""
+        folder = self._own_folders.make()
+        if len(commit.buckets) == 1:
+            (rows.hint("rebalance") if replaced else rows).write.parquet(f"{folder}/_bucket=0")
+        else:
+            dealt = rows.withColumn("_bucket", commit.bucket()).hint("rebalance", "_bucket")
+            dealt.sortWithinPartitions("_bucket", *commit.keys).write.parquet(folder, partitionBy="_bucket")
+        buckets = dict(enumerate(commit.buckets)) | dict.fromkeys(replaced)
+        for name in files.matching_names(self.spark, folder, "_bucket=*"):
+            buckets[int(name.partition("=")[2])] = f"{folder.removeprefix(f'{self.path}/')}/{name}"
+        freed = sum(files.size_in_bytes(self.spark, path) for path in self._paths(commit, replaced))
+        size = commit.size - freed + files.size_in_bytes(self.spark, folder)
+        return replace(commit, buckets=list(buckets.values()), size=size, schema=rows.schema.jsonValue())
+
+    def _spread(self, commit: _Commit) -> _Commit:
+        """Deal a keyed table out anew once it calls for twice its buckets, which is when it has grown fourfold."""
+        small = int(setting(self.spark, "smallTableBytes", str(SMALL_TABLE_BYTES)))
+        wanted = int(FIRST_BUCKETS * math.sqrt(commit.size / SMALL_TABLE_BYTES)) + 2
+        if not commit.bucket_by or commit.size <= small or wanted < 2 * len(commit.buckets):
+            return commit
+        rows = self._scan(commit, range(len(commit.buckets)))
+        return self._write(rows, replace(commit, buckets=[None] * wanted, size=0), [])

@@ -40,3 +40,14 @@ def test_a_managed_table_is_not_replaced(spark, tmp_path):
     with pytest.raises(ValueError, match="not an external table"):
         create_or_replace_table(spark, "owned", "numbers", spark.range(0).schema, str(tmp_path / "other"))
     assert spark.table("owned.numbers").count() == 3
+
+
+def test_only_folders_made_here_can_be_removed(spark, tmp_path):
+    (tmp_path / "other").mkdir()
+    with files.temporary_folder(spark, str(tmp_path)) as work:
+        assert files.materialize(spark.range(3), work).count() == 3
+    own = files.OwnFolders(spark, str(tmp_path))
+    for foreign in (str(tmp_path), f"{tmp_path}/other", f"{own.make()}/../other"):
+        with pytest.raises(PermissionError):
+            own.remove(foreign)
+    assert [path.name for path in tmp_path.iterdir()] == ["other"]

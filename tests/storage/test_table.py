@@ -1,50 +1,68 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from paystrata.storage import table as table_module
-from paystrata.storage.table import MAX_LAYERS, Table
-from tests.support import bag, frame, tuples
+from paystrata.storage.table import FIRST_BUCKETS, SMALL_TABLE_BYTES, Table
+from tests.support import bag, frame, settings, tuples
 
 COLUMNS = "shop string, item int, price int"
+SHOPS = ["a", "b", "c", "d", "", None]
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "prices"), ["shop", "item"])
+    return Table(spark, str(tmp_path / "prices"), ["shop", "item"], bucket_by=["shop"])
 
 
-def test_upserts_behave_like_a_dictionary(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "SIEVE_ABOVE_BYTES", 0)
+@pytest.mark.parametrize("small_bytes", [0, SMALL_TABLE_BYTES])
+def test_upserts_behave_like_a_dictionary(spark, table, small_bytes):
     random_, prices = random.Random(0), {}
-    for step in range(MAX_LAYERS + 3):
-        changes = {(random_.choice(["a", "", None]), random_.choice([*range(9), None])): -step for _ in range(8)}
-        prices |= changes
-        table.upsert(frame(spark, COLUMNS, [(*key, price) for key, price in changes.items()]))
+    with settings(spark, {"smallTableBytes": small_bytes}):
+        for step in range(8):
+            changes = {(random_.choice(SHOPS), random_.choice([0, 1, None])): -step for _ in range(2 * step)}
+            prices |= changes
+            table.upsert(frame(spark, COLUMNS, [(*key, price) for key, price in changes.items()]))
     expected = [(*key, price) for key, price in prices.items()]
-    assert 1 < len(table.folders()) <= MAX_LAYERS
+    assert len(table.folders()) == (1 if small_bytes else 2)
     assert bag(table.read()) == Counter(expected)
-    wanted = frame(spark, "shop string", [[None], ["a"], ["a"], ["unknown"]])
+    wanted = frame(spark, "shop string", [[shop] for shop in (*SHOPS, "a", "unknown") if shop != ""])
     assert bag(table.matching(wanted)) == Counter(row for row in expected if row[0] != "")
+    table.upsert(frame(spark, COLUMNS, [("a", 0, 0)]), instead_of=wanted)
+    assert bag(table.read()) == Counter([("a", 0, 0), *(row for row in expected if row[0] == "")])
 
 
-def test_small_upserts_do_not_rewrite_a_large_table(spark, table):
-    table.upsert(frame(spark, COLUMNS, [("a", item, item) for item in range(50_000)]))
-    [first] = table.folders()
-    for step in range(MAX_LAYERS + 1):
-        table.upsert(frame(spark, COLUMNS, [("a", step, None)]))
-    assert table.folders()[0] == first
-    assert table.superseded_folders() and not set(table.superseded_folders()) & set(table.folders())
-    assert tuples(table.read().agg(F.count("*"), F.count("price"))) == [(50_000, 50_000 - MAX_LAYERS - 1)]
+def test_a_batch_of_ten_keys_reads_and_rewrites_a_small_share_of_a_large_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "large"), ["id"])
+    table.upsert(spark.range(2_000_000).withColumn("value", F.xxhash64("id")))
+    before, batch = set(table.folders()), frame(spark, "id int, value bigint", [(key, None) for key in range(10)])
+    found = table.matching(batch.select("id"))
+    assert len(before) >= FIRST_BUCKETS and 0 < len({Path(file).parent for file in found.inputFiles()}) <= 10
+    assert found.count() == 10
+    table.upsert(batch.to(table.read().schema))
+    assert len(before - set(table.folders())) <= 10
+    assert before - set(table.folders()) <= set(table.superseded_folders())
+    assert not set(table.superseded_folders()) & set(table.folders())
+    assert tuples(table.read().agg(F.count("*"), F.count("value"))) == [(2_000_000, 2_000_000 - 10)]
+
+
+def test_a_handle_removes_only_superseded_folders_of_its_own(spark, table):
+    Table(spark, table.path).replace(frame(spark, COLUMNS, [("a", 1, 1)]))
+    foreign = table.folders()
+    for price in (2, 3):
+        table.replace(frame(spark, COLUMNS, [("a", 1, price)]))
+    table.remove_own_superseded()
+    assert (table.superseded_folders(), tuples(table.read())) == (foreign, [("a", 1, 3)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.upsert(frame(spark, COLUMNS, [("a", 1, 1)]), batch_id=0)
     failing = spark.range(100).selectExpr("'a' AS shop", "int(id) AS item", "int(1 / (99 - id)) AS price")
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError), match="DIVIDE_BY_ZERO"):
         table.upsert(failing, batch_id=1)
     assert tuples(table.read()) == [("a", 1, 1)]
     assert table.has_applied(0) and not table.has_applied(1)
@@ -57,9 +75,9 @@ def test_a_reader_keeps_its_version_while_another_handle_replaces_it(spark, tabl
 
 
 def test_a_writer_that_is_overtaken_fails(spark, table, monkeypatch):
-    def write_while_another_commits(rows, version):
+    def write_while_another_commits(*arguments):
         Table(spark, table.path, table.keys).upsert(frame(spark, COLUMNS, [("a", 1, 1)]))
-        return Table._write(table, rows, version)
+        return Table._write(table, *arguments)
 
     monkeypatch.setattr(table, "_write", write_while_another_commits)
     with pytest.raises(FileExistsError):
