@@ -9,7 +9,7 @@ from paystrata.functions.text import safe_name
 from paystrata.functions.times import parse_log_time
 from paystrata.sources.tables import read_table
 from paystrata.storage import files
-from paystrata.storage.catalog import create_namespace, create_or_replace_table
+from paystrata.storage.catalog import ensure_table
 from paystrata.storage.lake import Lake, open_lake
 
 SCHEMA = """env string, flow_name string, log_message string, status string, trigger_type string,
@@ -40,8 +40,7 @@ def append_run_log(events: DataFrame, lake: Lake) -> None:
     levels = {"log": safe_name(F.col("env")), "append": F.lit(f"append-{uuid.uuid4().hex}")}
     for folder in files.write_folders_once(records.withColumns(levels), _root(lake), list(levels), "parquet"):
         env = folder.partition("/")[0]
-        create_namespace(spark, f"{env}_log", lake.log)
-        create_or_replace_table(spark, f"{env}_log", "run_log", records.schema, f"{_root(lake)}/{env}")
+        ensure_table(spark, f"{env}_log", "run_log", records.schema, f"{_root(lake)}/{env}")
 
 
 def log_event(spark: SparkSession, lake: Lake, **fields: str) -> None:

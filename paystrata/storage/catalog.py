@@ -1,11 +1,14 @@
 """Catalog names for folders, so that the control tables can be queried in SQL."""
 
+import json
 import threading
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-_REPLACING = threading.Lock()
+from paystrata.storage.files import qualified
+
+_DECLARING = threading.Lock()
 
 
 def _identifier(name: str) -> str:
@@ -20,20 +23,42 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} LOCATION {_literal(location)}")
 
 
+def _create_if_absent(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet "
+        f"OPTIONS (recursiveFileLookup true) LOCATION {_literal(location)}"
+    )
+
+
+def _location(spark: SparkSession, name: str) -> str | None:
+    """Where a table's files lie, if it exists. A managed table is refused, since its files belong to the catalog."""
+    if not spark.catalog.tableExists(name):
+        return None
+    described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    if described["type"] != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table")
+    return described["location"]
+
+
 def create_or_replace_table(
     spark: SparkSession, namespace: str, table: str, schema: StructType, location: str
 ) -> None:
-    """Declare ``namespace.table`` as the Parquet files below ``location``.
+    """Declare ``namespace.table`` as the Parquet files below ``location``. Only the declaration is replaced."""
+    name = f"{_identifier(namespace)}.{_identifier(table)}"
+    with _DECLARING:
+        if _location(spark, name):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _create_if_absent(spark, name, schema, location)
+
 
-    Only the declaration is replaced. A managed table of that name is refused, because dropping it
-    would delete its files.
-    """
+def ensure_table(spark: SparkSession, namespace: str, table: str, schema: StructType, location: str) -> None:
+    """Have ``namespace.table`` show the files that lie below ``location`` now, without ever dropping it."""
     name = f"{_identifier(namespace)}.{_identifier(table)}"
-    with _REPLACING:
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {_literal(location)}"
-        )
+    with _DECLARING:
+        known = _location(spark, name)
+        if known is None:
+            create_namespace(spark, namespace, location)
+            _create_if_absent(spark, name, schema, location)
+        elif qualified(spark, known) != qualified(spark, location):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+        spark.catalog.refreshTable(name)

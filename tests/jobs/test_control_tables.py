@@ -5,6 +5,7 @@ import pytest
 from paystrata.plans.control.parameters import parameters_of, parameters_table_seed, seed_parameters
 from paystrata.plans.control.run_log import log_event, read_run_log
 from paystrata.sources.tables import read_table
+from paystrata.storage.lake import Lake
 from tests.support import bag, tuples
 
 
@@ -36,6 +37,15 @@ def test_each_environment_has_its_own_log(spark, lake):
     assert bag(read_run_log(spark, lake).select("env")) == {("dev",): 2, (hostile,): 1}
 
 
+def test_an_append_never_drops_the_log_table(spark, lake, tmp_path):
+    log_event(spark, Lake.under(str(tmp_path / "earlier")), env="kept")
+    spark.sql("ALTER TABLE kept_log.run_log SET TBLPROPERTIES (mark = 'still here')")
+    for appends in (1, 2):
+        log_event(spark, lake, env="kept")
+        assert spark.table("kept_log.run_log").count() == appends
+    assert ("mark", "still here") in tuples(spark.sql("SHOW TBLPROPERTIES kept_log.run_log"))
+
+
 def test_a_misspelt_field_is_refused(spark, lake):
     with pytest.raises(TypeError, match="no field message"):
         log_event(spark, lake, message="lost")
