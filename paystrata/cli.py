@@ -14,10 +14,16 @@ from paystrata.plans.control.parameters import parameters_of
 from paystrata.plans.topic.publishing import send_random_transactions
 from paystrata.sources.tables import read_table
 from paystrata.storage.lake import open_lake
+from paystrata.streaming.service import request_stop
 
 SHARED_PARAMETERS = ("spark", "data_dir", "lake")
 
 
+def stop(spark: SparkSession, lake: str) -> None:
+    """Ask the jobs that keep running on a lake to finish what they have taken and end."""
+    request_stop(spark, open_lake(spark, lake))
+
+
 def _parsing(default: object) -> dict:
     """How to read an option, judging by its default."""
     if isinstance(default, bool):
@@ -30,7 +36,7 @@ def _parsing(default: object) -> dict:
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parameters = inspect.signature(job).parameters
     command.add_argument("--data", dest="data_dir", required="data_dir" in parameters, help="folder of input tables")
-    command.add_argument("--lake", help="folder for stored tables and checkpoints; reuse it to resume")
+    command.add_argument("--lake", required=job is stop, help="folder of tables and checkpoints; reuse it to resume")
     command.add_argument("--output", help="new folder for the result as Parquet, instead of a preview")
     command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     command.add_argument("--announce", type=int, metavar="JOB_ID", help="log the run and notify this job's contact")
@@ -46,7 +52,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
 def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="paystrata", description="Run one job of the payments warehouse.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (*all_jobs().values(), send_random_transactions):
+    for job in (*all_jobs().values(), send_random_transactions, stop):
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
@@ -63,6 +69,8 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _, *names = inspect.signature(arguments.job).parameters
     result = arguments.job(spark, **{name: getattr(arguments, name) for name in names})
+    if result is None:
+        return
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

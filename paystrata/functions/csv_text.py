@@ -22,3 +22,10 @@ def fields_of(line: Column) -> Column:
     parts = F.regexp_replace(F.concat(line, F.lit(",")), QUOTED_OR_BARE_FIELD, "$1\n$2\n")
     field_per_line = F.regexp_replace(parts, BARE_PART_OR_DOUBLED_QUOTE, "$1$2$3")
     return F.when(line.contains('"'), F.split(field_per_line, "\n")).otherwise(F.split(line, ","))
+
+
+def fields_of_record(record: Column) -> Column:
+    """Like :func:`fields_of`, but slower, for a record that may have line breaks in its fields and around it."""
+    text = F.concat(F.btrim(record, F.lit("\r\n")), F.lit(","))
+    quoted, bare = (F.regexp_extract_all(text, F.lit(QUOTED_OR_BARE_FIELD), group) for group in (1, 2))
+    return F.zip_with(quoted, bare, lambda inside, plain: F.concat(F.replace(inside, F.lit('""'), F.lit('"')), plain))

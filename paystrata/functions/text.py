@@ -2,6 +2,8 @@
 
 import string
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,13 +49,14 @@ def html_escaped(value: Column) -> Column:
     return text
 
 
-def safe_name(text: Column) -> Column:
+def safe_name(text: Column, also: str = "") -> Column:
     """A folder or namespace name for any text: plain names stay, all others become a digest.
 
-    Different texts get different names even where the file system or the catalog ignores case.
+    Different texts get different names even where the file system or the catalog ignores case. ``also`` lists
+    punctuation that a plain name may hold besides the underscore.
     """
     digest = F.concat(F.lit("x_"), F.md5(F.to_json(F.array(text))))
-    return F.when(text.rlike(r"\A(?!x_)[a-z][a-z0-9_]{0,63}\z"), text).otherwise(digest)
+    return F.when(text.rlike(rf"\A(?!x_)[a-z][a-z0-9_{re.escape(also)}]{{0,63}}\z"), text).otherwise(digest)
 
 
 def names_where(conditions: dict[str, Column]) -> Column:

@@ -18,7 +18,7 @@ LOG_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5]
 FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 EPOCH = datetime(1970, 1, 1)
-MICROSECONDS = {"millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000}
+MICROSECONDS = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000}
 
 
 def moment(time: datetime) -> Column:

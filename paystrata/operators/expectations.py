@@ -26,6 +26,10 @@ def fails_any(rules: Rules) -> Column:
     return fails(_all_of(rules))
 
 
+def violations(rows: DataFrame, rules: Rules) -> DataFrame:
+    return rows.where(fails_any(rules))
+
+
 def rule_counts(rows: DataFrame, rules: Rules) -> DataFrame:
     """Count in one pass, per rule, the rows checked, those failing it, and those failing no other."""
     flags = rows.select(*[fails(condition).alias(name) for name, condition in rules.items()])

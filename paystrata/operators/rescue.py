@@ -1,26 +1,28 @@
 """Typing text records without losing what does not fit."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.csv_text import fields_of
 from paystrata.functions.json_text import object_text
 from paystrata.functions.text import empty_to_null, named, parse_as
 
 RESCUED = "_rescued_data"
 FILE_PATH = "_file_path"
 
+# A header is one line, so no column of a file can have one of these names.
+_TEXT, _UNFIT, _IRREGULAR = "\ntext", "\nunfit", "\nirregular"
+
 
 def _member(name: Column, text: Column) -> Column:
     return F.struct(name.alias("name"), text.alias("text"))
 
 
 def _convert(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert text columns to ``types``, listing what did not fit as ``_unfit``, which is null if all did."""
+    """Convert text columns to ``types``, listing what did not fit as ``_UNFIT``, which is null if all did."""
     converted = [name for name, data_type in types.items() if data_type != "string"]
-    texts = {name: f"_text_{place}" for place, name in enumerate(converted)}
+    texts = {name: f"{_TEXT}{place}" for place, name in enumerate(converted)}
     typed = records.withColumns(
         {texts[name]: named(name) for name in converted}
         | {name: parse_as(named(name), types[name]) for name in converted}
@@ -30,7 +32,7 @@ def _convert(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
         unfit = named(name).isNull() & F.col(text).isNotNull()
         members = F.concat(members, F.array_repeat(_member(F.lit(name), F.col(text)), unfit.cast("int")))
         any_unfit |= unfit
-    return typed.withColumn("_unfit", F.when(any_unfit, members)).drop(*texts.values())
+    return typed.withColumn(_UNFIT, F.when(any_unfit, members)).drop(*texts.values())
 
 
 def _rescued_data(*member_lists: Column) -> Column:
@@ -45,7 +47,7 @@ def rescue(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     Text that does not fit its type becomes null and is kept in ``_rescued_data``: a JSON object sorted by
     name, ending with the record's ``file_name`` as ``_file_path``. It is null for a clean record.
     """
-    return _convert(records, types).withColumn(RESCUED, _rescued_data(F.col("_unfit"))).drop("_unfit")
+    return _convert(records, types).withColumn(RESCUED, _rescued_data(F.col(_UNFIT))).drop(_UNFIT)
 
 
 def _unbound_fields(record: Column) -> Column:
@@ -58,29 +60,26 @@ def _unbound_fields(record: Column) -> Column:
     return F.array_compact(F.transform(record["fields"], unbound))
 
 
-def bind_by_header(blocks: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Turn blocks of CSV lines into typed records, finding each column by its name in the file's header.
+def bind_by_header(
+    headed: DataFrame, types: Mapping[str, str], records_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Turn CSV files into typed records, finding each column by its name in the file's header.
 
-    Spark's CSV reader binds by position and silently swaps the values of reordered columns. Here a
-    missing column is null. What does not fit is kept as by :func:`rescue`, and so are the non-empty fields
-    of unknown columns: under their header name, or as ``_c<position>`` if they lie beyond the header.
+    ``headed`` has the header's ``names`` for each file or part of one, and ``records_of`` turns such a row into one
+    per record, with its ``fields``. Spark's CSV reader alone binds by position and silently swaps the values of
+    reordered columns. Here a missing column is null. What does not fit is kept as by :func:`rescue`, and so are the
+    non-empty fields of unknown columns: under their header name, or as ``_c<position>`` beyond the header.
     """
     names, places, fields = F.col("names"), F.col("places"), F.col("fields")
-    headed = blocks.withColumn("names", fields_of(F.col("header"))).withColumn(
-        "places", F.array(*[(F.array_position(names, name) - 1).cast("int") for name in types])
-    )
-    split = (
-        headed.withColumn("all_bound", F.size(F.array_remove(places, -1)) == F.size(names))
-        .withColumn("line", F.explode("lines"))
-        .withColumn("fields", fields_of(F.col("line")))
-    )
+    placed = headed.withColumn("places", F.array(*[(F.array_position(names, name) - 1).cast("int") for name in types]))
+    split = records_of(placed.withColumn("all_bound", F.size(F.array_remove(places, -1)) == F.size(names)))
     # Only the last step runs outside generated code, and a regular record does not take its header there.
     is_regular = F.col("all_bound") & (F.size(fields) <= F.size(names))
     records = split.select(
         "file_name",
         "landed_at",
         *[empty_to_null(F.get(fields, places[index])).alias(name) for index, name in enumerate(types)],
-        F.when(~is_regular, F.struct(names, places, fields)).alias("_irregular"),
+        F.when(~is_regular, F.struct(names, places, fields)).alias(_IRREGULAR),
     )
-    rescued = _rescued_data(F.col("_unfit"), _unbound_fields(F.col("_irregular")))
-    return _convert(records, types).withColumn(RESCUED, rescued).drop("_unfit", "_irregular")
+    rescued = _rescued_data(F.col(_UNFIT), _unbound_fields(F.col(_IRREGULAR)))
+    return _convert(records, types).withColumn(RESCUED, rescued).drop(_UNFIT, _IRREGULAR)

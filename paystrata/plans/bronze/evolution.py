@@ -3,80 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.feeds import FEEDS, Feed
-from paystrata.functions.csv_text import fields_of
-from paystrata.functions.text import ascii_lower, named
-from paystrata.functions.times import utc_now
+from paystrata.feeds import FEEDS
+from paystrata.functions.text import named
 from paystrata.operators.frames import union_all
-from paystrata.operators.rescue import RESCUED, bind_by_header
-from paystrata.sources.landing import landing_files, line_blocks, split_files
+from paystrata.operators.rescue import RESCUED
+from paystrata.plans.bronze.ingest import BOOKKEEPING, LANDING_TIME, Bronze
+from paystrata.sources.landing import Deliveries
 from paystrata.storage.lake import Lake, open_lake
-from paystrata.streaming.sinks import BatchSink, catch_up
-
-MAX_ADDED_COLUMNS = 200
-COLUMN_NAME = r"\A[A-Za-z][A-Za-z0-9_ ]{0,127}\z"
-BOOKKEEPING = ["file_name", "landed_at", RESCUED, "load_time"]
-
-
-class WideningIngest(BatchSink):
-    """Ingest in which each batch first adopts the new header names of its files as text columns.
-
-    A batch and its wider schema are published in one step, so the stream never has to stop, and older
-    batches are not rewritten: they read as null in the new columns. A name is not adopted if it differs
-    from a column only in case, is no plain identifier, or would exceed ``MAX_ADDED_COLUMNS``; its values
-    are rescued instead, so nothing is lost.
-    """
-
-    def __init__(self, files: DataFrame, feed: Feed, lake: Lake):
-        super().__init__(files, f"{lake.bronze}/{feed.table('bronze_widened')}", self._ingest)
-        self.feed = feed
-
-    def added_columns(self) -> list[str]:
-        schema = self.newest_schema()
-        original = {*self.feed.bronze_columns, *BOOKKEEPING}
-        return [] if schema is None else [name for name in schema.names if name not in original]
-
-    def _new_names(self, files: DataFrame, added: list[str]) -> list[str]:
-        taken = [name.lower() for name in (*self.feed.header, *self.feed.bronze_columns, *BOOKKEEPING, *added)]
-        candidates = (
-            split_files(files)
-            .select("landed_at", F.explode(fields_of(F.col("header"))).alias("name"))
-            .where(F.col("name").rlike(COLUMN_NAME) & ~ascii_lower(F.col("name")).isin(taken))
-            .groupBy(ascii_lower(F.col("name")))
-            .agg(F.min(F.struct("landed_at", "name")).alias("first"))
+from paystrata.streaming.sinks import catch_up
+
+
+def _describe(bronze: Bronze) -> DataFrame:
+    """One row per data column of the stored table."""
+    added, table = bronze.added_columns(), bronze.read()
+    columns = [
+        F.struct(
+            F.lit(bronze.feed.name).alias("feed"),
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.lit(name in added).alias("added"),
+            F.min(F.when(named(name).isNotNull(), F.col("load_time"))).alias("first_filled_at"),
+            F.count(named(name)).alias("filled_rows"),
+            F.count("*").alias("table_rows"),
         )
-        adopted = candidates.orderBy("first").select("first.name").take(MAX_ADDED_COLUMNS - len(added))
-        return [row.name for row in adopted]
+        for name, data_type in table.dtypes
+        if name == RESCUED or name not in BOOKKEEPING
+    ]
+    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    def _ingest(self, files: DataFrame) -> DataFrame:
-        added = self.added_columns()
-        types = self.feed.landing_types | dict.fromkeys(added + self._new_names(files, added), "string")
-        records = bind_by_header(line_blocks(files), types)
-        return records.withColumnsRenamed(self.feed.bronze_renames).withColumn("load_time", utc_now())
 
-    def describe(self) -> DataFrame:
-        """One row per data column of the stored table."""
-        added = self.added_columns()
-        table = self.read()
-        columns = [
-            F.struct(
-                F.lit(self.feed.name).alias("feed"),
-                F.lit(name).alias("column_name"),
-                F.lit(data_type).alias("data_type"),
-                F.lit(name in added).alias("added"),
-                F.min(F.when(named(name).isNotNull(), F.col("landed_at"))).alias("first_filled_at"),
-                F.count(named(name)).alias("filled_rows"),
-                F.count("*").alias("table_rows"),
-            )
-            for name, data_type in table.dtypes
-            if name == RESCUED or name not in BOOKKEEPING
-        ]
-        return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+def bronze_schema_evolution(
+    spark: SparkSession, data_dir: str, lake: Lake | str | None = None, infer_types: bool = False
+) -> DataFrame:
+    """Ingest both feeds, widening the bronze tables by every new column, and show how each column is filled.
 
-
-def bronze_schema_evolution(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
-    """Ingest both feeds into tables that widen with their files, and show how each column is filled."""
+    These are the tables that the graph from landing to gold reads, so it can go on from here in the same lake.
+    """
     lake = open_lake(spark, lake)
-    tables = [WideningIngest(landing_files(spark, data_dir, feed, streaming=True), feed, lake) for feed in FEEDS]
+    tables = [
+        Bronze(Deliveries.of_feed(spark, data_dir, feed), feed, lake, LANDING_TIME, infer_types, add_columns=True)
+        for feed in FEEDS
+    ]
     catch_up(*tables)
-    return union_all(table.describe() for table in tables)
+    return union_all(map(_describe, tables))

@@ -1,65 +1,126 @@
 """From landing files to the typed, append-only bronze tables."""
 
-from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from paystrata.feeds import DIM, FACT, Feed
-from paystrata.functions.times import utc_now
-from paystrata.operators.rescue import RESCUED, bind_by_header, rescue
-from paystrata.plans.landing.schemas import pin_types
-from paystrata.sources.landing import CSV_OPTIONS, landing_files, line_blocks
-from paystrata.sources.tables import file_stream_reader
+from paystrata.functions.text import named
+from paystrata.functions.times import moment, utc_now
+from paystrata.operators.rescue import RESCUED, bind_by_header
+from paystrata.plans.landing.schemas import fitting_types
+from paystrata.sources.landing import Deliveries
+from paystrata.storage import files
 from paystrata.storage.lake import Lake, open_lake
-from paystrata.streaming.sinks import FileSink
+from paystrata.streaming.sinks import BatchSink
 
+INGEST_CLOCK, LANDING_TIME = "the ingest clock", "landed_at"
+BOOKKEEPING = ("file_name", LANDING_TIME, RESCUED, "load_time")
 
-def _bronze_path(feed: Feed, lake: Lake) -> str:
-    return f"{lake.bronze}/{feed.table('bronze')}"
 
+def _folded(name: str) -> str:
+    """Equal for names that Spark would not tell apart."""
+    return name.replace("İ", "i").upper().lower()
 
-def _bronze_sink(records: DataFrame, feed: Feed, lake: Lake, load_time: Column) -> FileSink:
-    rows = records.withColumnsRenamed(feed.bronze_renames).select(
-        "file_name", *feed.bronze_columns, RESCUED, load_time.alias("load_time")
-    )
-    return FileSink(rows, _bronze_path(feed, lake))
 
+class Bronze(BatchSink):
+    """The sink of a feed's bronze table, for files whose headers may differ from file to file.
 
-def ingest_files(
-    files: DataFrame, feed: Feed, lake: Lake, load_time: Column, types: Mapping[str, str] | None = None
-) -> FileSink:
-    """The sink that ingests a stream of delivered files, whose headers may differ from file to file.
+    ``load_time`` is ``INGEST_CLOCK``, ``LANDING_TIME``, the name of a time column in the files, or a fixed time.
 
-    The table keeps the types of its first run: the feed's own, or others given as ``types``.
-    """
-    pinned = pin_types(files.sparkSession, _bronze_path(feed, lake), types or feed.landing_types)
-    return _bronze_sink(bind_by_header(line_blocks(files), pinned), feed, lake, load_time)
-
-
-def ingest_own_files(spark: SparkSession, folder: str, feed: Feed, lake: Lake, sequence: str) -> FileSink:
-    """The sink that ingests files which the warehouse landed itself, with a ``sequence`` time as last column.
+    A column keeps its first type for good. That is the feed's own, or text for an added column; with ``infer_types``
+    it is inferred from the first batch with the column. Values that do not fit it are rescued.
 
-    Their header is known, so Spark's CSV reader can take them; it refuses a file with another header.
+    With ``add_columns``, a batch first adopts every new header name as a column, so such rows stay clean. Batch and
+    wider schema are published in one step, and older batches read as null in the new columns. Spark takes names that
+    differ only in case for one, so the spelling that lands first gets the column. Values under another spelling, under
+    an empty name or under one of the ``BOOKKEEPING`` names are rescued.
     """
-    columns = [StructField(name, StringType()) for name in feed.header]
-    schema = StructType([*columns, StructField(sequence, TimestampNTZType())])
-    texts = file_stream_reader(spark).load(folder, "csv", schema, enforceSchema=False, **CSV_OPTIONS)
-    pinned = pin_types(spark, _bronze_path(feed, lake), feed.landing_types)
-    return _bronze_sink(rescue(texts.select("*", "_metadata.file_name"), pinned), feed, lake, F.col(sequence))
-
-
-def _ingest(spark: SparkSession, data_dir: str, feed: Feed, lake: Lake) -> DataFrame:
-    files = landing_files(spark, data_dir, feed, streaming=True)
-    return ingest_files(files, feed, lake, utc_now()).run().drop("load_time")
-
 
-def fact_bronze_ingest(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    def __init__(
+        self,
+        deliveries: Deliveries,
+        feed: Feed,
+        lake: Lake,
+        load_time: str | datetime = INGEST_CLOCK,
+        infer_types: bool = False,
+        add_columns: bool = False,
+    ):
+        choices = {"load_time": load_time if isinstance(load_time, str) else "fixed for each run"}
+        super().__init__(deliveries.files, f"{lake.bronze}/{feed.table('bronze')}", self._ingest, choices=choices)
+        self.deliveries = deliveries
+        self.feed = feed
+        self.load_time = load_time
+        self.infer_types = infer_types
+        self.add_columns = add_columns
+
+    def begin_with(self, rows: DataFrame) -> None:
+        """Store bronze rows from elsewhere ahead of the first batch, unless that has been done."""
+        self._claim()
+        named_rows = rows.withColumn("file_name", F.lit(None).cast("string")).to(self.schema())
+        files.write_once(self.spark, self._folder(-1), named_rows.write.parquet)
+
+    def added_columns(self) -> dict[str, str]:
+        original = {*self.feed.bronze_columns, *BOOKKEEPING}
+        return {one.name: one.dataType.simpleString() for one in self.newest_schema() or [] if one.name not in original}
+
+    def schema(self) -> StructType:
+        types = zip(self.feed.bronze_columns, self._pinned_types({}).values(), strict=True)
+        columns = ["file_name string", *map(" ".join, types), f"{RESCUED} string", "load_time timestamp_ntz"]
+        return self.newest_schema() or StructType.fromDDL(", ".join(columns))
+
+    def _pinned_types(self, inferred: dict[str, str]) -> dict[str, str]:
+        proposed = {name: inferred.get(name, usual) for name, usual in self.feed.landing_types.items()}
+        return files.pin(self.spark, f"{self.path}_types.json", lambda: proposed)
+
+    def _new_names(self, headed: DataFrame, known: list[str]) -> list[str]:
+        first_seen = headed.select(F.explode("names").alias("name"), LANDING_TIME).groupBy("name")
+        in_order = first_seen.agg(F.min(LANDING_TIME).alias("since")).orderBy("since", "name").select("name")
+        taken, new = {_folded(name) for name in ("", *BOOKKEEPING, *self.feed.bronze_columns, *known)}, {}
+        for (name,) in in_order.collect():
+            new.setdefault(_folded(name), name)
+        return [name for folded, name in new.items() if folded not in taken]
+
+    def _stamp(self) -> tuple[Column, dict[str, str]]:
+        """The load time, and the column that the files must be asked for to get it."""
+        if isinstance(self.load_time, datetime):
+            return moment(self.load_time), {}
+        if self.load_time == INGEST_CLOCK:
+            return utc_now(), {}
+        return F.col(self.load_time), {} if self.load_time == LANDING_TIME else {self.load_time: "timestamp_ntz"}
+
+    def _ingest(self, batch: DataFrame) -> DataFrame:
+        headed, added, (stamp, stamp_type) = self.deliveries.headed(batch), self.added_columns(), self._stamp()
+        new = self._new_names(headed, [*self.feed.header, *added, *stamp_type]) if self.add_columns else []
+        untyped = new if files.exists(self.spark, f"{self.path}_types.json") else [*self.feed.header, *new]
+        inferred = fitting_types(self.deliveries.records(headed), untyped) if self.infer_types and untyped else {}
+        types = self._pinned_types(inferred) | added | {name: inferred.get(name, "string") for name in new}
+        records = bind_by_header(headed, types | stamp_type, self.deliveries.records)
+        columns = [named(name).alias(self.feed.bronze_renames.get(name, name)) for name in types]
+        return records.select("file_name", *columns, RESCUED, stamp.alias("load_time"))
+
+
+def fact_bronze_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | str | None = None,
+    infer_types: bool = False,
+    add_columns: bool = False,
+) -> DataFrame:
     """Append the records of new transaction files to bronze, rescuing the values that do not fit."""
-    return _ingest(spark, data_dir, FACT, open_lake(spark, lake))
+    deliveries, lake = Deliveries.of_feed(spark, data_dir, FACT), open_lake(spark, lake)
+    return Bronze(deliveries, FACT, lake, INGEST_CLOCK, infer_types, add_columns).run().drop("load_time")
 
 
-def dim_bronze_ingest(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
+def dim_bronze_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | str | None = None,
+    infer_types: bool = False,
+    add_columns: bool = False,
+) -> DataFrame:
     """Append the records of new customer files to bronze, rescuing the values that do not fit."""
-    return _ingest(spark, data_dir, DIM, open_lake(spark, lake))
+    deliveries, lake = Deliveries.of_feed(spark, data_dir, DIM), open_lake(spark, lake)
+    return Bronze(deliveries, DIM, lake, INGEST_CLOCK, infer_types, add_columns).run().drop("load_time")

@@ -3,8 +3,13 @@
 A run goes through three steps, each of which can be repeated after a stop. It takes a snapshot of the
 changed rows; it lands the snapshot, one folder per job; and only then it stores the new marks. The run
 is numbered after the stored marks, so until they move a restart finds the same snapshot and folders.
+
+A job's files land in ``<storage>/<container>/<source>/<database>``. The setting ``spark.paystrata.storage.<url>``
+names the folder that stands for a ``storage_url``; without it, that is a folder in the lake's landing layer.
 """
 
+from collections import defaultdict
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,23 +19,34 @@ from paystrata.functions.text import first_reason, safe_name
 from paystrata.plans.control.flow_runs import FlowRun
 from paystrata.plans.control.notices import subject
 from paystrata.plans.control.parameters import resolve_jobs
-from paystrata.sources.customers import EXTRACTED, CustomerSource, configured_source
+from paystrata.settings import setting
+from paystrata.sources.customers import EXTRACTED, CustomerSource, StoredSource, configured_source
 from paystrata.sources.landing import CSV_OPTIONS
 from paystrata.sources.tables import read_table
 from paystrata.storage import files
 from paystrata.storage.lake import Lake, open_lake
 from paystrata.storage.table import Table
 
+TARGET = ("storage_url", "container_name", "source_name")
+
 
 def customer_fields() -> list[Column]:
     """The customer columns of a source row, spelled as the landing header spells them."""
     return [F.col(column).alias(name) for column, name in zip(DIM.bronze_columns, DIM.header, strict=True)]
 
 
+def delivery_notes(lake: Lake) -> str:
+    """The folder in which each run lists the folders that it has landed."""
+    return f"{lake.metadata}/extract_deliveries"
+
+
 class ExtractRun:
-    """The next run of all extract jobs. ``earlier_marks`` count along with those that the lake holds."""
+    """The next run of all extract jobs. ``earlier_marks`` count along with those that the lake holds.
+
+    With ``needs_target``, a job is also refused if it does not name its storage, container and source.
+    """
 
-    def __init__(self, parameters: DataFrame, earlier_marks: DataFrame, lake: Lake):
+    def __init__(self, parameters: DataFrame, earlier_marks: DataFrame, lake: Lake, needs_target: bool = False):
         self.spark = parameters.sparkSession
         self.lake = lake
         self.marks = Table(self.spark, f"{lake.metadata}/extract_marks")
@@ -38,21 +54,22 @@ class ExtractRun:
         self.folder = f"{lake.log}/extract_runs/run-{self.number}"
         all_marks = earlier_marks if self.number == 1 else earlier_marks.unionByName(self.marks.read())
         self.old_marks = all_marks.groupBy("job_id").agg(F.max("high_water").alias("old_mark"))
+        lacks_target = F.least(*[F.zeroifnull(F.length(name)) for name in TARGET]) == 0
         refusal = first_reason(
             {
                 "the job has several parameter rows": F.col("matches") > 1,
                 "the job names no database": F.col("source_db_name").isNull(),
+                "the job does not say where to land": lacks_target & F.lit(needs_target),
             }
         )
         jobs = resolve_jobs(parameters).join(self.old_marks, "job_id", "left").withColumn("error", refusal)
-        # Stored, so that Spark knows the true size of the job list when it plans a join with it.
-        self.jobs = files.materialize(jobs, lake.scratch)
+        # Held as constants, so that Spark knows the true size of the job list when it plans a join with it.
+        self.jobs = self.spark.createDataFrame(jobs.toArrow(), jobs.schema)
 
     def execute(self, source: CustomerSource) -> None:
         files.write_once(self.spark, self.folder, lambda draft: self._take_snapshot(source, draft))
-        report = self.report()
-        self._land(report)
-        self._store_marks(report)
+        self._land()
+        self._store_marks(self.report())
 
     def rows(self) -> DataFrame:
         """The copied rows, each with its ``job_id``."""
@@ -75,24 +92,56 @@ class ExtractRun:
         outcome = {"rows_copied": F.zeroifnull("rows_copied"), "new_mark": F.coalesce("new_mark", "old_mark")}
         jobs.join(copied, "job_id", "left").withColumns(outcome).write.parquet(f"{folder}/report")
 
-    def _land(self, report: DataFrame) -> None:
-        levels = {
-            "source": safe_name(F.col("source_name")),
-            "database": safe_name(F.col("source_db_name")),
-            "delivery": F.format_string(f"job-%d-run-{self.number}", "job_id"),
-        }
-        targets = report.select("job_id", *[level.alias(name) for name, level in levels.items()])
-        records = self.rows().join(targets, "job_id").select(*customer_fields(), *levels)
-        files.write_folders_once(records, self.lake.landing, list(levels), "csv", CSV_OPTIONS)
+    def _land(self) -> None:
+        texts = {name: F.col(name) for name in (*TARGET, "source_db_name")}
+        texts["storage_url"] = F.regexp_replace("storage_url", r"\A\w+://|/+\z", "")
+        levels = {name: safe_name(text, also="-.") for name, text in texts.items()}
+        levels["delivery"] = F.format_string(f"job-%d-run-{self.number}", "job_id")
+        jobs_by_root = defaultdict(list)
+        for job_id, url in self.jobs.select("job_id", "storage_url").collect():
+            jobs_by_root[url and setting(self.spark, f"storage.{url}") or None].append(job_id)
+        landed = []
+        for root, job_ids in jobs_by_root.items():
+            below = list(levels)[1:] if root else list(levels)
+            targets = self.jobs.where(F.col("job_id").isin(job_ids)).withColumns(levels).select("job_id", *below)
+            records = self.rows().select("job_id", *customer_fields()).join(targets, "job_id").drop("job_id")
+            top = root or self.lake.landing
+            landed += [f"{top}/{name}" for name in files.write_folders_once(records, top, below, "csv", CSV_OPTIONS)]
+        note = f"{delivery_notes(self.lake)}/run-{self.number}.txt"
+        if landed and not files.exists(self.spark, note):
+            files.write_text(self.spark, note, "\n".join(landed))
 
     def _store_marks(self, report: DataFrame) -> None:
         marks = self.old_marks.union(report.select("job_id", "new_mark")).toDF("job_id", "mark").dropna()
         self.marks.replace(marks.groupBy("job_id").agg(F.max("mark").alias("high_water")))
 
 
-def _next_run(spark: SparkSession, data_dir: str, lake: Lake | str | None) -> ExtractRun:
+def next_extract(spark: SparkSession, data_dir: str, lake: Lake | str | None, needs_target: bool = False) -> ExtractRun:
     parameters, marks = [read_table(spark, data_dir, name) for name in ("job_parameters", "extract_marks")]
-    return ExtractRun(parameters, marks, open_lake(spark, lake))
+    return ExtractRun(parameters, marks, open_lake(spark, lake), needs_target)
+
+
+def _all_customers(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
+    """Every row of the configured source. Each live database is read once, through one of its jobs."""
+    source = configured_source(spark, data_dir)
+    if isinstance(source, StoredSource):
+        return source.rows
+    jobs = resolve_jobs(read_table(spark, data_dir, "job_parameters")).where(F.col("source_db_name").isNotNull())
+    databases = jobs.dropDuplicates(["source_name", "host_name", "port", "source_db_name"])
+    rows, errors = source.changed_rows(databases.withColumn("old_mark", F.lit(None)), scratch)
+    if errors:
+        raise ConnectionError(f"a full extract needs every database, but these jobs failed: {errors}")
+    return rows
+
+
+def land_full_extract(spark: SparkSession, data_dir: str, folder: str, scratch: str) -> None:
+    """Land all customers with their update time as CSV in ``folder``, unless an earlier attempt did."""
+
+    def land(draft: str) -> None:
+        customers = _all_customers(spark, data_dir, scratch).select(*customer_fields(), "updated_at")
+        customers.write.save(draft, "csv", **CSV_OPTIONS)
+
+    files.write_once(spark, folder, land)
 
 
 def source_extract_to_landing(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
@@ -100,7 +149,7 @@ def source_extract_to_landing(spark: SparkSession, data_dir: str, lake: Lake | s
 
     Jobs that were refused are listed, with the reason, in the run's report under ``extract_runs``.
     """
-    run = _next_run(spark, data_dir, lake)
+    run = next_extract(spark, data_dir, lake)
     run.execute(configured_source(spark, data_dir))
     return run.rows()
 
@@ -111,7 +160,7 @@ def extract_coverage(spark: SparkSession, data_dir: str, lake: Lake | str | None
     A row is ``unreachable`` if its database has no job that can run, or if it has no update time while
     all of the database's jobs have a mark. It is ``pending`` if at least one job would copy it next.
     """
-    runnable = _next_run(spark, data_dir, lake).jobs.where(F.col("error").isNull())
+    runnable = next_extract(spark, data_dir, lake).jobs.where(F.col("error").isNull())
     databases = runnable.groupBy("source_db_name").agg(
         F.count("*").alias("jobs"), F.min(F.struct("old_mark"))["old_mark"].alias("oldest_mark")
     )
@@ -137,7 +186,7 @@ def logged_extract_run(
     trigger_type: str = "Manual",
 ) -> DataFrame:
     """Run all extract jobs under one load id, logging and announcing each job's start and outcome."""
-    run = _next_run(spark, data_dir, lake)
+    run = next_extract(spark, data_dir, lake)
     flow = FlowRun(run.lake, env, flow_name, trigger_type)
     with flow.running(run.jobs):
         run.execute(configured_source(spark, data_dir))

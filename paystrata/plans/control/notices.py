@@ -86,7 +86,7 @@ def read_outbox(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def run_notifications(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
-    """Put a notice for every new start, end and copy error into the outbox, and return the outbox.
+    """Put a notice for every new start, end and copy error into the outbox, and return this job's notices.
 
     A notice is addressed by its job's parameters. The events are read as a stream, so that nobody is told
     of one twice.

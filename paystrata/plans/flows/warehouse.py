@@ -1,123 +1,161 @@
-"""The table graph from raw input to gold.
+"""Whole flows from raw input through the table graph."""
 
-Every stage up to silver is a checkpointed stream that reads the table before it, and gold is recomputed
-in full. A run that is stopped anywhere is therefore completed by running it again on the same lake.
-"""
-
-from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.feeds import DIM, FACT, FEEDS
 from paystrata.operators.frames import union_all
-from paystrata.plans.bronze.ingest import ingest_files, ingest_own_files
-from paystrata.plans.bronze.rescued import rescued_log
-from paystrata.plans.control.extract import customer_fields
-from paystrata.plans.gold.tables import (
-    AVERAGE_SPEND,
-    DISTINCT_CUSTOMERS,
-    TOTAL_SPEND,
-    VERSION_COUNT,
-    GoldTable,
-    matched_spend,
+from paystrata.plans.bronze.ingest import LANDING_TIME, Bronze
+from paystrata.plans.control.extract import delivery_notes, land_full_extract, next_extract
+from paystrata.plans.flows.graph import (
+    KEEP_RESCUED,
+    STRICT,
+    Variant,
+    as_one_report,
+    layers_above,
+    run_graph,
+    serve_graph,
+    update_silver,
 )
-from paystrata.plans.silver.staging import stage
-from paystrata.plans.silver.tables import customer_dimension, keyless_transactions, transaction_history
+from paystrata.plans.gold.tables import TOTAL_SPEND
 from paystrata.plans.topic.consumers import land_messages
-from paystrata.sources.landing import CSV_OPTIONS, landing_files
+from paystrata.sources.customers import configured_source
+from paystrata.sources.landing import Deliveries
 from paystrata.sources.tables import read_table
 from paystrata.sources.topic import stream_topic
-from paystrata.storage.files import materialize, write_once
+from paystrata.storage import files
 from paystrata.storage.lake import Lake, open_lake
-from paystrata.streaming.sinks import FileSink, catch_up
-
-
-@dataclass(frozen=True)
-class Variant:
-    """The choices in which runs of the graph differ."""
-
-    keep_rescued: bool = False
-    log_rescued: bool = True
-    gold: tuple[GoldTable, ...] = (TOTAL_SPEND, AVERAGE_SPEND, VERSION_COUNT)
-    current_versions_only: bool = False
-
-
-STRICT = Variant()
-KEEP_RESCUED = Variant(keep_rescued=True, log_rescued=False, gold=(TOTAL_SPEND, AVERAGE_SPEND, DISTINCT_CUSTOMERS))
-
+from paystrata.streaming.service import keep_running, watch_for_stop
+from paystrata.streaming.sinks import catch_up, running
 
-def run_graph(
-    fact_bronze: FileSink, dim_bronze: FileSink, lake: Lake, variant: Variant
-) -> dict[GoldTable, DataFrame]:
-    """Bring bronze, staging and silver up to date, layer by layer, and return the refreshed gold tables."""
-    catch_up(fact_bronze, dim_bronze)
 
-    fact_staging, fact_counts = stage(fact_bronze.stream(), FACT, lake, variant.keep_rescued)
-    dim_staging, dim_counts = stage(dim_bronze.stream(), DIM, lake, variant.keep_rescued)
-    logs = [fact_counts, dim_counts]
-    if variant.log_rescued:
-        bronze = {FACT.table("bronze"): fact_bronze.stream(), DIM.table("bronze"): dim_bronze.stream()}
-        logs.append(rescued_log(bronze, lake))
-    catch_up(fact_staging, dim_staging, *logs)
+class _Run:
+    """The next run of a flow. It keeps its number and folder until it has finished, so a restart continues it."""
 
-    history = transaction_history(fact_staging.stream(), lake)
-    customers = customer_dimension(dim_staging.stream(), lake)
-    catch_up(history, customers, *keyless_transactions(fact_staging.stream(), lake))
+    def __init__(self, spark: SparkSession, lake: Lake, flow: str):
+        runs = f"{lake.metadata}/flow_runs/{flow}"
+        self.spark = spark
+        self.number = files.count_matching(spark, runs, "*/finished") + 1
+        self.folder = f"{runs}/run-{self.number}"
 
-    facts = history.read().where("is_current") if variant.current_versions_only else history.read()
-    matched = materialize(matched_spend(facts, customers.read(), *variant.gold), lake.scratch)
-    return {table: table.refresh(matched, lake) for table in variant.gold}
+    def finish(self) -> None:
+        files.write_text(self.spark, f"{self.folder}/finished", "")
 
 
-def _side_by_side(gold: dict[GoldTable, DataFrame]) -> DataFrame:
-    """All gold tables in one frame: each row names its ``report`` and fills that report's measure."""
-    return union_all(
-        rows.select(
-            F.lit("_".join(table.groups)).alias("report"),
-            *[F.col(name).alias(f"group_{place}") for place, name in enumerate(table.groups, start=1)],
-            table.measure,
-        )
-        for table, rows in gold.items()
-    )
-
-
-def landing_to_gold(spark: SparkSession, data_dir: str, lake: Lake, variant: Variant) -> DataFrame:
-    """Run the graph on the landing files. A file's landing time orders its changes, not the ingest clock."""
-    fact_bronze, dim_bronze = [
-        ingest_files(landing_files(spark, data_dir, feed, streaming=True), feed, lake, F.col("landed_at"))
-        for feed in FEEDS
-    ]
-    return _side_by_side(run_graph(fact_bronze, dim_bronze, lake, variant))
-
+def landing_to_gold(
+    spark: SparkSession, data_dir: str, lake: Lake, variant: Variant, every: str = "", **ingest: bool
+) -> DataFrame:
+    """Run the graph on the landing files. A file's landing time orders its changes, not the ingest clock.
 
-def landing_to_gold_strict(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    With ``every``, such as "1 minute", it looks for new files at that interval until a stop is requested.
+    """
+    bronzes = [Bronze(Deliveries.of_feed(spark, data_dir, feed), feed, lake, LANDING_TIME, **ingest) for feed in FEEDS]
+    if every:
+        return as_one_report(serve_graph(bronzes, lake, variant, every, watch_for_stop(spark, lake)))
+    return as_one_report(run_graph(bronzes, lake, variant))
+
+
+def landing_to_gold_strict(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | str | None = None,
+    every: str = "",
+    infer_types: bool = False,
+    add_columns: bool = False,
+) -> DataFrame:
     """Take new landing files through to gold; rows with rescued data are logged and kept out of silver."""
-    return landing_to_gold(spark, data_dir, open_lake(spark, lake), STRICT)
+    lake = open_lake(spark, lake)
+    return landing_to_gold(spark, data_dir, lake, STRICT, every, infer_types=infer_types, add_columns=add_columns)
 
 
 def landing_to_gold_keep_rescued(
-    spark: SparkSession, data_dir: str, lake: Lake | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | str | None = None,
+    every: str = "",
+    infer_types: bool = False,
+    add_columns: bool = False,
 ) -> DataFrame:
     """Take new landing files through to gold with their rescued rows, counting different customers per city."""
-    return landing_to_gold(spark, data_dir, open_lake(spark, lake), KEEP_RESCUED)
+    lake = open_lake(spark, lake)
+    return landing_to_gold(spark, data_dir, lake, KEEP_RESCUED, every, infer_types=infer_types, add_columns=add_columns)
 
 
 def topic_to_gold(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """Land the topic and a full customer extract, run the graph, and return spend by occupation and gender.
 
-    Changes are ordered by the sender's clock and by the source's update time. An extract is numbered
-    after the runs that have finished, so a restart finds its own and does not land it again.
+    Changes are ordered by the sender's clock and by the source's update time, which land as a last column.
     """
     lake = open_lake(spark, lake)
+    run, extracts = _Run(spark, lake, "topic_to_gold"), f"{lake.landing}/full_extracts"
     messages = land_messages(stream_topic(spark, data_dir), lake, ["msg_time"])
     catch_up(messages)
+    land_full_extract(spark, data_dir, f"{extracts}/run-{run.number}", lake.scratch)
+    bronzes = [
+        Bronze(Deliveries.below(spark, messages.path), FACT, lake, "msg_time"),
+        Bronze(Deliveries.below(spark, extracts), DIM, lake, "updated_at"),
+    ]
+    gold = run_graph(bronzes, lake, STRICT)
+    run.finish()
+    return gold[TOTAL_SPEND]
+
+
+def _time_after(bronzes: list[Bronze]) -> datetime:
+    """Now, or just after the newest load if that claims to be later."""
+    [newest] = union_all(one.read().select("load_time") for one in bronzes).agg(F.max("load_time")).toArrow()[0]
+    return max(datetime.now(UTC).replace(tzinfo=None), (newest.as_py() or datetime.min) + timedelta(microseconds=1))
+
 
-    extracts = f"{lake.landing}/full_extracts"
-    number = STRICT.gold[-1].stored_in(spark, lake).version() + 1
-    customers = read_table(spark, data_dir, "source_customers").select(*customer_fields(), "updated_at")
-    write_once(spark, f"{extracts}/run-{number}", lambda draft: customers.write.save(draft, "csv", **CSV_OPTIONS))
+def warehouse_incremental_run(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    """Land the topic and each job's source changes, and carry those very files through to gold.
 
-    fact_bronze = ingest_own_files(spark, messages.path, FACT, lake, "msg_time")
-    dim_bronze = ingest_own_files(spark, f"{extracts}/run-*", DIM, lake, "updated_at")
-    return run_graph(fact_bronze, dim_bronze, lake, STRICT)[TOTAL_SPEND]
+    A new lake begins with the given bronze tables and the silver tables made from them. All rows of a run get one
+    load time, later than any before. A job that does not say where its files go is refused and keeps its mark.
+    """
+    lake = open_lake(spark, lake)
+    run, extract = _Run(spark, lake, "incremental"), next_extract(spark, data_dir, lake, needs_target=True)
+    messages = land_messages(stream_topic(spark, data_dir), lake)
+    with running([messages], None) as [consumer]:
+        if extract.number == files.pin(spark, f"{run.folder}/extract.json", lambda: extract.number):
+            extract.execute(configured_source(spark, data_dir))
+        consumer.awaitTermination()
+
+    def bronzes_at(load_time: datetime) -> list[Bronze]:
+        landed = Deliveries.below(spark, messages.path), Deliveries.announced(spark, delivery_notes(lake))
+        return [Bronze(deliveries, feed, lake, load_time) for deliveries, feed in zip(landed, FEEDS, strict=True)]
+
+    stored = bronzes_at(datetime.min)
+    if run.number == 1:
+        for bronze in stored:
+            bronze.begin_with(read_table(spark, data_dir, bronze.feed.bronze_input))
+        update_silver(stored, lake, STRICT)
+    load_time = files.pin(spark, f"{run.folder}/load_time.json", lambda: _time_after(stored).isoformat())
+    gold = run_graph(bronzes_at(datetime.fromisoformat(load_time)), lake, STRICT)
+    run.finish()
+    return as_one_report(gold)
+
+
+def continuous_topic_to_silver(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | str | None = None,
+    every: str = "0 seconds",
+    until_stopped: bool = False,
+) -> DataFrame:
+    """Run consumer, bronze ingest, staging and history together, and return the staged transactions.
+
+    Each stage starts a batch at intervals of ``every``, by default as soon as its last has ended. With
+    ``until_stopped`` the job waits for more messages until a stop is requested; otherwise it ends once the
+    last message has passed every stage.
+    """
+    lake = open_lake(spark, lake)
+    is_over = watch_for_stop(spark, lake) if until_stopped else None
+    messages = land_messages(stream_topic(spark, data_dir), lake)
+    files.make_folder(spark, messages.path)
+    bronze = Bronze(Deliveries.below(spark, messages.path), FACT, lake)
+    staging, *others = chain.from_iterable(layers_above([bronze], lake, STRICT))
+    keep_running([messages], [bronze, staging, *others], every, is_over)
+    return staging.read().drop("load_time")

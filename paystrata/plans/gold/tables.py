@@ -71,7 +71,7 @@ def matched_spend(facts: DataFrame, customers: DataFrame, *tables: GoldTable) ->
 
 
 def _refresh(spark: SparkSession, data_dir: str, lake: Lake | str | None, table: GoldTable) -> DataFrame:
-    silver = Silver(spark, data_dir)
+    silver = Silver(spark, data_dir, lake)
     return table.refresh(matched_spend(silver.versions(), silver.customers(), table), open_lake(spark, lake))
 
 
@@ -106,6 +106,6 @@ def distinct_customers_by_city_category(
 def enriched_transactions(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """Refresh the wide table of current transactions with the attributes of their customers."""
     lake = open_lake(spark, lake)
-    wide = Silver(spark, data_dir).transactions_with_customers(lake.scratch)
+    wide = Silver(spark, data_dir, lake).transactions_with_customers(lake.scratch)
     table = Table(spark, f"{lake.gold}/enriched_transactions")
     return table.replace(wide.select(FACT.key, *FACT.values, "load_time", *DIM.values))

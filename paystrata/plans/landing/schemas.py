@@ -1,12 +1,10 @@
 """Inferring the column types of a landing feed, and pinning them so that later files cannot change them."""
 
-import json
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.feeds import Feed
 from paystrata.functions.csv_text import fields_of
 from paystrata.functions.text import DECIMAL
 from paystrata.sources.landing import files_of_all_feeds, line_blocks
@@ -16,6 +14,7 @@ from paystrata.storage.table import Table
 
 # From narrow to wide: each type holds every value of the types before it.
 TYPES = ["int", "bigint", "double", "string"]
+UNFIT_SHARE = 0.05
 
 
 def _type_rank(text: Column) -> Column:
@@ -49,10 +48,6 @@ def daily_column_types(landed: DataFrame) -> DataFrame:
     )
 
 
-def _inferred_schemas(spark: SparkSession, lake: Lake) -> Table:
-    return Table(spark, f"{lake.metadata}/inferred_schemas", ["feed", "column_name"])
-
-
 def landing_schema_inference(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """Pin each feed's types from its first day of files, and show which columns have drifted since.
 
@@ -62,7 +57,7 @@ def landing_schema_inference(spark: SparkSession, data_dir: str, lake: Lake | st
     landed = files_of_all_feeds(spark, data_dir)
     daily = files.materialize(daily_column_types(landed), lake.scratch)
     first_days = landed.groupBy("feed").agg(F.min("landed_at").cast("date").alias("landed_date"))
-    pinned = _inferred_schemas(spark, lake)
+    pinned = Table(spark, f"{lake.metadata}/inferred_schemas", ["feed", "column_name"])
     if pinned.version() > 0:
         first_days = first_days.join(pinned.read(), "feed", "left_anti")
     first_types = daily.join(first_days, ["feed", "landed_date"]).groupBy(pinned.keys)
@@ -79,16 +74,12 @@ def landing_schema_inference(spark: SparkSession, data_dir: str, lake: Lake | st
     )
 
 
-def inferred_types(spark: SparkSession, lake: Lake, feed: Feed) -> dict[str, str]:
-    """The types that :func:`landing_schema_inference` pinned for the expected columns of a feed."""
-    wanted = (F.col("feed") == feed.name) & F.col("column_name").isin(feed.header)
-    found = dict(_inferred_schemas(spark, lake).read().where(wanted).drop("feed").collect())
-    return {name: found.get(name, "string") for name in feed.header}
+def fitting_types(records: DataFrame, wanted: Sequence[str], unfit_share: float = UNFIT_SHARE) -> dict[str, str]:
+    """For each ``wanted`` column with a value, the narrowest type that fits all but ``unfit_share`` of its values.
 
-
-def pin_types(spark: SparkSession, table_path: str, proposed: Mapping[str, str]) -> dict[str, str]:
-    """The types of the table at ``table_path``: those stored by its first run, which is given ``proposed``."""
-    path = f"{table_path}_types.json"
-    if not files.exists(spark, path):
-        files.write_text(spark, path, json.dumps(dict(proposed)))
-    return json.loads(files.read_text(spark, path))
+    ``records`` have ``names`` and ``fields``. Ingest rescues the rest, so one bad amount need not make a column text.
+    """
+    fields = records.select("fields", F.posexplode("names").alias("place", "name")).where(F.col("name").isin(wanted))
+    ranked = fields.select("name", _type_rank(F.get("fields", F.col("place"))).alias("type_rank")).dropna()
+    usual = F.expr(f"percentile_disc({1 - unfit_share}) WITHIN GROUP (ORDER BY type_rank)")
+    return {name: TYPES[int(rank)] for name, rank in ranked.groupBy("name").agg(usual).collect()}

@@ -1,47 +1,33 @@
 """From bronze to the silver staging tables: drop the rows that break a rule, and count them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paystrata.feeds import DIM, FACT, Feed
-from paystrata.functions.times import utc_now
-from paystrata.operators.expectations import Rules, expect_or_drop, fails, rule_counts
+from paystrata.operators.expectations import expect_or_drop
 from paystrata.plans.silver.views import CUSTOMER_RULE, offered
 from paystrata.sources.tables import stream_table
 from paystrata.storage.lake import Lake, open_lake
-from paystrata.streaming.sinks import BatchSink, FileSink, catch_up
+from paystrata.streaming.sinks import RuleSink
 
 
-def count_rules(rows: DataFrame, rules: Rules, lake: Lake, table: str) -> BatchSink:
-    """Record for every batch how many rows passed and failed each rule on their way into ``table``."""
-    verdicts = rows.select(*[(~fails(condition)).alias(name) for name, condition in rules.items()])
+def rule_counts_path(lake: Lake, table: str) -> str:
+    """Where it is recorded how many rows passed and failed each rule on their way into ``table``."""
+    return f"{lake.log}/rule_counts/{table}"
 
-    def count(batch: DataFrame) -> DataFrame:
-        return rule_counts(batch, {name: name for name in rules}).select(
-            "rule_name",
-            (F.col("checked_rows") - F.col("failed_rows")).alias("passed_rows"),
-            F.col("failed_rows").alias("dropped_rows"),
-            utc_now().alias("counted_at"),
-        )
 
-    return BatchSink(verdicts, f"{lake.log}/rule_counts/{table}", count)
-
-
-def stage(bronze: DataFrame, feed: Feed, lake: Lake, keep_rescued: bool = False) -> tuple[FileSink, BatchSink]:
-    """The sinks of a feed's staging table and of its rule counts.
+def stage(bronze: DataFrame, feed: Feed, lake: Lake, keep_rescued: bool = False) -> RuleSink:
+    """The sink of a feed's staging table and of its rule counts.
 
     Rescued rows are set aside before the rule and so are no violations, unless ``keep_rescued`` lets
     them through with their unfit values null.
     """
     rows, table = offered(bronze, feed, keep_rescued), feed.table("staging")
-    passed = FileSink(expect_or_drop(rows, CUSTOMER_RULE), f"{lake.silver}/{table}")
-    return passed, count_rules(rows, CUSTOMER_RULE, lake, table)
+    counts, choices = rule_counts_path(lake, table), {"keep_rescued": keep_rescued}
+    return RuleSink(rows, f"{lake.silver}/{table}", CUSTOMER_RULE, expect_or_drop, counts, choices)
 
 
 def _run(spark: SparkSession, data_dir: str, feed: Feed, lake: Lake, keep_rescued: bool) -> DataFrame:
-    staging, counts = stage(stream_table(spark, data_dir, feed.bronze_input), feed, lake, keep_rescued)
-    catch_up(staging, counts)
-    return staging.read()
+    return stage(stream_table(spark, data_dir, feed.bronze_input), feed, lake, keep_rescued).run()
 
 
 def fact_silver_staging(

@@ -6,29 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.feeds import DIM, FACT
 from paystrata.operators.changes import tracked_history
-from paystrata.operators.expectations import expect_or_drop, fails_any
+from paystrata.operators.expectations import violations
 from paystrata.operators.timeline import Timeline
-from paystrata.plans.silver.staging import count_rules
+from paystrata.plans.silver.staging import rule_counts_path
 from paystrata.plans.silver.views import change_spec, key_rule, keyed_changes, silver_path, staged
 from paystrata.sources.tables import stream_table
 from paystrata.storage.lake import Lake, open_lake
 from paystrata.streaming.merges import apply_changes, keep_versions
-from paystrata.streaming.sinks import FileSink, MergeSink, Sink, catch_up
+from paystrata.streaming.sinks import MergeSink, RuleSink
 
 
 def transaction_history(staging: DataFrame, lake: Lake) -> MergeSink:
-    """The sink that keeps every version of the staged transactions."""
-    keyed = expect_or_drop(staging, key_rule(FACT))
-    return apply_changes(keyed, silver_path(lake.silver, FACT), change_spec(FACT), scd_type=2)
-
-
-def keyless_transactions(staging: DataFrame, lake: Lake) -> list[Sink]:
-    """The sinks that keep and count the staged transactions that no history can hold for want of an id."""
-    rule = key_rule(FACT)
-    return [
-        FileSink(staging.where(fails_any(rule)), f"{lake.silver}/{FACT.table('keyless')}"),
-        count_rules(staging, rule, lake, FACT.table("silver")),
-    ]
+    """The sink that keeps every version of the staged transactions, and sets aside and counts those without an id."""
+    counts = rule_counts_path(lake, FACT.table("silver"))
+    keyless = RuleSink(staging, f"{lake.silver}/{FACT.table('keyless')}", key_rule(FACT), violations, counts)
+    return apply_changes(staging, silver_path(lake.silver, FACT), change_spec(FACT), scd_type=2, quarantine=keyless)
 
 
 def customer_dimension(staging: DataFrame, lake: Lake) -> MergeSink:
@@ -38,11 +30,8 @@ def customer_dimension(staging: DataFrame, lake: Lake) -> MergeSink:
 
 def fact_silver_scd2(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """Merge new bronze transactions into the type 2 history, where each load of an id is a version."""
-    lake = open_lake(spark, lake)
     staging = staged(stream_table(spark, data_dir, FACT.bronze_input), FACT)
-    history = transaction_history(staging, lake)
-    catch_up(history, *keyless_transactions(staging, lake))
-    return history.read()
+    return transaction_history(staging, open_lake(spark, lake)).run()
 
 
 def dim_silver_scd1(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from paystrata.feeds import FACT
 from paystrata.functions.text import first_reason, parse_as
-from paystrata.functions.times import floor_div, moment
-from paystrata.operators.timeline import Timeline, sum_before
+from paystrata.functions.times import moment
 from paystrata.sources.landing import CSV_OPTIONS
 from paystrata.sources.topic import Topic, captured_messages, parse_messages, stream_topic
 from paystrata.storage.lake import Lake, open_lake
 from paystrata.storage.table import Table
-from paystrata.streaming.sinks import BatchSink, FileSink
+from paystrata.streaming.service import keep_running, watch_for_stop
+from paystrata.streaming.sinks import FileSink
 
 POSITION = ["msg_partition", "msg_offset", "msg_time"]
 FIRST_START = datetime(2024, 4, 18)
@@ -26,9 +26,20 @@ def land_messages(messages: DataFrame, lake: Lake, extra_columns: Sequence[str]
     return FileSink(records, f"{lake.landing}/topic", "csv", CSV_OPTIONS)
 
 
-def topic_to_landing(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
-    """Land every new message as a CSV record of six texts; an unreadable one lands as six nulls."""
-    return land_messages(stream_topic(spark, data_dir), open_lake(spark, lake)).run()
+def topic_to_landing(
+    spark: SparkSession, data_dir: str, lake: Lake | str | None = None, every: str = "", messages_per_batch: int = 10
+) -> DataFrame:
+    """Land every new message as a CSV record of six texts; an unreadable one lands as six nulls.
+
+    A broker hands out at most ``messages_per_batch`` at a time, or all if that is 0. With ``every``, such as
+    "10 seconds", the job asks for messages at that interval until a stop is requested.
+    """
+    lake = open_lake(spark, lake)
+    landing = land_messages(stream_topic(spark, data_dir, max_messages_per_batch=messages_per_batch), lake)
+    if not every:
+        return landing.run()
+    keep_running([landing], [], every, watch_for_stop(spark, lake))
+    return landing.read()
 
 
 def topic_dead_letters(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
@@ -64,7 +75,7 @@ def topic_start_from_latest(
     start is now, and Spark itself saves the positions in the checkpoint.
     """
     lake = open_lake(spark, lake)
-    messages = stream_topic(spark, data_dir)
+    messages = stream_topic(spark, data_dir, starting_offsets="latest")
     if not Topic.configured(spark).servers:
         positions = Table(spark, f"{lake.metadata}/topic_start_positions")
         if positions.version() == 0:
@@ -73,28 +84,3 @@ def topic_start_from_latest(
         messages = messages.join(positions.read(), "msg_partition", "left").where(is_due)
     received = messages.select(*POSITION, F.octet_length("msg_value").alias("value_bytes"))
     return FileSink(received, f"{lake.log}/received_messages").run()
-
-
-def cut_into_batches(messages: DataFrame, limit: int) -> DataFrame:
-    """Pack each partition's messages, in offset order, into rows whose ``payload`` holds at most ``limit``."""
-    numbered = Timeline.of(messages, ["msg_partition"], ["msg_offset"]).with_looks(place=sum_before(F.lit(1)))
-    batches = numbered.groupBy("msg_partition", floor_div(F.zeroifnull("place"), limit).alias("batch")).agg(
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.count("*").alias("messages"),
-        F.sort_array(F.collect_list(F.struct("msg_offset", "msg_time", "msg_key", "msg_value"))).alias("payload"),
-    )
-    return batches.drop("batch")
-
-
-def broker_rate_limited_consume(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
-    """Take the topic in batches of at most ten messages, store each batch once, and list the batches.
-
-    A broker is subscribed to with the configured login and hands out no more per micro-batch than
-    ``spark.paystrata.topic.maxMessagesPerBatch``. The captured topic can only be read file by file, so
-    there the limit is kept by cutting each micro-batch up, which bounds the batches but not their pace.
-    """
-    limit = Topic.configured(spark).max_messages_per_batch
-    path = f"{open_lake(spark, lake).landing}/message_batches"
-    batches = BatchSink(stream_topic(spark, data_dir), path, lambda messages: cut_into_batches(messages, limit))
-    return batches.run().drop("payload")

@@ -7,12 +7,12 @@ from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paystrata.functions.times import moment
-from paystrata.operators.frames import empty_frame, union_all
+from paystrata.operators.frames import empty_frame, side_by_side, union_all
 from paystrata.settings import setting
 from paystrata.sources.tables import SCHEMAS, read_table
 from paystrata.storage.files import materialize
@@ -26,6 +26,16 @@ class CustomerSource(Protocol):
         """Return, with a ``job_id``, the rows changed since each job's ``old_mark``, and errors by job id."""
 
 
+def _wanted_by_any(jobs: list[dict]) -> Column:
+    """The jobs' databases and marks as constants, so that the scan skips what is older. Halving keeps it shallow."""
+    if len(jobs) > 1:
+        return _wanted_by_any(jobs[::2]) | _wanted_by_any(jobs[1::2])
+    if not jobs:
+        return F.lit(False)
+    in_database, mark = F.col("source_db_name") == jobs[0]["source_db_name"], jobs[0]["old_mark"]
+    return in_database if mark is None else in_database & (F.col("updated_at") > moment(mark))
+
+
 @dataclass(frozen=True)
 class StoredSource:
     """All databases in one table, which a single scan serves to every job."""
@@ -34,7 +44,8 @@ class StoredSource:
 
     def changed_rows(self, jobs: DataFrame, scratch: str) -> tuple[DataFrame, dict[int, str]]:
         is_new = F.col("old_mark").isNull() | (F.col("updated_at") > F.col("old_mark"))
-        matched = self.rows.join(jobs.select("job_id", "source_db_name", "old_mark"), "source_db_name")
+        marks = jobs.select("job_id", "source_db_name", "old_mark")
+        matched = self.rows.where(_wanted_by_any(marks.toArrow().to_pylist())).join(marks, "source_db_name")
         return matched.where(is_new).select("job_id", *self.rows.columns), {}
 
 
@@ -77,7 +88,8 @@ class JdbcSource:
         spark = jobs.sparkSession
         schema = StructType.fromDDL(EXTRACTED)
         copies, errors = [empty_frame(spark, schema)], {}
-        for job in jobs.toLocalIterator():
+
+        def copy(job: Row) -> None:
             try:
                 rows = self.read(spark, job)
                 if job.old_mark is not None:
@@ -87,6 +99,8 @@ class JdbcSource:
                 copies.append(materialize(typed, scratch))
             except (Py4JJavaError, PySparkException, ValueError) as error:
                 errors[job.job_id] = str(getattr(error, "java_exception", error))
+
+        side_by_side(copy, jobs.collect())
         return union_all(copies), errors
 
 

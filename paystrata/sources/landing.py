@@ -1,15 +1,22 @@
-"""Landing files, as rows of ``(file_name, landed_at, content)`` and as blocks of their lines."""
+"""Landing files: in a folder, or as the rows ``(file_name, landed_at, content)`` of a table.
 
-from pyspark.sql import DataFrame, SparkSession
+In a table, a record is one line. In a folder, a quoted field may hold line breaks.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.feeds import FEEDS, Feed
-from paystrata.functions.csv_text import lines_of
+from paystrata.functions.csv_text import fields_of, fields_of_record, lines_of
 from paystrata.functions.times import FULL_PRECISION, as_utc
-from paystrata.operators.frames import evaluate_once, union_all
+from paystrata.operators.frames import empty_frame, evaluate_once, union_all
 from paystrata.settings import setting
 from paystrata.sources.tables import file_stream_reader, read_table, stream_table
-from paystrata.storage.files import qualified
+from paystrata.storage.files import literal, qualified
 
 # The dialect of the files that the warehouse lands itself. Any text reads back as it was written.
 CSV_OPTIONS = {
@@ -27,23 +34,36 @@ CSV_OPTIONS = {
 LINES_PER_BLOCK = 2_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Lines of a delivered file may also end in CRLF.
+_DELIVERED = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
 
 
-def folder_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The files below a landing folder, named by their path in it. Each landed when it was last modified."""
-    reader = file_stream_reader(spark) if streaming else spark.read
-    return reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("file_name"),
+def _uri() -> Column:
+    return F.col("_metadata.file_path").alias("uri")
+
+
+def _described(listing: DataFrame, prefix_length: int) -> DataFrame:
+    """Name files by their path without a prefix. Each landed when it was last modified."""
+    return listing.select(
+        "path",
+        F.substr("path", F.lit(prefix_length + 1)).alias("file_name"),
         as_utc(F.col("modificationTime")).alias("landed_at"),
+        _uri(),
         F.col("content").cast("string"),
     )
 
 
+def _files_below(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
+    reader = file_stream_reader(spark) if streaming else spark.read
+    listing = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    return _described(listing, len(qualified(spark, folder)) + 1)
+
+
 def landing_files(spark: SparkSession, data_dir: str, feed: Feed, streaming: bool = False) -> DataFrame:
-    """A feed's files: those in ``spark.paystrata.landing.<feed>`` if that is set, else its landing table."""
+    """A feed's files with their whole content: those in ``spark.paystrata.landing.<feed>``, else its table."""
     folder = setting(spark, f"landing.{feed.name}")
     if folder:
-        return folder_files(spark, folder, streaming)
+        return _files_below(spark, folder, streaming).drop("path", "uri")
     return (stream_table if streaming else read_table)(spark, data_dir, feed.landing_input)
 
 
@@ -76,3 +96,83 @@ def line_blocks(files: DataFrame) -> DataFrame:
     A file is read by one task however large it is, and parsing a line costs many times as much as moving it.
     """
     return cut_into_blocks(files).repartition("file_name", "block")
+
+
+def headed_blocks(files: DataFrame) -> DataFrame:
+    return line_blocks(files).withColumn("names", fields_of(F.col("header")))
+
+
+def records_of_blocks(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("line", F.explode("lines")).withColumn("fields", fields_of(F.col("line")))
+
+
+def _headed_files(listing: DataFrame) -> DataFrame:
+    """Add the ``names`` in the first line of each listed file that has one.
+
+    The list passes through the machine that runs the stream, which has made it in the first place.
+    """
+    spark, listed = listing.sparkSession, listing.toArrow()
+    if len(listed) == 0:
+        return empty_frame(spark, listing.schema).withColumn("names", F.array(F.lit("")))
+    text = spark.read.text([literal(path) for path in listed["path"].to_pylist()], recursiveFileLookup=True)
+    opening = text.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+    lines = opening.select(_uri(), "value", F.monotonically_increasing_id().alias("place"))
+    headers = lines.groupBy("uri").agg(fields_of(F.min_by("value", "place")).alias("names"))
+    headed = spark.createDataFrame(listed, listing.schema).join(headers, "uri")
+    return spark.createDataFrame(headed.toArrow(), headed.schema)
+
+
+def _read_by_position(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    """The ``fields`` of each record. Those beyond the header are taken from the raw text of their record."""
+    columns = [f"_c{place}" for place in range(width)]
+    schema = ", ".join(f"{name} string" for name in (*columns, "raw"))
+    reader = spark.read.options(recursiveFileLookup=True, **_DELIVERED)
+    rows = reader.csv(paths, schema, columnNameOfCorruptRecord="raw")
+    surplus = F.slice(fields_of_record(F.col("raw")), width + 1, F.length("raw"))
+    fields = F.when(F.col("raw").isNull(), F.array(*columns)).otherwise(F.concat(F.array(*columns), surplus))
+    return rows.select(_uri(), fields.alias("fields"))
+
+
+def _records_of_files(headed: DataFrame) -> DataFrame:
+    """Read files of any size with Spark's CSV reader, in one scan for all headers of a width."""
+    spark, paths = headed.sparkSession, defaultdict(list)
+    for path, width in headed.select("path", F.size("names")).collect():
+        paths[width].append(literal(path))
+    scans = [_read_by_position(spark, paths[width], width) for width in paths]
+    return union_all(scans or [empty_frame(spark, "uri string, fields array<string>")]).join(headed, "uri")
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """A stream of CSV ``files``, and how to open a batch of them.
+
+    ``headed`` gives rows with ``file_name``, ``landed_at`` and the header's ``names``. ``records`` turns each of
+    those into one row per record, with its ``fields``.
+    """
+
+    files: DataFrame
+    headed: Callable[[DataFrame], DataFrame] = _headed_files
+    records: Callable[[DataFrame], DataFrame] = _records_of_files
+
+    @classmethod
+    def of_feed(cls, spark: SparkSession, data_dir: str, feed: Feed) -> "Deliveries":
+        """The files in ``spark.paystrata.landing.<feed>`` if that is set, else those of the feed's landing table."""
+        if folder := setting(spark, f"landing.{feed.name}"):
+            return cls.below(spark, folder)
+        return cls(stream_table(spark, data_dir, feed.landing_input), headed_blocks, records_of_blocks)
+
+    @classmethod
+    def below(cls, spark: SparkSession, folder: str) -> "Deliveries":
+        """The files below a folder, named by their path in it."""
+        return cls(_files_below(spark, folder, streaming=True).drop("content"))
+
+    @classmethod
+    def announced(cls, spark: SparkSession, notes: str) -> "Deliveries":
+        """The files of finished folders, wherever those lie. Each line of a text file in ``notes`` names one."""
+
+        def headed(batch: DataFrame) -> DataFrame:
+            session, folders = batch.sparkSession, [literal(folder) for (folder,) in batch.collect()]
+            listing = session.read.load(folders, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+            return _headed_files(_described(listing, 0).drop("content"))
+
+        return cls(file_stream_reader(spark).text(f"{literal(notes)}/*.txt"), headed)

@@ -29,21 +29,20 @@ class Topic:
     servers: str | None = None
     username: str | None = None
     password: str = field(default="", repr=False)
-    max_messages_per_batch: int = 10
-    starting_offsets: str = "latest"
+    max_messages_per_batch: int = 0
+    starting_offsets: str = "earliest"
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> "Topic":
-        """The topic described by the session's ``spark.paystrata.topic.*`` settings."""
+    def configured(cls, spark: SparkSession, **defaults) -> "Topic":
+        """The topic described by the ``spark.paystrata.topic.*`` settings, and else by a consumer's ``defaults``."""
+        usual = cls(**defaults)
         return cls(
-            name=setting(spark, "topic.name", cls.name),
+            name=setting(spark, "topic.name", usual.name),
             servers=setting(spark, "topic.servers"),
             username=setting(spark, "topic.username"),
-            password=setting(spark, "topic.password", cls.password),
-            max_messages_per_batch=int(
-                setting(spark, "topic.maxMessagesPerBatch", str(cls.max_messages_per_batch))
-            ),
-            starting_offsets=setting(spark, "topic.startingOffsets", cls.starting_offsets),
+            password=setting(spark, "topic.password", usual.password),
+            max_messages_per_batch=int(setting(spark, "topic.maxMessagesPerBatch", str(usual.max_messages_per_batch))),
+            starting_offsets=setting(spark, "topic.startingOffsets", usual.starting_offsets),
         )
 
     def connection_options(self) -> dict[str, str]:
@@ -57,9 +56,9 @@ class Topic:
 
     def consumer_options(self) -> dict[str, str]:
         """Options of a streaming consumer. The start position only applies while it has no checkpoint."""
-        return self.connection_options() | {
+        limit = {"maxOffsetsPerTrigger": str(self.max_messages_per_batch)} if self.max_messages_per_batch else {}
+        return self.connection_options() | limit | {
             "subscribe": self.name,
-            "maxOffsetsPerTrigger": str(self.max_messages_per_batch),
             "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
             "startingOffsets": self.starting_offsets,
         }
@@ -77,9 +76,9 @@ def from_broker_records(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to the configured topic."""
-    topic = Topic.configured(spark)
+def stream_topic(spark: SparkSession, data_dir: str, **defaults) -> DataFrame:
+    """Subscribe to the configured topic: unless told otherwise, from its first message and without a limit."""
+    topic = Topic.configured(spark, **defaults)
     if topic.servers:
         return from_broker_records(spark.readStream.load(format="kafka", **topic.consumer_options()))
     return stream_table(spark, data_dir, "topic_messages").where(F.col("topic") == topic.name)

@@ -5,14 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 
 from paystrata.operators.changes import ChangeSpec, merge_history, merge_newest, rows_to_store, versions
-from paystrata.streaming.sinks import MergeSink
+from paystrata.streaming.sinks import MergeSink, RuleSink
 
 
 def _together(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return batch if stored is None else batch.unionByName(stored)
 
 
-def apply_changes(changes: DataFrame, path: str, spec: ChangeSpec, scd_type: int) -> MergeSink:
+def apply_changes(
+    changes: DataFrame, path: str, spec: ChangeSpec, scd_type: int, quarantine: RuleSink | None = None
+) -> MergeSink:
     """Keep the newest row (``scd_type`` 1) or every version (2) of each key in the table at ``path``.
 
     There is no watermark: however late a change arrives, it takes its place by ``spec.sequence``.
@@ -22,7 +24,12 @@ def apply_changes(changes: DataFrame, path: str, spec: ChangeSpec, scd_type: int
     keys = list(spec.keys)
     merge, row_keys = (merge_newest, keys) if scd_type == 1 else (merge_history, [*keys, "valid_from"])
     return MergeSink(
-        changes, path, row_keys, lambda stored, batch: rows_to_store(merge(stored, batch, spec)), match_on=keys
+        changes,
+        path,
+        row_keys,
+        lambda stored, batch: rows_to_store(merge(stored, batch, spec)),
+        match_on=keys,
+        quarantine=quarantine,
     )
 
 

@@ -1,23 +1,32 @@
 """Sinks for streams. Each pairs a stream with its output and a checkpoint folder beside that output."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from contextlib import ExitStack, nullcontext
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager, nullcontext
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from paystrata.operators.expectations import Rules, expect_or_drop, fails
 from paystrata.operators.frames import cached, empty_frame
 from paystrata.sources.tables import file_stream_reader
 from paystrata.storage import files
 from paystrata.storage.table import Table
 
+RULE_COUNTS = "batch_id bigint, rule_name string, passed_rows bigint, dropped_rows bigint, counted_at timestamp_ntz"
+
 
 class Sink(ABC):
-    def __init__(self, rows: DataFrame, path: str):
+    """``choices`` says how the rows were made. An output that was begun with other choices is refused."""
+
+    def __init__(self, rows: DataFrame, path: str, choices: dict | None = None):
         self.rows = rows
         self.path = path
+        self.choices = choices
         self.spark = rows.sparkSession
 
     @abstractmethod
@@ -30,6 +39,7 @@ class Sink(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process the input that is there now and stop, or keep going at intervals such as ``"1 minute"``."""
+        self._claim()
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self._writer().option("checkpointLocation", f"{self.path}_checkpoint")
         return writer.trigger(**trigger).start()
@@ -39,26 +49,38 @@ class Sink(ABC):
         catch_up(self)
         return self.read()
 
+    def _claim(self) -> None:
+        begun = self.choices and files.pin(self.spark, f"{self.path}_choices.json", lambda: self.choices)
+        if begun != self.choices:
+            raise ValueError(f"{self.path} was begun with {begun}, not {self.choices}; give this job its own lake")
+
     def _no_input(self) -> DataFrame:
         return empty_frame(self.spark, self.rows.schema)
 
 
-def catch_up(*sinks: Sink) -> None:
-    """Run sinks side by side until each has processed its available input; leave none running on failure."""
-    with ExitStack() as running:
+@contextmanager
+def running(sinks: Iterable[Sink], every: str | None) -> Iterator[list[StreamingQuery]]:
+    """Start sinks in order for the length of a block, and leave none running after it, even on failure."""
+    with ExitStack() as started:
         queries = []
         for sink in sinks:
-            queries.append(sink.start())
-            running.callback(queries[-1].stop)
+            queries.append(sink.start(every))
+            started.callback(queries[-1].stop)
+        yield queries
+
+
+def catch_up(*sinks: Sink) -> None:
+    """Run sinks side by side until each has processed its available input."""
+    with running(sinks, None) as queries:
         for query in queries:
             query.awaitTermination()
 
 
 class FileSink(Sink):
-    """An append-only table, filled by Spark's file sink, that later stages can stream from."""
+    """An append-only table, filled by Spark's file sink."""
 
     def __init__(self, rows: DataFrame, path: str, file_format: str = "parquet", options: dict | None = None):
-        super().__init__(rows, path)
+        super().__init__(rows, path, {"columns": rows.columns})
         self.file_format = file_format
         self.options = options or {}
 
@@ -68,10 +90,6 @@ class FileSink(Sink):
     def read(self) -> DataFrame:
         return self.spark.read.load(self.path, self.file_format, self.rows.schema, **self.options)
 
-    def stream(self) -> DataFrame:
-        reader = file_stream_reader(self.spark)
-        return reader.load(self.path, self.file_format, self.rows.schema, **self.options)
-
 
 class BrokerSink(Sink):
     """A topic on a Kafka broker. Delivery is at least once: a task that is run again sends its rows again."""
@@ -96,30 +114,88 @@ class BatchSink(Sink):
     """
 
     def __init__(
-        self, rows: DataFrame, path: str, transform: Callable[[DataFrame], DataFrame], cache_batch: bool = False
+        self,
+        rows: DataFrame,
+        path: str,
+        transform: Callable[[DataFrame], DataFrame],
+        cache_batch: bool = False,
+        choices: dict | None = None,
     ):
-        super().__init__(rows, path)
+        super().__init__(rows, path, choices)
         self.transform = transform
         self.cache_batch = cache_batch
+        self._batches = f"{files.literal(path)}/batch=*"
 
     def _writer(self) -> DataStreamWriter:
         return self.rows.writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"{self.path}/batch-{batch_id:010d}"
         with cached(batch) if self.cache_batch else nullcontext():
-            files.write_once(self.spark, folder, lambda draft: self.transform(batch).write.parquet(draft))
+            files.write_once(self.spark, self._folder(batch_id), lambda draft: self._write(batch, batch_id, draft))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
+
+    def _write(self, batch: DataFrame, batch_id: int, folder: str) -> None:
+        self.transform(batch).write.parquet(folder)
 
     def newest_schema(self) -> StructType | None:
-        batches = files.count_matching(self.spark, self.path, "batch-*")
-        return self.spark.read.parquet(f"{self.path}/batch-{batches - 1:010d}").schema if batches else None
+        batches = files.count_matching(self.spark, self.path, "batch=[0-9]*")
+        return self.spark.read.parquet(self._folder(batches - 1)).schema if batches else None
+
+    def schema(self) -> StructType:
+        return self.newest_schema() or self.transform(self._no_input()).schema
 
     def read(self) -> DataFrame:
         """All batches in the columns of the newest; older batches show null in columns added since."""
-        schema = self.newest_schema()
-        if schema is None:
-            return self.transform(self._no_input()).limit(0)
-        return self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        if not files.count_matching(self.spark, self.path, "batch=*"):
+            return empty_frame(self.spark, self.schema())
+        return self.spark.read.schema(self.schema()).parquet(self._batches)
+
+    def stream(self) -> DataFrame:
+        """The table as a stream for a later stage, in the columns that it has now."""
+        return file_stream_reader(self.spark).schema(self.schema()).parquet(self._batches)
+
+
+class RuleSink(BatchSink):
+    """Stores ``choose(batch, rules)``, and counts in the same pass how many rows of the batch fail each rule.
+
+    The counts are stored under ``counts`` before the rows and under the batch's number, so each is there once.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        path: str,
+        rules: Rules,
+        choose: Callable[[DataFrame, Rules], DataFrame],
+        counts: str,
+        choices: dict | None = None,
+    ):
+        super().__init__(rows, path, lambda batch: choose(batch, rules), choices=choices)
+        self.rules = rules
+        self.counts = counts
+
+    def schema(self) -> StructType:
+        return self.rows.schema
+
+    def _write(self, batch: DataFrame, batch_id: int, folder: str) -> None:
+        observation, path = Observation(), f"{self.counts}/batch-{batch_id}.json"
+        failures = [F.count_if(fails(condition)).alias(name) for name, condition in self.rules.items()]
+        super()._write(batch.observe(observation, F.count("*").alias("_rows"), *failures), batch_id, folder)
+        seen = dict.fromkeys(["_rows", *self.rules], 0) | observation.get
+        common = {"batch_id": batch_id, "counted_at": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%S.%f}"}
+        counts = [
+            common | {"rule_name": name, "passed_rows": seen["_rows"] - seen[name], "dropped_rows": seen[name]}
+            for name in self.rules
+        ]
+        if not files.exists(self.spark, path):
+            files.write_text(self.spark, path, "\n".join(map(json.dumps, counts)))
+
+
+def read_rule_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """What a :class:`RuleSink` has counted: one row per batch and rule."""
+    return spark.read.json(counts, RULE_COUNTS)
 
 
 class UpsertSink(Sink):
@@ -142,6 +218,7 @@ class MergeSink(Sink):
     ``merge(stored, batch)`` is given the stored rows that share their ``match_on`` columns with a row of
     the batch, or None while there is no table, and returns the rows to upsert. The batch id is committed
     together with them, so a replayed batch changes nothing. ``prepare`` is applied to a batch first.
+    A ``quarantine`` is shown every batch, and the rows that fail its rules are not merged.
     """
 
     def __init__(
@@ -152,9 +229,11 @@ class MergeSink(Sink):
         merge: Callable[[DataFrame | None, DataFrame], DataFrame],
         match_on: list[str] | None = None,
         prepare: Callable[[DataFrame], DataFrame] | None = None,
+        quarantine: RuleSink | None = None,
     ):
         super().__init__(rows, path)
-        self.table = Table(self.spark, path, keys)
+        self.table = Table(self.spark, path, keys, match_on)
+        self.quarantine = quarantine
         self.merge = merge
         self.match_on = match_on or keys
         self.prepare = prepare or (lambda batch: batch)
@@ -165,12 +244,12 @@ class MergeSink(Sink):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_applied(batch_id):
             return
+        if self.quarantine:
+            self.quarantine.apply(batch, batch_id)
+            batch = expect_or_drop(batch, self.quarantine.rules)
         batch = self.prepare(batch)
-        if self.table.version() == 0:
-            self.table.upsert(self.merge(None, batch), batch_id)
-            return
-        with cached(batch), cached(self.table.matching(batch.select(self.match_on))) as stored:
-            self.table.upsert(self.merge(stored, batch), batch_id)
+        with cached(batch) if self.table.version() else nullcontext():
+            self.table.upsert(self.merge(self.table.matching(batch.select(self.match_on)), batch), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read() if self.table.version() else self.merge(None, self.prepare(self._no_input()))

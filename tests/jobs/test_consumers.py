@@ -1,23 +1,25 @@
 import json
-from collections import defaultdict
 from datetime import datetime
 from itertools import product
 from pathlib import Path
 
+import pytest
+from pyspark.sql.streaming import DataStreamReader
+
 from paystrata.feeds import FACT
+from paystrata.jobs import all_jobs
 from paystrata.plans.bronze.ingest import fact_bronze_ingest
 from paystrata.plans.landing.compaction import landing_compaction
-from paystrata.plans.topic.consumers import (
-    broker_rate_limited_consume,
-    topic_dead_letters,
-    topic_start_from_latest,
-    topic_to_landing,
-)
+from paystrata.plans.topic.consumers import topic_dead_letters, topic_start_from_latest, topic_to_landing
 from paystrata.plans.topic.publishing import send_random_transactions
 from paystrata.sources.generator import generate_transactions
 from paystrata.sources.topic import encode_messages
-from tests.odd_tables import deliver_share
-from tests.support import bag, deliver, forget_last_commits, records, run_sql, settings, tuples
+from tests.support import bag, deliver, settings, stop, tuples
+
+OTHER_CONSUMERS = [
+    "topic_to_gold", "warehouse_incremental_run", "continuous_topic_to_silver", "topic_dead_letters",
+    "stream_redelivery_dedup", "stream_hourly_category_spend", "stream_enrich_transactions", "stream_customer_sessions",
+]
 
 
 def message(partition: int, offset: int, day: int, value: bytes | None = None) -> dict:
@@ -50,12 +52,16 @@ def test_the_landed_messages_can_be_ingested_and_compacted_from_their_folder(spa
     assert tuples(compacted.groupBy().sum("source_files", "records")) == [(2, 2)]
 
 
-def test_any_text_survives_the_way_through_csv(spark, inputs, lake):
+def test_any_text_survives_the_way_through_csv_into_bronze(spark, inputs, lake):
     characters = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "\x00", "\ufeff", "😀"]
     texts = ["".join(text) for length in (1, 2, 3) for text in product(characters, repeat=length)] + ["x" * 2_000_000]
     bodies = [json.dumps(dict.fromkeys(FACT.header, text)).encode() for text in texts]
     folder = deliver(inputs, "topic_messages", [message(0, offset, 15, body) for offset, body in enumerate(bodies)])
     assert bag(topic_to_landing(spark, folder, lake)) == {(text,) * len(FACT.header): 1 for text in texts}
+    with settings(spark, {"landing.fact": f"{lake.landing}/topic"}):
+        bronze = tuples(fact_bronze_ingest(spark, "unused", lake).select(*FACT.header[:4], "_rescued_data"))
+    ingested = [(*fields, *list(json.loads(rescued).values())[:-1]) for *fields, rescued in bronze]
+    assert sorted(ingested) == sorted((text,) * len(FACT.header) for text in texts)
 
 
 def test_a_dead_letter_keeps_its_bytes(spark, inputs, lake):
@@ -74,22 +80,21 @@ def test_after_the_first_start_the_saved_position_wins(spark, inputs, lake):
     assert sorted(tuples(received.select("msg_partition", "msg_offset"))) == [(0, 2), (0, 3), (0, 4), (1, 9), (2, 0)]
 
 
-def test_every_message_is_in_one_batch_of_at_most_ten(spark, either_size, inputs, lake):
-    for share in range(2):
-        forget_last_commits(lake)
-        listed = broker_rate_limited_consume(spark, deliver_share(inputs, ["topic_messages"], share, 2), lake)
-    batches = records(spark.read.parquet(f"{lake.landing}/message_batches", recursiveFileLookup=True))
-    assert len(batches) == listed.count()
-    taken, sizes = [], defaultdict(list)
-    for batch in batches:
-        offsets = [held["msg_offset"] for held in batch["payload"]]
-        assert (batch["first_offset"], batch["last_offset"]) == (offsets[0], offsets[-1])
-        assert batch["messages"] == len(offsets)
-        sizes[batch["msg_partition"]].append(len(offsets))
-        taken += [(batch["msg_partition"], held["msg_offset"], held["msg_value"]) for held in batch["payload"]]
-    sent = "SELECT msg_partition, msg_offset, msg_value FROM topic_messages WHERE topic = 'transactions' ORDER BY ALL"
-    assert sorted(taken) == tuples(run_sql(sent, str(inputs)))
-    assert all(set(sorted(partition)[2:]) == {10} for partition in sizes.values())
+@pytest.mark.parametrize(
+    ("name", "limit", "start"),
+    [
+        ("topic_to_landing", "10", "earliest"),
+        ("topic_start_from_latest", None, "latest"),
+        *[(name, None, "earliest") for name in OTHER_CONSUMERS],
+    ],
+)
+def test_what_each_consumer_asks_of_a_broker(spark, odd_inputs, monkeypatch, name, limit, start):
+    asked = {}
+    monkeypatch.setattr(DataStreamReader, "load", lambda _, **options: stop(asked.update(options)))
+    # The address is made up for the test.
+    with settings(spark, {"topic.servers": "broker.invalid:9092"}), pytest.raises(InterruptedError):
+        all_jobs()[name](spark, odd_inputs)
+    assert (asked["format"], asked.get("maxOffsetsPerTrigger"), asked["startingOffsets"]) == ("kafka", limit, start)
 
 
 def test_random_transactions_are_sent_until_the_time_is_up(spark, lake):

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 
 from paystrata.plans.bronze.ingest import dim_bronze_ingest
-from paystrata.plans.control.extract import ExtractRun, logged_extract_run, source_extract_to_landing
-from paystrata.plans.control.notices import read_outbox
+from paystrata.plans.control.extract import ExtractRun, logged_extract_run, next_extract, source_extract_to_landing
+from paystrata.plans.control.notices import read_outbox, run_notifications
 from paystrata.plans.control.run_log import read_run_log
-from tests.support import bag, deliver, records, settings, stop, tuples
+from paystrata.sources.customers import configured_source
+from tests.support import assert_same, bag, defined, deliver, physical_plan, records, settings, stop, tuples
 
 
 def customer(number: int, day: int | None) -> dict:
@@ -20,13 +21,14 @@ def customer(number: int, day: int | None) -> dict:
 def folder(inputs):
     """Job 1 has a mark on 2 April, and job 2 is listed twice."""
     job = {"source_name": "sqlstore", "source_db_name": "ledger", "email_id": "duty@mail.invalid"}
+    job |= {"storage_url": "https://store.invalid/", "container_name": "in-box"}
     deliver(inputs, "job_parameters", [job | {"job_id": job_id} for job_id in (1, 2, 2)])
     deliver(inputs, "extract_marks", [{"job_id": 1, "high_water": datetime(2024, 4, 2)}])
     return deliver(inputs, "source_customers", [customer(1, None), customer(2, 2), customer(3, 3) | {"city": ' a,"b"'}])
 
 
 def landed_customers(lake) -> list[str]:
-    files = Path(lake.landing, "sqlstore", "ledger").rglob("*.csv")
+    files = Path(lake.landing, "store.invalid/in-box/sqlstore/ledger").rglob("*.csv")
     return sorted(line.split(",")[0] for path in files for line in path.read_text().splitlines()[1:])
 
 
@@ -40,15 +42,35 @@ def test_each_run_lands_only_what_changed(spark, inputs, folder, lake):
 
 def test_the_landed_files_can_be_ingested(spark, folder, lake):
     source_extract_to_landing(spark, folder, lake)
-    [path] = Path(lake.landing, "sqlstore").rglob("*.csv")
+    [path] = Path(lake.landing).rglob("*.csv")
     assert path.read_text().startswith("customer_id,age_group,city,occupation,gender,marital status,avg_income\n")
-    with settings(spark, {"landing.dim": f"{lake.landing}/sqlstore"}):
+    with settings(spark, {"landing.dim": f"{lake.landing}/store.invalid/in-box/sqlstore"}):
         bronze = dim_bronze_ingest(spark, folder, lake)
     assert tuples(bronze.select("file_name", "customer_id", "city", "_rescued_data")) == [
         (f"ledger/job-1-run-1/{path.name}", "CUS3", ' a,"b"', None)
     ]
 
 
+def test_a_setting_says_which_folder_a_storage_url_stands_for(spark, folder, lake, tmp_path):
+    with settings(spark, {"storage.https://store.invalid/": tmp_path / "mounted"}):
+        source_extract_to_landing(spark, folder, lake)
+    assert len(list(tmp_path.glob("mounted/in-box/sqlstore/ledger/job-1-run-1/*.csv"))) == 1
+    assert landed_customers(lake) == []
+
+
+def test_the_marks_reach_the_scan(spark, folder, lake):
+    jobs = next_extract(spark, folder, lake).jobs.where("error IS NULL")
+    rows, _ = configured_source(spark, folder).changed_rows(jobs, lake.scratch)
+    assert "GreaterThan(updated_at,2024-04-02" in physical_plan(rows)
+
+
+def test_the_notifier_returns_only_its_own_notices_from_a_shared_outbox(spark, odd_inputs, lake):
+    logged_extract_run(spark, odd_inputs, lake)
+    notices = run_notifications(spark, odd_inputs, lake)
+    assert_same(notices.drop("email_body"), defined("notice_headers", odd_inputs))
+    assert read_outbox(spark, lake).count() > notices.count()
+
+
 @pytest.mark.parametrize("step", ["_land", "_store_marks"])
 def test_a_rerun_after_a_stop_lands_no_row_twice(spark, inputs, folder, lake, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

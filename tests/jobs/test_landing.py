@@ -3,15 +3,24 @@ from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from paystrata.feeds import FACT
-from paystrata.plans.bronze.evolution import WideningIngest, bronze_schema_evolution
-from paystrata.plans.bronze.ingest import fact_bronze_ingest, ingest_files
+from paystrata.plans.bronze.evolution import bronze_schema_evolution
+from paystrata.plans.bronze.ingest import fact_bronze_ingest
+from paystrata.plans.flows.warehouse import landing_to_gold_strict
 from paystrata.plans.landing.compaction import landing_compaction
-from paystrata.plans.landing.schemas import inferred_types, landing_schema_inference
-from paystrata.sources.landing import landing_files
-from tests.support import bag, defined, deliver, forget_last_commits, records, settings, tuples
+from paystrata.plans.landing.schemas import landing_schema_inference
+from tests.support import (
+    assert_same,
+    bag,
+    data_dir,
+    defined,
+    deliver,
+    forget_last_commits,
+    records,
+    run_sql,
+    settings,
+    tuples,
+)
 
 
 def land(inputs: Path, day: int, **contents: str) -> str:
@@ -39,7 +48,7 @@ def test_files_are_ingested_from_a_folder_once_each_however_old(spark, tmp_path,
     assert min(loads) >= (began,)
 
 
-def test_inferred_types_stay_pinned_and_later_misfits_are_rescued(spark, inputs, lake):
+def test_inferred_types_stay_pinned(spark, inputs, lake):
     landing_schema_inference(spark, land(inputs, 2, first="spend,transaction_id\n1.5,7"), lake)
     folder = land(inputs, 1, earlier="spend,transaction_id\nn/a,8")
     report = landing_schema_inference(spark, folder, lake)
@@ -47,11 +56,44 @@ def test_inferred_types_stay_pinned_and_later_misfits_are_rescued(spark, inputs,
         ("fact", "spend", 2, "double", "string", True),
         ("fact", "transaction_id", 2, "int", "int", False),
     ]
-    files = landing_files(spark, folder, FACT, streaming=True)
-    ingest_files(files, FACT, lake, F.col("landed_at"), inferred_types(spark, lake, FACT)).run()
-    assert bag(fact_bronze_ingest(spark, folder, lake).select("spend", "_rescued_data")) == Counter(
-        [(1.5, None), (None, '{"spend":"n/a","_file_path":"earlier"}')]
-    )
+
+
+def test_an_ingest_can_infer_its_types_and_keeps_them(spark, inputs, lake):
+    first = "\n".join(["spend,transaction_id,till", *["1.5,7,3"] * 30, "n/a,8,4"])
+    fact_bronze_ingest(spark, land(inputs, 1, first=first), lake, infer_types=True, add_columns=True)
+    later = land(inputs, 2, later="spend,transaction_id,till\n2,3000000000,T5")
+    bronze = fact_bronze_ingest(spark, later, lake, infer_types=True).select("spend", FACT.key, "till", "_rescued_data")
+    assert [data_type for _, data_type in bronze.dtypes] == ["double", "int", "int", "string"]
+    assert bag(bronze) == {
+        (1.5, 7, 3, None): 30,
+        (None, 8, 4, '{"spend":"n/a","_file_path":"first"}'): 1,
+        (2.0, None, None, '{"till":"T5","transaction_id":"3000000000","_file_path":"later"}'): 1,
+    }
+
+
+def test_a_folder_gives_the_same_bronze_rows_as_the_table_of_its_files(spark, tmp_path):
+    for name, content in tuples(run_sql("SELECT file_name, content FROM fact_landing", data_dir("sf0.01"))):
+        (tmp_path / name).write_bytes(content.encode())
+    with settings(spark, {"landing.fact": tmp_path}):
+        assert_same(fact_bronze_ingest(spark, "unused"), defined("fact_bronze_ingest", data_dir("sf0.01")))
+
+
+def test_records_in_a_folder_may_span_lines_and_outgrow_their_header(spark, tmp_path):
+    (tmp_path / "[a]{b}%20.csv").write_bytes(b'\n\nspend,category\n1,"a\nb"\n\n2,"c\n""d",x,"y,\nz"\n3\n')
+    with settings(spark, {"landing.fact": tmp_path}):
+        bronze = fact_bronze_ingest(spark, "unused").select("spend", "category", "_rescued_data")
+    surplus = '{"_c2":"x","_c3":"y,\\nz","_file_path":"[a]{b}%20.csv"}'
+    assert sorted(tuples(bronze)) == [(1, "a\nb", None), (2, 'c\n"d', surplus), (3, None, None)]
+
+
+def test_any_number_of_new_columns_of_any_name_reach_bronze_and_their_rows_reach_staging(spark, inputs, lake):
+    names = ["e-mail", "région", "2fa", "a.b", "`", "_id", "fields", "x" * 300, *[f"new{n}" for n in range(250)]]
+    folder = land(inputs, 1, wide=f"customer_id,transaction_id,{','.join(names)}\nCUS1,7,{','.join(names)}")
+    added = bronze_schema_evolution(spark, folder, lake).where("added")
+    assert dict(tuples(added.select("column_name", "filled_rows"))) == dict.fromkeys(names, 1)
+    landing_to_gold_strict(spark, folder, lake)
+    staging = spark.read.parquet(f"{lake.silver}/fact_transactions_staging")
+    assert tuples(staging.select("customer_id", FACT.key)) == [("CUS1", 7)]
 
 
 def test_bronze_widens_without_rewriting_old_rows(spark, inputs, lake):
@@ -61,7 +103,7 @@ def test_bronze_widens_without_rewriting_old_rows(spark, inputs, lake):
     forget_last_commits(lake)
     report = bronze_schema_evolution(spark, land(inputs, 3, newer="spend,zone\n3,north"), lake)
 
-    table = WideningIngest(landing_files(spark, str(inputs), FACT, streaming=True), FACT, lake).read()
+    table = spark.read.parquet(f"{lake.bronze}/fact_transactions_bronze", mergeSchema=True)
     assert sorted(tuples(table.select("spend", "till no", "zone", "_rescued_data"))) == [
         (1, None, None, None),
         (2, "T1", None, '{"SPEND":"9","_file_path":"new"}'),

@@ -6,20 +6,32 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from paystrata.plans.flows import warehouse
-from paystrata.plans.flows.warehouse import Variant, landing_to_gold, landing_to_gold_strict, topic_to_gold
+from paystrata.plans.control.extract import ExtractRun
+from paystrata.plans.flows import graph, warehouse
+from paystrata.plans.flows.graph import Variant
+from paystrata.plans.flows.warehouse import (
+    landing_to_gold,
+    landing_to_gold_keep_rescued,
+    landing_to_gold_strict,
+    topic_to_gold,
+    warehouse_incremental_run,
+)
 from paystrata.plans.gold.spend_reports import gold_current_versions
 from paystrata.plans.gold.tables import TOTAL_SPEND, GoldTable, enriched_transactions, total_spend_by_occupation_gender
 from paystrata.plans.silver.increments import scd1_increment_merge, scd2_increment_merge
-from paystrata.plans.silver.staging import fact_silver_staging
+from paystrata.plans.silver.staging import fact_silver_staging, rule_counts_path
 from paystrata.plans.silver.tables import dim_silver_scd1, fact_silver_scd2
+from paystrata.plans.topic.consumers import topic_to_landing
+from paystrata.sources.customers import JdbcSource
+from paystrata.sources.tables import read_table
 from paystrata.storage.table import Table
+from paystrata.streaming.sinks import read_rule_counts
 from tests.odd_tables import deliver_share
-from tests.support import assert_same, bag, defined, run_sql, settings, stop, tuples
+from tests.support import assert_same, bag, defined, deliver, forget_last_commits, run_sql, settings, stop, tuples
 
 
 def rule_totals(spark, lake, table: str) -> tuple[int, int]:
-    counts = spark.read.parquet(f"{lake.log}/rule_counts/{table}", recursiveFileLookup=True)
+    counts = read_rule_counts(spark, rule_counts_path(lake, table))
     return tuples(counts.agg(F.sum("passed_rows"), F.sum("dropped_rows")))[0]
 
 
@@ -42,9 +54,46 @@ def test_every_layer_accounts_for_its_rows(spark, odd_inputs, lake):
         return {path for layer in (lake.bronze, lake.silver, lake.log) for path in Path(layer).rglob("*.parquet")}
 
     before = files_below_gold()
+    forget_last_commits(lake)
     assert_same(landing_to_gold_strict(spark, odd_inputs, lake), defined("landing_to_gold_strict", odd_inputs))
     assert files_below_gold() == before
     assert TOTAL_SPEND.stored_in(spark, lake).version() == 2
+    assert rule_totals(spark, lake, "fact_transactions_staging") == (len(staged), len(clean) - len(staged))
+    with pytest.raises(ValueError, match="begun with {'keep_rescued': False}"):
+        landing_to_gold_keep_rescued(spark, odd_inputs, lake)
+
+
+def test_a_landing_folder_with_another_layout_is_refused(spark, odd_inputs, lake):
+    topic_to_landing(spark, odd_inputs, lake)
+    with pytest.raises(ValueError, match="give this job its own lake"):
+        topic_to_gold(spark, odd_inputs, lake)
+
+
+def test_an_incremental_run_survives_stops_and_a_later_one_adds_only_what_is_new(spark, inputs, lake, monkeypatch):
+    folder = deliver_share(inputs, ["topic_messages"], 0, 2)
+    for owner, step in [(ExtractRun, "_store_marks"), (graph, "stage"), (GoldTable, "refresh")]:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(owner, step, stop)
+            warehouse_incremental_run(spark, folder, lake)
+    assert_same(warehouse_incremental_run(spark, folder, lake), defined("warehouse_incremental_run", folder))
+    report = spark.read.parquet(f"{lake.log}/extract_runs/*/report").where("job_id = 3")
+    assert tuples(report.select("error", "new_mark")) == [("the job does not say where to land", None)]
+
+    warehouse_incremental_run(spark, deliver_share(inputs, ["topic_messages"], 1, 2), lake)
+    given = len(run_sql("FROM fact_bronze", folder)) + len(defined("topic_to_landing", folder))
+    bronze = spark.read.parquet(f"{lake.bronze}/fact_transactions_bronze")
+    assert bronze.count() == given
+    assert bronze.where("file_name IS NOT NULL").select("load_time").distinct().count() == 2
+
+
+def test_a_full_extract_reads_the_configured_databases(spark, inputs, lake, monkeypatch):
+    # The database is a stand-in for the test.
+    deliver(inputs, "job_parameters", [{"job_id": job_id, "source_db_name": "ledger"} for job_id in (1, 2)])
+    live = deliver(inputs / "live", "source_customers", [{"customer_id": "CUS1"}])
+    monkeypatch.setattr(JdbcSource, "read", lambda *_: read_table(spark, live, "source_customers"))
+    with settings(spark, {"source.table": "customers"}):
+        topic_to_gold(spark, deliver(inputs, "topic_messages", []), lake)
+    assert tuples(spark.read.parquet(f"{lake.bronze}/dim_transactions_bronze").select("customer_id")) == [("CUS1",)]
 
 
 def test_a_variant_without_the_log_and_with_current_versions_only(spark, odd_inputs, lake):
@@ -57,7 +106,7 @@ def test_a_variant_without_the_log_and_with_current_versions_only(spark, odd_inp
 
 
 def test_stops_at_one_layer_after_another_change_nothing(spark, odd_inputs, lake, monkeypatch):
-    steps = [(warehouse, "ingest_own_files"), (warehouse, "stage"), (Table, "_commit"), (GoldTable, "refresh")]
+    steps = [(warehouse, "Bronze"), (graph, "stage"), (Table, "_commit"), (GoldTable, "refresh")]
     for owner, step in steps:
         with monkeypatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException)):
             patch.setattr(owner, step, stop)
@@ -81,6 +130,8 @@ def test_reports_can_read_the_stored_silver_tables_instead_of_bronze(spark, inpu
     with settings(spark, {"silver": lake.silver}):
         for report in (total_spend_by_occupation_gender, gold_current_versions, enriched_transactions):
             assert_same(report(spark, "unused"), defined(report.__name__, folder))
+    for report in (total_spend_by_occupation_gender, enriched_transactions):
+        assert_same(report(spark, "unused", lake), defined(report.__name__, folder))
 
 
 def test_a_gold_table_is_written_in_the_order_of_its_groups(spark, odd_inputs, lake):

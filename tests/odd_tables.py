@@ -177,6 +177,7 @@ def _job_parameters() -> list[dict]:
     ]
     return [
         {"job_id": job, "source_name": None if job == 7 else "sqlstore", "source_db_name": database, "email_id": email}
+        | {"storage_url": "https://store.invalid/", "container_name": "" if job == 3 else "in-box"}
         for job, database, email in jobs
     ]
 

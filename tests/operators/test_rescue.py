@@ -3,7 +3,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from paystrata.operators.rescue import bind_by_header, rescue
-from paystrata.sources.landing import LINES_PER_BLOCK, line_blocks
+from paystrata.sources.landing import LINES_PER_BLOCK, headed_blocks, records_of_blocks
 from paystrata.sources.tables import SCHEMAS
 from tests.support import frame, session_conf, tuples
 
@@ -12,7 +12,7 @@ TYPES = {"full name": "string", "age": "int"}
 
 def bound(spark, content: str):
     files = frame(spark, SCHEMAS["fact_landing"], [("é.csv", datetime(2024, 4, 1), content)])
-    return bind_by_header(line_blocks(files), TYPES).drop("file_name", "landed_at")
+    return bind_by_header(headed_blocks(files), TYPES, records_of_blocks).drop("file_name", "landed_at")
 
 
 def test_columns_are_found_by_their_exact_name(spark):

@@ -11,7 +11,7 @@ def test_broker_and_login_come_from_the_session(spark):
     # The address and the login are made up for the test.
     login = {"topic.servers": "broker.invalid:9092", "topic.username": "reader", "topic.password": 'not"real\\'}
     with settings(spark, login):
-        topic = Topic.configured(spark)
+        topic = Topic.configured(spark, max_messages_per_batch=10, starting_offsets="latest")
     options = topic.consumer_options()
     assert options.pop("kafka.sasl.jaas.config").endswith(r'required username="reader" password="not\"real\\";')
     assert options == {
