@@ -1,33 +1,44 @@
 """A watch on the run log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.functions.times import moment
 from paystrata.plans.control.run_reports import of_end, of_start, timed_events
 from paystrata.sources.tables import stream_table
 from paystrata.storage.lake import Lake, open_lake
+from paystrata.storage.table import Table
 from paystrata.streaming.sinks import MergeSink
 
-DEADLINE = "INTERVAL 2 HOURS"
+TIME_ALLOWED = "INTERVAL 2 HOURS"
 
 
 def _merge_runs(stored: DataFrame | None, events: DataFrame) -> DataFrame:
-    known = events if stored is None else events.unionByName(stored.drop("overdue"))
+    known = events if stored is None else events.unionByName(stored.drop("deadline"))
     runs = known.groupBy("load_id").agg(F.min("start").alias("start"), F.min("first_end_at").alias("first_end_at"))
-    in_time = F.col("first_end_at") <= F.col("start.started_at") + F.expr(DEADLINE)
-    return runs.withColumn("overdue", F.col("start").isNotNull() & ~in_time.eqNullSafe(True))
+    return runs.withColumn("deadline", F.col("start.started_at") + F.expr(TIME_ALLOWED))
 
 
-def stream_overdue_runs(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
-    """Flag the runs that started and have no end within two hours.
+def stream_overdue_runs(
+    spark: SparkSession, data_dir: str, lake: Lake | str | None = None, as_of: datetime = datetime.max
+) -> DataFrame:
+    """Store and list the runs that started and have no end within two hours.
 
-    The stored table has every run's first start and first end, so a timely end that arrives late, or
-    even before the start, clears the flag.
+    A run counts only once its deadline lies before ``as_of``. A scheduler passes the present; by default the log is
+    taken as complete and every deadline has passed. Each run's deadline and first end are kept, so a timely end
+    that arrives late, or even before the start, clears its run.
     """
+    lake = open_lake(spark, lake)
     events = timed_events(stream_table(spark, data_dir, "run_events")).select(
         "load_id",
         of_start(F.struct(F.col("time").alias("started_at"), "env", "flow_name")).alias("start"),
         of_end(F.col("time")).alias("first_end_at"),
     )
-    runs = MergeSink(events, f"{open_lake(spark, lake).log}/run_deadlines", ["load_id"], _merge_runs).run()
-    return runs.where("overdue").select("load_id", "start.env", "start.flow_name", "start.started_at", "first_end_at")
+    runs = MergeSink(events, f"{lake.log}/run_deadlines", ["load_id"], _merge_runs).run()
+    end, deadline = F.col("first_end_at"), F.col("deadline")
+    has_passed = deadline.isNotNull() if as_of == datetime.max else deadline < moment(as_of)
+    overdue = runs.where(has_passed & (end.isNull() | (end > deadline)))
+    columns = ["load_id", "start.env", "start.flow_name", "start.started_at", "first_end_at"]
+    return Table(spark, f"{lake.log}/overdue_runs").replace(overdue.select(columns))
