@@ -1,9 +1,12 @@
 """A streaming job gives the same result however its input is ordered, cut into batches and interrupted."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from paystrata.jobs import all_jobs
+from paystrata.settings import PREFIX
 from paystrata.storage.lake import Lake
 from paystrata.storage.table import Table
 from tests.odd_tables import deliver_share
@@ -37,18 +40,28 @@ STREAMED_TABLES = {
     "stream_gold_incremental": BRONZE,
     "landing_to_gold_strict": LANDING,
     "topic_to_gold": TOPIC,
+    "continuous_topic_to_silver": TOPIC,
+    "rescued_issue_resolution": BRONZE,
 }
 DELIVERIES = 3
 
 
+@pytest.fixture(scope="module")
+def bucketing(spark):
+    """A session in which even tiny keyed tables have several buckets."""
+    session = spark.newSession()
+    session.conf.set(f"{PREFIX}smallTableBytes", "0")
+    return session
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_deliveries_with_a_replayed_batch(spark, side_by_side, tmp_path, name):
+def test_shuffled_deliveries_with_a_replayed_batch(bucketing, side_by_side, tmp_path, name):
     def run_in_shares(job: str):
         inputs, lake = tmp_path / job / "inputs", Lake.under(str(tmp_path / job / "lake"))
         for delivery in range(DELIVERIES):
             if delivery == DELIVERIES - 1:
                 forget_last_commits(lake)
-            result = JOBS[job](spark, deliver_share(inputs, STREAMED_TABLES[job], delivery, DELIVERIES), lake)
+            result = JOBS[job](bucketing, deliver_share(inputs, STREAMED_TABLES[job], delivery, DELIVERIES), lake)
         return result.toArrow(), defined(job, str(inputs))
 
     assert_same(*side_by_side(run_in_shares, name))
@@ -63,3 +76,4 @@ def test_live_totals_survive_a_stop_between_any_two_of_their_tables(spark, input
             patch.setattr(Table, "_commit", lambda table, change: stop(commit(table, change)))
             job(spark, folder, lake)
     assert_same(job(spark, folder, lake), defined("stream_gold_incremental", folder))
+    assert not list(Path(lake.scratch).iterdir())
