@@ -1,7 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -9,26 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.lookups import Lookup
+from paystrata.settings import setting
 from paystrata.storage.files import materialize
 
-# How much of its partition a task holds at a time; an Arrow batch has 10,000 edges by default.
-BATCHES_PER_CHUNK = 100
+# How many edges a task holds at a time.
+EDGES_PER_CHUNK = 1_000_000
 
 
-def _as_stars(pairs: DataFrame, level: int) -> DataFrame:
+def _edges(pairs: DataFrame) -> DataFrame:
+    ordered = pairs.select(F.least(*pairs.columns).alias("one"), F.greatest(*pairs.columns).alias("other"))
+    return ordered.where(F.col("one") != F.col("other"))
+
+
+def _as_stars(edges: DataFrame, level: int, chunk_size: int) -> DataFrame:
     """Replace edges by others that connect the same nodes: each ``node`` to a ``root`` with its ``rank``.
 
     A node's root is the one ranked first, by a fresh hash, among those that it reaches within a chunk of
     the edges. The chunks depend on the order of the rows, so the result must be stored before it is used.
     """
 
-    # A local function, so that workers need not import this package.
+    # Local functions, so that workers need not import this package.
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for first in filter(len, batches):
+            held = [first]
+            while sum(map(len, held)) < chunk_size and (batch := next(batches, None)) is not None:
+                held.append(batch)
+            yield pa.Table.from_batches(held)
+
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
-            edges = pa.Table.from_batches(chunk)
-            ends = pa.concat_arrays(edges["one"].chunks + edges["other"].chunks).dictionary_encode()
+        for chunk in chunks(batches):
+            ends = pa.concat_arrays(chunk["one"].chunks + chunk["other"].chunks).dictionary_encode()
             ranks = np.empty(len(ends.dictionary), np.int64)
-            ranks[ends.indices] = np.concatenate([edges["one_rank"], edges["other_rank"]])
+            ranks[ends.indices] = np.concatenate([chunk["one_rank"], chunk["other_rank"]])
             by_rank = np.argsort(ranks)
             one, other = np.argsort(by_rank)[ends.indices].reshape(2, -1)
             root = np.arange(len(ranks))
@@ -39,8 +50,6 @@ def _as_stars(pairs: DataFrame, level: int) -> DataFrame:
             nodes = ends.dictionary.take(by_rank)
             yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]})
 
-    ordered = pairs.select(F.least(*pairs.columns).alias("one"), F.greatest(*pairs.columns).alias("other"))
-    edges = ordered.where(F.col("one") != F.col("other")).distinct()
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(level), end) for end in edges.columns})
     node_type = edges.dtypes[0][1]
     return ranked.mapInArrow(stars, f"node {node_type}, root {node_type}, rank bigint")
@@ -51,19 +60,21 @@ def connected_components(pairs: DataFrame, scratch: str) -> DataFrame:
 
     At each level every node takes the first-ranked of its roots as its label, and nodes with one label are
     merged. That shrinks the graph by a constant factor whatever its shape, so a chain of n nodes takes at
-    most about log n levels, which together cost a small multiple of the first. They are stored under
-    ``scratch``.
+    most about log n levels, which together cost a small multiple of the first. Once the counted edges fit
+    one chunk, one task ends the work. The levels are stored under ``scratch``.
     """
-    stars = materialize(_as_stars(pairs, 0), scratch)
-    levels = []
-    while not stars.isEmpty():
+    chunk_size = int(setting(pairs.sparkSession, "edgesPerChunk", str(EDGES_PER_CHUNK)))
+    edges, levels = materialize(_edges(pairs), scratch), []
+    while edges.count() > chunk_size:
+        stars = materialize(_as_stars(edges.distinct(), len(levels), chunk_size), scratch)
         first_root = F.min(F.struct("rank", "root"))["root"]
         labels = Lookup(stars.groupBy("node").agg(first_root.alias("label")), "node", scratch)
         levels.append(labels.table)
         turned = labels.attach_to(stars).select(F.col("root").alias("node"), F.col("label").alias("other_label"))
-        stars = materialize(_as_stars(labels.attach_to(turned).drop("node"), len(levels)), scratch)
+        edges = materialize(_edges(labels.attach_to(turned).drop("node")), scratch)
 
-    components = (levels.pop() if levels else stars.drop("rank")).toDF("node", "component")
+    last_stars = materialize(_as_stars(edges.coalesce(1), len(levels), chunk_size), scratch)
+    components = last_stars.drop("rank").toDF("node", "component")
     for labelled in reversed(levels):
         followed = Lookup(components.toDF("label", "component"), "label", scratch).attach_to(labelled, "left")
         components = followed.select("node", F.coalesce("component", "label").alias("component"))

@@ -4,6 +4,7 @@ from itertools import pairwise
 import pytest
 
 from paystrata.operators.components import connected_components
+from paystrata.settings import PREFIX
 from tests.support import frame, session_conf, tuples
 
 
@@ -15,8 +16,8 @@ def brute_force(edges: list[tuple]) -> set[frozenset]:
     return {group for group in groups if len(group) > 1}
 
 
-@pytest.mark.parametrize("one_task", [True, False])
-def test_chains_stars_and_random_edges(spark, lake, one_task):
+@pytest.mark.parametrize(("edges_per_chunk", "one_task"), [(1_000, True), (100, True), (3, False)])
+def test_chains_stars_and_random_edges(spark, lake, edges_per_chunk, one_task):
     random_ = random.Random(0)
     edges = [
         *pairwise(f"chain{number}" for number in range(150)),
@@ -24,7 +25,8 @@ def test_chains_stars_and_random_edges(spark, lake, one_task):
         *[(f"n{random_.randrange(300)}", f"n{random_.randrange(300)}") for _ in range(200)],
         *[("", "😀"), ("😀", ""), ("alone", "alone")],
     ]
-    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": one_task}):
+    plan = {"spark.sql.adaptive.coalescePartitions.enabled": one_task, f"{PREFIX}edgesPerChunk": edges_per_chunk}
+    with session_conf(spark, plan):
         found = tuples(connected_components(frame(spark, "one string, other string", edges), lake.scratch))
     labels = dict(found)
     assert len(labels) == len(found)

@@ -30,7 +30,12 @@ ARROW_TYPES = {
 }
 
 # Settings under which tiny tables are treated like huge ones: hot keys are split and nothing is broadcast.
-AS_IF_LARGE = {f"{PREFIX}hotKeyRows": 8, f"{PREFIX}broadcastBytes": -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+AS_IF_LARGE = {
+    f"{PREFIX}hotKeyRows": 8,
+    f"{PREFIX}edgesPerChunk": 50,
+    f"{PREFIX}broadcastBytes": -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 def data_dir(scale: str) -> str:
