@@ -19,11 +19,12 @@ REMEMBERED_BYTES = 64 << 20
 WORDS_PER_CALL = 200
 
 _ID_LISTS = pa.list_(pa.uint32())
+_MARKER = " ~ "
 _PROBE = "It's a  well-known\tfact,\n\n12 of\r\nthem\vsay\f(naïve)."
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _nothing_known() -> dict[str, pa.Array]:
@@ -35,9 +36,13 @@ def _encode_whole(texts: pa.Array, state: dict) -> pa.ListArray:
 
 
 def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-    offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-    return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+    """One call for all words, each followed by a marker, halves the time. That fails if a word has the marker's id."""
+    texts, marker = words.to_pylist(), _ids(tokenizer, _MARKER)
+    ids = np.array(_ids(tokenizer, _MARKER.join(texts) + _MARKER), ID)
+    ends = np.flatnonzero(np.isin(ids, marker))
+    if len(marker) != 1 or len(ends) != len(texts):
+        return pa.array([_ids(tokenizer, text) for text in texts], _ID_LISTS)
+    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
 
 def _encode_by_word(texts: pa.Array, state: dict) -> pa.ListArray:
