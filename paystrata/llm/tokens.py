@@ -14,48 +14,67 @@ from paystrata.llm.columns import text_or_empty
 ID = np.dtype("<u4")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # Text that is encoded at a time, and the size at which a worker forgets the words that it knows.
-CHUNK_BYTES = 16 << 20
-REMEMBERED_BYTES = 64 << 20
-WORDS_PER_CALL = 200
+CHUNK_BYTES = 8 << 20
+REMEMBERED_BYTES = 32 << 20
+WORDS_PER_CALL = 100
 
 _ID_LISTS = pa.list_(pa.uint32())
-_MARKER = " ~ "
-_PROBE = "It's a  well-known\tfact,\n\n12 of\r\nthem\vsay\f(naïve)."
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]", "[.,;:!?#$%&*]"
+_PROBE = "It's a  Well-known\tFACT,\n\n12 of\r\nthem\vsay:\f(naïve) ÀÖØÞ!! Größe.#$%&*;? ÿ"
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _nothing_known() -> dict[str, pa.Array]:
-    return {"words": pa.array([], pa.string()), "ids": pa.array([], _ID_LISTS)}
+def _fresh_state(tokenizer: Tokenizer) -> dict:
+    """The tokenizer, the ids that end a word, and the ``words`` that have been encoded with their ``ids``."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    endings = [number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+    known = {"words": pa.array([], pa.string()), "ids": pa.array([], _ID_LISTS)}
+    return {"tokenizer": tokenizer, "endings": np.array(endings, ID), **known}
 
 
-def _encode_whole(texts: pa.Array, state: dict) -> pa.ListArray:
+def _encode_each(texts: pa.Array, state: dict) -> pa.ListArray:
     return pa.array([np.array(_ids(state["tokenizer"], text.as_py()), ID) for text in texts], _ID_LISTS)
 
 
-def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    """One call for all words, each followed by a marker, halves the time. That fails if a word has the marker's id."""
-    texts, marker = words.to_pylist(), _ids(tokenizer, _MARKER)
-    ids = np.array(_ids(tokenizer, _MARKER.join(texts) + _MARKER), ID)
-    ends = np.flatnonzero(np.isin(ids, marker))
-    if len(marker) != 1 or len(ends) != len(texts):
-        return pa.array([_ids(tokenizer, text) for text in texts], _ID_LISTS)
-    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+def _encode_together(words: pa.Array, state: dict) -> pa.ListArray:
+    """Encode many words per call and cut the ids at the endings, of which each word should have one."""
+    groups = pa.ListArray.from_arrays([*range(0, len(words), WORDS_PER_CALL), len(words)], words)
+    ids = _encode_each(pc.binary_join(groups, " "), state).values
+    stops = np.flatnonzero(np.isin(ids, state["endings"])) + 1
+    if len(stops) != len(words):
+        return _encode_each(words, state)
+    return pa.ListArray.from_arrays(np.append(0, stops), ids)
 
 
-def _encode_by_word(texts: pa.Array, state: dict) -> pa.ListArray:
-    """For a tokenizer that treats each word on its own: encode only the words that ``state`` does not know yet."""
+def _remembered(words: pa.Array, state: dict) -> pa.ListArray:
+    """The ids of each word. Only those that ``state`` does not know yet reach the tokenizer."""
     if state["words"].nbytes + state["ids"].nbytes > REMEMBERED_BYTES:
-        state.update(_nothing_known())
-    split, known = pc.ascii_split_whitespace(texts), len(state["words"])
-    coded = pa.concat_arrays([state["words"], split.values]).dictionary_encode()
-    starts = range(known, len(coded.dictionary), WORDS_PER_CALL)
-    new = [_encode_words(coded.dictionary.slice(start, WORDS_PER_CALL), state["tokenizer"]) for start in starts]
-    state.update(words=coded.dictionary, ids=pa.concat_arrays([state["ids"], *new]))
-    by_word = state["ids"].take(coded.indices[known:])
-    return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
+        state.update(_fresh_state(state["tokenizer"]))
+    coded, known = pa.concat_arrays([state["words"], words]).dictionary_encode(), len(state["words"])
+    new = coded.dictionary[known:]
+    is_simple = pc.match_substring_regex(new, f"^(?:{_LETTERS}+|{_MARKS}+)$").to_numpy(zero_copy_only=False)
+    by_kind = [_encode_each(new.filter(~is_simple), state), _encode_together(new.filter(is_simple), state)]
+    in_order = pa.concat_arrays(by_kind).take(is_simple.argsort(kind="stable").argsort())
+    state.update(words=coded.dictionary, ids=pa.concat_arrays([state["ids"], in_order]))
+    return state["ids"].take(coded.indices[known:])
+
+
+def _joined(ids: pa.ListArray, groups: pa.ListArray) -> pa.ListArray:
+    """Given the ids of every element of ``groups``, those of every group."""
+    return pa.ListArray.from_arrays(ids.offsets.take(groups.offsets), ids.values)
+
+
+def _encode_by_word(texts: pa.Array, state: dict) -> pa.ListArray:
+    """For a tokenizer that drops white space and case and parts letters from the marks after them."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.values.dictionary_encode()
+    is_plain = pc.match_substring_regex(coded.dictionary, f"^{_LETTERS}+{_MARKS}*$")
+    parted = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), f"{_MARKS}+", r" \0")
+    parts = pc.ascii_split_whitespace(pc.if_else(is_plain, parted, coded.dictionary))
+    return _joined(_joined(_remembered(parts.values, state), parts).take(coded.indices), words)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +94,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, max_tokens: int, end_id: int) -> pa.RecordBatch:
     offsets = encoded.offsets.to_numpy().astype(np.int64)
-    ids, sizes = np.insert(encoded.values.to_numpy().astype(ID), offsets[1:], end_id), np.diff(offsets) + 1
+    ids, sizes = np.insert(encoded.values.to_numpy(), offsets[1:], end_id), np.diff(offsets) + 1
     counts = -(-sizes // max_tokens)
     document = np.arange(len(sizes)).repeat(counts)
     number = np.arange(len(document)) - (counts.cumsum() - counts)[document]
@@ -86,7 +105,7 @@ def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, max_tokens: int, end_id: i
             "piece": number.astype(np.int32),
             "start": number * max_tokens,
             "length": length,
-            "ids": pa.array([piece.tobytes() for piece in np.split(ids, length.cumsum()[:-1])], pa.binary()),
+            "ids": pa.array([piece.astype(ID).tobytes() for piece in np.split(ids, length.cumsum()[:-1])], pa.binary()),
         }
     )
 
@@ -103,14 +122,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    drops_spaces = _ids(tokenizer, _PROBE) == [token for word in _PROBE.split() for token in _ids(tokenizer, word)]
-    encode = _encode_by_word if drops_spaces else _encode_whole
+    fresh, probe = _fresh_state(tokenizer), pa.array([_PROBE])
+    goes_by_word = len(fresh["endings"]) and _encode_by_word(probe, fresh) == _encode_each(probe, fresh)
+    encode = _encode_by_word if goes_by_word else _encode_each
     # A worker keeps its copy of a broadcast value from task to task, and with it the words that it has seen.
-    state = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer, **_nothing_known()})
+    state = docs.sparkSession.sparkContext.broadcast(fresh)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             yield _pieces(chunk["doc_id"], encode(chunk["text"].cast(pa.string()), state.value), max_tokens, end_id)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
     return texts.mapInArrow(cut, PIECES)

@@ -98,12 +98,25 @@ def test_ids_do_not_depend_on_chunks_or_on_what_a_worker_remembers(monkeypatch):
     monkeypatch.setattr(tokens, "CHUNK_BYTES", 700)
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 5_000)
     texts, tokenizer = [prose(seed, seed * 7 % 200, 900) for seed in range(60)], Tokenizer.from_file(tokenizer_file())
-    state = {"tokenizer": tokenizer, **tokens._nothing_known()}
+    state = tokens._fresh_state(tokenizer)
     chunks = tokens._chunks(iter(pa.table({"text": texts}).to_batches(7)))
     found = [ids for chunk in chunks for ids in tokens._encode_by_word(chunk["text"], state).to_pylist()]
     assert found == [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_encoding_by_word_agrees_with_the_tokenizer_on_any_text():
+    state = tokens._fresh_state(Tokenizer.from_file(tokenizer_file()))
+    characters = "aJzÉßÿ.,!$' \n" * 30 + "".join(map(chr, range(0x320)))
+
+    @settings(deadline=None, max_examples=300)
+    @given(st.lists(st.text(characters) | st.just(tokens._PROBE), max_size=20))
+    def check(texts):
+        given_texts = pa.array(texts, pa.string())
+        assert tokens._encode_by_word(given_texts, state) == tokens._encode_each(given_texts, state)
+
+    check()
+
+
 def test_unfit_lengths_extra_columns_and_reruns(spark, scratch):
     rows = [*enumerate([None, 0, 11, *[10] * 200, *range(1, 10), *range(1, 10)])]
     pieces = with_clashing_columns(table(spark, "number int, length int", rows))
