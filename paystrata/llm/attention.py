@@ -37,7 +37,7 @@ class AttentionModel(NamedTuple):
     output: np.ndarray
     output_bias: np.ndarray
 
-    def judge(self, parts: Iterable[np.ndarray]) -> tuple[float, np.ndarray]:
+    def predict(self, parts: Iterable[np.ndarray]) -> tuple[float, np.ndarray]:
         """The chance of label 1 for one bag, given in parts, and the attention that each instance gets."""
         hidden = np.concatenate([self._encode(part) for part in parts])
         pooled = self._pool(hidden, np.array([len(hidden)]))

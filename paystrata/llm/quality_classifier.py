@@ -56,7 +56,7 @@ def quality_score(model: AttentionModel, text: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([model.judge(passage_features(text.as_py()))[0] for text in texts], pa.float64())
+        return pa.array([model.predict(passage_features(text.as_py()))[0] for text in texts], pa.float64())
 
     return score(text_bytes(text))
 
@@ -66,6 +66,6 @@ def passage_attention(model: AttentionModel, text: str = "text") -> Column:
 
     @F.arrow_udf("array<float>")
     def weigh(texts: pa.Array) -> pa.Array:
-        return pa.array([model.judge(passage_features(text.as_py()))[1] for text in texts], pa.list_(pa.float32()))
+        return pa.array([model.predict(passage_features(text.as_py()))[1] for text in texts], pa.list_(pa.float32()))
 
     return weigh(text_bytes(text))

@@ -21,7 +21,7 @@ def test_the_gradient_against_finite_differences():
     model = AttentionModel(*[chance.normal(0, 0.4, values.shape) for values in fit_attention(bags, labels, 5, 0, 0)])
 
     def loss(changed: AttentionModel) -> float:
-        chances = np.array([changed.judge([bag])[0] for bag in bags])
+        chances = np.array([changed.predict([bag])[0] for bag in bags])
         return -np.log(np.where(labels, chances, 1 - chances)).mean()
 
     for name, values, slope in zip(model._fields, model, model.gradient(bags, labels), strict=True):
