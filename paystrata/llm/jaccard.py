@@ -2,9 +2,10 @@
 
 1. Documents with the same set are one set from here on.
 2. Keys that similar sets must share divide the sets into blocks. Most sets are alone in theirs, and are done.
-3. A block is cut into bands of similar sizes, and a large band into slices. Two slices of the same band or of
-   neighbouring bands make a tile.
-4. A task takes a tile, prunes its pairs by bitmaps and intersects the rest. It returns a row per set, not per pair.
+3. In a crowded block, the sets close to its centre are its core. They all link to one another, untested.
+4. A block is cut into bands of similar sizes, and a large band into slices. Two slices of the same band or of
+   neighbouring bands make a tile, unless both belong to the core.
+5. A task takes a tile, prunes its pairs by bitmaps and intersects the rest. It returns a row per set, not per pair.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from paystrata.llm.columns import document_key, numbers_below, text_bytes, unused_name
-from paystrata.llm.shingles import blocking_keys, shingle_set, similar_sets
+from paystrata.llm.shingles import blocking_keys, centre_of, is_central, shingle_set, similar_sets
 from paystrata.operators.components import connected_components
 from paystrata.operators.lookups import Lookup
 from paystrata.storage.files import materialize, temporary_folder
@@ -28,7 +29,9 @@ from paystrata.storage.files import materialize, temporary_folder
 # A band is cut until a slice has about this many shingles, which bounds the memory of a task.
 SLICE_SHINGLES = 2_000_000
 # A band is also cut into slices of this many sets, to spread its work, while that makes at most so many slices.
-SPREAD_SETS, SPREAD_SLICES = 128, 8
+SPREAD_SETS, SPREAD_SLICES = 64, 16
+# A block is crowded beyond ``SPREAD_SETS``. So many of its sets vote on its centre, which only decides what is tested.
+VOTERS = 32
 
 _SIGNED = """doc_id bigint, document string, n_shingles bigint, digest binary,
     lists array<struct<keys: array<bigint>, spare: int>>"""
@@ -69,41 +72,69 @@ def _blocks(lists: DataFrame, work: str) -> DataFrame:
     return connected_components(ties, work).withColumnRenamed("component", "block")
 
 
-def _tile_plan(members: DataFrame, threshold: Fraction, slice_shingles: int, work: str) -> DataFrame:
-    """Give each set its ``band`` and ``slice``, and how many slices it meets ``below``, ``beside`` and ``above``."""
-    # Slightly wider than the sizes of similar sets can lie apart, so that rounding never puts a band between them.
-    band_width = math.log(1.01 / min(threshold, 0.9))
-    banded = members.withColumn("band", F.floor(F.log("n_shingles") / band_width))
-    to_fit, to_spread = F.ceil(F.sum("n_shingles") / slice_shingles), F.ceil(F.count("*") / SPREAD_SETS)
-    slices = F.greatest(to_fit, F.least(to_spread, F.lit(SPREAD_SLICES))).cast("int")
-    bands = banded.groupBy("block", "band").agg(slices.alias("slices"), F.count("*").alias("sets"))
-    by_band = Window.partitionBy("block").orderBy("band")
-    met = {
-        "below": F.zeroifnull(F.max("slices").over(by_band.rangeBetween(-1, -1))),
-        "beside": F.when(F.col("sets") > 1, F.col("slices")).otherwise(0),
-        "above": F.zeroifnull(F.max("slices").over(by_band.rangeBetween(1, 1))),
-    }
-    busy = materialize(bands.withColumns(met).where(F.greatest(*met) > 0), work)
-    own_slice = F.pmod(F.xxhash64("digest"), F.col("slices")).cast("int").alias("slice")
-    return banded.join(busy, ["block", "band"]).select("document", "digest", "copies", "block", "band", own_slice, *met)
-
-
-def _tiles(docs: DataFrame, plan: DataFrame, n: int, work: str) -> DataFrame:
-    """Send the shingles of each planned set to all its tiles, which are named by ``block``, ``left`` and ``right``."""
+def _as_set(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(packed.as_py(), np.uint64)
+
+
+def _candidates(docs: DataFrame, members: DataFrame, n: int, work: str) -> DataFrame:
+    """Fetch the ``shingles`` of the sets that share their block, and tell how many ``block_sets`` it has."""
 
     @F.arrow_udf("binary")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_set(text.as_py(), n).tobytes() for text in texts], pa.binary())
 
-    def slices_of(side: str, step: int) -> Column:
-        band = (F.col("band") + step).alias("band")
-        return F.transform(numbers_below(F.col(side)), lambda number: F.struct(band, number.alias("slice")))
+    sizes = members.groupBy("block").agg(F.count("*").alias("block_sets")).where(F.col("block_sets") > 1)
+    wanted = Lookup(members.join(materialize(sizes, work), "block"), "document", work)
+    texts = wanted.attach_to(docs.select(document_key().alias("document"), text_bytes().alias("text")))
+    return texts.dropDuplicates(["digest"]).withColumn("shingles", shingles("text")).drop("document", "text")
+
+
+def _with_cores(candidates: DataFrame, threshold: Fraction, work: str) -> DataFrame:
+    """Add ``is_core``, so that a huge family of close copies costs no more than its size."""
+
+    @F.arrow_udf("binary")
+    def centre(voters: pa.Array) -> pa.Array:
+        return pa.array([centre_of([*map(_as_set, sets)]).tobytes() for sets in voters], pa.binary())
 
-    texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
-    planned = Lookup(plan, "document", work).attach_to(texts).dropDuplicates(["digest"])
-    met = F.explode(F.concat(slices_of("below", -1), slices_of("beside", 0), slices_of("above", 1)))
-    own, other = F.struct("band", "slice"), F.col("other")
-    sent = planned.withColumn("shingles", shingles("text")).withColumn("other", met)
+    @F.arrow_udf("boolean")
+    def is_core(sets: pa.Array, centres: pa.Array) -> pa.Array:
+        pairs = zip(map(_as_set, sets), map(_as_set, centres.fill_null(b"")), strict=True)
+        return pa.array([is_central(own, middle, threshold) for own, middle in pairs], pa.bool_())
+
+    is_crowded = F.col("block_sets") > SPREAD_SETS
+    voters = candidates.where(is_crowded & (F.pmod(F.xxhash64("digest"), F.col("block_sets")) < VOTERS))
+    centres = Lookup(voters.groupBy("block").agg(centre(F.collect_list("shingles")).alias("centre")), "block", work)
+    crowded = centres.attach_to(candidates.where(is_crowded), "left")
+    marked = materialize(crowded.select(*candidates.columns, is_core("shingles", "centre").alias("is_core")), work)
+    return marked.unionByName(candidates.where(~is_crowded).withColumn("is_core", F.lit(False)))
+
+
+def _core_links(candidates: DataFrame, work: str) -> DataFrame:
+    members = candidates.where("is_core")
+    cores = members.groupBy("block").agg(F.min("digest").alias("root"), F.sum("copies").alias("documents"))
+    links = (F.col("documents") - F.col("copies")).alias("links")
+    return Lookup(cores, "block", work).attach_to(members).select("digest", "root", links)
+
+
+def _tiles(candidates: DataFrame, threshold: Fraction, slice_shingles: int, work: str) -> DataFrame:
+    """Send each set to all its tiles, which are named by their ``block`` and their ``left`` and ``right`` slice."""
+    # Slightly wider than the sizes of similar sets can lie apart, so that rounding never puts a band between them.
+    band_width = math.log(1.01 / min(threshold, 0.9))
+    banded = candidates.withColumn("band", F.floor(F.log("n_shingles") / band_width))
+    to_fit, to_spread = F.ceil(F.sum("n_shingles") / slice_shingles), F.ceil(F.count("*") / SPREAD_SETS)
+    slices = F.greatest(to_fit, F.least(to_spread, F.lit(SPREAD_SLICES))).alias("slices")
+    parts = banded.groupBy("block", "band", "is_core").agg(slices, F.count("*").alias("sets"))
+    part = F.struct("band", "is_core", "slices")
+
+    def has_open_pairs(other: Column) -> Column:
+        return ~(F.col("is_core") & other["is_core"]) & ((other != part) | (F.col("sets") > 1))
+
+    nearby = F.collect_list(part).over(Window.partitionBy("block").orderBy("band").rangeBetween(-1, 1))
+    meetings = parts.withColumn("nearby", nearby).withColumn("met", F.explode(F.filter("nearby", has_open_pairs)))
+    sent = banded.join(materialize(meetings.drop("nearby"), work), ["block", "band", "is_core"])
+    sent = sent.withColumn("slice", F.explode(numbers_below(F.col("met.slices"))))
+    own = F.struct(part.alias("part"), F.pmod(F.xxhash64("digest"), F.col("slices")).alias("slice"))
+    other = F.struct(F.col("met").alias("part"), "slice")
     sides = F.least(own, other).alias("left"), F.greatest(own, other).alias("right"), (own > other).alias("is_right")
     return sent.select("block", *sides, "digest", "copies", "shingles")
 
@@ -114,8 +145,7 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     copies, n_left = tile["copies"].to_numpy(), len(tile) - int(tile["is_right"].to_numpy().sum())
     roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     if tile["left"][0] == tile["right"][0] or 0 < n_left < len(tile):
-        sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-        for one, others in similar_sets(sets, n_left, threshold):
+        for one, others in similar_sets([*map(_as_set, tile["shingles"])], n_left, threshold):
             links[one] += copies[others].sum()
             links[others] += copies[one]
             is_joined = np.zeros(len(roots), bool)
@@ -137,11 +167,12 @@ def _groups(docs: DataFrame, scratch: str, n: int, threshold: float, slice_shing
         distinct = worded.groupBy("digest", "n_shingles").agg(F.min(itself).alias("own"), F.count("*").alias("copies"))
         sets = materialize(distinct, work)
 
-        members = sets.withColumn("node", F.xxhash64("digest")).join(_blocks(lists, work), "node")
-        plan = _tile_plan(materialize(members.select("*", "own.document"), work), exact, slice_shingles, work)
-        tiles = _tiles(docs, plan, n, work).groupBy("block", "left", "right")
-        found = tiles.applyInArrow(lambda tile: _link_tile(tile, exact), "digest binary, root binary, links bigint")
-        found = materialize(found, work)
+        blocked = sets.withColumn("node", F.xxhash64("digest")).join(_blocks(lists, work), "node")
+        members = materialize(blocked.select("block", "digest", "copies", "n_shingles", "own.document"), work)
+        candidates = _with_cores(materialize(_candidates(docs, members, n, work), work), exact, work)
+        tiles = _tiles(candidates, exact, slice_shingles, work).groupBy("block", "left", "right")
+        tested = tiles.applyInArrow(lambda tile: _link_tile(tile, exact), "digest binary, root binary, links bigint")
+        found = materialize(tested.unionByName(_core_links(candidates, work)), work)
 
         components = connected_components(found.drop("links"), work).withColumnRenamed("node", "digest")
         totals = found.groupBy("digest").agg(F.sum("links").alias("links"))
@@ -167,8 +198,8 @@ def similarity_groups(
     rows are copies of one another, a null id names a group only if it has no other, and other columns are ignored.
     An empty table gives an empty one.
 
-    Copies cost no comparisons. Within one band of a block all pairs are looked at, as counting the links requires,
-    but in tiles of bounded size that run side by side.
+    Copies and the core of a family cost no comparisons. All other pairs within a band of a block are looked at, as
+    counting the links requires, but in tiles of bounded size that run side by side.
     """
     groups = _groups(docs, scratch, n, threshold, slice_shingles)
     return groups.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")

@@ -47,11 +47,22 @@ def blocking_keys(shingles: np.ndarray, threshold: Fraction) -> Iterator[tuple[n
         yield keys.view(np.int64), max(0, len(keys) - reach - 1)
 
 
-def _toggled(sets: Sequence[np.ndarray]) -> Sequence[np.ndarray]:
-    """Toggle the shingles that most sets have. That keeps every pair's differences, and makes near copies tiny."""
+def centre_of(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets have."""
     shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
-    usual = shingles[2 * holders > len(sets)]
-    return [np.setxor1d(own, usual, assume_unique=True) for own in sets]
+    return shingles[2 * holders > len(sets)]
+
+
+def is_central(shingles: np.ndarray, centre: np.ndarray, threshold: Fraction) -> bool:
+    """Tell whether a set is so close to ``centre`` that it is similar to every other set that is."""
+    differences = len(np.setxor1d(shingles, centre, assume_unique=True))
+    return differences * (1 + threshold) <= len(shingles) * (1 - threshold)
+
+
+def _toggled(sets: Sequence[np.ndarray]) -> Sequence[np.ndarray]:
+    """Toggle the shingles of the centre. That keeps every pair's differences, and makes near copies tiny."""
+    centre = centre_of(sets)
+    return [np.setxor1d(own, centre, assume_unique=True) for own in sets]
 
 
 def _bitmaps(values: np.ndarray, lengths: np.ndarray, words: int) -> np.ndarray:

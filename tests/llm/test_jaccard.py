@@ -68,6 +68,14 @@ def test_hot_groups_are_cut_into_many_tiles(spark, scratch, either_size):
     assert bag(similarity_groups(table(spark, DOCS, docs), scratch, slice_shingles=1_500)) == plain_groups(docs, 5, 80)
 
 
+def test_a_family_with_a_core_and_a_fringe(spark, scratch, either_size):
+    base, docs = prose(1, 150).split(), []
+    for number in range(400):
+        edited = set(random.Random(number).sample(range(150), 1 if number % 3 else number % 11))
+        docs.append((number, " ".join(f"e{number}" if place in edited else word for place, word in enumerate(base))))
+    assert bag(similarity_groups(table(spark, DOCS, docs), scratch)) == plain_groups(docs, 5, 80)
+
+
 def test_the_sample_corpus(spark):
     expected = plain_groups(sample("documents", "doc_id", "text"), 3, 90)
     assert bag(similar_documents(spark, data_dir("sf0.01"))) == expected
