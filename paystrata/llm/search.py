@@ -6,7 +6,6 @@ distance between their segments' means and deviations, and the finer the segment
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from paystrata.storage.files import materialize
 METRICS = ("inner_product", "euclidean")
 # Components in a block of candidates; a block of queries has an eighth of that.
 BLOCK_VALUES = 1 << 19
+QUERIES_AT_ONCE = 32
 # Bounds are widened by this share of the vectors' squared lengths, so that rounding never prunes a winner.
 ROUNDING = 1e-9
 
@@ -37,54 +37,49 @@ def _summaries(matrix: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([pieces.mean(axis=2), pieces.std(axis=2)]) * math.sqrt(pieces.shape[2])
 
 
-@dataclass(frozen=True)
-class _TileSearch:
-    """The search of one block of queries in one block of candidates."""
-
-    k: int
-    metric: str
-    segments: Sequence[int]
-    width: int
-    exclude_self: bool
-
-    def run(self, tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("vec_id")
-        ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
-        vectors = _matrix(tile["embedding"], self.width)
-        levels = [_summaries(vectors, count) for count in self.segments]
-        squares = np.einsum("ij,ij->i", vectors, vectors)
-        candidates = np.flatnonzero(~is_query)
-        found = [(ids[:0], ids[:0], squares[:0])]
-        for query in np.flatnonzero(is_query):
-            others = candidates[ids[candidates] != ids[query]] if self.exclude_self else candidates
-            survivors = self.prune(vectors, levels, squares, query, others)
-            scores = self._scores(vectors, squares, query, survivors)
-            best = self._best(scores)
-            found.append((np.full(len(best), ids[query]), ids[survivors[best]], scores[best]))
-        return pa.table([*map(np.concatenate, zip(*found, strict=True))], ["query_id", "vec_id", "score"])
+class _Tile:
+    """The vectors of one block of queries and one block of candidates, which are named by their rows."""
+
+    def __init__(self, vectors: np.ndarray, k: int, metric: str, segments: Sequence[int]):
+        self.vectors = vectors
+        self.k = k
+        self.metric = metric
+        self.squares = np.einsum("ij,ij->i", vectors, vectors)
+        self.levels = [_summaries(vectors, count) for count in segments]
+
+    def search(self, queries: np.ndarray, rows: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The query, row and score of each query's k best ``allowed`` rows, the earlier of equal ones.
+
+        What survives the summaries is scored in full, and only the closest calls again without rounding.
+        """
+        for summaries in (*self.levels, self.vectors):
+            rows, allowed = self.prune(summaries, queries, rows, allowed)
+        asking, places = np.nonzero(allowed)
+        scores = self._exact(queries[asking], rows[places])
+        order = np.lexsort((-scores, asking))
+        best = order[np.arange(len(order)) - asking.searchsorted(asking) < self.k]
+        return queries[asking[best]], rows[places[best]], scores[best]
 
     def prune(
-        self, vectors: np.ndarray, levels: list[np.ndarray], squares: np.ndarray, query: int, rows: np.ndarray
-    ) -> np.ndarray:
-        """Drop, level by level, the rows whose bound is below the exact scores of the k most promising ones."""
-        floor = -np.inf
-        for summaries in levels:
-            if len(rows) > self.k:
-                bounds = self._scores(summaries, squares, query, rows) + ROUNDING * (squares[query] + squares[rows])
-                floor = max(floor, self._scores(vectors, squares, query, rows[self._best(bounds)]).min())
-                rows = rows[bounds >= floor]
-        return rows
-
-    def _scores(self, matrix: np.ndarray, squares: np.ndarray, query: int, rows: np.ndarray) -> np.ndarray:
-        products = np.einsum("ij,j->i", matrix.take(rows, axis=0), matrix[query])
-        return products if self.metric == "inner_product" else 2 * products - squares[rows] - squares[query]
-
-    def _best(self, scores: np.ndarray) -> np.ndarray:
-        """The places of the k highest scores, the earlier of equal ones."""
-        if len(scores) <= self.k:
-            return np.arange(len(scores))
-        high = np.flatnonzero(scores >= np.partition(scores, -self.k)[-self.k])
-        return high[np.argsort(-scores[high], kind="stable")[: self.k]]
+        self, summaries: np.ndarray, queries: np.ndarray, rows: np.ndarray, allowed: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rule out the pairs whose bound is below the exact scores of the query's k most promising rows."""
+        if len(rows) <= self.k:
+            return rows, allowed
+        asking, products = queries[:, None], np.matmul(summaries[queries], summaries[rows].T, dtype=float)
+        slack = ROUNDING * (self.squares[asking] + self.squares[rows])
+        bounds = np.where(allowed, self._scores(products, asking, rows) + slack, -np.inf)
+        promising = np.argpartition(bounds, -self.k, axis=1)[:, -self.k :]
+        known = np.where(np.take_along_axis(allowed, promising, 1), self._exact(asking, rows[promising]), -np.inf)
+        allowed = allowed & (bounds >= known.min(axis=1, keepdims=True))
+        is_needed = allowed.any(axis=0)
+        return rows[is_needed], allowed.compress(is_needed, axis=1)
+
+    def _exact(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return self._scores(np.einsum("...j,...j", self.vectors[queries], self.vectors[rows]), queries, rows)
+
+    def _scores(self, products: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return products if self.metric == "inner_product" else 2 * products - self.squares[rows] - self.squares[queries]
 
 
 def is_finite(vector: Column) -> Column:
@@ -143,14 +138,24 @@ def top_k(
         raise OverflowError(f"the vectors are too long for scores of type {number}")
 
     step = math.lcm(*segments)
-    search = _TileSearch(k, metric, segments, math.ceil(max(widths) / step) * step, exclude_self)
-    query_blocks = 1 + 8 * n_queries * search.width // block_values
-    candidate_blocks = 1 + n_candidates * search.width // block_values
+    width = math.ceil(max(widths) / step) * step
+
+    def search(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("vec_id")
+        tile = _Tile(_matrix(rows["embedding"], width), k, metric, segments)
+        ids, is_query = rows["vec_id"].to_numpy(), rows["is_query"].to_numpy()
+        others, found = np.flatnonzero(~is_query), []
+        for some in np.array_split(np.flatnonzero(is_query), 1 + is_query.sum() // QUERIES_AT_ONCE):
+            found.append(tile.search(some, others, (ids[some, None] != ids[others]) | (not exclude_self)))
+        query, row, score = map(np.concatenate, zip(*found, strict=True))
+        return pa.table({"query_id": ids[query], "vec_id": ids[row], "score": score})
+
+    query_blocks = 1 + 8 * n_queries * width // block_values
+    candidate_blocks = 1 + n_candidates * width // block_values
     asking = _dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
     offered = _dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
     tiles = asking.withColumn("is_query", F.lit(True)).unionByName(offered.withColumn("is_query", F.lit(False)))
-    found = tiles.groupBy("query_block", "candidate_block").applyInArrow(
-        lambda tile: search.run(tile), f"query_id bigint, vec_id bigint, score {number}"
-    )
+    columns = f"query_id bigint, vec_id bigint, score {number}"
+    found = tiles.groupBy("query_block", "candidate_block").applyInArrow(search, columns)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
