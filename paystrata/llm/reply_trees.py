@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.llm.columns import text_or_empty
-from paystrata.operators.frames import greatest_per
+from paystrata.operators.frames import greatest_per, union_all
 from paystrata.storage.files import materialize, temporary_folder
 
 
@@ -38,19 +38,21 @@ def _first_steps(nodes: DataFrame) -> DataFrame:
 def _climb(nodes: DataFrame, work: str) -> tuple[DataFrame, list[DataFrame]]:
     """Return the stretches that have reached a root, and for k = 0, 1, ... each message's ancestor 2^k steps up.
 
-    Each pass joins a stretch to the one above it. Once a pass finishes no stretch, the open ones hang on cycles.
+    Each pass joins a stretch to the one above it, and passes on only the finished stretches that it has used, so a
+    deep thread does not hold up the shallow ones. Once a pass finishes no stretch, the open ones hang on cycles.
     """
-    stretches, jumps, open_before = materialize(_first_steps(nodes), work), [], None
+    stretches, rooted, jumps = materialize(_first_steps(nodes).withColumn("is_new", F.lit(True)), work), [], []
     while True:
-        climbing, rooted = stretches.where(F.col("above").isNotNull()), stretches.where(F.col("above").isNull())
-        still_open = climbing.count()
-        if still_open in (0, open_before):
-            return rooted, jumps
+        climbing, finished = stretches.where(F.col("above").isNotNull()), stretches.where(F.col("above").isNull())
+        rooted.append(finished.where("is_new"))
+        if not all(stretches.agg(F.count("above"), F.count_if(F.col("above").isNull() & F.col("is_new"))).first()):
+            return union_all(rooted), jumps
         jumps.append(climbing.select("message_id", "above"))
         joined = climbing.alias("low").join(stretches.alias("high"), F.col("low.above") == F.col("high.message_id"))
         sums = [(F.col(f"low.{name}") + F.col(f"high.{name}")).alias(name) for name in ("length", "total")]
-        doubled = joined.select("low.message_id", "high.above", "high.top", *sums)
-        stretches, open_before = materialize(doubled.unionByName(rooted), work), still_open
+        doubled = joined.select("low.message_id", "high.above", "high.top", *sums, "low.is_new")
+        used = finished.join(climbing.select(F.col("above").alias("message_id")).distinct(), "message_id", "left_semi")
+        stretches = materialize(doubled.unionByName(used.withColumn("is_new", F.lit(False))), work)
 
 
 def _best_leaves(rooted: DataFrame, nodes: DataFrame, branches: int) -> DataFrame:
@@ -59,6 +61,7 @@ def _best_leaves(rooted: DataFrame, nodes: DataFrame, branches: int) -> DataFram
         F.col("top").alias("root_id"),
         F.col("message_id").alias("leaf_id"),
         (F.col("total") / F.col("length")).alias("branch_score"),
+        "length",
     )
     rank = F.row_number().over(Window.partitionBy("root_id").orderBy(F.desc("branch_score"), "leaf_id"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= branches)
@@ -66,11 +69,13 @@ def _best_leaves(rooted: DataFrame, nodes: DataFrame, branches: int) -> DataFram
 
 def _paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """List every message above each leaf. Any height is a sum of different powers of two, so each is met once."""
-    members = leaves.withColumns({"message_id": F.col("leaf_id"), "height": F.lit(0).cast("bigint")})
+    branch, top_power = ["root_id", "leaf_id", "rank", "branch_score"], F.length(F.bin(F.col("length") - 1)) - 1
+    starts = leaves.withColumns({"message_id": F.col("leaf_id"), "height": F.lit(0).cast("bigint")})
+    members = starts.where(F.lit(not jumps))
     for power, jump in reversed(list(enumerate(jumps))):
         higher = F.struct(F.col("above").alias("message_id"), (F.col("height") + 2**power).alias("height"))
-        steps = F.array(F.struct("message_id", "height"), higher)
-        members = members.join(jump, "message_id", "left").select(*leaves.columns, F.inline(steps))
+        climbing = union_all([members, starts.where(top_power == power)]).join(jump, "message_id", "left")
+        members = climbing.select(*branch, F.inline(F.array(F.struct("message_id", "height"), higher)))
         members = members.where(F.col("message_id").isNotNull())
     return members
 
@@ -86,7 +91,7 @@ def best_branches(messages: DataFrame, scratch: str, branches: int = 1) -> DataF
     not finite is 0. Of rows with one id, the greatest by score, parent, role and text counts. Messages without an id
     and those on or below a cycle lie on no path. An empty table gives an empty one.
 
-    Depth d takes about 2 log d joins of narrow rows. Texts join last, and only a chosen path is ever gathered.
+    A tree of depth d is in about 2 log d joins of narrow rows. Texts join last; only chosen paths are gathered.
     """
     score = F.col("score").cast("double")
     cleaned = messages.where(F.col("message_id").isNotNull()).select(
@@ -98,7 +103,8 @@ def best_branches(messages: DataFrame, scratch: str, branches: int = 1) -> DataF
     nodes = materialize(greatest_per(cleaned, ["message_id"], ["score", "parent_id", "role", "text"]), scratch)
     with temporary_folder(messages.sparkSession, scratch) as work:
         rooted, jumps = _climb(nodes, work)
-        members = materialize(_paths(_best_leaves(rooted, nodes, branches), jumps), scratch)
+        leaves = materialize(_best_leaves(rooted, nodes, branches), work)
+        members = materialize(_paths(leaves, jumps), scratch)
     from_the_root = F.sort_array(F.collect_list(F.struct("height", F.struct("role", "text").alias("turn"))), asc=False)
     paths = members.join(nodes, "message_id").groupBy("root_id", "leaf_id", "rank", "branch_score")
     return paths.agg(from_the_root["turn"].alias("turns"))
