@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 QUOTED_OR_BARE_FIELD = r'"((?:[^"]++|"")*+)",|([^,]*+),'
 BARE_PART_OR_DOUBLED_QUOTE = r'\n([^\n]*+)(?:\n\z|(\n))|(")"'
+RECORD = r'(?:(?<![^,\n])"(?:[^"]++|"")*+"|[^,\r\n]++|,|\r(?!\n))++'
 
 
 def lines_of(content: Column) -> Column:
@@ -12,6 +13,16 @@ def lines_of(content: Column) -> Column:
     return F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def records_of(content: Column) -> Column:
+    """Like :func:`lines_of`, but line breaks within a quoted field stay in their record."""
+    return F.regexp_extract_all(content, F.lit(RECORD), 0)
+
+
+def on_one_line(record: Column) -> Column:
+    """A record with a visible mark for each LF, which changes neither the number nor the types of its fields."""
+    return F.replace(record, F.lit("\n"), F.lit("\N{SYMBOL FOR LINE FEED}"))
+
+
 def fields_of(line: Column) -> Column:
     """All fields of a line, however many.
 

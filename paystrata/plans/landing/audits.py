@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.feeds import FEEDS
-from paystrata.functions.csv_text import fields_of
+from paystrata.functions.csv_text import fields_of, on_one_line
 from paystrata.functions.text import first_reason
 from paystrata.functions.times import elapsed
 from paystrata.operators.lookups import Lookup
@@ -20,7 +20,7 @@ def _listed(names: Column) -> Column:
 def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each file's header with the expected one, and count records of another width than it."""
     names = F.col("names")
-    surplus = F.size(fields_of(F.col("line"))) - F.size(names)
+    surplus = F.size(fields_of(on_one_line(F.col("line")))) - F.size(names)
     per_file = (
         line_blocks(files_of_all_feeds(spark, data_dir))
         .withColumn("names", fields_of(F.col("header")))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.functions.csv_text import fields_of
+from paystrata.functions.csv_text import fields_of, on_one_line
 from paystrata.functions.text import DECIMAL
 from paystrata.sources.landing import files_of_all_feeds, line_blocks
 from paystrata.storage import files
@@ -39,7 +39,7 @@ def daily_column_types(landed: DataFrame) -> DataFrame:
         line_blocks(landed)
         .withColumn("names", fields_of(F.col("header")))
         .withColumn("line", F.explode_outer("lines"))
-        .withColumn("fields", fields_of(F.col("line")))
+        .withColumn("fields", fields_of(on_one_line(F.col("line"))))
         .select("feed", "landed_at", "fields", F.posexplode("names").alias("place", "column_name"))
         .withColumn("type_rank", _type_rank(F.get("fields", F.col("place"))))
     )

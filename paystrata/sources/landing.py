@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.feeds import FEEDS, Feed
-from paystrata.functions.csv_text import fields_of, fields_of_record, lines_of
+from paystrata.functions.csv_text import fields_of, fields_of_record, lines_of, records_of
 from paystrata.functions.times import FULL_PRECISION, as_utc
 from paystrata.operators.frames import empty_frame, evaluate_once, union_all
 from paystrata.settings import setting
@@ -59,12 +59,12 @@ def _files_below(spark: SparkSession, folder: str, streaming: bool) -> DataFrame
     return _described(listing, len(qualified(spark, folder)) + 1)
 
 
-def landing_files(spark: SparkSession, data_dir: str, feed: Feed, streaming: bool = False) -> DataFrame:
+def landing_files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's files with their whole content: those in ``spark.paystrata.landing.<feed>``, else its table."""
     folder = setting(spark, f"landing.{feed.name}")
     if folder:
-        return _files_below(spark, folder, streaming).drop("path", "uri")
-    return (stream_table if streaming else read_table)(spark, data_dir, feed.landing_input)
+        return _files_below(spark, folder, streaming=False).drop("path", "uri").withColumn("in_folder", F.lit(True))
+    return read_table(spark, data_dir, feed.landing_input)
 
 
 def files_of_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,10 @@ def files_of_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_files(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the ``header`` line, null for an empty file, and the record ``lines``."""
-    lines = F.col("_lines")
-    return evaluate_once(files, "_lines", lines_of(F.col("content"))).select(
+    lines, cut = F.col("_lines"), lines_of(F.col("content"))
+    if "in_folder" in files.columns:
+        cut = F.when(F.col("in_folder"), records_of(F.col("content"))).otherwise(cut)
+    return evaluate_once(files, "_lines", cut).select(
         *[name for name in files.columns if name != "content"],
         F.get(lines, 0).alias("header"),
         F.slice(lines, 2, F.size(lines)).alias("lines"),

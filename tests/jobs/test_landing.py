@@ -7,6 +7,7 @@ from paystrata.feeds import FACT
 from paystrata.plans.bronze.evolution import bronze_schema_evolution
 from paystrata.plans.bronze.ingest import fact_bronze_ingest
 from paystrata.plans.flows.warehouse import landing_to_gold_strict
+from paystrata.plans.landing.audits import landing_header_drift
 from paystrata.plans.landing.compaction import landing_compaction
 from paystrata.plans.landing.schemas import landing_schema_inference
 from tests.support import (
@@ -86,6 +87,17 @@ def test_records_in_a_folder_may_span_lines_and_outgrow_their_header(spark, tmp_
     assert sorted(tuples(bronze)) == [(1, "a\nb", None), (2, 'c\n"d', surplus), (3, None, None)]
 
 
+def test_audit_and_compaction_of_a_folder_keep_a_record_that_spans_lines_whole(spark, inputs, tmp_path, lake):
+    (tmp_path / "files").mkdir()
+    record = b'"x\r\n\n,""y",5" tall\n'
+    (tmp_path / "files/a.csv").write_bytes(b"category,spend\r\n" + record * 3_000)
+    with settings(spark, {"landing.fact": tmp_path / "files"}):
+        widths = landing_header_drift(spark, land(inputs, 1)).select("records", "short_records", "long_records")
+        landing_compaction(spark, "unused", lake, target_bytes=10_000)
+    assert tuples(widths) == [(3_000, 0, 0)]
+    assert sum(path.read_bytes().count(record) for path in Path(lake.landing).rglob("*.txt")) == 3_000
+
+
 def test_any_number_of_new_columns_of_any_name_reach_bronze_and_their_rows_reach_staging(spark, inputs, lake):
     names = ["e-mail", "région", "2fa", "a.b", "`", "_id", "fields", "x" * 300, *[f"new{n}" for n in range(250)]]
     folder = land(inputs, 1, wide=f"customer_id,transaction_id,{','.join(names)}\nCUS1,7,{','.join(names)}")
