@@ -68,8 +68,9 @@ class ExtractRun:
 
     def execute(self, source: CustomerSource) -> None:
         files.write_once(self.spark, self.folder, lambda draft: self._take_snapshot(source, draft))
-        self._land()
-        self._store_marks(self.report())
+        report = self.report()
+        self._land(report)
+        self._store_marks(report)
 
     def rows(self) -> DataFrame:
         """The copied rows, each with its ``job_id``."""
@@ -92,18 +93,18 @@ class ExtractRun:
         outcome = {"rows_copied": F.zeroifnull("rows_copied"), "new_mark": F.coalesce("new_mark", "old_mark")}
         jobs.join(copied, "job_id", "left").withColumns(outcome).write.parquet(f"{folder}/report")
 
-    def _land(self) -> None:
+    def _land(self, report: DataFrame) -> None:
         texts = {name: F.col(name) for name in (*TARGET, "source_db_name")}
         texts["storage_url"] = F.regexp_replace("storage_url", r"\A\w+://|/+\z", "")
         levels = {name: safe_name(text, also="-.") for name, text in texts.items()}
         levels["delivery"] = F.format_string(f"job-%d-run-{self.number}", "job_id")
         jobs_by_root = defaultdict(list)
-        for job_id, url in self.jobs.select("job_id", "storage_url").collect():
+        for job_id, url in report.select("job_id", "storage_url").collect():
             jobs_by_root[url and setting(self.spark, f"storage.{url}") or None].append(job_id)
         landed = []
         for root, job_ids in jobs_by_root.items():
             below = list(levels)[1:] if root else list(levels)
-            targets = self.jobs.where(F.col("job_id").isin(job_ids)).withColumns(levels).select("job_id", *below)
+            targets = report.where(F.col("job_id").isin(job_ids)).withColumns(levels).select("job_id", *below)
             records = self.rows().select("job_id", *customer_fields()).join(targets, "job_id").drop("job_id")
             top = root or self.lake.landing
             landed += [f"{top}/{name}" for name in files.write_folders_once(records, top, below, "csv", CSV_OPTIONS)]

@@ -49,6 +49,8 @@ class Erasure:
         """Store a feed's bronze and silver table from all its ``rows``, unless the lake has them."""
         bronze, silver = self.bronze[feed.name], self.silver[feed.name]
         if not bronze.version():
+            if silver.version():
+                raise ValueError(f"{silver.path} was built from other bronze rows; give this job its own lake")
             bronze.replace(rows)
         if not silver.version():
             derive = full_history if feed is FACT else newest_rows
@@ -118,8 +120,9 @@ class Erasure:
 def customer_erasure(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """Erase from bronze, silver and gold the customers whom the source no longer holds, and list the changed versions.
 
-    A new lake begins with the given bronze tables. Files with erased rows are removed if this run has written them.
-    Those of earlier runs are never removed by the library: a warning names them for the retention policy.
+    A new lake begins with rewritable copies of the given bronze tables; one that another flow has filled is refused.
+    Files with erased rows are removed if this run has written them. Those of earlier runs are never removed by the
+    library: a warning names them for the retention policy.
     """
     erasure = Erasure(spark, open_lake(spark, lake))
     side_by_side(lambda feed: erasure.begin_with(feed, read_table(spark, data_dir, feed.bronze_input)), FEEDS)

@@ -39,7 +39,7 @@ class _Run:
         runs = f"{lake.metadata}/flow_runs/{flow}"
         self.spark = spark
         self.number = files.count_matching(spark, runs, "*/finished") + 1
-        self.folder = f"{runs}/run-{self.number}"
+        self.folder, self.previous_folder = f"{runs}/run-{self.number}", f"{runs}/run-{self.number - 1}"
 
     def finish(self) -> None:
         files.write_text(self.spark, f"{self.folder}/finished", "")
@@ -103,10 +103,16 @@ def topic_to_gold(spark: SparkSession, data_dir: str, lake: Lake | str | None =
     return gold[TOTAL_SPEND]
 
 
-def _time_after(bronzes: list[Bronze]) -> datetime:
-    """Now, or just after the newest load if that claims to be later."""
-    [newest] = union_all(one.read().select("load_time") for one in bronzes).agg(F.max("load_time")).toArrow()[0]
-    return max(datetime.now(UTC).replace(tzinfo=None), (newest.as_py() or datetime.min) + timedelta(microseconds=1))
+def _load_time(run: _Run, bronzes: list[Bronze]) -> datetime:
+    """The time at which a run first asked, or just after the load before it if that claims to be later."""
+
+    def newest_stored() -> str:
+        [newest] = union_all(one.read().select("load_time") for one in bronzes).agg(F.max("load_time")).toArrow()[0]
+        return (newest.as_py() or datetime.min).isoformat()
+
+    before = datetime.fromisoformat(files.pin(run.spark, f"{run.previous_folder}/load_time.json", newest_stored))
+    now = max(datetime.now(UTC).replace(tzinfo=None), before + timedelta(microseconds=1))
+    return datetime.fromisoformat(files.pin(run.spark, f"{run.folder}/load_time.json", now.isoformat))
 
 
 def warehouse_incremental_run(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
@@ -132,8 +138,7 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str, lake: Lake | s
         for bronze in stored:
             bronze.begin_with(read_table(spark, data_dir, bronze.feed.bronze_input))
         update_silver(stored, lake, STRICT)
-    load_time = files.pin(spark, f"{run.folder}/load_time.json", lambda: _time_after(stored).isoformat())
-    gold = run_graph(bronzes_at(datetime.fromisoformat(load_time)), lake, STRICT)
+    gold = run_graph(bronzes_at(_load_time(run, stored)), lake, STRICT)
     run.finish()
     return as_one_report(gold)
 

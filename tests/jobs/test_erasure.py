@@ -4,6 +4,7 @@ import pytest
 
 from paystrata.plans.flows.erasure import customer_erasure
 from paystrata.plans.gold.tables import TOTAL_SPEND, GoldTable
+from paystrata.plans.silver.tables import dim_silver_scd1
 from paystrata.storage.table import Table
 from tests.support import deliver, run_sql, stop, tuples
 
@@ -57,3 +58,9 @@ def test_a_rerun_finishes_a_stopped_erasure_and_names_the_files_of_earlier_runs(
     with pytest.warns(UserWarning, match="remove these superseded folders"):
         assert sorted(tuples(customer_erasure(spark, folder, lake))) == CHANGED
     assert_erased(spark, lake)
+
+
+def test_a_lake_that_another_job_has_filled_is_refused(spark, folder, lake):
+    dim_silver_scd1(spark, folder, lake)
+    with pytest.raises(ValueError, match="its own lake"):
+        customer_erasure(spark, folder, lake)
