@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,9 +28,10 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def greatest_per(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """Keep per key the greatest tuple of ``ranking`` columns, compared left to right with null lowest.
 
-    Every task reduces its own rows before the shuffle, so a hot key sends one row per task.
+    Spark keeps only each task's own greatest row before the shuffle, so a hot key sends one row per task.
     """
-    return rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("greatest")).select(*keys, "greatest.*")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, ranking)))
+    return rows.select(*keys, *ranking, place.alias("_place")).where(F.col("_place") == 1).drop("_place")
 
 
 def side_by_side(action: Callable, items: Iterable, at_once: int = 8) -> list:

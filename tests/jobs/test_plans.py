@@ -5,10 +5,13 @@ import re
 
 import pytest
 
+from paystrata.feeds import FACT
 from paystrata.jobs import all_jobs
+from paystrata.operators.changes import merge_history
 from paystrata.plans.gold.customer_reports import top_customers_by_city
 from paystrata.plans.gold.tables import TOTAL_SPEND, matched_spend
-from paystrata.plans.silver.views import Silver
+from paystrata.plans.silver.tables import fact_silver_scd2
+from paystrata.plans.silver.views import Silver, change_spec, silver_table
 from paystrata.plans.topic.audit import topic_offset_audit
 from paystrata.sources.topic import captured_messages, customer_messages
 from tests.support import AS_IF_LARGE, physical_plan, session_conf
@@ -31,6 +34,18 @@ def test_gold_filters_in_the_scan_and_sums_before_the_join(spark, odd_inputs):
     assert plan.index("partial_sum(spend") < plan.index("Join type")
 
 
+def test_ties_are_broken_before_the_shuffle(spark, odd_inputs):
+    assert "row_number(), 1, Partial" in physical_plan(Silver(spark, odd_inputs).versions())
+
+
+def test_a_history_merge_skips_older_versions_in_the_scan(spark, odd_inputs, lake):
+    fact_silver_scd2(spark, odd_inputs, lake)
+    changes = Silver(spark, odd_inputs).fact_changes
+    stored = silver_table(spark, lake.silver, FACT).matching(changes.select(FACT.key))
+    plan = physical_plan(merge_history(stored, changes, change_spec(FACT)))
+    assert "Or(IsNull(valid_to),GreaterThanOrEqual(valid_to," in plan
+
+
 def test_the_top_customers_are_cut_before_the_shuffle(spark, odd_inputs):
     assert "row_number(), 10, Partial" in physical_plan(top_customers_by_city(spark, odd_inputs))
 
