@@ -52,7 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats included, and return each piece's ids and place, ready for ``join_sequences``."""
-    return pack_pieces(corpus_pieces(docs), new_scratch(spark), SEQUENCE_TOKENS)
+    packed = pack_pieces(corpus_pieces(docs), new_scratch(spark), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
