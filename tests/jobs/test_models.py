@@ -70,6 +70,30 @@ def test_payment_types_keep_up_with_the_commonest_of_the_category(spark):
     assert predicted.confidence.mean() == pytest.approx(accuracy, abs=0.03)
 
 
+def test_each_of_a_thousand_cities_sets_its_own_income(spark, inputs):
+    people = [
+        {"customer_id": f"CUS{n}", "city": f"city{n // 20}", "avg_income": 1_000 + 90 * (n // 20), "load_time": MARCH}
+        for n in range(20_000)
+    ]
+    result = income_imputation(spark, deliver(inputs, "dim_bronze", people)).toArrow().to_pandas()
+    test = result[result.data_split == "test"]
+    baseline = mean_error(result.avg_income.mean(), test.avg_income)
+    assert mean_error(test.predicted_income, test.avg_income) <= 0.2 * baseline
+
+
+def test_each_of_hundreds_of_categories_sets_its_own_amount_and_payment_type(spark, inputs):
+    bought = [
+        {"customer_id": "CUS1", "transaction_id": n, "load_time": datetime(2024, 2 if n < 12_000 else 3, 2)}
+        | {"category": f"category{n % 400}", "spend": 100 + 30 * (n % 400), "payment_type": f"type{n % 4}"}
+        for n in range(18_000)
+    ]
+    deliver(inputs, "dim_bronze", [])
+    folder = deliver(inputs, "fact_bronze", bought)
+    assert payment_type_prediction(spark, folder).where("predicted_type = payment_type").count() == 6_000
+    amounts = spend_prediction(spark, folder).toArrow().to_pandas()
+    assert mean_error(amounts.predicted_spend, amounts.spend) <= 0.1 * mean_error(amounts.spend.mean(), amounts.spend)
+
+
 def test_every_odd_transaction_gets_a_plausible_spend(spark, odd_inputs):
     result = spend_prediction(spark, odd_inputs).toArrow().to_pandas()
     asked = transactions(odd_inputs).query("10 <= spend <= 15000 and load_time >= @MARCH")
