@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.columns import WORD, count_matches, document_key, text_or_empty, unused_name
 from paystrata.llm.prefix_sums import with_sum_before
+from paystrata.operators.hot_keys import Cuts
 from paystrata.operators.lookups import Lookup
 from paystrata.settings import shuffle_partitions
 from paystrata.storage.files import materialize
@@ -24,9 +25,21 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> S
 
 
 def cycled_weights(weights: Sequence[float]) -> SourceWeights:
-    """Deal ``weights`` to the sources in turn, in the order of their names, null last. One task sorts the names."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return lambda sources: sources.withColumn("weight", F.lit([*map(float, weights)])[place % len(weights)])
+    """Deal ``weights`` to the sources in turn, in the order of their names, null last.
+
+    A few of the names cut all into slices that are numbered side by side, since every web host may be a source.
+    """
+
+    def deal(sources: DataFrame) -> DataFrame:
+        named = sources.where(F.col("source").isNotNull()).select("source")
+        cuts = Cuts(named.orderBy(F.xxhash64("source")).limit(shuffle_partitions(sources.sparkSession)))
+        sliced = cuts.with_slice(sources, "slice").withColumn("is_named", F.col("source").isNotNull())
+        numbered = with_sum_before(sliced, "place", F.lit(1), "is_named", ["source"], F.col("slice"))
+        place = F.when(F.col("is_named"), F.col("place")).otherwise(named.count())
+        weight = F.lit([*map(float, weights)])[(place % len(weights)).cast("int")]
+        return numbered.select(*sources.columns, weight.alias("weight"))
+
+    return deal
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
@@ -96,7 +109,8 @@ def plan_mix(
     keyed = materialize(distinct.withColumn("key", _exponential_key(seed)), scratch)
 
     volume = F.col("size") * F.col("n_rows")
-    sources = source_weights(keyed.groupBy("source_key", "source").agg(F.sum(volume).alias("source_size")))
+    sizes = keyed.groupBy("source_key", "source").agg(F.sum(volume).alias("source_size"))
+    sources = source_weights(materialize(sizes, scratch))
     weighed = sources.withColumn("weight", F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0)))
     targets = _with_targets(materialize(weighed, scratch), budget_share, max_epochs)
     budgeted = Lookup(targets.select("source_key", "source_size", "target"), "source_key", scratch).attach_to(keyed)

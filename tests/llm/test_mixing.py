@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from paystrata.llm.mixing import cycled_weights, named_weights, plan_mix, take_mix
 from paystrata.llm.queries import source_mix
 from tests.llm.corpus import prose, runs_no_python, sample, table, with_clashing_columns, words
-from tests.support import AS_IF_LARGE, bag, data_dir, records, session_conf
+from tests.support import AS_IF_LARGE, bag, data_dir, physical_plan, records, session_conf
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -82,6 +82,13 @@ def test_weights_go_round_by_code_point_with_null_last(spark):
     assert dict(bag(cycled_weights([5, 2, 1])(sources)).keys()) == {"": 5, "Z": 2, "a": 1, "é": 5, None: 2}
 
 
+def test_many_sources_are_numbered_by_many_tasks(spark):
+    names = [f"https://www.host{number}.example" for number in range(5_000)]
+    weighed = cycled_weights([5, 2, 1])(table(spark, "source string", [[name] for name in (None, *names)]))
+    assert "SinglePartition" not in physical_plan(weighed)
+    assert dict(bag(weighed).keys()) == dict(zip([*sorted(names), None], cycle([5, 2, 1])))
+
+
 def test_an_empty_table(spark, scratch):
     docs = table(spark, DOCS, [])
     assert take_mix(docs, plan_mix(docs, scratch, cycled_weights([1]))).isEmpty()
