@@ -1,7 +1,8 @@
 """An exact Jaccard self-join on word shingles, by size-banded tiles with bitmap signatures.
 
 1. Documents with the same set are one set from here on.
-2. Keys that similar sets must share divide the sets into blocks. Most sets are alone in theirs, and are done.
+2. Keys that similar sets must share put the sets into blocks. Most sets are in none, and are done. A pair that
+   meets in several blocks counts in the largest.
 3. In a crowded block, the sets close to its centre are its core. They all link to one another, untested.
 4. A block is cut into bands of similar sizes, and a large band into slices. Two slices of the same band or of
    neighbouring bands make a tile, unless both belong to the core.
@@ -20,8 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
+from paystrata.llm.blocking import blocks_of_sets
 from paystrata.llm.columns import document_key, numbers_below, text_bytes, unused_name
-from paystrata.llm.shingles import blocking_keys, centre_of, is_central, shingle_set, similar_sets
+from paystrata.llm.shingles import SortedSets, blocking_keys, centre_of, is_central, shingle_set, similar_sets
+from paystrata.llm.sifting import sift
 from paystrata.operators.components import connected_components
 from paystrata.operators.lookups import Lookup
 from paystrata.storage.files import materialize, temporary_folder
@@ -56,41 +59,30 @@ def _key_lists(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     return lists.select("doc_id", "document", "n_shingles", "digest", "list.*", *marks)
 
 
-def _blocks(lists: DataFrame, work: str) -> DataFrame:
-    """Give a ``block`` to the ``node``, a hash of the digest, of every set that may have a link.
-
-    Each list drops its commonest keys as spare, so shared boilerplate alone does not tie documents together.
-    """
-    postings = lists.select("list_id", F.explode("keys").alias("key"))
-    counted = postings.groupBy("key").agg(F.count("*").alias("holders"), F.min("list_id").alias("anchor"))
-    # Stored, so that the join has a plain shuffle on both sides and Spark can split a very common key.
-    shared = materialize(counted.where(F.col("holders") > 1), work)
-    commonest_first = F.sort_array(F.collect_list(F.struct("holders", "key", "anchor")), asc=False)
-    held = postings.join(shared, "key").groupBy("list_id").agg(commonest_first["anchor"].alias("anchors"))
-    needed = F.array_distinct(F.slice("anchors", F.col("spare") + 1, F.size("anchors")))
-    ties = held.join(lists, "list_id").select(F.xxhash64("digest").alias("node"), F.explode(needed).alias("anchor"))
-    return connected_components(ties, work).withColumnRenamed("component", "block")
-
-
 def _as_set(packed: pa.Scalar) -> np.ndarray:
     return np.frombuffer(packed.as_py(), np.uint64)
 
 
 def _candidates(docs: DataFrame, members: DataFrame, n: int, work: str) -> DataFrame:
-    """Fetch the ``shingles`` of the sets that share their block, and tell how many ``block_sets`` it has."""
+    """Each set in each ``block``, with the ``block_sets`` and the set's ``shingles`` and ``earlier`` blocks."""
 
     @F.arrow_udf("binary")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_set(text.as_py(), n).tobytes() for text in texts], pa.binary())
 
-    sizes = members.groupBy("block").agg(F.count("*").alias("block_sets")).where(F.col("block_sets") > 1)
-    wanted = Lookup(members.join(materialize(sizes, work), "block"), "document", work)
-    texts = wanted.attach_to(docs.select(document_key().alias("document"), text_bytes().alias("text")))
-    return texts.dropDuplicates(["digest"]).withColumn("shingles", shingles("text")).drop("document", "text")
+    texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
+    needed, _ = sift(texts, members, "document", work)
+    fetched = needed.dropDuplicates(["document"]).join(members, "document").withColumn("shingles", shingles("text"))
+    placed = fetched.select("*", F.posexplode("blocks").alias("place", "own"))
+    block = "own.block", F.col("own.sets").alias("block_sets"), F.slice("blocks.block", 1, "place").alias("earlier")
+    return placed.select(*block, "digest", "copies", "n_shingles", "shingles")
 
 
 def _with_cores(candidates: DataFrame, threshold: Fraction, work: str) -> DataFrame:
-    """Add ``is_core``, so that a huge family of close copies costs no more than its size."""
+    """Add ``is_core``, so that a huge family of close copies costs no more than its size.
+
+    A set can be in the core of only its first block, where all its pairs count.
+    """
 
     @F.arrow_udf("binary")
     def centre(voters: pa.Array) -> pa.Array:
@@ -104,9 +96,10 @@ def _with_cores(candidates: DataFrame, threshold: Fraction, work: str) -> DataFr
     is_crowded = F.col("block_sets") > SPREAD_SETS
     voters = candidates.where(is_crowded & (F.pmod(F.xxhash64("digest"), F.col("block_sets")) < VOTERS))
     centres = Lookup(voters.groupBy("block").agg(centre(F.collect_list("shingles")).alias("centre")), "block", work)
-    crowded = centres.attach_to(candidates.where(is_crowded), "left")
+    may_be_core = is_crowded & (F.size("earlier") == 0)
+    crowded = centres.attach_to(candidates.where(may_be_core), "left")
     marked = materialize(crowded.select(*candidates.columns, is_core("shingles", "centre").alias("is_core")), work)
-    return marked.unionByName(candidates.where(~is_crowded).withColumn("is_core", F.lit(False)))
+    return marked.unionByName(candidates.where(~may_be_core).withColumn("is_core", F.lit(False)))
 
 
 def _core_links(candidates: DataFrame, work: str) -> DataFrame:
@@ -136,7 +129,7 @@ def _tiles(candidates: DataFrame, threshold: Fraction, slice_shingles: int, work
     own = F.struct(part.alias("part"), F.pmod(F.xxhash64("digest"), F.col("slices")).alias("slice"))
     other = F.struct(F.col("met").alias("part"), "slice")
     sides = F.least(own, other).alias("left"), F.greatest(own, other).alias("right"), (own > other).alias("is_right")
-    return sent.select("block", *sides, "digest", "copies", "shingles")
+    return sent.select("block", *sides, "digest", "copies", "shingles", "earlier")
 
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -145,7 +138,9 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     copies, n_left = tile["copies"].to_numpy(), len(tile) - int(tile["is_right"].to_numpy().sum())
     roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     if tile["left"][0] == tile["right"][0] or 0 < n_left < len(tile):
+        earlier = SortedSets([np.sort(blocks) for blocks in tile["earlier"].to_numpy()])
         for one, others in similar_sets([*map(_as_set, tile["shingles"])], n_left, threshold):
+            others = others[earlier.shared(one, others) == 0]
             links[one] += copies[others].sum()
             links[others] += copies[one]
             is_joined = np.zeros(len(roots), bool)
@@ -167,8 +162,8 @@ def _groups(docs: DataFrame, scratch: str, n: int, threshold: float, slice_shing
         distinct = worded.groupBy("digest", "n_shingles").agg(F.min(itself).alias("own"), F.count("*").alias("copies"))
         sets = materialize(distinct, work)
 
-        blocked = sets.withColumn("node", F.xxhash64("digest")).join(_blocks(lists, work), "node")
-        members = materialize(blocked.select("block", "digest", "copies", "n_shingles", "own.document"), work)
+        blocked = sets.join(blocks_of_sets(lists, work), "digest")
+        members = materialize(blocked.select("blocks", "digest", "copies", "n_shingles", "own.document"), work)
         candidates = _with_cores(materialize(_candidates(docs, members, n, work), work), exact, work)
         tiles = _tiles(candidates, exact, slice_shingles, work).groupBy("block", "left", "right")
         tested = tiles.applyInArrow(lambda tile: _link_tile(tile, exact), "digest binary, root binary, links bigint")
@@ -213,4 +208,8 @@ def drop_near_duplicates(docs: DataFrame, scratch: str, n: int = 5, threshold: f
     key = unused_name(docs, "document")
     later = _groups(docs, scratch, n, threshold, SLICE_SHINGLES).where(F.col("document") != F.col("first.document"))
     dropped = Lookup(later.select(F.col("document").alias(key)).distinct(), key, scratch)
-    return dropped.attach_to(docs.withColumn(key, document_key()), "left_anti").drop(key)
+    keyed = docs.withColumn(key, document_key())
+    if dropped.is_broadcast:
+        return dropped.attach_to(keyed, "left_anti").drop(key)
+    doubtful, kept = sift(keyed, dropped.table, key, scratch)
+    return kept.drop(key).unionByName(dropped.attach_to(doubtful, "left_anti").drop(key))

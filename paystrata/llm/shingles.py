@@ -73,14 +73,24 @@ def _bitmaps(values: np.ndarray, lengths: np.ndarray, words: int) -> np.ndarray:
     return bitmaps
 
 
-def _intersection_sizes(own: np.ndarray, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """How many elements of the sorted array ``own`` lie in each given stretch of ``values``."""
-    if not len(own):
-        return np.zeros_like(lengths)
-    stops = lengths.cumsum()
-    others = values[(starts - stops + lengths).repeat(lengths) + np.arange(stops[-1])]
-    found = np.flatnonzero(own.take(own.searchsorted(others), mode="clip") == others)
-    return np.diff(found.searchsorted(stops), prepend=0)
+class SortedSets:
+    """Sorted arrays laid end to end, so that one can be intersected with many at once."""
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        self.sets = sets
+        self.values = np.concatenate(sets)
+        self.lengths = np.array([len(own) for own in sets])
+        self._stops = self.lengths.cumsum()
+
+    def shared(self, one: int, others: np.ndarray) -> np.ndarray:
+        """How many elements set number ``one`` shares with each of the ``others``."""
+        own, lengths = self.sets[one], self.lengths[others]
+        if not len(own):
+            return np.zeros_like(lengths)
+        stops = lengths.cumsum()
+        theirs = self.values[(self._stops[others] - stops).repeat(lengths) + np.arange(stops[-1])]
+        found = np.flatnonzero(own.take(own.searchsorted(theirs), mode="clip") == theirs)
+        return np.diff(found.searchsorted(stops), prepend=0)
 
 
 def similar_sets(sets: Sequence[np.ndarray], n_left: int, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
@@ -91,10 +101,9 @@ def similar_sets(sets: Sequence[np.ndarray], n_left: int, threshold: Fraction) -
     sizes of their toggled sets prove the link.
     """
     sizes = np.array([len(shingles) for shingles in sets])
-    sets = _toggled(sets)
-    values, lengths = np.concatenate(sets), np.array([len(shingles) for shingles in sets])
-    starts = lengths.cumsum() - lengths
-    bitmaps = _bitmaps(values, lengths, 1 + BITS_PER_DIFFERENCE * _reach(int(sizes.max()), threshold) // 64)
+    toggled = SortedSets(_toggled(sets))
+    lengths = toggled.lengths
+    bitmaps = _bitmaps(toggled.values, lengths, 1 + BITS_PER_DIFFERENCE * _reach(int(sizes.max()), threshold) // 64)
     low, high = threshold.numerator, threshold.denominator
     for one in range(n_left):
         first = n_left if n_left < len(sets) else one + 1
@@ -102,7 +111,6 @@ def similar_sets(sets: Sequence[np.ndarray], n_left: int, threshold: Fraction) -
         passes = np.bitwise_count(bitmaps[:, first:] ^ bitmaps[:, one, None]).sum(axis=0, dtype=np.int64) <= allowed
         excess = lengths[one] + lengths[first:] - allowed
         if len(unsure := np.flatnonzero(passes & (excess > 0))):
-            shared = _intersection_sizes(sets[one], values, starts[first + unsure], lengths[first + unsure])
-            passes[unsure] = 2 * shared >= excess[unsure]
+            passes[unsure] = 2 * toggled.shared(one, first + unsure) >= excess[unsure]
         if passes.any():
             yield one, first + np.flatnonzero(passes)

@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from paystrata.llm.blocking import blocks_of_sets
 from paystrata.llm.jaccard import drop_near_duplicates, similarity_groups
 from paystrata.llm.queries import similar_documents
 from paystrata.llm.shingles import blocking_keys
 from tests.llm.corpus import DOCS, prose, sample, table, with_clashing_columns, words
-from tests.support import bag, data_dir
+from tests.support import bag, data_dir, records
 
 
 def plain_groups(docs: list[tuple], n: int, percent: int) -> Counter:
@@ -76,6 +77,22 @@ def test_a_family_with_a_core_and_a_fringe(spark, scratch, either_size):
     assert bag(similarity_groups(table(spark, DOCS, docs), scratch)) == plain_groups(docs, 5, 80)
 
 
+def test_a_chain_of_near_copies_counts_each_link_once(spark, scratch):
+    docs = [(n, " ".join(f"w{place}" for place in range(3 * n, 3 * n + 110))) for n in range(500)]
+    assert bag(similarity_groups(table(spark, DOCS, docs), scratch)) == plain_groups(docs, 5, 80)
+
+
+def test_a_chain_makes_small_blocks_and_a_family_one(spark, scratch, either_size):
+    chain = [(n, [n, n + 1, n + 2], 0, f"chain {n}") for n in range(2_000)]
+    family = [(n, [key for key in range(-20, 0) if (n + key) % 20], 0, f"family {n}") for n in range(5_000, 5_300)]
+    lists = table(spark, "list_id bigint, keys array<bigint>, spare int, digest string", chain + family)
+    blocks = {row["digest"]: row["blocks"] for row in records(blocks_of_sets(lists, scratch))}
+    for n in range(1_998):
+        assert all(block["sets"] < 10 for block in blocks[f"chain {n}"])
+        assert any(block in blocks[f"chain {n + 2}"] for block in blocks[f"chain {n}"])
+    assert all([block["sets"] for block in blocks[digest]] == [300] for *_, digest in family)
+
+
 def test_the_sample_corpus(spark):
     expected = plain_groups(sample("documents", "doc_id", "text"), 3, 90)
     assert bag(similar_documents(spark, data_dir("sf0.01"))) == expected
