@@ -9,8 +9,10 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 TEXT_MAP = "map<string, string>"
 
 PLAIN_VALUE = r'(?:"([^"\\\x00-\x1f]*)"|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?)|null)'
-STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
-MEMBER_WITH_FRACTION = r":\s*(-?[0-9]+[.eE]|-0)"
+UP_TO_A_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+VALUE_WITH_FRACTION = r"[:,\[]\s*(-?[0-9]+[.eE]|-0)"
+# A Unicode noncharacter, which tells a number in quotes from a string.
+NUMBER_MARK = "﷐"
 
 
 def plain_values(text: Column, names: Sequence[str]) -> Column:
@@ -41,17 +43,18 @@ def members_of(text: Column) -> Column:
 
 
 def numbers_as_written(text: Column) -> Column:
-    """Parse, with numbers quoted, the few objects whose numbers Spark would respell; else null.
+    """Parse, with numbers quoted and marked, the few objects whose numbers Spark would respell; else null.
 
     Read into a string, ``310.00`` comes out as ``310.0`` and ``20000000.5`` as ``2.00000005E7``.
     """
-    quoted = F.regexp_replace(text, STRING_OR_NUMBER, '"$1$2"')
-    return F.when(text.rlike(MEMBER_WITH_FRACTION), F.from_json(quoted, TEXT_MAP, STRICT))
+    quoted = F.regexp_replace(text, UP_TO_A_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    return F.when(text.rlike(VALUE_WITH_FRACTION), F.from_json(quoted, TEXT_MAP, STRICT))
 
 
 def prefer_written(member: Column, written: Column) -> Column:
-    """A member's text, taking a number's spelling from :func:`numbers_as_written`."""
-    return F.when(written.isNotNull() & ~member.rlike(r"\A[\[{]"), written).otherwise(member)
+    """A member's text, taking the spelling of its numbers, nested ones too, from :func:`numbers_as_written`."""
+    unmarked = F.regexp_replace(written, f'"{NUMBER_MARK}([^"]*)"|{NUMBER_MARK}', "$1")
+    return F.when(written.isNotNull() & ~member.contains(NUMBER_MARK), unmarked).otherwise(member)
 
 
 def object_text(members: Column) -> Column:

@@ -63,6 +63,12 @@ def test_nested_and_very_long_members_stay_whole(spark):
     ]
 
 
+def test_nested_numbers_keep_their_spelling(spark):
+    values = ['{"x":1.50}', "[1e3,-0,20000000.5]", '{"1.0":["2.50","\\"3.0",true,null,{"y":[0.10]}]}', '["﷐1"]']
+    texts = [f'{{"who": {value}, "amount": {amount}}}'.encode() for value in values for amount in ("7", "7.00")]
+    assert members(spark, texts) == [(True, value, amount) for value in values for amount in ("7", "7.00")]
+
+
 def test_every_member_gets_a_row(spark):
     rows = frame(spark, "body string", [['{"a.b": "x\\ty", "n": 1.10, "z": null}'], ["{}"], ["no"], [None]])
     exploded = explode_members(rows, F.col("body")).select("name", "text")
