@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 QUOTED_OR_BARE_FIELD = r'"((?:[^"]++|"")*+)",|([^,]*+),'
 BARE_PART_OR_DOUBLED_QUOTE = r'\n([^\n]*+)(?:\n\z|(\n))|(")"'
-RECORD = r'(?:(?<![^,\n])"(?:[^"]++|"")*+"|[^,\r\n]++|,|\r(?!\n))++'
 
 
 def lines_of(content: Column) -> Column:
@@ -13,9 +12,10 @@ def lines_of(content: Column) -> Column:
     return F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
-def records_of(content: Column) -> Column:
-    """Like :func:`lines_of`, but line breaks within a quoted field stay in their record."""
-    return F.regexp_extract_all(content, F.lit(RECORD), 0)
+def lone_field(text: Column) -> Column:
+    """The record whose only field is ``text``, in quotes if it needs them."""
+    quoted = F.concat_ws("", F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'\A[^",\r\n]+\z'), text).otherwise(quoted)
 
 
 def on_one_line(record: Column) -> Column:

@@ -8,7 +8,7 @@ from paystrata.functions.csv_text import fields_of, on_one_line
 from paystrata.functions.text import first_reason
 from paystrata.functions.times import elapsed
 from paystrata.operators.lookups import Lookup
-from paystrata.sources.landing import files_of_all_feeds, line_blocks, split_files
+from paystrata.sources.landed import of_all_feeds
 from paystrata.storage.files import materialize
 from paystrata.storage.lake import Lake, open_lake
 
@@ -17,12 +17,12 @@ def _listed(names: Column) -> Column:
     return F.when(F.size(names) > 0, F.array_join(F.sort_array(names), ","))
 
 
-def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_header_drift(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """Compare each file's header with the expected one, and count records of another width than it."""
     names = F.col("names")
     surplus = F.size(fields_of(on_one_line(F.col("line")))) - F.size(names)
     per_file = (
-        line_blocks(files_of_all_feeds(spark, data_dir))
+        of_all_feeds(spark, data_dir, open_lake(spark, lake).scratch, lambda landed: landed.blocks(spread=True))
         .withColumn("names", fields_of(F.col("header")))
         .withColumn("line", F.explode_outer("lines"))
         .withColumn("surplus", F.when(F.col("line").isNotNull(), surplus))
@@ -57,13 +57,11 @@ def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_duplicate_files(spark: SparkSession, data_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """Find files that repeat an earlier file of their feed under a new name.
 
-    Files are compared by their SHA-256 digest, so their text is read once and never shuffled.
+    Files are compared by their digests, so their text is never shuffled.
     """
-    fingerprint = F.concat("feed", F.sha2(F.col("content"), 256))
-    hashed = split_files(files_of_all_feeds(spark, data_dir).withColumn("fingerprint", fingerprint))
-    sized = hashed.select("feed", "file_name", "landed_at", "fingerprint", F.size("lines").alias("records"))
     scratch = open_lake(spark, lake).scratch
-    files = materialize(sized.where(F.col("records") > 0), scratch)
+    hashed = of_all_feeds(spark, data_dir, scratch, lambda landed: landed.fingerprints())
+    files = materialize(hashed.withColumn("fingerprint", F.concat("feed", "fingerprint")), scratch)
     delivery = F.struct(F.col("landed_at").alias("first_landed_at"), F.col("file_name").alias("original_file"))
     originals = (
         files.groupBy("fingerprint")

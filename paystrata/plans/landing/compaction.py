@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from paystrata.feeds import FACT
 from paystrata.operators.frames import empty_frame, union_all
-from paystrata.sources.landing import cut_into_blocks, landing_files, split_files
+from paystrata.operators.lookups import Lookup
+from paystrata.sources.landed import FilesInFolder, Landed, landed_files, read_records
 from paystrata.storage import files
 from paystrata.storage.lake import Lake, open_lake
 
@@ -21,18 +22,19 @@ def _grouped(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _write_run(new_files: DataFrame, folder: str, target_bytes: int) -> None:
+def _write_run(new_files: Landed, folder: str, scratch: str, target_bytes: int) -> None:
     """Write the merged ``files``, the ``sources`` that they replace and a list of their ``groups``."""
-    sized = _grouped(split_files(new_files.withColumn("bytes", F.octet_length("content"))))
-    sources = files.store(sized.select(*GROUP, "header", "file_name", "bytes"), f"{folder}/sources")
+    blocks = _grouped(new_files.blocks())
+    sources = files.store(blocks.select(*GROUP, "header", "file_name", "bytes").distinct(), f"{folder}/sources")
     sizes = [F.count("*").alias("source_files"), F.ceil(F.sum("bytes") / target_bytes).alias("parts")]
     groups = files.store(sources.groupBy(*GROUP, "header").agg(*sizes), f"{folder}/groups")
 
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     headers = groups.select(*GROUP, every_part.alias("part"), F.col("header").alias("text"))
-    blocks = _grouped(cut_into_blocks(new_files)).join(groups.select(*GROUP, "parts"), GROUP)
+    group = F.concat_ws("/", *GROUP).alias("group")
+    dealt = Lookup(groups.select(group, "parts"), "group", scratch).attach_to(blocks.select("*", group))
     some_part = F.pmod(F.xxhash64("file_name", "block"), "parts")
-    records = blocks.select(*GROUP, some_part.alias("part"), F.array_join("lines", "\n").alias("text"))
+    records = dealt.select(*GROUP, some_part.alias("part"), F.array_join("lines", "\n").alias("text"))
     (
         union_all([headers.withColumn("is_record", F.lit(False)), records.withColumn("is_record", F.lit(True))])
         .repartition(*GROUP, "part")
@@ -43,37 +45,41 @@ def _write_run(new_files: DataFrame, folder: str, target_bytes: int) -> None:
     )
 
 
-def compact(landed: DataFrame, folder: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(landed: Landed, folder: str, scratch: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Compact the files that no earlier run has, carrying their record lines over unchanged.
 
     A group is spread over as many files as its size calls for, each starting with the header. Files
     and source list are published together as ``folder/run=<n>``, so a stop cannot add a record twice.
     """
-    spark = landed.sparkSession
+    spark = landed.listing.sparkSession
     runs = files.count_matching(spark, folder, "run=*")
     if runs > 0:
-        landed = landed.join(spark.read.parquet(f"{folder}/run=*/sources"), "file_name", "left_anti")
-    files.write_once(spark, f"{folder}/run={runs + 1}", lambda draft: _write_run(landed, draft, target_bytes))
+        landed = landed.without(spark.read.parquet(f"{folder}/run=*/sources"))
+    files.write_once(spark, f"{folder}/run={runs + 1}", lambda draft: _write_run(landed, draft, scratch, target_bytes))
 
 
-def compacted_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` of the compacted files, headers included, with its group."""
-    schema, written = "line string, landed_date date, layout string", "run=*/content=files"
+def _counted_records(groups: DataFrame, folder: str, may_span_lines: bool) -> DataFrame:
+    """Rows of a group, a ``line`` and a ``count``, which add up to the records in the compacted files."""
+    spark, written, partitions = groups.sparkSession, "run=*/content=files", "landed_date date, layout string"
     if files.count_matching(spark, folder, f"{written}/landed_date=*") == 0:
-        return empty_frame(spark, schema)
-    reader = spark.read.schema(schema).options(basePath=folder, lineSep="\n")
-    return reader.text(f"{folder}/{written}").select("line", *GROUP)
-
-
-def describe_compacted(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the compacted files back and count each group's records and their characters."""
-    lines = compacted_lines(spark, folder).withColumn("count", F.lit(1))
-    groups = spark.read.parquet(f"{folder}/run=*/groups")
+        return empty_frame(spark, f"line string, count bigint, {partitions}")
+    reader, path = spark.read.option("basePath", folder), f"{folder}/{written}"
+    if may_span_lines:
+        lines = read_records(reader, [path], partitions)
+    else:
+        lines = reader.schema(f"line string, {partitions}").text(path, lineSep="\n")
     # Each file's first line is no record. Spark reads it without its byte order mark, if it has one.
     first_lines = groups.select(
         *GROUP, F.regexp_replace("header", "^\ufeff", "").alias("line"), (-F.col("parts")).alias("count")
     )
-    per_line = lines.unionByName(first_lines).groupBy(*GROUP, "line").agg(F.sum("count").alias("count"))
+    return lines.select(*GROUP, "line", F.lit(1).alias("count")).unionByName(first_lines)
+
+
+def describe_compacted(spark: SparkSession, folder: str, may_span_lines: bool = False) -> DataFrame:
+    """Read the compacted files back and count each group's records and their characters."""
+    groups = spark.read.parquet(f"{folder}/run=*/groups")
+    counted = _counted_records(groups, folder, may_span_lines)
+    per_line = counted.groupBy(*GROUP, "line").agg(F.sum("count").alias("count"))
     content = per_line.where(F.col("count") > 0).groupBy(*GROUP).agg(
         F.sum("count").alias("records"),
         F.count("*").alias("distinct_records"),
@@ -87,6 +93,7 @@ def landing_compaction(
     spark: SparkSession, data_dir: str, lake: Lake | str | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Rewrite the transaction landing files as few large ones per day and header, and describe the result."""
-    folder = f"{open_lake(spark, lake).landing}/compacted"
-    compact(landing_files(spark, data_dir, FACT), folder, target_bytes)
-    return describe_compacted(spark, folder)
+    lake = open_lake(spark, lake)
+    folder, landed = f"{lake.landing}/compacted", landed_files(spark, data_dir, FACT, lake.scratch)
+    compact(landed, folder, lake.scratch, target_bytes)
+    return describe_compacted(spark, folder, may_span_lines=isinstance(landed, FilesInFolder))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.csv_text import fields_of, on_one_line
 from paystrata.functions.text import DECIMAL
-from paystrata.sources.landing import files_of_all_feeds, line_blocks
+from paystrata.sources.landed import of_all_feeds
 from paystrata.storage import files
 from paystrata.storage.lake import Lake, open_lake
 from paystrata.storage.table import Table
@@ -33,11 +33,10 @@ def _widest_type() -> Column:
     return F.coalesce(F.get(F.lit(TYPES), F.max("type_rank")), F.lit("string"))
 
 
-def daily_column_types(landed: DataFrame) -> DataFrame:
+def daily_column_types(blocks: DataFrame) -> DataFrame:
     """Per feed, landing date and header name: how many fields are filled, and the type that they need."""
     fields = (
-        line_blocks(landed)
-        .withColumn("names", fields_of(F.col("header")))
+        blocks.withColumn("names", fields_of(F.col("header")))
         .withColumn("line", F.explode_outer("lines"))
         .withColumn("fields", fields_of(on_one_line(F.col("line"))))
         .select("feed", "landed_at", "fields", F.posexplode("names").alias("place", "column_name"))
@@ -54,9 +53,10 @@ def landing_schema_inference(spark: SparkSession, data_dir: str, lake: Lake | st
     One bad amount makes a whole column text, which is why types are inferred once and then kept.
     """
     lake = open_lake(spark, lake)
-    landed = files_of_all_feeds(spark, data_dir)
-    daily = files.materialize(daily_column_types(landed), lake.scratch)
-    first_days = landed.groupBy("feed").agg(F.min("landed_at").cast("date").alias("landed_date"))
+    blocks = of_all_feeds(spark, data_dir, lake.scratch, lambda landed: landed.blocks(spread=True))
+    daily = files.materialize(daily_column_types(blocks), lake.scratch)
+    arrivals = of_all_feeds(spark, data_dir, lake.scratch, lambda landed: landed.listing.select("landed_at"))
+    first_days = arrivals.groupBy("feed").agg(F.min("landed_at").cast("date").alias("landed_date"))
     pinned = Table(spark, f"{lake.metadata}/inferred_schemas", ["feed", "column_name"])
     if pinned.version() > 0:
         first_days = first_days.join(pinned.read(), "feed", "left_anti")

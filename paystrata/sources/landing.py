@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.feeds import FEEDS, Feed
-from paystrata.functions.csv_text import fields_of, fields_of_record, lines_of, records_of
+from paystrata.feeds import Feed
+from paystrata.functions.csv_text import fields_of, fields_of_record, lines_of
 from paystrata.functions.times import FULL_PRECISION, as_utc
 from paystrata.operators.frames import empty_frame, evaluate_once, union_all
 from paystrata.settings import setting
@@ -38,7 +38,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _DELIVERED = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
 
 
-def _uri() -> Column:
+def file_uri() -> Column:
     return F.col("_metadata.file_path").alias("uri")
 
 
@@ -48,36 +48,22 @@ def _described(listing: DataFrame, prefix_length: int) -> DataFrame:
         "path",
         F.substr("path", F.lit(prefix_length + 1)).alias("file_name"),
         as_utc(F.col("modificationTime")).alias("landed_at"),
-        _uri(),
-        F.col("content").cast("string"),
+        file_uri(),
+        F.col("length").alias("bytes"),
     )
 
 
-def _files_below(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
+def files_below(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """List the files below a folder without opening them."""
     reader = file_stream_reader(spark) if streaming else spark.read
     listing = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     return _described(listing, len(qualified(spark, folder)) + 1)
 
 
-def landing_files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's files with their whole content: those in ``spark.paystrata.landing.<feed>``, else its table."""
-    folder = setting(spark, f"landing.{feed.name}")
-    if folder:
-        return _files_below(spark, folder, streaming=False).drop("path", "uri").withColumn("in_folder", F.lit(True))
-    return read_table(spark, data_dir, feed.landing_input)
-
-
-def files_of_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of both feeds, told apart by a ``feed`` column."""
-    return union_all(landing_files(spark, data_dir, feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
-
-
 def split_files(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the ``header`` line, null for an empty file, and the record ``lines``."""
-    lines, cut = F.col("_lines"), lines_of(F.col("content"))
-    if "in_folder" in files.columns:
-        cut = F.when(F.col("in_folder"), records_of(F.col("content"))).otherwise(cut)
-    return evaluate_once(files, "_lines", cut).select(
+    lines = F.col("_lines")
+    return evaluate_once(files, "_lines", lines_of(F.col("content"))).select(
         *[name for name in files.columns if name != "content"],
         F.get(lines, 0).alias("header"),
         F.slice(lines, 2, F.size(lines)).alias("lines"),
@@ -118,7 +104,7 @@ def _headed_files(listing: DataFrame) -> DataFrame:
         return empty_frame(spark, listing.schema).withColumn("names", F.array(F.lit("")))
     text = spark.read.text([literal(path) for path in listed["path"].to_pylist()], recursiveFileLookup=True)
     opening = text.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-    lines = opening.select(_uri(), "value", F.monotonically_increasing_id().alias("place"))
+    lines = opening.select(file_uri(), "value", F.monotonically_increasing_id().alias("place"))
     headers = lines.groupBy("uri").agg(fields_of(F.min_by("value", "place")).alias("names"))
     headed = spark.createDataFrame(listed, listing.schema).join(headers, "uri")
     return spark.createDataFrame(headed.toArrow(), headed.schema)
@@ -132,7 +118,7 @@ def _read_by_position(spark: SparkSession, paths: list[str], width: int) -> Data
     rows = reader.csv(paths, schema, columnNameOfCorruptRecord="raw")
     surplus = F.slice(fields_of_record(F.col("raw")), width + 1, F.length("raw"))
     fields = F.when(F.col("raw").isNull(), F.array(*columns)).otherwise(F.concat(F.array(*columns), surplus))
-    return rows.select(_uri(), fields.alias("fields"))
+    return rows.select(file_uri(), fields.alias("fields"))
 
 
 def _records_of_files(headed: DataFrame) -> DataFrame:
@@ -166,7 +152,7 @@ class Deliveries:
     @classmethod
     def below(cls, spark: SparkSession, folder: str) -> "Deliveries":
         """The files below a folder, named by their path in it."""
-        return cls(_files_below(spark, folder, streaming=True).drop("content"))
+        return cls(files_below(spark, folder, streaming=True).drop("bytes"))
 
     @classmethod
     def announced(cls, spark: SparkSession, notes: str) -> "Deliveries":
@@ -175,6 +161,6 @@ class Deliveries:
         def headed(batch: DataFrame) -> DataFrame:
             session, folders = batch.sparkSession, [literal(folder) for (folder,) in batch.collect()]
             listing = session.read.load(folders, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-            return _headed_files(_described(listing, 0).drop("content"))
+            return _headed_files(_described(listing, 0).drop("bytes"))
 
         return cls(file_stream_reader(spark).text(f"{literal(notes)}/*.txt"), headed)

@@ -3,11 +3,13 @@ from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pytest
+
 from paystrata.feeds import FACT
 from paystrata.plans.bronze.evolution import bronze_schema_evolution
 from paystrata.plans.bronze.ingest import fact_bronze_ingest
 from paystrata.plans.flows.warehouse import landing_to_gold_strict
-from paystrata.plans.landing.audits import landing_header_drift
+from paystrata.plans.landing.audits import landing_duplicate_files, landing_header_drift
 from paystrata.plans.landing.compaction import landing_compaction
 from paystrata.plans.landing.schemas import landing_schema_inference
 from tests.support import (
@@ -98,6 +100,54 @@ def test_audit_and_compaction_of_a_folder_keep_a_record_that_spans_lines_whole(s
     assert sum(path.read_bytes().count(record) for path in Path(lake.landing).rglob("*.txt")) == 3_000
 
 
+@pytest.mark.parametrize(
+    "job", [landing_header_drift, landing_duplicate_files, landing_compaction, landing_schema_inference]
+)
+def test_folders_give_the_same_reports_as_the_tables_of_their_files(spark, inputs, tmp_path, job):
+    for feed in ("fact", "dim"):
+        (tmp_path / feed).mkdir()
+        filled = run_sql(f"SELECT * FROM {feed}_landing WHERE content <> ''", data_dir("sf0.01")).to_pylist()
+        tables = deliver(inputs, f"{feed}_landing", filled)
+        for file in filled:
+            path, moment = tmp_path / feed / file["file_name"], file["landed_at"] - datetime(1970, 1, 1)
+            path.write_bytes(file["content"].encode())
+            os.utime(path, ns=(0, moment // moment.resolution * 1000))
+    with settings(spark, {"landing.fact": tmp_path / "fact", "landing.dim": tmp_path / "dim"}):
+        assert_same(job(spark, "unused"), defined(job.__name__, tables))
+
+
+def test_the_audit_of_a_folder_skips_empty_lines_of_either_ending(spark, inputs, tmp_path, either_size):
+    (folder := tmp_path / "files").mkdir()
+    (folder / "mixed.csv").write_bytes(b'\r\n\nspend,month\r\n1,May\n\r\n2\r\n""\n3,May,x\r\n')
+    (folder / "blank.csv").write_bytes(b"\r\n\n")
+    with settings(spark, {"landing.fact": folder}):
+        report = landing_header_drift(spark, land(inputs, 1)).drop("feed", "missing_columns")
+    assert sorted(tuples(report)) == [("blank.csv", "empty", None, 0, 0, 0), ("mixed.csv", "changed", None, 4, 2, 1)]
+
+
+def test_files_in_a_folder_are_duplicates_only_if_every_byte_agrees(spark, inputs, tmp_path):
+    (folder := tmp_path / "files").mkdir()
+    first = b'a,b\n1,"x\ny"\n2,z\n3,z\n'
+    others = [first, first[:-1], first.replace(b"2,z\n3", b"3,z\n2"), first.replace(b"\n", b"\r\n")]
+    for number, content in enumerate([first, *others]):
+        (folder / f"{number}.csv").write_bytes(content)
+        os.utime(folder / f"{number}.csv", (0, 1e9 + 60 * number))
+    with settings(spark, {"landing.fact": folder}):
+        assert tuples(landing_duplicate_files(spark, land(inputs, 1))) == [("fact", "1.csv", "0.csv", 3, 60)]
+
+
+def test_compaction_of_a_folder_takes_new_files_and_counts_records_that_span_lines(spark, tmp_path, lake):
+    (folder := tmp_path / "files").mkdir()
+    texts = [*[f'"line\n{number}",{"x" * 40}' for number in range(50_000)], "lone", '"lone,\nquoted"']
+    with settings(spark, {"landing.fact": folder}):
+        assert landing_compaction(spark, "unused", lake).isEmpty()
+        for name in ("a.csv", "[b].csv", "a.csv"):
+            (folder / name).write_text("\n".join(["category,spend", *texts]))
+            os.utime(folder / name, (0, 1e9))
+            report = landing_compaction(spark, "unused", lake).select("records", "distinct_records", "record_chars")
+    assert tuples(report) == [(2 * len(texts), len(texts), 2 * sum(map(len, texts)))]
+
+
 def test_any_number_of_new_columns_of_any_name_reach_bronze_and_their_rows_reach_staging(spark, inputs, lake):
     names = ["e-mail", "région", "2fa", "a.b", "`", "_id", "fields", "x" * 300, *[f"new{n}" for n in range(250)]]
     folder = land(inputs, 1, wide=f"customer_id,transaction_id,{','.join(names)}\nCUS1,7,{','.join(names)}")
