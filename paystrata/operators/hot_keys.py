@@ -4,10 +4,11 @@ The search reads a thin sample. It only chooses how rows are spread over tasks:
 whichever keys it reports.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,6 +22,7 @@ HITS_OF_A_HOT_KEY = 32
 SLOTS_PER_CORE = 4
 CUTS_PER_SLOT = 4
 MAX_CUTS = 50_000
+ROWS_PER_TASK = 500_000
 
 
 class Cuts:
@@ -54,8 +56,18 @@ class HotKeys:
     cuts: Cuts | None
 
 
+def tasks_for(spark: SparkSession, row_count: float) -> int:
+    """The fewest tasks that hold so many rows at ``spark.paystrata.rowsPerTask`` each."""
+    return math.ceil(row_count / int(setting(spark, "rowsPerTask", str(ROWS_PER_TASK))))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
-    """Return the keys that would fill a slot, or None if none would.
+    """Return the keys that would fill a slot, or None if none would."""
+    return weigh_keys(rows, keys, order)[1]
+
+
+def weigh_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> tuple[float, HotKeys | None]:
+    """Return the estimated number of rows, and the keys that would fill a slot, if any would.
 
     A slot is a shuffle partition, or a quarter of a core's share of the rows if that is less. There cannot
     be more such keys than slots, so the result does not grow with the data.
@@ -72,9 +84,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
         threshold = max(least_rows * rate, total / slots)
         hot = [key for key, count in hits.items() if count >= threshold]
         if not hot:
-            return None
+            return total / rate, None
         is_hot, cuts = key_hash.isin(hot), None
         if order:
             fraction = min(1.0, CUTS_PER_SLOT / threshold, MAX_CUTS / total)
             cuts = Cuts(sample.where(is_hot).sample(fraction, seed=1))
-    return HotKeys(is_hot, cuts)
+    return total / rate, HotKeys(is_hot, cuts)

@@ -1,6 +1,6 @@
 """Joining many rows to a table with one row per key, whatever that table's size and however hot a key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.operators.hot_keys import find_hot_keys
@@ -18,6 +18,15 @@ def _size_in_memory(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_size)).first()[0] or 0
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(setting(spark, "broadcastBytes", str(BROADCAST_BYTES)))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a flat table against ``spark.paystrata.broadcastBytes``."""
+    return _size_in_memory(rows) <= _broadcast_limit(rows.sparkSession)
+
+
 class Lookup:
     """A flat table with one row per ``key``, stored under ``scratch`` and measured.
 
@@ -30,7 +39,7 @@ class Lookup:
         spark = table.sparkSession
         self.table = materialize(table, scratch)
         self.key = key
-        size, limit = _size_in_memory(self.table), int(setting(spark, "broadcastBytes", str(BROADCAST_BYTES)))
+        size, limit = _size_in_memory(self.table), _broadcast_limit(spark)
         self.is_broadcast = size <= limit
         self._shuffle_join = "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paystrata.operators.frames import greatest_per
-from paystrata.operators.hot_keys import Cuts, find_hot_keys
+from paystrata.operators.hot_keys import Cuts, tasks_for, weigh_keys
 
 BEFORE, INSIDE, AFTER = -1, 0, 1
 
@@ -68,6 +68,18 @@ def sum_overall(value: Column) -> Look:
     )
 
 
+def _dealt(rows: DataFrame, keys: Sequence[str], row_count: float) -> DataFrame:
+    """Shuffle by ``keys`` into tasks of a bounded number of rows, which Spark's own sizing by bytes does not give.
+
+    The number of tasks is a power of two, like that of a table's buckets, so each task holds whole buckets.
+    """
+    spark = rows.sparkSession
+    needed = tasks_for(spark, row_count)
+    if needed <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(1 << (max(needed, spark.sparkContext.defaultParallelism) - 1).bit_length(), *keys)
+
+
 def _join_pieces(pieces: DataFrame, partition: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """Unite neighbouring pieces of runs that agree in ``tracked``; ``_leads`` marks a partition's first result.
 
@@ -112,10 +124,10 @@ class Timeline:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], probe: DataFrame | None = None
     ) -> "Timeline":
         """Look for hot keys now, in ``rows`` or in a cheaper ``probe`` that is skewed the same way."""
-        hot = find_hot_keys(rows if probe is None else probe, keys, order)
+        row_count, hot = weigh_keys(rows if probe is None else probe, keys, order)
         if hot is None:
-            return cls(keys, order, rows.repartition(*keys))
-        return cls(keys, order, rows.where(~hot.is_hot).repartition(*keys), rows.where(hot.is_hot), hot.cuts)
+            return cls(keys, order, _dealt(rows, keys, row_count))
+        return cls(keys, order, _dealt(rows.where(~hot.is_hot), keys, row_count), rows.where(hot.is_hot), hot.cuts)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
         """Apply a step that keeps keys apart. Grouping by the keys costs ordinary keys no new shuffle."""

@@ -60,7 +60,7 @@ class Bronze(BatchSink):
         """Store bronze rows from elsewhere ahead of the first batch, unless that has been done."""
         self._claim()
         named_rows = rows.withColumn("file_name", F.lit(None).cast("string")).to(self.schema())
-        files.write_once(self.spark, self._folder(-1), named_rows.write.parquet)
+        files.write_once(self.spark, self._folder(-1), lambda draft: files.write_table(named_rows, draft))
 
     def added_columns(self) -> dict[str, str]:
         original = {*self.feed.bronze_columns, *BOOKKEEPING}

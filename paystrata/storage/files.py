@@ -135,6 +135,11 @@ def write_folders_once(
     return folders
 
 
+def write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write the Parquet files of a lasting table, for which the denser codec pays."""
+    rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new folder and return them as read from there."""
     rows.write.parquet(folder)

@@ -9,14 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paystrata.operators.frames import cached, empty_frame
+from paystrata.operators.frames import cached, empty_frame, union_all
 from paystrata.operators.joins import join_null_safe
+from paystrata.operators.lookups import fits_broadcast
 from paystrata.settings import setting
 from paystrata.storage import files
 
 # A table up to this size is one bucket. Just beyond it, it has so many.
 SMALL_TABLE_BYTES = 16 << 20
 FIRST_BUCKETS = 64
+# Buckets that have come to hold more files than this are compacted when they are next written.
+FILES_PER_BUCKET = 4
+# Stored rows take about ten times their bytes when a task sorts them.
+BYTES_PER_TASK = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -28,9 +33,19 @@ class _Commit:
     keys: list[str] = field(default_factory=list)
     bucket_by: list[str] = field(default_factory=list)
     batch_id: int | None = None
+    # The default is for commit files that name no function.
+    hashed_with: str = "xxhash64"
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(len(self.buckets)))
+        return F.pmod(F.call_function(self.hashed_with, *self.bucket_by), F.lit(len(self.buckets)))
+
+
+def _by_bucket(rows: DataFrame, commit: _Commit) -> DataFrame:
+    return rows.withColumn("_bucket", commit.bucket()).hint("rebalance", "_bucket").drop("_bucket")
+
+
+def _is_compact(file_count: int, buckets: int, size: int) -> bool:
+    return file_count <= FILES_PER_BUCKET * max(buckets, size / BYTES_PER_TASK)
 
 
 class Table:
@@ -40,6 +55,10 @@ class Table:
     was before a change or after it. A lookup or an upsert touches only the buckets of its keys. Their number and
     their size both grow with the square root of the table's size.
 
+    Of a large table, only the key columns are shuffled, to find the keys that it shares with a batch. Those are
+    broadcast, and the stored rows are copied by the task that reads them. Whole rows are shuffled only if the shared
+    keys are too many to broadcast, or to compact buckets.
+
     A table has one writer at a time; a writer that finds itself overtaken fails. Only the first writer has to name
     the ``keys``, and ``bucket_by`` if lookups will give only some of them.
     """
@@ -50,6 +69,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._own_folders = files.OwnFolders(spark, f"{path}/data")
+        self._cached_keys: list[DataFrame] = []
         versions = files.count_matching(spark, f"{path}/commits", "*.json")
         unwritten = _Commit(keys=keys or [], bucket_by=bucket_by or keys or [])
         self._last_seen = self._load(versions) if versions else unwritten
@@ -84,25 +104,31 @@ class Table:
         if not commit.version:
             return None
         stored = self._scan(commit, self._buckets_of(wanted, commit))
-        return join_null_safe(stored, wanted.distinct(), wanted.columns, "left_semi")
+        shared = self._shared_keys(stored, wanted.distinct(), commit)
+        return join_null_safe(stored, wanted.distinct() if shared is None else shared, wanted.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content and return it as stored."""
         self._commit(self._spread(self._write(rows, replace(self._newest(), buckets=[None], size=0), [])))
         return self.read()
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, instead_of: DataFrame | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        instead_of: DataFrame | None = None,
+        among: DataFrame | None = None,
+    ) -> None:
         """Insert ``rows``, one per key, in place of the stored rows with their keys.
 
         If ``instead_of`` is given, all stored rows that match it go. Each of ``rows`` must then match it too.
+        ``among`` saves searching the table again: it is a result of :meth:`matching` that holds all rows that go.
         """
         last = self._newest()
         if last.version:
             with cached(rows):
                 gone = rows.select(last.keys) if instead_of is None else instead_of
-                touched = self._buckets_of(gone, last)
-                kept = join_null_safe(self._scan(last, touched), gone, gone.columns, "left_anti")
-                written = self._write(kept.unionByName(rows), last, touched)
+                written = self._exchange(gone, rows, last, among)
         else:
             written = self._write(rows, last, [])
         self._commit(replace(self._spread(written), batch_id=last.batch_id if batch_id is None else batch_id))
@@ -136,6 +162,8 @@ class Table:
         commit = replace(changed, version=changed.version + 1)
         files.write_text(self.spark, self._commit_file(commit.version), json.dumps(asdict(commit)))
         self._last_seen = commit
+        while self._cached_keys:
+            self._cached_keys.pop().unpersist()
 
     def _buckets_of(self, keys: DataFrame, commit: _Commit) -> list[int]:
         if len(commit.buckets) == 1:
@@ -151,26 +179,76 @@ class Table:
         schema, paths = StructType.fromJson(commit.schema), self._paths(commit, buckets)
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
-    def _write(self, rows: DataFrame, commit: _Commit, replaced: list[int]) -> _Commit:
-        """Write ``rows`` to new folders, and return ``commit`` with those in place of its ``replaced`` buckets."""
+    def _files(self, commit: _Commit, buckets: Iterable[int]) -> list[str]:
+        paths = self._paths(commit, buckets)
+        return [f"{path}/{name}" for path in paths for name in files.matching_names(self.spark, path, "*.parquet")]
+
+    def _size(self, commit: _Commit, buckets: Iterable[int]) -> int:
+        return sum(files.size_in_bytes(self.spark, path) for path in self._paths(commit, buckets))
+
+    def _scan_in_small_tasks(self, commit: _Commit, paths: list[str], size: int) -> DataFrame:
+        """Read files of ``size`` bytes in all. Each scan is divided among the cores: more scans, smaller tasks."""
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+        scans = min(len(paths), math.ceil(size / BYTES_PER_TASK / self.spark.sparkContext.defaultParallelism))
+        return union_all(reader.parquet(*paths[first::scans]) for first in range(scans))
+
+    def _shared_keys(self, stored: DataFrame, wanted: DataFrame, commit: _Commit) -> DataFrame | None:
+        """Those of ``wanted`` that are ``stored``, as a broadcast; None if they are too many or the table is small.
+
+        They stay cached until the next commit.
+        """
+        if len(commit.buckets) == 1:
+            return None
+        shared = join_null_safe(stored.select(wanted.columns), wanted, wanted.columns, "left_semi").distinct()
+        self._cached_keys.append(shared.persist())
+        return F.broadcast(shared) if fits_broadcast(shared) else None
+
+    def _exchange(self, gone: DataFrame, rows: DataFrame, commit: _Commit, among: DataFrame | None) -> _Commit:
+        """Write the buckets of ``gone`` anew, with ``rows`` instead of the stored rows that match it."""
+        touched = self._buckets_of(gone, commit)
+        stored = self._scan(commit, touched)
+        shared = self._shared_keys(stored if among is None else among, gone, commit)
+        if shared is not None:
+            gone, paths, size = shared, self._files(commit, touched), self._size(commit, touched)
+            if paths and _is_compact(len(paths), len(touched), size):
+                # An anti join would be pushed down to every scan, each with a broadcast of its own.
+                scans, marks = self._scan_in_small_tasks(commit, paths, size), gone.withColumn("_goes", F.lit(True))
+                kept = join_null_safe(scans, marks, gone.columns, "left").where(F.isnull("_goes")).drop("_goes")
+                return self._write(kept.unionByName(_by_bucket(rows, commit)), commit, touched, grouped=True)
+        kept = join_null_safe(stored, gone, gone.columns, "left_anti")
+        return self._write(kept.unionByName(rows), commit, touched)
+
+    def _write(self, rows: DataFrame, commit: _Commit, replaced: list[int], grouped: bool = False) -> _Commit:
+        """Write ``rows`` to new folders, and return ``commit`` with those in place of its ``replaced`` buckets.
+
+        Rows are ``grouped`` if each bucket lies in a few tasks only; then they need no shuffle.
+        """
         folder = self._own_folders.make()
         if len(commit.buckets) == 1:
-            (rows.hint("rebalance") if replaced else rows).write.parquet(f"{folder}/_bucket=0")
+            files.write_table(rows.hint("rebalance") if replaced else rows, f"{folder}/_bucket=0")
         else:
-            dealt = rows.withColumn("_bucket", commit.bucket()).hint("rebalance", "_bucket")
-            dealt.sortWithinPartitions("_bucket", *commit.keys).write.parquet(folder, partitionBy="_bucket")
+            dealt = (rows if grouped else _by_bucket(rows, commit)).withColumn("_bucket", commit.bucket())
+            files.write_table(dealt.sortWithinPartitions("_bucket", *commit.keys), folder, "_bucket")
         buckets = dict(enumerate(commit.buckets)) | dict.fromkeys(replaced)
         for name in files.matching_names(self.spark, folder, "_bucket=*"):
             buckets[int(name.partition("=")[2])] = f"{folder.removeprefix(f'{self.path}/')}/{name}"
-        freed = sum(files.size_in_bytes(self.spark, path) for path in self._paths(commit, replaced))
-        size = commit.size - freed + files.size_in_bytes(self.spark, folder)
+        size = commit.size - self._size(commit, replaced) + files.size_in_bytes(self.spark, folder)
         return replace(commit, buckets=list(buckets.values()), size=size, schema=rows.schema.jsonValue())
 
     def _spread(self, commit: _Commit) -> _Commit:
-        """Deal a keyed table out anew once it calls for twice its buckets, which is when it has grown fourfold."""
+        """Deal a keyed table out anew once it calls for twice its buckets, which is when it has grown about fourfold.
+
+        Buckets use the hash of ``repartition`` and their number is a power of two. Fewer such buckets, or the files
+        of such a repartition, therefore divide into them without a shuffle.
+        """
         small = int(setting(self.spark, "smallTableBytes", str(SMALL_TABLE_BYTES)))
         wanted = int(FIRST_BUCKETS * math.sqrt(commit.size / SMALL_TABLE_BYTES)) + 2
         if not commit.bucket_by or commit.size <= small or wanted < 2 * len(commit.buckets):
             return commit
-        rows = self._scan(commit, range(len(commit.buckets)))
-        return self._write(rows, replace(commit, buckets=[None] * wanted, size=0), [])
+        spread = replace(commit, buckets=[None] * 2 ** round(math.log2(wanted)), size=0, hashed_with="hash")
+        buckets = range(len(commit.buckets))
+        rows = self._scan(commit, buckets)
+        pieces = rows.select(F.col("_metadata.file_path"), spread.bucket()).distinct().count()
+        if grouped := pieces > 0 and _is_compact(pieces, len(spread.buckets), commit.size):
+            rows = self._scan_in_small_tasks(commit, self._files(commit, buckets), commit.size)
+        return self._write(rows, spread, [], grouped)

@@ -137,7 +137,7 @@ class BatchSink(Sink):
         return f"{self.path}/batch={batch_id}"
 
     def _write(self, batch: DataFrame, batch_id: int, folder: str) -> None:
-        self.transform(batch).write.parquet(folder)
+        files.write_table(self.transform(batch), folder)
 
     def newest_schema(self) -> StructType | None:
         batches = files.count_matching(self.spark, self.path, "batch=[0-9]*")
@@ -216,8 +216,8 @@ class MergeSink(Sink):
     """A keyed table that is its own state, for state too large or too long-lived for a state store.
 
     ``merge(stored, batch)`` is given the stored rows that share their ``match_on`` columns with a row of
-    the batch, or None while there is no table, and returns the rows to upsert. The batch id is committed
-    together with them, so a replayed batch changes nothing. ``prepare`` is applied to a batch first.
+    the batch, or None while there is no table, and returns the rows to upsert for those keys. The batch id is
+    committed together with them, so a replayed batch changes nothing. ``prepare`` is applied to a batch first.
     A ``quarantine`` is shown every batch, and the rows that fail its rules are not merged.
     """
 
@@ -249,7 +249,8 @@ class MergeSink(Sink):
             batch = expect_or_drop(batch, self.quarantine.rules)
         batch = self.prepare(batch)
         with cached(batch) if self.table.version() else nullcontext():
-            self.table.upsert(self.merge(self.table.matching(batch.select(self.match_on)), batch), batch_id)
+            stored = self.table.matching(batch.select(self.match_on))
+            self.table.upsert(self.merge(stored, batch), batch_id, among=stored)
 
     def read(self) -> DataFrame:
         return self.table.read() if self.table.version() else self.merge(None, self.prepare(self._no_input()))

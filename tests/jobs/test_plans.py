@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from datetime import datetime
 
 import pytest
 
@@ -10,11 +11,12 @@ from paystrata.jobs import all_jobs
 from paystrata.operators.changes import merge_history
 from paystrata.plans.gold.customer_reports import top_customers_by_city
 from paystrata.plans.gold.tables import TOTAL_SPEND, matched_spend
-from paystrata.plans.silver.tables import fact_silver_scd2
-from paystrata.plans.silver.views import Silver, change_spec, silver_table
+from paystrata.plans.silver.tables import fact_silver_scd2, transaction_history
+from paystrata.plans.silver.views import Silver, change_spec, silver_table, staged
 from paystrata.plans.topic.audit import topic_offset_audit
+from paystrata.sources.tables import read_table
 from paystrata.sources.topic import captured_messages, customer_messages
-from tests.support import AS_IF_LARGE, physical_plan, session_conf
+from tests.support import AS_IF_LARGE, bag, deliver, physical_plan, session_conf, settings, shuffled_scans
 
 REPORTS = {name: job for name, job in all_jobs().items() if "lake" not in inspect.signature(job).parameters}
 
@@ -46,6 +48,23 @@ def test_a_history_merge_skips_older_versions_in_the_scan(spark, odd_inputs, lak
     assert "Or(IsNull(valid_to),GreaterThanOrEqual(valid_to," in plan
 
 
+def transactions(ids: range, month: int) -> list[dict]:
+    time = datetime(2024, month, 1)
+    return [{FACT.key: key, "customer_id": "CUS1", "load_time": time, "committed_at": time} for key in ids]
+
+
+def test_a_history_is_bucketed_and_extended_without_shuffling_what_is_stored(spark, inputs, lake):
+    loads = {"first": transactions(range(3000), 1), "second": transactions(range(2990, 4000), 4)}
+    batches = [read_table(spark, deliver(inputs / name, "fact_bronze", loads[name]), "fact_bronze") for name in loads]
+    sink = transaction_history(staged(batches[0], FACT), lake)
+    as_if_large = {"smallTableBytes": 0, "rowsPerTask": 1000, "hotKeyRows": 8}
+    with settings(spark, as_if_large), shuffled_scans(spark, sink.path) as shuffled:
+        for number, batch in enumerate(batches):
+            sink.apply(staged(batch, FACT), number)
+    assert shuffled and not any(shuffled)
+    assert bag(sink.read().select("is_current")) == {(True,): 4000, (False,): 10}
+
+
 def test_the_top_customers_are_cut_before_the_shuffle(spark, odd_inputs):
     assert "row_number(), 10, Partial" in physical_plan(top_customers_by_city(spark, odd_inputs))
 

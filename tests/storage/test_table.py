@@ -1,3 +1,4 @@
+import json
 import random
 from collections import Counter
 from pathlib import Path
@@ -7,8 +8,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from paystrata.storage.table import FIRST_BUCKETS, SMALL_TABLE_BYTES, Table
-from tests.support import bag, frame, settings, tuples
+from paystrata.storage.table import FILES_PER_BUCKET, FIRST_BUCKETS, SMALL_TABLE_BYTES, Table
+from tests.support import bag, frame, settings, shuffled_scans, tuples
 
 COLUMNS = "shop string, item int, price int"
 SHOPS = ["a", "b", "c", "d", "", None]
@@ -50,6 +51,38 @@ def test_a_batch_of_ten_keys_reads_and_rewrites_a_small_share_of_a_large_table(s
     assert tuples(table.read().agg(F.count("*"), F.count("value"))) == [(2_000_000, 2_000_000 - 10)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1000])
+def test_an_upsert_shuffles_stored_rows_only_if_it_replaces_too_many_to_broadcast(spark, table, broadcast_bytes):
+    before = {(shop, item): 0 for shop in SHOPS for item in (None, *range(50))}
+    changes = {(shop, item): 1 for shop in SHOPS for item in (None, *range(49, 100))}
+    with settings(spark, {"smallTableBytes": 0, "broadcastBytes": broadcast_bytes}):
+        table.upsert(frame(spark, COLUMNS, [(*key, price) for key, price in before.items()]))
+        with shuffled_scans(spark, table.path) as shuffled:
+            table.upsert(frame(spark, COLUMNS, [(*key, price) for key, price in changes.items()]))
+    assert shuffled and any(shuffled) == (broadcast_bytes < 0)
+    assert bag(table.read()) == Counter((*key, price) for key, price in (before | changes).items())
+
+
+def test_the_files_of_a_bucket_do_not_pile_up(spark, table):
+    with settings(spark, {"smallTableBytes": 0}):
+        for item in range(2 * FILES_PER_BUCKET):
+            table.upsert(frame(spark, COLUMNS, [(shop, item, 0) for shop in SHOPS]))
+            assert len(table.read().inputFiles()) <= (FILES_PER_BUCKET + 1) * len(table.folders())
+    assert bag(table.read()) == Counter((shop, item, 0) for shop in SHOPS for item in range(2 * FILES_PER_BUCKET))
+
+
+def test_a_table_whose_commit_names_no_hash_keeps_its_buckets(spark, tmp_path):
+    rows = spark.range(40).withColumn("value", F.lit(0))
+    rows.withColumn("_bucket", F.pmod(F.xxhash64("id"), 8)).write.parquet(f"{tmp_path}/data/old", partitionBy="_bucket")
+    buckets = [f"data/old/_bucket={number}" for number in range(8)]
+    commit = {"version": 1, "buckets": buckets, "size": 20_000, "keys": ["id"], "bucket_by": ["id"]}
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "0000000001.json").write_text(json.dumps(commit | {"schema": rows.schema.jsonValue()}))
+    table = Table(spark, str(tmp_path))
+    table.upsert(spark.range(3).withColumn("value", F.lit(1)))
+    assert bag(table.read()) == Counter((key, int(key < 3)) for key in range(40))
+
+
 def test_a_handle_removes_only_superseded_folders_of_its_own(spark, table):
     Table(spark, table.path).replace(frame(spark, COLUMNS, [("a", 1, 1)]))
     foreign = table.folders()

@@ -7,11 +7,12 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.plans.definitions import definition
@@ -107,6 +108,34 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def _scans_below(step, folder: str, is_shuffled: bool = False) -> Iterator[bool]:
+    name, children = step.nodeName(), step.children()
+    if name == "AdaptiveSparkPlan":
+        yield from _scans_below(step.executedPlan(), folder)
+    if name.startswith("Scan parquet") and any(folder in file for file in step.relation().inputFiles()):
+        yield is_shuffled
+    picks_by_key = name == "BroadcastHashJoin" and step.joinType().toString() == "LeftSemi"
+    for place in range(children.size()):
+        yield from _scans_below(children.apply(place), folder, name == "Exchange" or (is_shuffled and not picks_by_key))
+
+
+@contextmanager
+def shuffled_scans(spark: SparkSession, folder: str) -> Iterator[list[bool]]:
+    """For each scan of ``folder`` in a block's Parquet writes: are its rows shuffled, not only some picked by key?
+
+    Spark broadcasts nothing of its own accord meanwhile, as with large batches.
+    """
+    found, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        found.extend(_scans_below(writer._df._jdf.queryExecution().executedPlan(), folder))
+        write(writer, *arguments, **options)
+
+    no_broadcast = session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with no_broadcast, patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield found
+
+
 def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
