@@ -54,6 +54,7 @@ class HotKeys:
 
     is_hot: Column
     cuts: Cuts | None
+    row_count: float
 
 
 def tasks_for(spark: SparkSession, row_count: float) -> int:
@@ -70,7 +71,7 @@ def weigh_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     """Return the estimated number of rows, and the keys that would fill a slot, if any would.
 
     A slot is a shuffle partition, or a quarter of a core's share of the rows if that is less. There cannot
-    be more such keys than slots, so the result does not grow with the data.
+    be more such keys than slots. Where rows are to be sorted in an ``order``, a slot also holds no more than a task.
     """
     spark = rows.sparkSession
     least_rows = int(setting(spark, "hotKeyRows", str(HOT_KEY_ROWS)))
@@ -79,7 +80,10 @@ def weigh_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     key_hash = F.xxhash64(*keys)
     with cached(rows.select(*keys, *order).sample(rate, seed=0)) as sample:
         # The roll-up adds the size of the sample as the count of a null hash.
-        hits = dict(sample.rollup(key_hash).count().orderBy(F.desc("count")).take(slots + 1))
+        largest_first = sample.rollup(key_hash).count().orderBy(F.desc("count"))
+        hits = dict(largest_first.take(slots + 1))
+        if order and (tasks := tasks_for(spark, hits.get(None, 0) / rate)) > slots:
+            slots, hits = tasks, dict(largest_first.take(tasks + 1))
         total = hits.pop(None, 0)
         threshold = max(least_rows * rate, total / slots)
         hot = [key for key, count in hits.items() if count >= threshold]
@@ -89,4 +93,4 @@ def weigh_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
         if order:
             fraction = min(1.0, CUTS_PER_SLOT / threshold, MAX_CUTS / total)
             cuts = Cuts(sample.where(is_hot).sample(fraction, seed=1))
-    return total / rate, HotKeys(is_hot, cuts)
+    return total / rate, HotKeys(is_hot, cuts, sum(hits[key] for key in hot) / rate)

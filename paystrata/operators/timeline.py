@@ -117,6 +117,7 @@ class Timeline:
     ordinary: DataFrame
     hot: DataFrame | None = None
     cuts: Cuts | None = None
+    hot_row_count: float = 0
     tie_order: Sequence[str] = ()
 
     @classmethod
@@ -127,7 +128,8 @@ class Timeline:
         row_count, hot = weigh_keys(rows if probe is None else probe, keys, order)
         if hot is None:
             return cls(keys, order, _dealt(rows, keys, row_count))
-        return cls(keys, order, _dealt(rows.where(~hot.is_hot), keys, row_count), rows.where(hot.is_hot), hot.cuts)
+        ordinary = _dealt(rows.where(~hot.is_hot), keys, row_count)
+        return cls(keys, order, ordinary, rows.where(hot.is_hot), hot.cuts, hot.row_count)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
         """Apply a step that keeps keys apart. Grouping by the keys costs ordinary keys no new shuffle."""
@@ -174,7 +176,8 @@ class Timeline:
         runs = _join_pieces(self.ordinary.select(*self.keys, *piece), self.keys, tracked)
         if self.hot is not None:
             partition = [*self.keys, "_slice"]
-            pieces = _join_pieces(self._sliced().select(*partition, *piece), partition, tracked)
+            sliced = _dealt(self._sliced(), partition, self.hot_row_count)
+            pieces = _join_pieces(sliced.select(*partition, *piece), partition, tracked)
             is_inner = ~F.col("_leads") & F.col("next").isNotNull()
             edges_together = pieces.withColumn("_slice", F.when(is_inner, F.col("_slice")))
             runs = runs.unionByName(_join_pieces(edges_together, partition, tracked).drop("_slice"))
@@ -197,7 +200,7 @@ class Timeline:
         )
         window = Window.partitionBy(*self.keys, "_slice").orderBy(edge, *self.order)
         return (
-            rows.unionByName(stand_ins, allowMissingColumns=True)
+            _dealt(rows.unionByName(stand_ins, allowMissingColumns=True), [*self.keys, "_slice"], self.hot_row_count)
             .withColumns({name: look.over(F.col(name), window) for name, look in looks.items()})
             .where(edge == INSIDE)
             .drop("_slice", "_edge")

@@ -11,12 +11,23 @@ from paystrata.jobs import all_jobs
 from paystrata.operators.changes import merge_history
 from paystrata.plans.gold.customer_reports import top_customers_by_city
 from paystrata.plans.gold.tables import TOTAL_SPEND, matched_spend
+from paystrata.plans.quality.ordering import late_arrival_report
 from paystrata.plans.silver.tables import fact_silver_scd2, transaction_history
 from paystrata.plans.silver.views import Silver, change_spec, silver_table, staged
 from paystrata.plans.topic.audit import topic_offset_audit
 from paystrata.sources.tables import read_table
 from paystrata.sources.topic import captured_messages, customer_messages
-from tests.support import AS_IF_LARGE, bag, deliver, physical_plan, session_conf, settings, shuffled_scans
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same,
+    bag,
+    defined,
+    deliver,
+    physical_plan,
+    session_conf,
+    settings,
+    shuffled_scans,
+)
 
 REPORTS = {name: job for name, job in all_jobs().items() if "lake" not in inspect.signature(job).parameters}
 
@@ -65,6 +76,17 @@ def test_a_history_is_bucketed_and_extended_without_shuffling_what_is_stored(spa
     assert bag(sink.read().select("is_current")) == {(True,): 4000, (False,): 10}
 
 
+def test_late_arrivals_are_sought_in_as_many_tasks_as_the_rows_call_for(spark, inputs):
+    overtaken = [row | {"committed_at": datetime(2024, 3, 1)} for row in transactions(range(1000), 1)]
+    deliver(inputs, "dim_bronze", [])
+    folder = deliver(inputs, "fact_bronze", [*transactions(range(2000), 2), *overtaken])
+    with settings(spark, {"rowsPerTask": 30, "hotKeyRows": 8}):
+        report = late_arrival_report(spark, folder)
+    [tasks] = re.findall(r"hashpartitioning\(transaction_id#\w+, (\d+)\)", physical_plan(report))
+    assert int(tasks) >= 100
+    assert_same(report, defined("late_arrival_report", folder))
+
+
 def test_the_top_customers_are_cut_before_the_shuffle(spark, odd_inputs):
     assert "row_number(), 10, Partial" in physical_plan(top_customers_by_city(spark, odd_inputs))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paystrata.operators.hot_keys import Cuts
 from paystrata.operators.timeline import Timeline, following, max_before, max_overall, previous, sum_before, sum_overall
-from tests.support import AS_IF_LARGE, bag, frame, physical_plan, session_conf, tuples
+from tests.support import AS_IF_LARGE, bag, frame, physical_plan, session_conf, settings, tuples
 
 COLUMNS = "key string, place int, value int"
 
@@ -75,6 +75,18 @@ def test_a_key_with_all_rows_is_spread_over_the_tasks(spark):
     assert max(per_task.values()) < 4000 / 3
 
 
+@pytest.mark.parametrize("rows_of_one_key", [1, 500, 20_000])
+def test_a_task_sorts_a_bounded_number_of_rows_however_few_the_shuffle_partitions(spark, rows_of_one_key):
+    place = F.col("id")
+    rows = spark.range(20_000).select(F.when(place >= rows_of_one_key, place).alias("key"), place.alias("place"))
+    with settings(spark, {"rowsPerTask": 100, "hotKeyRows": 8}):
+        result = Timeline.of(rows, ["key"], ["place"]).with_looks(before=max_before(F.col("place")))
+        found = tuples(result.select(F.spark_partition_id(), "place", "before"))
+    assert max(Counter(task for task, *_ in found).values()) < 500
+    expected = [(place, place - 1 if 0 < place < rows_of_one_key else None) for place in range(20_000)]
+    assert Counter(row[1:] for row in found) == Counter(expected)
+
+
 def test_a_row_finds_its_slice_among_many_cuts(spark):
     cuts = random.Random(0).choices(range(5000), k=1500)
     rows = frame(spark, "place int", [[place] for place in range(-1, 5001)])
