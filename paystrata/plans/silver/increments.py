@@ -28,8 +28,9 @@ def _merge_increment(
     spec, changes = change_spec(feed), keyed_changes(increment, feed)
     if table.version() == 0:
         table.upsert(rows_to_store(merge(None, keyed_changes(base, feed), spec)))
-    outcome = materialize(merge(table.matching(changes.select(feed.key)), changes, spec), lake.scratch)
-    table.upsert(rows_to_store(outcome))
+    stored = table.matching(changes.select(feed.key))
+    outcome = materialize(merge(stored, changes, spec), lake.scratch)
+    table.upsert(rows_to_store(outcome), among=stored)
     return outcome
 
 

@@ -27,7 +27,18 @@ from paystrata.sources.tables import read_table
 from paystrata.storage.table import Table
 from paystrata.streaming.sinks import read_rule_counts
 from tests.odd_tables import deliver_share
-from tests.support import assert_same, bag, defined, deliver, forget_last_commits, run_sql, settings, stop, tuples
+from tests.support import (
+    assert_same,
+    bag,
+    defined,
+    deliver,
+    forget_last_commits,
+    run_sql,
+    settings,
+    shuffled_scans,
+    stop,
+    tuples,
+)
 
 
 def rule_totals(spark, lake, table: str) -> tuple[int, int]:
@@ -149,3 +160,20 @@ def test_merging_an_increment_again_changes_no_row(spark, odd_inputs, lake, merg
     merge(spark, odd_inputs, lake)
     assert set(bag(merge(spark, odd_inputs, lake).select("action"))) <= {("stale",), ("untouched",)}
     assert_same(Table(spark, f"{lake.silver}/{name}_transactions_silver").read(), defined(definition, odd_inputs))
+
+
+def test_an_increment_searches_the_history_once_and_does_not_shuffle_it(spark, odd_inputs, lake, monkeypatch):
+    searched, search = [], Table._shared_keys
+
+    def note_and_search(table, stored, *arguments):
+        searched.append(stored.count())
+        return search(table, stored, *arguments)
+
+    monkeypatch.setattr(Table, "_shared_keys", note_and_search)
+    with settings(spark, {"smallTableBytes": 0}), shuffled_scans(spark, lake.silver) as shuffled:
+        changed = scd2_increment_merge(spark, odd_inputs, lake)
+    assert shuffled and not any(shuffled)
+    whole_history, only_matches = searched
+    assert only_matches < whole_history
+    assert_same(changed, defined("scd2_increment_merge", odd_inputs))
+    assert_same(Table(spark, f"{lake.silver}/fact_transactions_silver").read(), defined("fact_silver_scd2", odd_inputs))
